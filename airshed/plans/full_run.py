@@ -1,0 +1,31 @@
+"""The scheduled job: ingest, transform and test in one go."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Mapping
+
+from pyspark.sql import DataFrame
+
+from airshed.plans.dimensions import load_dimensions
+from airshed.plans.ingest import Merge
+from airshed.plans.quality import enforce_gate, run_checks
+from airshed.plans.transform import transform
+from airshed.sources.warehouse import Warehouse
+from airshed.tables import Table
+
+
+def run_all(
+    warehouse: Warehouse,
+    updates: Mapping[Table, DataFrame],
+    ingest: Callable[[Warehouse], Merge],
+) -> None:
+    """Load the dimension ``updates``, call ``ingest``, rebuild the marts and run the checks.
+
+    A step that fails stops the later ones, and running again completes the work. Failed checks
+    undo nothing: ``QualityGateError`` is raised once everything has been stored.
+    """
+    load_dimensions(warehouse, updates)
+    ingest(warehouse)
+    transform(warehouse)
+    run_checks(warehouse)
+    enforce_gate(warehouse)
