@@ -1,12 +1,15 @@
-"""Pollution episodes: days above a daily limit that follow each other or lie side by side."""
+"""Pollution episodes: hours or days above a limit that follow each other or lie side by side."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from airshed.compliance.rules import DAILY, lowest_limits
+from airshed.compliance.rules import DAILY, HOURLY, lowest_limits
+from airshed.functions.clock import SECONDS_PER_HOUR, epoch_hour
 from airshed.functions.means import mean_above, precise_mean
+from airshed.functions.measures import measured, sum_and_count
+from airshed.functions.readings import is_valid
 from airshed.operators.components import with_component
 from airshed.operators.proximity import link_nearby
 from airshed.operators.series import SERIES, daily_totals
@@ -15,6 +18,32 @@ from airshed.sources.scratch import materialize
 NEIGHBOUR_KM = 25.0
 
 
+def sustained_exceedances(fact: DataFrame, limits: DataFrame, min_hours: int = 3) -> DataFrame:
+    """Each stretch of ``min_hours`` or more clock hours above the pollutant's lowest hourly limit.
+
+    The public is alerted when a level holds for three consecutive hours, not on a single spike.
+    An hour is judged by the mean of its valid readings, and an hour without any ends a stretch.
+    """
+    # The window holds one row per exceeding hour.
+    stretch = F.col("hour") - F.row_number().over(Window.partitionBy(*SERIES).orderBy("hour"))
+    return (
+        fact.where(is_valid())
+        .join(lowest_limits(limits, HOURLY), "parameter_name")
+        .groupBy(*SERIES, "limit_value", epoch_hour("period_from").alias("hour"))
+        .agg(*measured(sum_and_count(F.col("value"))))
+        .where(mean_above(F.col("limit_value")))
+        .withColumn("stretch", stretch)
+        .groupBy(*SERIES, "limit_value", "stretch")
+        .agg(
+            F.timestamp_seconds(F.min("hour") * SECONDS_PER_HOUR).alias("started_at"),
+            F.count("*").cast("int").alias("hours"),
+            F.max(precise_mean()).cast("double").alias("peak_mean"),
+        )
+        .where(F.col("hours") >= min_hours)
+        .drop("stretch")
+    )
+
+
 def exceedance_episodes(readings: DataFrame, sensors: DataFrame, limits: DataFrame) -> DataFrame:
     """Each maximal stretch of UTC days whose mean is above the pollutant's lowest daily limit."""
     # The window holds one row per day. Along a stretch, date and row number rise together.

@@ -86,7 +86,7 @@ def hourly_exceedance_readings(
 ) -> DataFrame:
     """The readings above each hourly limit, numbered in time within their series and year."""
     numbered = with_running_count(
-        materialize(_readings_above(readings, sensors, rules_for(limits, HOURLY))),
+        _readings_above(readings, sensors, rules_for(limits, HOURLY)),
         keys=VERDICT_KEY,
         order=["period_from", "sensor_id"],
         slice_by=epoch_hour("period_from"),

@@ -1,9 +1,8 @@
 """The main report: exceedances of hourly, daily and annual limits per location and year.
 
-All three periods are counted from one scan. The readings are first reduced to *tallies*, the sum
-and number of values per series and day. Values above the pollutant's lowest hourly limit are
-tallied apart, under ``high_value``, so that they can still be compared with each hourly rule.
-Rules are joined only to the tallies, and tallies can be added, subtracted and stored.
+All three periods are counted from one scan. The readings are first reduced to *tallies*: the sum
+and number of values per series, day and ``exceeded_limit``, the highest hourly limit that a value
+is above. Only tallies are shuffled or joined to rules, and they can be added, subtracted and stored.
 
 Each step is a Spark SQL statement over named inputs. The functions below run them on DataFrames
 and ``report_statement`` chains the same statements into the warehouse's view.
@@ -13,6 +12,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from airshed.operators.joins import broadcast_if_small
+from airshed.operators.series import SERIES, with_series
+
 _RULES = """
 SELECT DISTINCT parameter_name, averaging_period, limit_value, allowed_exceedances_per_year
 FROM {limits}
@@ -20,24 +22,30 @@ WHERE averaging_period IN ('1_hour', '24_hours', '1_year')
 """
 
 _DATED = """
-SELECT location_id, parameter_name, value,
+SELECT * EXCEPT (period_from),
        date_from_unix_date(int(floor(unix_seconds(period_from) / 86400))) AS day
-FROM {fact}
+FROM {measured}
+"""
+
+# The few distinct hourly limits of all pollutants form one sorted ladder, so that a value finds its
+# rung without a join. Sorting it in, unlike a lambda, keeps the scan in generated code.
+_MARKED = """
+SELECT * EXCEPT (ladder),
+       CASE WHEN value > get(ladder, 0) THEN
+           get(ladder, int(array_position(sort_array(array_append(ladder, value)), value)) - 2)
+       END AS exceeded_limit
+FROM (
+    SELECT *, (
+        SELECT sort_array(collect_set(CAST(limit_value AS decimal(12,6))))
+        FROM {limits}
+        WHERE averaging_period = '1_hour'
+    ) AS ladder
+    FROM {dated}
+)
 """
 
 _TALLIES = """
-SELECT * EXCEPT (value, lowest_hourly_limit),
-       CASE WHEN value > lowest_hourly_limit THEN value END AS high_value,
-       sum(value) AS total,
-       count(value) AS n
-FROM {dated}
-JOIN (
-    SELECT parameter_name,
-           min(CASE averaging_period WHEN '1_hour' THEN limit_value END) AS lowest_hourly_limit
-    FROM {rules}
-    GROUP BY parameter_name
-) USING (parameter_name)
-GROUP BY ALL
+SELECT * EXCEPT (value), sum(value) AS total, count(value) AS n FROM {marked} GROUP BY ALL
 """
 
 _RULED = "SELECT * FROM {tallies} JOIN {rules} USING (parameter_name)"
@@ -52,8 +60,8 @@ SELECT * EXCEPT (day, total, n, n_above),
            WHEN '1_year' THEN if(sum(total) > limit_value * sum(n), 1, 0)
        END AS no_of_exceedances
 FROM (
-    SELECT * EXCEPT (high_value, total, n),
-           sum(if(high_value > limit_value, n, 0)) AS n_above,
+    SELECT * EXCEPT (exceeded_limit, total, n),
+           sum(if(exceeded_limit >= limit_value, n, 0)) AS n_above,
            sum(total) AS total,
            sum(n) AS n
     FROM {ruled}
@@ -87,17 +95,25 @@ def _run(statement: str, **inputs: DataFrame) -> DataFrame:
     return next(iter(inputs.values())).sparkSession.sql(statement, **inputs)
 
 
+def with_exceeded_limit(rows: DataFrame, limits: DataFrame) -> DataFrame:
+    """Add the highest hourly limit, of any pollutant, that ``value`` is strictly above."""
+    return _run(_MARKED, dated=rows, limits=limits)
+
+
 def tally(dated: DataFrame, limits: DataFrame) -> DataFrame:
-    """Reduce ``value`` to tallies by all other columns, among them ``parameter_name`` and ``day``.
+    """Reduce ``value`` to tallies by all other columns, one of which is ``day``."""
+    return _run(_TALLIES, marked=with_exceeded_limit(dated, limits))
 
-    Pollutants without an hourly, daily or annual rule drop out.
-    """
-    return _run(_TALLIES, dated=dated, rules=_run(_RULES, limits=limits))
+
+def fact_tallies(fact: DataFrame, limits: DataFrame) -> DataFrame:
+    """The tallies per series and UTC day of all values, flagged and negative ones included."""
+    return tally(_run(_DATED, measured=fact.select(*SERIES, "period_from", "value")), limits)
 
 
-def utc_day_tallies(fact: DataFrame, limits: DataFrame) -> DataFrame:
-    """The tallies per series and UTC day of all readings, flagged and negative ones included."""
-    return tally(_run(_DATED, fact=fact), limits)
+def reading_tallies(readings: DataFrame, sensors: DataFrame, limits: DataFrame) -> DataFrame:
+    """The same from staged readings, which are tallied per sensor before they meet the sensors."""
+    dated = _run(_DATED, measured=readings.select("sensor_id", "period_from", "value"))
+    return with_series(tally(dated, limits), sensors).drop("sensor_id")
 
 
 def count_exceedances(ruled: DataFrame) -> DataFrame:
@@ -109,31 +125,34 @@ def count_exceedances(ruled: DataFrame) -> DataFrame:
     return _run(_COUNTS, ruled=ruled)
 
 
+def with_rules(tallies: DataFrame, limits: DataFrame) -> DataFrame:
+    """Each tally with each distinct hourly, daily or annual rule of its pollutant."""
+    rules = broadcast_if_small(_run(_RULES, limits=limits), limits)
+    return _run(_RULED, tallies=tallies, rules=rules)
+
+
 def judge_tallies(tallies: DataFrame, limits: DataFrame) -> DataFrame:
     """The count and the verdict for each series, year and distinct rule."""
-    ruled = _run(_RULED, tallies=tallies, rules=_run(_RULES, limits=limits))
-    return _run(_VERDICTS, counts=count_exceedances(ruled))
+    return _run(_VERDICTS, counts=count_exceedances(with_rules(tallies, limits)))
 
 
-def verdicts(fact: DataFrame, limits: DataFrame) -> DataFrame:
+def verdicts(readings: DataFrame, sensors: DataFrame, limits: DataFrame) -> DataFrame:
     """The count and the verdict for each series, UTC year with a reading, and distinct rule."""
-    return judge_tallies(utc_day_tallies(fact, limits), limits)
+    return judge_tallies(reading_tallies(readings, sensors, limits), limits)
 
 
-def limit_exceedances(
-    fact: DataFrame, limits: DataFrame, locations: DataFrame, parameters: DataFrame
-) -> DataFrame:
-    """The verdicts with readable names. Unknown locations and pollutants drop out."""
-    return _run(
-        _REPORT, verdicts=verdicts(fact, limits), locations=locations, parameters=parameters
-    )
+def labelled_verdicts(judged: DataFrame, locations: DataFrame, parameters: DataFrame) -> DataFrame:
+    """The report: verdicts with readable names. Unknown locations and pollutants drop out."""
+    return _run(_REPORT, verdicts=judged, locations=locations, parameters=parameters)
 
 
 def report_statement(fact: str, limits: str, locations: str, parameters: str) -> str:
-    """``limit_exceedances`` as one statement over the named catalog tables."""
+    """The report as one statement over the named catalog tables."""
     steps = {
         "rules": _RULES,
+        "measured": "SELECT location_id, parameter_name, period_from, value FROM {fact}",
         "dated": _DATED,
+        "marked": _MARKED,
         "tallies": _TALLIES,
         "ruled": _RULED,
         "counts": _COUNTS,

@@ -1,7 +1,7 @@
 """The compliance reports stated in plain DuckDB SQL, which the tests hold the Spark jobs to."""
 
 from airshed.ingestion.plain_sql import UPSERTED_READINGS
-from airshed.marts.plain_sql import MEAN_RANK, USABLE, labelled, localised
+from airshed.marts.plain_sql import MEAN_RANK, USABLE, VALID, labelled, localised
 
 _SERIES = "location_id, parameter_name"
 _RULE = "averaging_period, limit_value, allowed_exceedances_per_year"
@@ -208,6 +208,26 @@ FROM {_rolling_means("SELECT parameter_name FROM rules")} JOIN rules USING (para
 GROUP BY 1, 2, 3, 4, 5
 """
 
+SUSTAINED_EXCEEDANCES = f"""
+WITH high AS (
+    SELECT {_SERIES}, limit_value, date_trunc('hour', utc) AS hour, avg(value) AS mean
+    FROM {labelled()}
+    JOIN (
+        SELECT parameter_name, min(limit_value) AS limit_value FROM dim_parameter_limits
+        WHERE averaging_period = '1_hour' GROUP BY ALL
+    ) USING (parameter_name)
+    WHERE {VALID} GROUP BY ALL HAVING {_ABOVE}
+),
+marked AS (
+    SELECT *, if(lag(hour) OVER series = hour - INTERVAL 1 HOUR, NULL, hour) AS opens FROM high
+    WINDOW series AS (PARTITION BY {_SERIES} ORDER BY hour)
+)
+SELECT {_SERIES}, limit_value, timezone('UTC', since) AS started_at, count(*)::INT AS hours,
+       max(mean) AS peak_mean
+FROM (SELECT *, max(opens) OVER (PARTITION BY {_SERIES} ORDER BY hour) AS since FROM marked)
+GROUP BY ALL HAVING hours >= 3
+"""
+
 _EXCEEDING_DAYS = f"""(
     SELECT {_SERIES}, starts::DATE AS day, limit_value, mean, mean_rank
     FROM {_periods(labelled())} WHERE averaging_period = '24_hours' AND above

@@ -26,12 +26,11 @@ def limit_exceedances(spark: SparkSession, data_dir: str) -> DataFrame:
 def combined_exceedances(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counts and verdicts of all three averaging periods, in one scan with nothing stored."""
     data = TableFolder(spark, data_dir)
-    return exceedances.verdicts(measurement_fact(data.readings, data.sensors), data.limits)
+    return exceedances.verdicts(data.readings, data.sensors, data.limits)
 
 
 def _verdicts_of_period(data: TableFolder, period: str) -> DataFrame:
-    fact = measurement_fact(data.readings, data.sensors)
-    return exceedances.verdicts(fact, data.limits.where(is_period(period)))
+    return exceedances.verdicts(data.readings, data.sensors, data.limits.where(is_period(period)))
 
 
 def hourly_exceedances(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,8 +94,7 @@ def eight_hour_exceedances(spark: SparkSession, data_dir: str) -> DataFrame:
 def coverage_checked_exceedances(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdicts without flagged readings, and with means only where coverage suffices."""
     data = TableFolder(spark, data_dir)
-    fact = measurement_fact(data.readings, data.sensors)
-    return strict.coverage_checked_exceedances(fact, data.limits)
+    return strict.coverage_checked_exceedances(data.readings, data.sensors, data.limits)
 
 
 def exceedances_in_force(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,6 +103,13 @@ def exceedances_in_force(spark: SparkSession, data_dir: str) -> DataFrame:
     return strict.exceedances_in_force(data.readings, data.sensors, data.locations, data.limits)
 
 
+def sustained_exceedances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three or more hours in a row above an hourly limit, which call for a public alert."""
+    data = TableFolder(spark, data_dir)
+    fact = measurement_fact(data.readings, data.sensors)
+    return episodes.sustained_exceedances(fact, data.limits)
+
+
 def exceedance_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stretches of days above a daily limit at one location, with their length and peak."""
     data = TableFolder(spark, data_dir)

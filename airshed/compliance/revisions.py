@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airshed.compliance.exceedances import judge_tallies, utc_day_tallies
+from airshed.compliance.exceedances import judge_tallies, reading_tallies
 from airshed.compliance.rules import VERDICT_KEY, beyond_allowance
 from airshed.ingestion.deliveries import against_stored, is_stale
-from airshed.operators.series import with_series
 from airshed.sources.scratch import materialize
 
 
@@ -20,13 +19,12 @@ def verdict_changes(
     The history is tallied once. The later state is those tallies plus the winning deliveries,
     minus the stored readings they replace, so the merge itself is never carried out.
     """
-    tallies = materialize(utc_day_tallies(with_series(readings, sensors), limits))
-    winners = against_stored(deliveries, readings).where(~is_stale())
-    winners = materialize(
-        with_series(winners.select("sensor_id", "period_from", "value", "stored_value"), sensors)
-    )
-    added = utc_day_tallies(winners, limits)
-    replaced = utc_day_tallies(winners.withColumn("value", F.col("stored_value")), limits)
+    tallies = materialize(reading_tallies(readings, sensors, limits))
+    is_new = F.col("stored_fetched_at").isNull()
+    is_revision = ~is_stale() & ~F.col("value").eqNullSafe(F.col("stored_value"))
+    winners = materialize(against_stored(deliveries, readings).where(is_new | is_revision))
+    added = reading_tallies(winners, sensors, limits)
+    replaced = reading_tallies(winners.withColumn("value", F.col("stored_value")), sensors, limits)
     withdrawn = replaced.withColumns({"total": -F.col("total"), "n": -F.col("n")})
 
     def counts(state: DataFrame, name: str) -> DataFrame:

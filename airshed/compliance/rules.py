@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airshed.operators.joins import broadcast_if_small
 from airshed.operators.series import SERIES
 
 HOURLY = "1_hour"
@@ -25,16 +26,14 @@ def rules_for(limits: DataFrame, *periods: str) -> DataFrame:
     A rule stored several times is still one rule; its copies must not multiply any count.
     """
     wanted = limits.where(F.col("averaging_period").isin(*periods))
-    return wanted.select("parameter_name", *RULE).distinct()
+    return broadcast_if_small(wanted.select("parameter_name", *RULE).distinct(), wanted)
 
 
 def lowest_limits(limits: DataFrame, period: str) -> DataFrame:
     """Each pollutant's strictest ``limit_value`` for an averaging period."""
-    return (
-        limits.where(F.col("averaging_period") == period)
-        .groupBy("parameter_name")
-        .agg(F.min("limit_value").alias("limit_value"))
-    )
+    wanted = limits.where(is_period(period))
+    lowest = wanted.groupBy("parameter_name").agg(F.min("limit_value").alias("limit_value"))
+    return broadcast_if_small(lowest, wanted)
 
 
 def is_period(period: str) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airshed.compliance.exceedances import count_exceedances, tally
+from airshed.compliance.exceedances import count_exceedances, tally, with_exceeded_limit
 from airshed.compliance.rules import (
     ANNUAL,
     DAILY,
@@ -14,15 +14,15 @@ from airshed.compliance.rules import (
     VERDICT_KEY,
     beyond_allowance,
     is_period,
-    lowest_limits,
     rules_for,
 )
 from airshed.functions.clock import hour_bit, utc_date
 from airshed.functions.means import mean_above
-from airshed.functions.measures import Measure, combined, measured, sum_and_count
-from airshed.functions.readings import is_usable
+from airshed.functions.measures import Measure, combined, sum_and_count
+from airshed.functions.readings import has_value, is_usable
+from airshed.operators.joins import broadcast_if_small
 from airshed.operators.local_time import with_local_time
-from airshed.operators.series import SERIES
+from airshed.operators.series import SERIES, reduce_readings
 from airshed.tables import LIMITS
 
 # Three quarters of the hours of a day and of a year.
@@ -30,23 +30,19 @@ MIN_HOURS_PER_DAY = 18
 MIN_HOURS_PER_YEAR = 6_570
 
 
-def _usable_days(fact: DataFrame, limits: DataFrame) -> DataFrame:
+def _usable_days(readings: DataFrame, sensors: DataFrame, limits: DataFrame) -> DataFrame:
     """Per series, rule and UTC day: the usable readings' sum, number, hours and exceedances."""
-    value = F.when(is_usable(), F.col("value"))
+    value = F.col("value")
+    usable = with_exceeded_limit(readings.withColumn("value", F.when(is_usable(), value)), limits)
     measures = {
         **sum_and_count(value),
-        "hours": Measure(F.bit_or, F.when(is_usable(), hour_bit("period_from")).otherwise(0)),
+        "hours": Measure(F.bit_or, F.when(has_value(), hour_bit("period_from")).otherwise(0)),
     }
-    limit = F.col("limit_value")
-    above = F.when(F.col("high_value") > limit, F.col("n")).otherwise(0)
+    exceeded = F.col("exceeded_limit")
+    above = F.when(exceeded >= F.col("limit_value"), F.col("n")).otherwise(0)
+    buckets = {"day": utc_date("period_from"), "exceeded_limit": exceeded}
     return (
-        fact.join(lowest_limits(limits, HOURLY), "parameter_name", "left")
-        .groupBy(
-            *SERIES,
-            utc_date("period_from").alias("day"),
-            F.when(value > limit, value).alias("high_value"),
-        )
-        .agg(*measured(measures))
+        reduce_readings(usable, sensors, measures, **buckets)
         .join(rules_for(limits, HOURLY, DAILY, ANNUAL), "parameter_name")
         .groupBy(*SERIES, *RULE, "day")
         .agg(F.sum(above).alias("n_above"), *combined(measures))
@@ -58,7 +54,9 @@ def _by_period(hourly: Column, daily: Column, annual: Column) -> Column:
     return F.when(is_period(HOURLY), hourly).when(is_period(DAILY), daily).otherwise(annual)
 
 
-def coverage_checked_exceedances(fact: DataFrame, limits: DataFrame) -> DataFrame:
+def coverage_checked_exceedances(
+    readings: DataFrame, sensors: DataFrame, limits: DataFrame
+) -> DataFrame:
     """Verdicts that rest on usable readings only, and on means only where enough hours have one.
 
     ``periods_judged`` counts the readings, days or years that qualified. Where there is none
@@ -68,7 +66,7 @@ def coverage_checked_exceedances(fact: DataFrame, limits: DataFrame) -> DataFram
     full_day = F.col("hours") >= MIN_HOURS_PER_DAY
     full_year = F.col("hours") >= MIN_HOURS_PER_YEAR
     years = (
-        _usable_days(fact, limits)
+        _usable_days(readings, sensors, limits)
         .groupBy(*VERDICT_KEY)
         .agg(
             F.count_if(full_day).alias("days"),
@@ -109,9 +107,9 @@ def exceedances_in_force(
     day = F.col("day")
     ruled = (
         tally(dated, limits)
-        .join(rules, ["parameter_name", "unit"])
+        .join(broadcast_if_small(rules, limits), ["parameter_name", "unit"])
         .where(day.between(F.col("valid_from"), F.coalesce("valid_until", day)))
-        .select(*SERIES, "limit_id", *RULE, "day", "high_value", "total", "n")
+        .select(*SERIES, "limit_id", *RULE, "day", "exceeded_limit", "total", "n")
     )
     return count_exceedances(ruled).select(
         "location_id",

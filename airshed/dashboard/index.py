@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airshed.functions.clock import hour_start
+from airshed.functions.means import MILLION, millionths
 from airshed.functions.readings import is_valid
-from airshed.operators.series import SERIES
 
 # The European Air Quality Index: the upper edges of levels 1 to 5 in µg/m³, for hourly means.
 LEVEL_EDGES = {
@@ -22,19 +22,22 @@ POLLUTANTS = sorted(LEVEL_EDGES)
 
 
 def _hourly_levels(fact: DataFrame) -> DataFrame:
-    """Per location and clock hour, each pollutant's level as a column, and the ``index_level``."""
+    """Per location and clock hour, each pollutant's level as a column, and the ``index_level``.
+
+    An hour hardly reduces hourly readings, so all pollutants share one aggregation and shuffle.
+    """
     pollutant = F.col("parameter_name")
 
     def level(name: str) -> Column:
-        passed = (F.col("total") > F.col("n") * edge for edge in LEVEL_EDGES[name])
-        return F.when(pollutant == name, 1 + sum(edge.cast("int") for edge in passed))
+        own = F.when(pollutant == name, F.col("millionths"))
+        passed = (F.sum(own) > F.count(own) * (edge * MILLION) for edge in LEVEL_EDGES[name])
+        return 1 + sum(edge.cast("int") for edge in passed)
 
     return (
         fact.where(is_valid() & pollutant.isin(POLLUTANTS))
-        .groupBy(*SERIES, hour_start("period_from").alias("hour_start"))
-        .agg(F.sum("value").alias("total"), F.count("*").alias("n"))
-        .groupBy("location_id", "hour_start")
-        .agg(*(F.max(level(name)).alias(name) for name in POLLUTANTS))
+        .withColumn("millionths", millionths(F.col("value")))
+        .groupBy("location_id", hour_start("period_from").alias("hour_start"))
+        .agg(*(level(name).alias(name) for name in POLLUTANTS))
         .withColumn("index_level", F.greatest(*POLLUTANTS))
     )
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airshed.compliance.exceedances import limit_exceedances
+from airshed.compliance.exceedances import labelled_verdicts, verdicts
 from airshed.dashboard import figures, index
 from airshed.marts.fact import measurement_fact
 from airshed.plans.setup import sandbox
@@ -20,8 +20,8 @@ def measurement_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 def exceedance_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """The total of limit exceedances, split by averaging period."""
     data = TableFolder(spark, data_dir)
-    fact = measurement_fact(data.readings, data.sensors)
-    report = limit_exceedances(fact, data.limits, data.locations, data.parameters)
+    judged = verdicts(data.readings, data.sensors, data.limits)
+    report = labelled_verdicts(judged, data.locations, data.parameters)
     return figures.exceedance_total(report)
 
 

@@ -10,11 +10,20 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 CONCENTRATION = "decimal(12,6)"
+MILLION = 1_000_000
 
 # Holds the sum of 10^13 of the largest concentrations and leaves 19 decimals to the quotient.
 _DIVIDEND = "decimal(25,6)"
 
 
+def millionths(concentration: Column) -> Column:
+    """A concentration as an exact whole number, whose sums are much cheaper than decimal ones.
+
+    Such a sum holds 9 * 10^12 units of concentration: ample for an hour, but not for any span.
+    """
+    return F.rint(concentration.cast("double") * MILLION).cast("bigint")
+
+
 def precise_mean(total: str = "total", n: str = "n") -> Column:
     """The mean to 19 decimals, for ordering means and finding ties. Null without values."""
     return F.try_divide(F.col(total).cast(_DIVIDEND), F.col(n))

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airshed.functions.clock import floor_div, utc_date
-from airshed.functions.measures import Measure, count_where
+from airshed.functions.measures import Measure
 from airshed.functions.readings import has_period, is_flagged
 from airshed.ingestion.versions import CONTENT, KEY
 from airshed.operators.ordering import stretches, with_running_count
@@ -33,36 +33,60 @@ VERSIONS = Table(
 # A sketch of 2^14 registers has a standard error of 0.8 percent.
 _SKETCH_BITS = 14
 
+_LOG_ORDER = ["fetched_at", "delivery_id"]
 
-def compact(deliveries: DataFrame, ids_per_slice: int = 1 << 16) -> DataFrame:
-    """The real versions of each reading: one row per stretch of deliveries with equal content.
-
-    Content that returns after a change is a new version, so no revision is lost. A reading's
-    deliveries are spread over tasks by run and by ``ids_per_slice`` places in the log.
-    """
-
-    def slice_of(fetched_at: str, delivery_id: str) -> Column:
-        return F.struct(fetched_at, floor_div(F.col(delivery_id), ids_per_slice))
 
-    order = ["fetched_at", "delivery_id"]
-    versions = stretches(
-        deliveries.where(has_period()).select(*KEY, *order, "run_id", *CONTENT).distinct(),
+def _equal_stretches(log: DataFrame, slice_by: Column) -> DataFrame:
+    return stretches(
+        log.distinct(),
         keys=KEY,
-        order=order,
+        order=_LOG_ORDER,
         content=CONTENT,
-        slice_by=slice_of(*order),
+        slice_by=slice_by,
         measures={
-            "first": Measure(F.min, F.struct(*order, "run_id")),
+            "first": Measure(F.min, F.struct(*_LOG_ORDER, "run_id")),
             "last_fetched_at": Measure(F.max, "fetched_at"),
-            "times_delivered": count_where(),
         },
     )
-    numbered = with_running_count(
-        materialize(versions),
+
+
+def _versions_within_tasks(log: DataFrame) -> DataFrame:
+    """Numbered versions from a single shuffle, which puts each reading into one task."""
+    reading = Window.partitionBy(*KEY)
+    return _equal_stretches(log.repartition(*KEY), slice_by=F.lit(0)).withColumns(
+        {
+            "running": F.row_number().over(reading.orderBy("first")),
+            "group_size": F.count("*").over(reading),
+        }
+    )
+
+
+def _versions_across_tasks(log: DataFrame, slice_size: int) -> DataFrame:
+    """The same with each reading spread over tasks, by run and by its place in the log."""
+
+    def slice_of(fetched_at: str, delivery_id: str) -> Column:
+        return F.struct(fetched_at, floor_div(F.col(delivery_id), slice_size))
+
+    return with_running_count(
+        _equal_stretches(log, slice_of(*_LOG_ORDER)),
         keys=KEY,
         order=["first"],
         slice_by=slice_of("first.fetched_at", "first.delivery_id"),
     )
+
+
+def compact(deliveries: DataFrame, rows_per_task: int = 50_000) -> DataFrame:
+    """The real versions of each reading: one row per stretch of deliveries with equal content.
+
+    Content that returns after a change is a new version, so no revision is lost. Readings with
+    more than ``rows_per_task`` deliveries are counted out first and take the costlier way.
+    """
+    log = deliveries.where(has_period()).select(*KEY, *_LOG_ORDER, "run_id", *CONTENT)
+    crowded = materialize(log.groupBy(*KEY).count().where(F.col("count") > rows_per_task))
+    numbered = _versions_within_tasks(log.join(crowded, KEY, "left_anti"))
+    if not crowded.isEmpty():
+        split = _versions_across_tasks(log.join(crowded, KEY, "left_semi"), rows_per_task)
+        numbered = numbered.unionByName(split)
     return numbered.select(
         *KEY,
         F.col("running").cast("int").alias("version"),
@@ -70,7 +94,7 @@ def compact(deliveries: DataFrame, ids_per_slice: int = 1 << 16) -> DataFrame:
         "first.run_id",
         F.col("first.fetched_at").alias("first_fetched_at"),
         "last_fetched_at",
-        "times_delivered",
+        F.col("rows").alias("times_delivered"),
         (F.col("running") == F.col("group_size")).alias("is_current"),
     )
 

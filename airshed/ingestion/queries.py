@@ -7,7 +7,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from airshed.ingestion import deliveries, ledger, requests, responses
-from airshed.plans.ingest import ingest_responses, merge_deliveries, screen_responses
+from airshed.plans import ingest
 from airshed.plans.setup import sandbox
 from airshed.sources.api import RecordedSource, fetch, fetch_outcomes
 from airshed.sources.folder import TableFolder
@@ -53,14 +53,14 @@ def flatten_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     landed = new_folder(spark)
     land_responses(data.responses, landed)
     parsed = materialize(responses.parse_responses(read_responses(spark, landed), data.sensors))
-    return responses.flatten(parsed).distinct()
+    return responses.flatten(parsed.dropDuplicates(list(RESPONSES.key)))
 
 
 def bad_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The responses that a load puts into the quarantine, each with its reason."""
     data = TableFolder(spark, data_dir)
     warehouse = sandbox(data, link=[SENSORS])
-    screen_responses(warehouse, data.responses)
+    ingest.screen_responses(warehouse, data.responses)
     quarantine = warehouse.read(quarantine_of(RESPONSES))
     return quarantine.select("response_id", "run_id", "sensor_id", "reason")
 
@@ -74,7 +74,7 @@ def ingest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored staging table after the ingest job has loaded the responses into it."""
     data = TableFolder(spark, data_dir)
     warehouse = sandbox(data, link=[SENSORS], copy=[READINGS])
-    ingest_responses(warehouse, data.responses)
+    ingest.ingest_responses(warehouse, data.responses)
     return warehouse.read(READINGS)
 
 
@@ -82,7 +82,7 @@ def ingest_run_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored ledger after the ingest job has opened and closed the responses' runs."""
     data = TableFolder(spark, data_dir)
     warehouse = sandbox(data, link=[SENSORS], copy=[RUNS])
-    ingest_responses(warehouse, data.responses)
+    ingest.ingest_responses(warehouse, data.responses)
     return warehouse.read(RUNS)
 
 
@@ -90,7 +90,7 @@ def upsert_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored staging table after the deliveries: newest content, first run's id."""
     data = TableFolder(spark, data_dir)
     warehouse = sandbox(data, link=[SENSORS], copy=[READINGS])
-    merge_deliveries(warehouse, data.deliveries)
+    ingest.merge_deliveries(warehouse, data.deliveries)
     return warehouse.read(READINGS)
 
 
@@ -110,7 +110,7 @@ def compact_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored versions of each reading, to which the delivery log shrinks."""
     data = TableFolder(spark, data_dir)
     warehouse = sandbox(data)
-    warehouse.upsert(deliveries.VERSIONS, materialize(deliveries.compact(data.deliveries)))
+    ingest.store_versions(warehouse, data.deliveries)
     return warehouse.read(deliveries.VERSIONS)
 
 

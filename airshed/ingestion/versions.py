@@ -6,7 +6,7 @@ version gives the content, nulls included, and the first gives ``run_id``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from airshed.tables import ARRIVAL, READINGS
@@ -39,17 +39,14 @@ def settled(readings: DataFrame) -> DataFrame:
     return READINGS.conform(readings.select(READINGS.columns))
 
 
-def current_versions(versions: DataFrame) -> DataFrame:
-    """One row per reading, itself a version.
+def current_version(per_reading: GroupedData) -> DataFrame:
+    """Reduce versions that are grouped by ``KEY`` to one row per reading, itself a version.
 
-    This is a minimum and a maximum per key. Copies, row order and batching cannot change it, and
-    a key delivered any number of times shrinks to one row in each task before the shuffle.
+    This is a minimum and a maximum. Copies, row order and batching cannot change it, and a key
+    delivered any number of times shrinks to one row in each task before the shuffle.
     """
     first = F.min(F.struct("first_arrival", "run_id"))
     last = F.max(F.struct("fetched_at", "last_arrival", *CONTENT, "source_url"))
-    return (
-        versions.groupBy(*KEY)
-        .agg(first.alias("first"), last.alias("last"))
-        .select(*KEY, "first.*", "last.*")
-        .select(*READINGS.types)
+    return per_reading.agg(first.alias("first"), last.alias("last")).select(
+        *KEY, "first.*", "last.*"
     )

@@ -87,7 +87,9 @@ def cluster_shapes(shapes: DataFrame, clusters: int = 4, starts: int = 3) -> Dat
     vectors = shapes.withColumn("features", array_to_vector(F.col("profile")))
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(predictionCol="cluster", k=clusters, maxIter=100, seed=seed).fit(vectors)
+        # The block solver fails when there are fewer distinct profiles than clusters.
+        k_means = KMeans(predictionCol="cluster", k=clusters, maxIter=100, seed=seed, solver="row")
+        return k_means.fit(vectors)
 
     models = concurrently(shapes.sparkSession, *(partial(fit, seed) for seed in range(starts)))
     best = min(models, key=lambda model: model.summary.trainingCost)

@@ -35,10 +35,10 @@ def empty_run_streaks(runs: DataFrame, readings: DataFrame, min_runs: int = 3) -
         measures={
             "first": Measure(F.min, F.struct(*order)),
             "last": Measure(F.max, F.struct(*order)),
-            "runs": count_where(),
             "failed_runs": count_where(F.col("status") == ERROR),
         },
-        having=F.col("productive").isNull() & (F.col("runs") >= min_runs),
+        having=F.col("productive").isNull(),
+        min_rows=min_runs,
     )
     last_run = runs.agg(F.max(F.struct(*order))["run_id"]).scalar()
     return streaks.select(
@@ -46,7 +46,7 @@ def empty_run_streaks(runs: DataFrame, readings: DataFrame, min_runs: int = 3) -
         F.col("last.run_id").alias("last_run_id"),
         F.col("first.fetched_at").alias("started_at"),
         F.col("last.fetched_at").alias("ended_at"),
-        "runs",
+        F.col("rows").alias("runs"),
         "failed_runs",
         (F.col("last.run_id") == last_run).alias("ongoing"),
     )

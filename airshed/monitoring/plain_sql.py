@@ -1,6 +1,6 @@
 """The monitoring reports stated in plain DuckDB SQL, which the tests hold the Spark jobs to."""
 
-from airshed.marts.plain_sql import USABLE, VALID, labelled
+from airshed.marts.plain_sql import MEAN_RANK, USABLE, VALID, labelled
 
 _LAST_FETCH = "(SELECT max(fetched_at) FROM raw_readings)"
 
@@ -121,3 +121,31 @@ SELECT *, (
 ) AS newer_readings
 FROM good
 """
+
+COLOCATED_BIAS = f"""
+WITH days AS (
+    SELECT sensor_id, location_id, parameter_name, unit, utc::DATE AS day, avg(value) AS mean
+    FROM {labelled()} WHERE {VALID} GROUP BY ALL
+),
+compared AS (
+    SELECT a.sensor_id, location_id, parameter_name, day, a.mean AS own, avg(b.mean) AS rest
+    FROM days a JOIN days b USING (location_id, parameter_name, unit, day)
+    WHERE a.sensor_id <> b.sensor_id GROUP BY ALL
+)
+SELECT sensor_id, location_id, parameter_name, count(*) AS days_compared, avg(rest) AS others_mean,
+       avg(own - rest) AS bias, avg(abs(own - rest)) AS mean_abs_difference
+FROM compared GROUP BY ALL
+"""
+
+PARTICLE_INVERSIONS = f"""
+WITH hours AS (
+    SELECT location_id, parameter_name, date_trunc('hour', utc) AS hour, {MEAN_RANK} AS mean
+    FROM {labelled()} WHERE {VALID} GROUP BY ALL
+)
+SELECT location_id, date_trunc('month', hour)::DATE AS month, count(*) AS hours_compared,
+       count(*) FILTER (fine.mean > coarse.mean) AS hours_inverted,
+       hours_inverted / hours_compared AS share
+FROM hours fine JOIN hours coarse USING (location_id, hour)
+WHERE fine.parameter_name = 'pm25' AND coarse.parameter_name = 'pm10'
+GROUP BY 1, 2
+"""

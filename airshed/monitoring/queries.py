@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airshed.monitoring import feed, sensors
+from airshed.marts.fact import measurement_fact
+from airshed.monitoring import agreement, feed, sensors
 from airshed.sources.folder import TableFolder
 
 
@@ -35,6 +36,18 @@ def stuck_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     return sensors.stuck_sensors(TableFolder(spark, data_dir).readings)
 
 
+def colocated_sensor_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each sensor reads from the others that measure the same thing at its location."""
+    data = TableFolder(spark, data_dir)
+    return agreement.colocated_bias(data.readings, data.sensors)
+
+
+def particle_inversions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often a location reports more PM2.5 than PM10, which cannot both be right."""
+    data = TableFolder(spark, data_dir)
+    return agreement.particle_inversions(measurement_fact(data.readings, data.sensors))
+
+
 def empty_run_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three or more loads in a row that brought no new data."""
     data = TableFolder(spark, data_dir)

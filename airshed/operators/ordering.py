@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from airshed.functions.measures import Measures, combined, measured
+from airshed.functions.measures import Measures, combined, count_where, measured
 from airshed.sources.scratch import materialize
 
 # ``monotonically_increasing_id`` counts the rows of a partition in its lower 33 bits.
@@ -34,10 +34,10 @@ def with_running_count(
     """Add ``running``, the weight of a group up to and including each row, and ``group_size``.
 
     With the default weight, ``running`` numbers the rows from 1. Keys may be null. The input is
-    read twice, so it should be stored or come straight from an aggregation.
+    needed twice and is therefore stored first.
     """
     place = ["_group", "_slice"]
-    sliced = rows.withColumns(
+    sliced = materialize(rows).withColumns(
         {"_group": F.struct(*keys), "_slice": slice_by, "_weight": F.lit(weight).cast("bigint")}
     )
     group = Window.partitionBy("_group")
@@ -88,29 +88,32 @@ def stretches(
     slice_by: Column,
     measures: Measures,
     having: Column | bool = True,
+    min_rows: int = 1,
 ) -> DataFrame:
     """Collapse each maximal stretch of neighbours with equal ``content`` into one row.
 
-    Null equals null. The result has the keys, the content and the ``measures`` of the stretches
-    that meet ``having``.
+    Null equals null. The result has the keys, the content, the number of ``rows`` and the
+    ``measures`` of the stretches that have ``min_rows`` and meet ``having``.
 
     A piece that lies strictly inside a slice is a whole stretch. Only the first and the last
     piece of each slice can go on in another, so only those meet in their group's task.
     """
-    same, wanted = F.struct(*content), F.lit(having)
+    same = F.struct(*content)
+    measures = {"rows": count_where(), **measures}
+    wanted = F.lit(having) & (F.col("rows") >= min_rows)
 
     inside = Window.partitionBy(*keys, "_slice").orderBy(*order)
+    before, after = F.col("_before"), F.col("_after")
+    compared = rows.withColumn("_slice", slice_by).withColumns(
+        {"_before": F.lag(same).over(inside), "_after": F.lead(same).over(inside)}
+    )
+    if min_rows > 1:
+        # Most rows differ from both neighbours and can go before the rest of the work.
+        compared = compared.where(F.coalesce((same == before) | (same == after), F.lit(True)))
     pieces = (
-        rows.withColumn("_slice", slice_by)
-        .withColumns(
-            {
-                "_opens": ~same.eqNullSafe(F.lag(same).over(inside)),
-                "_is_last": F.lead(F.lit(False), default=True).over(inside),
-            }
-        )
-        .withColumn("_piece", F.count(F.when(F.col("_opens"), 1)).over(_so_far(inside)))
+        compared.withColumn("_piece", F.count_if(~same.eqNullSafe(before)).over(_so_far(inside)))
         .groupBy(*keys, "_slice", "_piece", *content)
-        .agg(F.max("_is_last").alias("_is_last"), *measured(measures))
+        .agg(F.bool_or(after.isNull()).alias("_is_last"), *measured(measures))
     )
 
     at_edge = (F.col("_piece") == 1) | F.col("_is_last")
@@ -119,7 +122,7 @@ def stretches(
         pieces.where(at_edge | wanted)
         .withColumn("_whole", F.when(~at_edge, F.struct("_slice", "_piece")))
         .withColumn("_opens", (F.col("_piece") > 1) | ~same.eqNullSafe(F.lag(same).over(across)))
-        .withColumn("_stretch", F.count(F.when(F.col("_opens"), 1)).over(_so_far(across)))
+        .withColumn("_stretch", F.count_if("_opens").over(_so_far(across)))
         .groupBy(*keys, "_whole", "_stretch", *content)
         .agg(*combined(measures))
         .where(wanted)

@@ -12,14 +12,16 @@ from dataclasses import dataclass
 from datetime import date, datetime, timezone
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from airshed.functions.readings import has_period
 from airshed.ingestion import ledger
+from airshed.ingestion.deliveries import VERSIONS, compact
 from airshed.ingestion.requests import RELOAD_DAYS, trailing_requests, with_source_url
 from airshed.ingestion.responses import flatten, parse_responses, refused_responses
 from airshed.ingestion.versions import (
-    current_versions,
+    current_version,
     delivered_versions,
     response_versions,
     settled,
@@ -45,19 +47,16 @@ class Merge:
 def _merge(warehouse: Warehouse, versions: DataFrame, streaming: bool) -> Merge:
     """Merge versions into the weeks of the staging table that they fall into.
 
-    A batch load treats the stored rows as settled. A stream also stores each row's arrivals, so
-    that the outcome does not depend on which batch brings which version.
+    A batch load settles what it stores. A stream also stores each row's arrivals, so that the
+    outcome does not depend on which batch brings which version.
     """
-    arrived = materialize(current_versions(versions))
-    weeks = weeks_of(READINGS, arrived)
 
-    def merged(stored: DataFrame) -> DataFrame:
-        if streaming:
-            return current_versions(stored.unionByName(arrived))
-        return settled(current_versions(settled(stored).unionByName(arrived)))
+    def combine(per_reading: GroupedData) -> DataFrame:
+        current = current_version(per_reading)
+        return current if streaming else settled(current)
 
-    warehouse.update(READINGS, merged, weeks)
-    return Merge(arrived, weeks)
+    arrived = materialize(current_version(versions.groupBy(*READINGS.key)))
+    return Merge(arrived, warehouse.merge(READINGS, arrived, combine))
 
 
 def merge_deliveries(
@@ -85,6 +84,15 @@ def merge_responses(warehouse: Warehouse, parsed: DataFrame, *, streaming: bool
     return _merge(warehouse, response_versions(flatten(parsed)), streaming)
 
 
+def store_versions(warehouse: Warehouse, deliveries: DataFrame) -> None:
+    """Store the compacted form of a log that holds every delivery of the weeks it covers.
+
+    Other weeks keep their versions, so a log can be compacted and retired week by week.
+    """
+    weeks = weeks_of(VERSIONS, deliveries.where(has_period()))
+    warehouse.update(VERSIONS, lambda _: compact(deliveries), weeks)
+
+
 @contextmanager
 def _recorded(warehouse: Warehouse, opened: DataFrame) -> Iterator[None]:
     """Enter runs into the ledger as running, and close them as errors if the block fails."""

@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airshed.plans import full_run, setup
+from airshed.plans import scheduled, setup
 from airshed.plans.ingest import ingest_responses
 from airshed.plans.quality import QualityGateError, enforce_gate, run_checks
 from airshed.plans.report import operator_listings
@@ -39,6 +39,12 @@ def _gate(warehouse: Warehouse, column: str) -> Column:
     return gate(warehouse.read(TEST_RESULTS)).select(column).scalar().alias(column)
 
 
+def _tested(warehouse: Warehouse) -> Warehouse:
+    transform(warehouse)
+    run_checks(warehouse)
+    return warehouse
+
+
 def create_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a warehouse holds after the tables are imported and it is then created once more."""
     warehouse = setup.sandbox(TableFolder(spark, data_dir), copy=BASE_TABLES)
@@ -47,9 +53,7 @@ def create_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored results of the nine checks on freshly built marts, and whether all passed."""
-    warehouse = setup.sandbox(TableFolder(spark, data_dir), link=BASE_TABLES)
-    transform(warehouse)
-    run_checks(warehouse)
+    warehouse = _tested(setup.sandbox(TableFolder(spark, data_dir), link=BASE_TABLES))
     with _gate_as_warning():
         enforce_gate(warehouse)
     results = warehouse.read(TEST_RESULTS).drop("test_run_at")
@@ -58,17 +62,13 @@ def quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The operator's six listings of a transformed and tested warehouse, as one table."""
-    warehouse = setup.sandbox(TableFolder(spark, data_dir), link=BASE_TABLES)
-    transform(warehouse)
-    run_checks(warehouse)
+    warehouse = _tested(setup.sandbox(TableFolder(spark, data_dir), link=BASE_TABLES))
     return overview(operator_listings(warehouse))
 
 
 def reset_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each table's row count before and after a filled warehouse is reset."""
-    warehouse = setup.sandbox(TableFolder(spark, data_dir), copy=BASE_TABLES)
-    transform(warehouse)
-    run_checks(warehouse)
+    warehouse = _tested(setup.sandbox(TableFolder(spark, data_dir), copy=BASE_TABLES))
 
     def counts(name: str) -> DataFrame:
         return setup.table_counts(warehouse).select("relation", F.col("row_count").alias(name))
@@ -84,5 +84,5 @@ def run_all(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = setup.sandbox(data, copy=BASE_TABLES)
     with _gate_as_warning():
         ingest = partial(ingest_responses, responses=data.responses)
-        full_run.run_all(warehouse, data.updates, ingest)
+        scheduled.run_all(warehouse, data.updates, ingest)
     return warehouse.view(setup.EXCEEDANCE_VIEW).select("*", _gate(warehouse, "failed_checks"))

@@ -8,11 +8,13 @@ from airshed import tables
 from airshed.dashboard.figures import SUMMARY
 from airshed.ingestion.deliveries import VERSIONS
 from airshed.marts.dates import DATES
+from airshed.models.sites import CENTRES
+from airshed.plans.scheduled import IN_STEP
+from airshed.plans.stored_report import REPORT, TALLIES
 from airshed.quality.checks import RUN_RESULTS
 from airshed.session import concurrently
 from airshed.sources.warehouse import Warehouse
 from airshed.streaming.alerts import ALERTS, WATCHED_READINGS
-from airshed.streaming.compliance import REPORT, TALLIES
 from airshed.streaming.freshness import SENSOR_LOADS, SENSOR_STATUS
 from airshed.streaming.index import HOURLY_INDEX
 
@@ -24,6 +26,8 @@ _DERIVED = (
     DATES,
     SUMMARY,
     RUN_RESULTS,
+    CENTRES,
+    IN_STEP,
     TALLIES,
     REPORT,
     WATCHED_READINGS,

@@ -1,20 +1,18 @@
-"""The compliance report as a stored table that follows the feed without rereading the history."""
+"""The compliance report as a stored table that follows loads without rereading the history."""
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airshed.compliance.exceedances import judge_tallies, utc_day_tallies
+from airshed.compliance.exceedances import fact_tallies, judge_tallies
 from airshed.compliance.rules import ALLOWANCE, RULE, VERDICT_KEY
 from airshed.functions.clock import utc_year
 from airshed.functions.means import CONCENTRATION
 from airshed.operators.series import SERIES
-from airshed.plans.quality import run_checks
+from airshed.plans.ingest import Merge
 from airshed.sources.warehouse import Warehouse, weeks_between
-from airshed.streaming.readings import revise_marts
 from airshed.tables import FACT, LIMITS, MART, Table
 
 TALLIES = Table(
@@ -23,12 +21,12 @@ TALLIES = Table(
     {
         **FACT.types_of(*SERIES),
         "day": "date",
-        "high_value": CONCENTRATION,
+        "exceeded_limit": CONCENTRATION,
         "total": "decimal(22,6)",
         "n": "bigint",
     },
-    key=(*SERIES, "day", "high_value"),
-    optional=("high_value", "total"),
+    key=(*SERIES, "day", "exceeded_limit"),
+    optional=("exceeded_limit", "total"),
     weekly_by="day",
 )
 
@@ -50,22 +48,21 @@ REPORT = Table(
 def rebuild_report(warehouse: Warehouse) -> None:
     """Store the tallies and the report of the whole fact.
 
-    Run this before the stream first starts, and after a change to the limits or the sensors.
+    This is needed before the first refresh, and after a change to the limits or the sensors.
     """
     limits = warehouse.read(LIMITS)
-    warehouse.overwrite(TALLIES, utc_day_tallies(warehouse.read(FACT), limits))
+    warehouse.overwrite(TALLIES, fact_tallies(warehouse.read(FACT), limits))
     warehouse.overwrite(REPORT, judge_tallies(warehouse.read(TALLIES), limits))
 
 
-def revise_report(warehouse: Warehouse, deliveries: DataFrame) -> None:
-    """Carry a batch into the marts and the report, then store the checks.
+def refresh_report(warehouse: Warehouse, merge: Merge) -> None:
+    """Carry a merge that has reached the fact into the report.
 
-    The touched weeks are tallied anew, and their years are judged again from the tallies, so
-    revisions can lower a count. A failed check is recorded and does not stop the stream.
+    Its weeks are tallied anew and its years are judged again from the tallies, so a revision can
+    also lower a count.
     """
-    merge = revise_marts(warehouse, deliveries)
     limits = warehouse.read(LIMITS)
-    warehouse.overwrite_weeks(TALLIES, utc_day_tallies(warehouse.read(FACT, merge.weeks), limits))
+    warehouse.overwrite_weeks(TALLIES, fact_tallies(warehouse.read(FACT, merge.weeks), limits))
 
     years = [row[0] for row in merge.arrived.select(utc_year("period_from")).distinct().collect()]
     weeks = {week for year in years for week in weeks_between(date(year, 1, 1), date(year, 12, 31))}
@@ -74,4 +71,3 @@ def revise_report(warehouse: Warehouse, deliveries: DataFrame) -> None:
     warehouse.update(
         REPORT, lambda stored: stored.where(~F.col("year").isin(years)).unionByName(verdicts)
     )
-    run_checks(warehouse, warehouse.read(REPORT))

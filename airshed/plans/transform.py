@@ -25,10 +25,10 @@ def _stamped(daily: DataFrame) -> DataFrame:
 
 
 def rebuild_fact(warehouse: Warehouse) -> None:
-    """Replace the fact. It has the staging table's layout, so its rows stay where they are read."""
+    """Replace the fact with all staged readings under the current sensors."""
     warehouse.recover(READINGS, SENSORS)
     fact = measurement_fact(warehouse.read(READINGS), warehouse.read(SENSORS))
-    warehouse.overwrite(FACT, fact, reshuffle=False)
+    warehouse.overwrite(FACT, fact)
 
 
 def rebuild_daily(warehouse: Warehouse, fact: DataFrame) -> None:
@@ -43,13 +43,14 @@ def transform(warehouse: Warehouse) -> None:
     rebuild_daily(warehouse, warehouse.read(FACT))
 
 
-def _refresh_fact(warehouse: Warehouse, weeks: Collection[date], sensors: DataFrame) -> None:
+def _rewrite_fact(warehouse: Warehouse, weeks: Collection[date], sensors: DataFrame) -> None:
     fact = measurement_fact(warehouse.read(READINGS, weeks), sensors)
-    warehouse.overwrite_weeks(FACT, fact, reshuffle=False)
+    warehouse.overwrite_weeks(FACT, fact)
 
 
-def _refresh_days(warehouse: Warehouse, touched: DataFrame) -> DataFrame:
-    """Recompute the ``touched`` daily rows from the fact, and return those that differ."""
+def _recompute_days(warehouse: Warehouse, changed: DataFrame) -> DataFrame:
+    """Recompute the daily rows on which ``changed`` fact rows bear; return those that differ."""
+    touched = materialize(days_touched(changed, warehouse.read(LOCATIONS)))
     # A local date may reach into the UTC dates on either side of it.
     around = F.array(*(utc_midnight(F.date_add("measure_date", days)) for days in (-1, 1)))
     weeks = weeks_of(FACT, touched.select(F.explode(around).alias("period_from")))
@@ -64,20 +65,24 @@ def _refresh_days(warehouse: Warehouse, touched: DataFrame) -> DataFrame:
     return daily_differences(outdated, fresh)
 
 
-def refresh_marts(warehouse: Warehouse, merge: Merge) -> DataFrame:
-    """Carry a merge into the fact and the daily table, and return the daily rows that changed.
+def refresh_fact(warehouse: Warehouse, merge: Merge) -> None:
+    """Rewrite the weeks of the fact that a merge has touched."""
+    _rewrite_fact(warehouse, merge.weeks, warehouse.read(SENSORS))
+
 
-    Only the merge's weeks are read and written. Untouched days keep their ``computed_at``, and a
-    day left without a valid reading loses its row.
+def refresh_daily(warehouse: Warehouse, merge: Merge) -> DataFrame:
+    """Carry a merge that has reached the fact into the daily table; return the rows that changed.
+
+    Untouched days keep their ``computed_at``, and a day left without a valid reading loses its row.
     """
-    sensors = warehouse.read(SENSORS)
-    days = days_touched(measurement_fact(merge.arrived, sensors), warehouse.read(LOCATIONS))
-    touched, _ = concurrently(
-        warehouse.spark,
-        lambda: materialize(days),
-        lambda: _refresh_fact(warehouse, merge.weeks, sensors),
-    )
-    return _refresh_days(warehouse, touched)
+    arrived = measurement_fact(merge.arrived, warehouse.read(SENSORS))
+    return _recompute_days(warehouse, arrived)
+
+
+def refresh_marts(warehouse: Warehouse, merge: Merge) -> DataFrame:
+    """Refresh both marts, reading and writing only the merge's weeks; see ``refresh_daily``."""
+    refresh_fact(warehouse, merge)
+    return refresh_daily(warehouse, merge)
 
 
 def relabel_fact(warehouse: Warehouse, sensors: DataFrame) -> DataFrame:
@@ -87,7 +92,7 @@ def relabel_fact(warehouse: Warehouse, sensors: DataFrame) -> DataFrame:
     """
     moved = moved_sensors(warehouse.read(SENSORS), sensors)
     readings = warehouse.read(READINGS).join(moved, "sensor_id", "left_semi")
-    _refresh_fact(warehouse, weeks_of(FACT, readings), sensors)
+    _rewrite_fact(warehouse, weeks_of(FACT, readings), sensors)
     return readings
 
 
@@ -100,6 +105,5 @@ def correct_sensors(warehouse: Warehouse, updates: DataFrame) -> None:
     before = warehouse.read(SENSORS)
     after = after_changes(SENSORS, before, load.changes)
     readings = relabel_fact(warehouse, after)
-    under_both = measurement_fact(readings, before.unionByName(after))
-    _refresh_days(warehouse, materialize(days_touched(under_both, warehouse.read(LOCATIONS))))
+    _recompute_days(warehouse, measurement_fact(readings, before.unionByName(after)))
     apply_load(warehouse, load)

@@ -6,7 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airshed.compliance.exceedances import limit_exceedances
+from airshed.compliance.exceedances import labelled_verdicts, verdicts
 from airshed.marts.daily import daily_stats, labelled_daily_stats
 from airshed.marts.fact import measurement_fact
 from airshed.plans.quality import record_waiting_runs, screen_inputs
@@ -75,6 +75,6 @@ def latest_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def exceedance_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole compliance report in reading order: latest year first, then by name."""
     data = TableFolder(spark, data_dir)
-    fact = measurement_fact(data.readings, data.sensors)
-    report = limit_exceedances(fact, data.limits, data.locations, data.parameters)
+    judged = verdicts(data.readings, data.sensors, data.limits)
+    report = labelled_verdicts(judged, data.locations, data.parameters)
     return listings.exceedances_listing(report, first=None).ordered()

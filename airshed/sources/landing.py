@@ -28,6 +28,11 @@ def land_deliveries(deliveries: DataFrame, folder: str) -> None:
     DELIVERIES.conform(deliveries).write.mode("append").parquet(folder)
 
 
+def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """The deliveries landed in ``folder``."""
+    return spark.read.schema(DELIVERIES.ddl).parquet(folder)
+
+
 def _stream_reader(spark: SparkSession, ddl: str, files_per_batch: int | None) -> DataStreamReader:
     reader = spark.readStream.schema(ddl)
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader

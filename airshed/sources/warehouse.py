@@ -6,7 +6,7 @@ import re
 from collections.abc import Callable, Collection
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.sources import files
@@ -26,6 +26,24 @@ def weeks_between(first: date, last: date) -> list[date]:
     return [monday + timedelta(days=days) for days in range(0, (last - monday).days + 1, 7)]
 
 
+def _with_week(table: Table, rows: DataFrame) -> DataFrame:
+    return table.conform(rows).withColumn(WEEK, table.week())
+
+
+def _rebalanced(table: Table, rows: DataFrame) -> DataFrame:
+    """Rows gathered into tasks of even size, each with few weeks, so that files come out large."""
+    if not table.weekly_by:
+        return rows.hint("rebalance")
+    return _with_week(table, rows).hint("rebalance", WEEK)
+
+
+def _laid_out(table: Table, rows: DataFrame) -> DataFrame:
+    """Weekly files are sorted by key, which compresses well and lets scans aggregate early."""
+    if not table.weekly_by:
+        return table.conform(rows)
+    return _with_week(table, rows).sortWithinPartitions(WEEK, *table.key)
+
+
 def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
@@ -103,32 +121,29 @@ class Warehouse:
 
     # Writing
 
-    def overwrite(self, table: Table, rows: DataFrame, *, reshuffle: bool = True) -> None:
-        """Replace the whole table with ``rows``, which must not be computed from it.
+    def overwrite(self, table: Table, rows: DataFrame) -> None:
+        """Replace the whole table with ``rows``, which must not be computed from it."""
+        self._begin_write(table)
+        self._insert(table, _rebalanced(table, rows) if table.weekly_by else rows, "static")
 
-        Weekly tables are sorted by week and key across tasks, for few files that each hold whole
-        stretches of a series. Turn ``reshuffle`` off for rows that are laid out that way already.
-        """
-        self.recover(table)
-        self._insert(table, rows, "static", reshuffle)
-
-    def overwrite_weeks(self, table: Table, rows: DataFrame, *, reshuffle: bool = True) -> None:
-        """Replace the partitions that ``rows`` fall into and leave the others."""
-        self.recover(table)
-        self._insert(table, rows, "dynamic", reshuffle)
+    def overwrite_weeks(self, table: Table, rows: DataFrame) -> None:
+        """Replace the few partitions that ``rows`` fall into, without shuffling the rows."""
+        self._begin_write(table)
+        self._insert(table, rows, "dynamic")
 
     def truncate(self, table: Table) -> None:
         """Empty the table and keep its schema."""
-        self.overwrite(table, self._no_rows(table), reshuffle=False)
+        self._begin_write(table)
+        self._insert(table, self._no_rows(table), "static")
 
     def add_missing(self, table: Table, rows: DataFrame) -> None:
         """Append the rows whose key is not stored yet, so that a repeated call adds nothing."""
-        self.recover(table)
+        self._begin_write(table)
         # Structs compare null as equal to null.
         key = F.struct(*table.key).alias("_key")
         stored = self.read(table).select(key)
         missing = table.conform(rows).select("*", key).join(stored, "_key", "left_anti")
-        self._arrange(table, missing, reshuffle=True).write.insertInto(self.identifier(table))
+        _laid_out(table, missing).write.insertInto(self.identifier(table))
         self.spark.catalog.refreshTable(self.identifier(table))
 
     def upsert(self, table: Table, rows: DataFrame, replacing: DataFrame | None = None) -> None:
@@ -151,25 +166,27 @@ class Warehouse:
         change: Callable[[DataFrame], DataFrame],
         weeks: Collection[date] | None = None,
     ) -> None:
-        """Replace the stored rows with ``change(stored rows)``; of a weekly table, only ``weeks``.
-
-        An overwrite that stops midway has already dropped the old files. The new rows are
-        therefore written aside first, and ``recover`` publishes them again after a stop.
-        """
+        """Replace the stored rows with ``change(stored rows)``; of a weekly table, ``weeks``."""
         if (weeks is None) != (table.weekly_by is None):
             raise ValueError("Name the weeks to update for a weekly table, and only for one.")
-        self.recover(table)
-        if weeks is not None and not weeks:
-            return
-        aside = files.OwnFolder(self.spark, self._pending_folder(table))
-        table.conform(change(self._scan(table, weeks).drop(WEEK))).write.parquet(aside.path)
-        files.touch(self.spark, f"{aside.path}/_COMPLETE")
-        published = self._publish(table, aside.path)
-        if weeks:
-            for week in set(weeks) - set(weeks_of(table, published)):
-                self._clear_week(table, week)
-        files.touch(self.spark, f"{aside.path}/_PUBLISHED")
-        aside.remove()
+        self._begin_write(table)
+        changed = change(self._scan(table, weeks).drop(WEEK))
+        self._replace_safely(table, _rebalanced(table, changed), may_empty=weeks or ())
+
+    def merge(
+        self, table: Table, incoming: DataFrame, combine: Callable[[GroupedData], DataFrame]
+    ) -> list[date]:
+        """Let ``combine`` reduce the stored and incoming rows of each key of a weekly table.
+
+        Only the weeks that ``incoming`` falls into are touched, and they are returned. One
+        shuffle by key range serves both the grouping and the layout of the new files.
+        """
+        self._begin_write(table)
+        weeks = weeks_of(table, incoming)
+        both = self._scan(table, weeks).unionByName(_with_week(table, incoming))
+        by_key = both.repartitionByRange(WEEK, *table.key).groupBy(WEEK, *table.key)
+        self._replace_safely(table, combine(by_key))
+        return weeks
 
     def recover(self, *tables: Table) -> None:
         """Finish any update of ``tables`` that stopped while it was being published."""
@@ -215,29 +232,42 @@ class Warehouse:
     def _pending_folder(self, table: Table) -> str:
         return f"{self.root}/pending/{table.name}"
 
-    def _publish(self, table: Table, aside: str) -> DataFrame:
-        rows = self.spark.read.schema(table.ddl).parquet(aside)
-        self._insert(table, rows, "dynamic" if table.weekly_by else "static", reshuffle=True)
-        return rows
-
-    def _arrange(self, table: Table, rows: DataFrame, reshuffle: bool) -> DataFrame:
+    def _begin_write(self, table: Table) -> None:
         if table in self._linked:
             raise PermissionError(f"{table.name} is linked to outside files and is read-only.")
         self.declare(table)
-        rows = table.conform(rows)
-        if not table.weekly_by:
-            return rows
-        rows = rows.withColumn(WEEK, table.week())
-        if reshuffle:
-            rows = rows.repartitionByRange(WEEK, *table.key)
-        return rows.sortWithinPartitions(WEEK, *table.key)
+        self.recover(table)
+
+    def _replace_safely(
+        self, table: Table, rows: DataFrame, may_empty: Collection[date] = ()
+    ) -> None:
+        """Overwrite a table, or some of its weeks, with rows that were computed from it.
+
+        An overwrite that stops midway has already dropped the old files. The new rows are
+        therefore written aside first, and ``recover`` publishes them again after a stop.
+        """
+        aside = files.OwnFolder(self.spark, self._pending_folder(table))
+        table.conform(rows).write.parquet(aside.path)
+        files.touch(self.spark, f"{aside.path}/_COMPLETE")
+        published = self._publish(table, aside.path)
+        if may_empty:
+            for week in set(may_empty) - set(weeks_of(table, published)):
+                self._clear_week(table, week)
+        files.touch(self.spark, f"{aside.path}/_PUBLISHED")
+        aside.remove()
+
+    def _publish(self, table: Table, aside: str) -> DataFrame:
+        self.declare(table)
+        rows = self.spark.read.schema(table.ddl).parquet(aside)
+        self._insert(table, rows, "dynamic" if table.weekly_by else "static")
+        return rows
 
-    def _insert(self, table: Table, rows: DataFrame, mode: str, reshuffle: bool) -> None:
+    def _insert(self, table: Table, rows: DataFrame, mode: str) -> None:
         # Inside a stream, ``rows`` belongs to the stream's own session, not to ``self.spark``.
         rows.sparkSession.sql(
             f"INSERT OVERWRITE TABLE {self.identifier(table)} "
             f"WITH (partitionOverwriteMode = '{mode}') SELECT * FROM {{rows}}",
-            rows=self._arrange(table, rows, reshuffle),
+            rows=_laid_out(table, rows),
         )
         self.spark.catalog.refreshTable(self.identifier(table))
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from airshed.compliance.rules import HOURLY, lowest_limits
@@ -11,7 +11,7 @@ from airshed.functions.readings import has_period
 from airshed.ingestion.versions import KEY
 from airshed.operators.series import SERIES, with_series
 from airshed.sources.scratch import materialize
-from airshed.sources.warehouse import Warehouse, weeks_of
+from airshed.sources.warehouse import Warehouse
 from airshed.tables import FACT, LIMITS, MART, SENSORS, STAGING, Table
 
 _ALERT = {
@@ -41,30 +41,23 @@ ALERTS = Table(
 )
 
 
-def _per_reading(watched: DataFrame) -> DataFrame:
+def _summarise(per_reading: GroupedData) -> DataFrame:
     last = F.max(F.struct("fetched_at", "delivery_id", "latest_value", *SERIES, "limit_value"))
-    return (
-        watched.groupBy(*KEY)
-        .agg(F.min("raised_at").alias("raised_at"), last.alias("last"))
-        .select(*KEY, "raised_at", "last.*")
-    )
+    summary = per_reading.agg(F.min("raised_at").alias("raised_at"), last.alias("last"))
+    return summary.select(*KEY, "raised_at", "last.*")
 
 
 def update_alerts(warehouse: Warehouse, deliveries: DataFrame) -> None:
     """Bring the alert table up to date with a batch, against each pollutant's lowest limit."""
     is_above = F.col("latest_value") > F.col("limit_value")
-    arrived = materialize(
-        _per_reading(
-            with_series(deliveries.where(has_period()), warehouse.read(SENSORS))
-            .join(lowest_limits(warehouse.read(LIMITS), HOURLY), "parameter_name")
-            .withColumnRenamed("value", "latest_value")
-            .withColumn("raised_at", F.when(is_above, F.col("fetched_at")))
-        )
-    )
-    weeks = weeks_of(WATCHED_READINGS, arrived)
-    warehouse.update(
-        WATCHED_READINGS, lambda stored: _per_reading(stored.unionByName(arrived)), weeks
+    watched = (
+        with_series(deliveries.where(has_period()), warehouse.read(SENSORS))
+        .join(lowest_limits(warehouse.read(LIMITS), HOURLY), "parameter_name")
+        .withColumnRenamed("value", "latest_value")
+        .withColumn("raised_at", F.when(is_above, F.col("fetched_at")))
     )
+    arrived = materialize(_summarise(watched.groupBy(*KEY)))
+    weeks = warehouse.merge(WATCHED_READINGS, arrived, _summarise)
     alerts = (
         warehouse.read(WATCHED_READINGS, weeks)
         .where(F.col("raised_at").isNotNull())

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from airshed.functions.clock import add_hours, utc_date
 from airshed.functions.readings import has_period
 from airshed.monitoring.sensors import STALE_HOURS
 from airshed.sources.scratch import materialize
-from airshed.sources.warehouse import Warehouse, weeks_between, weeks_of
+from airshed.sources.warehouse import Warehouse, weeks_between
 from airshed.tables import MART, SENSORS, STAGING, Table
 
 # How far each load got for each sensor.
@@ -38,8 +38,8 @@ SENSOR_STATUS = Table(
 )
 
 
-def _per_load(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*SENSOR_LOADS.key).agg(F.max("period_to").alias("period_to"))
+def _furthest(per_load: GroupedData) -> DataFrame:
+    return per_load.agg(F.max("period_to").alias("period_to"))
 
 
 def _progress(status: DataFrame, loads: DataFrame) -> DataFrame:
@@ -76,12 +76,9 @@ def update_freshness(warehouse: Warehouse, deliveries: DataFrame) -> None:
     hours before the latest load of any sensor.
     """
     sensors = warehouse.read(SENSORS).select("sensor_id")
-    loads = materialize(_per_load(deliveries.where(has_period())).join(sensors, "sensor_id"))
-    warehouse.update(
-        SENSOR_LOADS,
-        lambda stored: _per_load(stored.unionByName(loads)),
-        weeks_of(SENSOR_LOADS, loads),
-    )
+    per_load = deliveries.where(has_period()).groupBy(*SENSOR_LOADS.key)
+    loads = materialize(_furthest(per_load).join(sensors, "sensor_id"))
+    warehouse.merge(SENSOR_LOADS, loads, _furthest)
 
     def updated(status: DataFrame) -> DataFrame:
         progress = materialize(_progress(status, loads))

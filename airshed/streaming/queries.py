@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from airshed.plans.setup import sandbox
+from airshed.plans.stored_report import REPORT, rebuild_report
 from airshed.plans.transform import transform
 from airshed.sources.folder import TableFolder
-from airshed.streaming import alerts, compliance, freshness, index, readings
+from airshed.streaming import alerts, freshness, index, readings
 from airshed.streaming.replay import replay_deliveries, replay_responses
 from airshed.tables import DAILY, DIMENSIONS, LIMITS, LOCATIONS, READINGS, RESPONSES, RUNS, SENSORS
 
@@ -34,9 +35,9 @@ def stream_limit_exceedances(spark: SparkSession, data_dir: str) -> DataFrame:
     data = TableFolder(spark, data_dir)
     warehouse = sandbox(data, link=[RUNS, *DIMENSIONS], copy=[READINGS])
     transform(warehouse)
-    compliance.rebuild_report(warehouse)
-    replay_deliveries(compliance.revise_report, warehouse, data.deliveries)
-    return warehouse.read(compliance.REPORT)
+    rebuild_report(warehouse)
+    replay_deliveries(readings.revise_report, warehouse, data.deliveries)
+    return warehouse.read(REPORT)
 
 
 def stream_exceedance_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,21 +1,28 @@
-"""Batch jobs that keep the staging table and the marts current."""
+"""Batch jobs that keep the staging table, the marts and the compliance report current."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from airshed.plans.ingest import Merge, merge_deliveries, merge_responses, screen_responses
+from airshed.plans.ingest import merge_deliveries, merge_responses, screen_responses
+from airshed.plans.scheduled import follow_merge
 from airshed.plans.transform import refresh_marts
 from airshed.sources.warehouse import Warehouse
 
 
-def stage_responses(warehouse: Warehouse, responses: DataFrame) -> Merge:
+def stage_responses(warehouse: Warehouse, responses: DataFrame) -> None:
     """Quarantine the refused responses of a batch and merge the others into the staging table."""
-    return merge_responses(warehouse, screen_responses(warehouse, responses), streaming=True)
+    merge_responses(warehouse, screen_responses(warehouse, responses), streaming=True)
 
 
-def revise_marts(warehouse: Warehouse, deliveries: DataFrame) -> Merge:
+def revise_marts(warehouse: Warehouse, deliveries: DataFrame) -> None:
     """Merge a batch of deliveries and carry it into the fact and the daily table."""
-    merge = merge_deliveries(warehouse, deliveries, streaming=True)
-    refresh_marts(warehouse, merge)
-    return merge
+    refresh_marts(warehouse, merge_deliveries(warehouse, deliveries, streaming=True))
+
+
+def revise_report(warehouse: Warehouse, deliveries: DataFrame) -> None:
+    """Carry a batch into the marts and the stored report, then store the checks.
+
+    ``rebuild_report`` must have run before. A failed check does not stop the stream.
+    """
+    follow_merge(warehouse, merge_deliveries(warehouse, deliveries, streaming=True))
