@@ -20,7 +20,7 @@ from airshed.functions.means import float_mean, mean_above, precise_mean
 from airshed.functions.measures import sum_and_count
 from airshed.functions.readings import has_value, is_valid
 from airshed.operators.ordering import value_at, with_running_count
-from airshed.operators.series import SERIES, daily_totals, with_series
+from airshed.operators.series import SERIES, daily_totals, label_readings, with_series
 from airshed.sources.scratch import materialize
 
 # Up to this rank, Spark cuts a ranked group down in every task before it shuffles the group.
@@ -73,7 +73,7 @@ def _readings_above(readings: DataFrame, sensors: DataFrame, rules: DataFrame) -
     # The lowest limit of all reaches the scan, where it drops most readings before any join.
     high = readings.where(F.col("value") > hourly.agg(F.min("limit_value")).scalar())
     return (
-        with_series(high, sensors)
+        label_readings(high, sensors)
         .join(hourly, "parameter_name")
         .where(F.col("value") > F.col("limit_value"))
         .withColumn("year", utc_year("period_from"))

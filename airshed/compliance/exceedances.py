@@ -127,7 +127,7 @@ def count_exceedances(ruled: DataFrame) -> DataFrame:
 
 def with_rules(tallies: DataFrame, limits: DataFrame) -> DataFrame:
     """Each tally with each distinct hourly, daily or annual rule of its pollutant."""
-    rules = broadcast_if_small(_run(_RULES, limits=limits), limits)
+    rules = broadcast_if_small(_run(_RULES, limits=limits))
     return _run(_RULED, tallies=tallies, rules=rules)
 
 

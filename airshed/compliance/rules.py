@@ -26,14 +26,14 @@ def rules_for(limits: DataFrame, *periods: str) -> DataFrame:
     A rule stored several times is still one rule; its copies must not multiply any count.
     """
     wanted = limits.where(F.col("averaging_period").isin(*periods))
-    return broadcast_if_small(wanted.select("parameter_name", *RULE).distinct(), wanted)
+    return broadcast_if_small(wanted.select("parameter_name", *RULE).distinct())
 
 
 def lowest_limits(limits: DataFrame, period: str) -> DataFrame:
     """Each pollutant's strictest ``limit_value`` for an averaging period."""
     wanted = limits.where(is_period(period))
     lowest = wanted.groupBy("parameter_name").agg(F.min("limit_value").alias("limit_value"))
-    return broadcast_if_small(lowest, wanted)
+    return broadcast_if_small(lowest)
 
 
 def is_period(period: str) -> Column:

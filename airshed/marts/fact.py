@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from airshed.functions.means import float_mean
 from airshed.functions.measures import count_where, measured, sum_and_count
-from airshed.operators.series import SERIES, with_series
+from airshed.operators.series import SERIES, label_readings
 from airshed.tables import FACT
 
 
@@ -16,7 +16,7 @@ def measurement_fact(readings: DataFrame, sensors: DataFrame) -> DataFrame:
 
     Null, negative and flagged values stay, and so do readings loaded by a run that then failed.
     """
-    return with_series(readings, sensors).select(FACT.columns)
+    return label_readings(readings, sensors).select(FACT.columns)
 
 
 def moved_sensors(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from airshed.functions.clock import epoch_hour, floor_div
 from airshed.functions.readings import has_value
 from airshed.models.fitting import fit_logistic, probability
+from airshed.operators.series import label_readings
 from airshed.sources.scratch import materialize
 
 # Loggers report a failure with values such as -999 and 9999.
@@ -36,8 +37,7 @@ def flag_examples(readings: DataFrame, sensors: DataFrame) -> DataFrame:
         *(F.col("spike") > step for step in SPIKE_STEPS),
     ]
     return materialize(
-        readings.where(has_value())
-        .join(sensors, "sensor_id", "left_semi")
+        label_readings(readings.where(has_value()), sensors)
         .withColumn("spike", level - others)
         .select(
             *_READING,

@@ -17,11 +17,16 @@ from airshed.functions.measures import Measure, count_where
 from airshed.functions.readings import is_valid
 from airshed.ingestion.ledger import ERROR, SUCCESS
 from airshed.monitoring.sensors import STALE_HOURS
+from airshed.operators.joins import join_lookup
 from airshed.operators.ordering import stretches, value_at, with_running_count
 from airshed.operators.series import SERIES, reduce_readings
 from airshed.sources.scratch import materialize
 
 
+def _reading_key() -> Column:
+    return F.struct("sensor_id", "period_from")
+
+
 def empty_run_streaks(runs: DataFrame, readings: DataFrame, min_runs: int = 3) -> DataFrame:
     """Stretches of at least ``min_runs`` consecutive runs that added no new reading."""
     order = ["fetched_at", "run_id"]
@@ -61,7 +66,7 @@ def source_lag(readings: DataFrame, runs: DataFrame, sensors: DataFrame) -> Data
     arrivals = runs.select("run_id", F.col("fetched_at").alias("arrived_at"))
     group = ["location_id", "month"]
     histogram = reduce_readings(
-        readings.join(arrivals, "run_id"),
+        join_lookup(readings, arrivals, "run_id", spread_by=_reading_key()),
         sensors,
         {"n": count_where()},
         by=["location_id"],
@@ -95,17 +100,21 @@ def last_good_readings(readings: DataFrame, sensors: DataFrame, runs: DataFrame)
     ``newer_readings`` counts the later ones that were passed over.
     """
     successful = runs.where(F.col("status") == SUCCESS).select("run_id", "status")
-    rated = readings.join(successful, "run_id", "left").withColumn(
-        "is_good", is_valid() & F.col("status").isNotNull()
-    )
+
+    def rated(rows: DataFrame) -> DataFrame:
+        with_status = join_lookup(rows, successful, "run_id", "left", _reading_key())
+        return with_status.withColumn("is_good", is_valid() & F.col("status").isNotNull())
+
     latest = reduce_readings(
-        rated.where("is_good"), sensors, {"last_good": Measure(F.max, "period_from")}
+        rated(readings).where("is_good"), sensors, {"last_good": Measure(F.max, "period_from")}
     )
     cutoffs = materialize(sensors.join(latest, SERIES).select("sensor_id", *SERIES, "last_good"))
+    since_last_good = join_lookup(readings, cutoffs, "sensor_id").where(
+        F.col("period_from") >= F.col("last_good")
+    )
     reading = F.struct("sensor_id", "period_from", "value", "run_id")
     return (
-        rated.join(cutoffs, "sensor_id")
-        .where(F.col("period_from") >= F.col("last_good"))
+        rated(since_last_good)
         .groupBy(*SERIES)
         .agg(
             F.max(F.when(F.col("is_good"), reading)).alias("reading"),

@@ -1,19 +1,51 @@
-"""Join helpers."""
+"""Joins of many rows to a lookup table, where one key may hold most of the rows."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_ROWS = 100_000
+from airshed.functions.clock import utc_date
 
+# The session setting that bounds what is broadcast, in uncompressed bytes.
+MAX_BROADCAST_BYTES = "spark.airshed.maxBroadcastBytes"
+_DEFAULT_MAX_BYTES = 64 << 20
 
-def broadcast_if_small(
-    lookup: DataFrame, bounded_by: DataFrame, max_rows: int = MAX_BROADCAST_ROWS
+SALTS = 32
+
+# What a field takes in memory besides its text.
+_FIELD_OVERHEAD = 16
+
+
+def fits_broadcast(lookup: DataFrame) -> bool:
+    """Measure ``lookup``. File sizes would not do, since Parquet shrinks such tables manyfold."""
+    allowed = int(lookup.sparkSession.conf.get(MAX_BROADCAST_BYTES, str(_DEFAULT_MAX_BYTES)))
+    text = F.concat_ws("", *(F.col(name).cast("string") for name in lookup.columns))
+    row_bytes = F.octet_length(text) + _FIELD_OVERHEAD * len(lookup.columns)
+    return (lookup.agg(F.sum(row_bytes)).first()[0] or 0) <= allowed
+
+
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Mark ``lookup`` for broadcast if it is measured to fit; otherwise Spark shuffles it."""
+    return F.broadcast(lookup) if fits_broadcast(lookup) else lookup
+
+
+def join_lookup(
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    how: str = "inner",
+    spread_by: Column | str | None = None,
 ) -> DataFrame:
-    """Mark ``lookup`` for broadcast if the table that it was reduced from is counted as small.
+    """Join ``rows`` to ``lookup`` without ever sending one key's rows to one task.
 
-    This is for keys with a handful of values, such as the pollutant, where a shuffle would leave
-    all the work to as many tasks. Beyond ``max_rows`` the choice stays with Spark.
+    A lookup that fits is broadcast. A larger one is copied ``SALTS`` times, which is little
+    beside the rows, and each key's rows are dealt over the copies by ``spread_by``. By default
+    readings are dealt out day by day, so that a day stays together for later aggregation.
     """
-    return F.broadcast(lookup) if bounded_by.limit(max_rows + 1).count() <= max_rows else lookup
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), key, how)
+    turn = F.unix_date(utc_date("period_from")) if spread_by is None else F.hash(spread_by)
+    salted = rows.withColumn("_salt", F.pmod(turn, SALTS))
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return salted.join(copies, [key, "_salt"], how).drop("_salt")

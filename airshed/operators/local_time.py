@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from airshed.functions.clock import SECONDS_PER_DAY, hour_of_day, utc_date
 from airshed.functions.zones import is_known_zone
+from airshed.operators.joins import join_lookup
 
 SECONDS_PER_WEEK = 7 * SECONDS_PER_DAY
 
@@ -53,7 +54,7 @@ def with_local_time(fact: DataFrame, locations: DataFrame) -> DataFrame:
     seconds = F.unix_seconds("period_from")
     offset = F.coalesce("_offset", _offset_at(F.col("period_from")))
     return (
-        fact.join(zones, "location_id")
+        join_lookup(fact, zones, "location_id")
         .withColumn("_week", F.floor(seconds / SECONDS_PER_WEEK))
         .join(F.broadcast(_steady_offsets(zones)), ["timezone", "_week"], "left")
         .withColumn("_clock", F.timestamp_seconds(seconds + offset))

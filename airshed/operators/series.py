@@ -9,17 +9,22 @@ from pyspark.sql import functions as F
 
 from airshed.functions.clock import utc_date
 from airshed.functions.measures import Measure, Measures, combined, measured, sum_and_count
+from airshed.operators.joins import join_lookup
 
 SERIES = ["location_id", "parameter_name"]
 
 
-def with_series(rows: DataFrame, sensors: DataFrame) -> DataFrame:
-    """Add each row's location and pollutant. Rows of unknown sensors drop out.
+def label_readings(
+    readings: DataFrame, sensors: DataFrame, spread_by: str | None = None
+) -> DataFrame:
+    """Add each reading's location and pollutant. Readings of unknown sensors drop out."""
+    labels = sensors.select("sensor_id", *SERIES)
+    return join_lookup(readings, labels, "sensor_id", spread_by=spread_by)
 
-    The sensors grow with the data, so the join carries no hint: Spark broadcasts them while
-    they are under its size threshold, and beyond it shuffles and splits the hot sensor.
-    """
-    return rows.join(sensors.select("sensor_id", *SERIES), "sensor_id")
+
+def with_series(reduced: DataFrame, sensors: DataFrame) -> DataFrame:
+    """The same for rows that are already reduced per sensor, among which no sensor is hot."""
+    return reduced.join(sensors.select("sensor_id", *SERIES), "sensor_id")
 
 
 def reduce_readings(

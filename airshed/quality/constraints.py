@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from airshed import tables
 from airshed.functions.zones import is_known_zone
+from airshed.operators.joins import join_lookup
 from airshed.tables import Table
 
 LIMIT_TYPES = ("limit", "target")
@@ -56,7 +57,8 @@ def with_reason(
     for parent, parent_rows in (parents or {}).items():
         (key,) = parent.key
         found = f"_in_{parent.name}"
-        checked = checked.join(parent_rows.select(key, F.lit(True).alias(found)), key, "left")
+        known = parent_rows.select(key, F.lit(True).alias(found))
+        checked = join_lookup(checked, known, key, "left", spread_by=F.struct(*table.key))
         offences.append(_offence(F.col(key).isNotNull() & F.col(found).isNull(), key, "unknown"))
     texts = (F.concat(found["column_name"], F.lit(" "), found["reason"]) for found in offences)
     return checked.select(

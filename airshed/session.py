@@ -10,8 +10,8 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# No result depends on these. Skew handling splits the hot sensor of a join whose dimension has
-# outgrown a broadcast; microsecond timestamps give Parquet statistics to skip row groups by.
+# No result depends on these. Skew handling splits whatever partitions of a join are still large
+# after salting; microsecond timestamps give Parquet statistics to skip row groups by.
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",

@@ -9,7 +9,7 @@ from airshed.compliance.rules import HOURLY, lowest_limits
 from airshed.functions.means import CONCENTRATION
 from airshed.functions.readings import has_period
 from airshed.ingestion.versions import KEY
-from airshed.operators.series import SERIES, with_series
+from airshed.operators.series import SERIES, label_readings
 from airshed.sources.scratch import materialize
 from airshed.sources.warehouse import Warehouse
 from airshed.tables import FACT, LIMITS, MART, SENSORS, STAGING, Table
@@ -51,7 +51,7 @@ def update_alerts(warehouse: Warehouse, deliveries: DataFrame) -> None:
     """Bring the alert table up to date with a batch, against each pollutant's lowest limit."""
     is_above = F.col("latest_value") > F.col("limit_value")
     watched = (
-        with_series(deliveries.where(has_period()), warehouse.read(SENSORS))
+        label_readings(deliveries.where(has_period()), warehouse.read(SENSORS), "delivery_id")
         .join(lowest_limits(warehouse.read(LIMITS), HOURLY), "parameter_name")
         .withColumnRenamed("value", "latest_value")
         .withColumn("raised_at", F.when(is_above, F.col("fetched_at")))

@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from airshed.cli import named_queries
 from airshed.compliance import evidence
 from airshed.compliance.rules import HOURLY, rules_for
-from airshed.marts.daily import daily_stats
 from airshed.marts.fact import measurement_fact
-from airshed.operators.joins import broadcast_if_small
+from airshed.operators.joins import MAX_BROADCAST_BYTES, join_lookup
+from airshed.operators.local_time import with_local_time
 from airshed.sources.folder import TableFolder
 
-NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+# Sizes at which the sample's rules can be broadcast and its sensors and locations cannot.
+ONLY_RULES_FIT = {"spark.sql.autoBroadcastJoinThreshold": "-1", MAX_BROADCAST_BYTES: "960"}
 
 ONE_SCAN = [
     "combined_exceedances",
@@ -84,7 +85,7 @@ def test_filters_reach_the_scan(spark, sample_dir, name, pushed):
 
 @pytest.mark.parametrize("name", ["air_quality_index", "run_load_counts", "stale_sensors"])
 def test_growing_tables_are_broadcast_only_by_their_size(spark, configure, sample_dir, name):
-    configure(NO_BROADCAST)
+    configure(ONLY_RULES_FIT)
     assert not re.search("Broadcast|Cartesian", plan_of(named_queries()[name](spark, sample_dir)))
 
 
@@ -92,7 +93,7 @@ def test_growing_tables_are_broadcast_only_by_their_size(spark, configure, sampl
     "name", ["combined_exceedances", "coverage_checked_exceedances", "exceedance_episodes"]
 )
 def test_no_reading_is_shuffled_and_nothing_by_pollutant_alone(spark, configure, sample_dir, name):
-    configure(NO_BROADCAST)
+    configure(ONLY_RULES_FIT)
     result = named_queries()[name](spark, sample_dir)
     plan, first_stage = plan_of(result), path_of_readings(result).split("Exchange")[0]
     assert "partial_sum" in first_stage and "Join" not in first_stage
@@ -100,12 +101,13 @@ def test_no_reading_is_shuffled_and_nothing_by_pollutant_alone(spark, configure,
     assert plan.count("BroadcastHashJoin") == 1
 
 
-def test_a_lookup_beyond_its_bound_is_not_broadcast(spark, configure):
-    configure(NO_BROADCAST)
-    lookup = spark.range(10)
-    for max_rows, is_broadcast in ((10, True), (9, False)):
-        joined = spark.range(99).join(broadcast_if_small(lookup, lookup, max_rows), "id")
-        assert ("Broadcast" in plan_of(joined)) == is_broadcast
+@pytest.mark.parametrize("width, is_broadcast", [(1, True), (500, False)])
+def test_a_lookup_is_broadcast_by_its_measured_bytes(spark, configure, width, is_broadcast):
+    configure(ONLY_RULES_FIT)
+    lookup = spark.range(10).withColumn("text", F.lit("x" * width))
+    joined = join_lookup(spark.range(99), lookup, "id", "left", spread_by="id")
+    assert ("Broadcast" in plan_of(joined)) == is_broadcast
+    assert tuple(joined.agg(F.count("*"), F.count("text")).first()) == (99, 10)
 
 
 def test_a_body_is_parsed_once_for_the_truncation_report(spark, sample_dir):
@@ -122,16 +124,15 @@ def test_contenders_for_a_verdict_are_cut_down_before_the_shuffle(spark, sample_
 def test_a_hot_sensor_is_split_when_nothing_can_be_broadcast(spark, configure, sample_dir):
     configure(
         {
-            **NO_BROADCAST,
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
-            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+            **ONLY_RULES_FIT,
+            "spark.sql.shuffle.partitions": "64",
+            "spark.sql.adaptive.enabled": "false",
         }
     )
     data = TableFolder(spark, sample_dir)
-    hot = data.sensors.where("parameter_name = 'no2'").first().sensor_id
+    hot = data.readings.groupBy("sensor_id").count().orderBy(F.desc("count")).first().sensor_id
     sensor_id = F.when(F.rand(0) < 0.5, hot).otherwise(F.col("sensor_id"))
-    readings = data.readings.withColumn("sensor_id", sensor_id).repartition(8)
-    result = daily_stats(measurement_fact(readings, data.sensors), data.locations)
-    result.collect()
-    assert plan_of(result).count("skew=true") >= 2
+    fact = measurement_fact(data.readings.withColumn("sensor_id", sensor_id), data.sensors)
+    for joined in (fact, with_local_time(fact, data.locations)):
+        tasks = joined.groupBy(F.spark_partition_id()).count()
+        assert tasks.agg(F.max("count") / F.sum("count")).first()[0] < 0.1
