@@ -6,7 +6,7 @@ import logging
 import os
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import datetime, timezone
+from datetime import date, datetime, time, timezone
 from functools import partial
 from importlib import import_module
 from inspect import getmembers, isfunction
@@ -94,8 +94,11 @@ def _ingest_step(spark: SparkSession, options: Namespace) -> scheduled.Ingest:
     if options.deliveries:
         deliveries = landing.read_deliveries(spark, options.deliveries)
         return partial(ingest.merge_deliveries, deliveries=deliveries)
-    source, base_url = _live_source()
-    return partial(ingest.ingest_from_source, source=source, base_url=base_url, days=options.days)
+    run = ingest.LiveRun(*_live_source())
+    if options.history:
+        start, end = options.history
+        return partial(ingest.ingest_history, run=run, start=start, end=end)
+    return partial(ingest.ingest_recent, run=run, days=options.days)
 
 
 def _create(spark: SparkSession, options: Namespace) -> None:
@@ -116,8 +119,10 @@ def _catalogue(spark: SparkSession, options: Namespace) -> None:
 
 def _correct_sensors(spark: SparkSession, options: Namespace) -> None:
     """Apply sensor updates and move the corrected sensors' history in the marts."""
-    updates = TableFolder(spark, options.updates).read(tables.SENSOR_UPDATES)
-    correct_sensors(_open(spark, options), updates)
+    updates = TableFolder(spark, options.updates).updates
+    if tables.SENSOR_UPDATES not in updates:
+        raise SystemExit(f"{options.updates} holds no sensor updates.")
+    correct_sensors(_open(spark, options), updates[tables.SENSOR_UPDATES])
 
 
 def _ingest(spark: SparkSession, options: Namespace) -> None:
@@ -180,14 +185,25 @@ def _query(spark: SparkSession, options: Namespace) -> None:
         result.show(options.rows, truncate=False)
 
 
+def _utc_midnight(day: str) -> datetime:
+    return datetime.combine(date.fromisoformat(day), time.min, timezone.utc)
+
+
 def _add_load_options(command: ArgumentParser) -> None:
     updates = command.add_mutually_exclusive_group()
     updates.add_argument("--updates", metavar="FOLDER", help="tables of dimension updates")
     updates.add_argument("--starter", action="store_true", help="load the starter network")
-    landed = command.add_mutually_exclusive_group()
-    landed.add_argument("--responses", metavar="FOLDER", help="responses as JSON lines")
-    landed.add_argument("--deliveries", metavar="FOLDER", help="parsed readings as Parquet")
-    landed.add_argument("--days", type=int, default=RELOAD_DAYS, help="days to ask the source for")
+    origin = command.add_mutually_exclusive_group()
+    origin.add_argument("--responses", metavar="FOLDER", help="responses as JSON lines")
+    origin.add_argument("--deliveries", metavar="FOLDER", help="parsed readings as Parquet")
+    origin.add_argument("--days", type=int, default=RELOAD_DAYS, help="days to ask the source for")
+    origin.add_argument(
+        "--history",
+        nargs=2,
+        type=_utc_midnight,
+        metavar=("FROM", "UNTIL"),
+        help="ask the source for what is missing between two UTC dates",
+    )
 
 
 def _parser() -> ArgumentParser:

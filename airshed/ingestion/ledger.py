@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.functions.clock import add_hours
@@ -15,52 +17,60 @@ SOURCE_NAME = "Measurements API"
 _OUTCOME = ["status", "message", "sensors", "rows_loaded"]
 
 
-def opened_runs(starts: DataFrame, days: int = RELOAD_DAYS) -> DataFrame:
-    """A ``running`` ledger row for each ``run_id``, started at its least ``fetched_at``."""
-    return RUNS.conform(
-        starts.groupBy("run_id")
-        .agg(F.min("fetched_at").alias("fetched_at"))
-        .withColumns(
-            {
-                "source_name": F.lit(SOURCE_NAME),
-                "datetime_from": add_hours("fetched_at", -24 * days),
-                "datetime_to": F.col("fetched_at"),
-                "status": F.lit(RUNNING),
-                "message": F.lit("The load has started."),
-            }
-        )
-    )
+def _opened(starts: DataFrame, window_start: Column, window_end: Column) -> DataFrame:
+    details = {
+        "source_name": F.lit(SOURCE_NAME),
+        "datetime_from": window_start,
+        "datetime_to": window_end,
+        "status": F.lit(RUNNING),
+        "message": F.lit("The load has started."),
+    }
+    return RUNS.conform(starts.withColumns(details))
+
+
+def new_run(
+    spark: SparkSession, run_id: str, started_at: datetime, start: datetime, end: datetime
+) -> DataFrame:
+    """The ``running`` ledger row of a run that is about to ask for ``start`` to ``end``."""
+    run = spark.range(1).withColumns({"run_id": F.lit(run_id), "fetched_at": F.lit(started_at)})
+    return _opened(run, F.lit(start), F.lit(end))
+
+
+def runs_of(responses: DataFrame) -> DataFrame:
+    """A ``running`` ledger row, with the usual window, for each run that has landed responses."""
+    starts = responses.groupBy("run_id").agg(F.min("fetched_at").alias("fetched_at"))
+    return _opened(starts, add_hours("fetched_at", -24 * RELOAD_DAYS), F.col("fetched_at"))
 
 
 def closed_runs(runs: DataFrame, parsed: DataFrame) -> DataFrame:
-    """The ledger rows of the runs in ``parsed``, with their outcome.
+    """The ledger rows ``runs`` with the outcome of their ``parsed`` responses.
 
     One refused response makes the run an ``error``, although its other responses are loaded.
     """
-    readings = F.coalesce(F.array_size("readings"), F.lit(0))
+    refusal = F.when(F.col("reason").isNotNull(), F.struct("response_id", "reason"))
     per_run = (
-        parsed.select("run_id", "response_id", "sensor_id", "reason", readings.alias("readings"))
+        parsed.withColumn("readings", F.array_size("readings"))
+        .select("run_id", "response_id", "sensor_id", "reason", "readings")
         .distinct()
         .groupBy("run_id")
         .agg(
             F.count_distinct("sensor_id").alias("sensors"),
             F.sum("readings").alias("rows_loaded"),
             F.count("reason").alias("refused"),
-            F.min_by("reason", F.when(F.col("reason").isNotNull(), F.col("response_id"))).alias(
-                "first_reason"
-            ),
+            F.min(refusal)["reason"].alias("first_reason"),
         )
     )
     failed = F.col("refused") > 0
     faults = F.format_string("Responses refused: %d, the first for %s.", "refused", "first_reason")
     counts = F.format_string("Sensors: %d. Rows loaded: %d.", "sensors", "rows_loaded")
-    outcomes = per_run.withColumns(
-        {
-            "status": F.when(failed, ERROR).otherwise(SUCCESS),
-            "message": F.concat_ws(" ", counts, F.when(failed, faults)),
-        }
+    return (
+        runs.drop(*_OUTCOME)
+        .join(per_run, "run_id", "left")
+        .fillna({"sensors": 0, "rows_loaded": 0})
+        .withColumn("status", F.when(failed, ERROR).otherwise(SUCCESS))
+        .withColumn("message", F.concat_ws(" ", counts, F.when(failed, faults)))
+        .select(RUNS.columns)
     )
-    return runs.drop(*_OUTCOME).join(outcomes, "run_id").select(RUNS.columns)
 
 
 def crashed_runs(runs: DataFrame, opened: DataFrame, fault: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airshed.functions.clock import (
+    MICROS_PER_SECOND,
     SECONDS_PER_HOUR,
     add_hours,
     epoch_hour,
@@ -15,6 +16,7 @@ from airshed.functions.clock import (
     hour_bit,
     hours_between,
     iso_text,
+    micros_between,
 )
 from airshed.tables import SENSORS
 
@@ -80,6 +82,26 @@ def trailing_requests(
     return addressed(windows.drop("slice"), base_url)
 
 
+def remaining_windows(full_pages: DataFrame) -> DataFrame:
+    """What is left of windows whose page was full at ``resume_from``.
+
+    The rest is cut into pieces a little shorter than what the page covered, so that even a very
+    fast sensor is fetched in parallel and usually in one more pass.
+    """
+    covered = micros_between("datetime_from", "resume_from")
+    step = F.greatest(floor_div(covered * 4, 5), F.lit(MICROS_PER_SECOND))
+    start, end = F.col("start"), F.unix_micros("datetime_to")
+    return (
+        full_pages.where((covered > 0) & (F.col("resume_from") < F.col("datetime_to")))
+        .withColumn("start", F.explode(F.sequence(F.unix_micros("resume_from"), end - 1, step)))
+        .select(
+            "sensor_id",
+            F.timestamp_micros(start).alias("datetime_from"),
+            F.timestamp_micros(F.least(start + step, end)).alias("datetime_to"),
+        )
+    )
+
+
 def history_windows(
     sensors: DataFrame,
     readings: DataFrame,

@@ -102,26 +102,36 @@ def flatten(parsed: DataFrame) -> DataFrame:
     )
 
 
-def truncated_responses(responses: DataFrame, page_limit: int = PAGE_LIMIT) -> DataFrame:
-    """Responses that fill a whole page and may have lost readings, with the window still open."""
+def full_pages(parsed: DataFrame) -> DataFrame:
+    """The accepted responses that fill a page, each with the end of its last period."""
+    return parsed.where(F.array_size("readings") >= PAGE_LIMIT).select(
+        "response_id", F.array_max("readings.period_to").alias("resume_from")
+    )
+
+
+def truncated_responses(responses: DataFrame) -> DataFrame:
+    """Any responses that fill a page and may have lost readings, with the window still open."""
     envelope = F.col("envelope")
-    ends = F.try_variant_get(
-        envelope, RESULTS_PATH, "array<struct<period: struct<datetimeTo: struct<utc: string>>>>"
+    elements = F.when(
+        holds_one_object(envelope), F.try_variant_get(envelope, RESULTS_PATH, "array<variant>")
+    )
+    ends = F.transform(
+        "elements",
+        lambda element: as_instant(F.try_variant_get(element, "$.period.datetimeTo.utc", "string")),
     )
-    instants = F.transform(ends, lambda element: as_instant(element["period"]["datetimeTo"]["utc"]))
     return (
         # An element and its comma take two bytes at least.
-        responses.where(F.col("error").isNull() & (F.octet_length("body") >= 2 * page_limit))
+        responses.where(F.col("error").isNull() & (F.octet_length("body") >= 2 * PAGE_LIMIT))
         .withColumn("envelope", parse_enveloped(F.col("body")))
         # Filters are not pushed through a generator, so each body is parsed once.
-        .withColumn("ends", F.explode_outer(F.array(F.when(holds_one_object(envelope), instants))))
-        .where(F.array_size("ends") >= page_limit)
+        .withColumn("elements", F.explode_outer(F.array(elements)))
+        .where(F.array_size("elements") >= PAGE_LIMIT)
         .select(
             "response_id",
             "run_id",
             "sensor_id",
-            F.array_size("ends").alias("element_count"),
-            F.array_max("ends").alias("resume_from"),
+            F.array_size("elements").alias("element_count"),
+            F.array_max(ends).alias("resume_from"),
             F.col("fetched_at").alias("resume_to"),
         )
         .distinct()

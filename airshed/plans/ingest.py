@@ -8,18 +8,18 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
-from datetime import date, datetime, timezone
+from dataclasses import dataclass, field
+from datetime import date, datetime, timedelta, timezone
+from functools import reduce
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from airshed.functions.readings import has_period
-from airshed.ingestion import ledger
+from airshed.ingestion import ledger, requests
 from airshed.ingestion.deliveries import VERSIONS, compact
-from airshed.ingestion.requests import RELOAD_DAYS, trailing_requests, with_source_url
-from airshed.ingestion.responses import flatten, parse_responses, refused_responses
+from airshed.ingestion.responses import flatten, full_pages, parse_responses, refused_responses
 from airshed.ingestion.versions import (
     current_version,
     delivered_versions,
@@ -30,7 +30,7 @@ from airshed.quality.constraints import accepted, refused, with_reason
 from airshed.session import concurrently
 from airshed.sources.api import Source, fetch
 from airshed.sources.scratch import materialize
-from airshed.sources.warehouse import Warehouse, weeks_of
+from airshed.sources.warehouse import Warehouse, weeks_between, weeks_of
 from airshed.tables import DELIVERIES, READINGS, RESPONSES, RUNS, SENSORS, quarantine_of
 
 log = logging.getLogger(__name__)
@@ -109,12 +109,13 @@ def _recorded(warehouse: Warehouse, opened: DataFrame) -> Iterator[None]:
         raise
 
 
-def _load(warehouse: Warehouse, responses: DataFrame) -> Merge:
-    parsed = screen_responses(warehouse, responses)
+def _finish(warehouse: Warehouse, opened: DataFrame, parsed: DataFrame) -> Merge:
+    """Merge the screened responses, and only then close their runs."""
+    runs = warehouse.read(RUNS).join(opened, "run_id", "left_semi")
     merge, closed = concurrently(
         warehouse.spark,
         lambda: merge_responses(warehouse, parsed),
-        lambda: materialize(ledger.closed_runs(warehouse.read(RUNS), parsed)),
+        lambda: materialize(ledger.closed_runs(runs, parsed)),
     )
     warehouse.upsert(RUNS, closed)
     return merge
@@ -123,29 +124,62 @@ def _load(warehouse: Warehouse, responses: DataFrame) -> Merge:
 def ingest_responses(warehouse: Warehouse, responses: DataFrame) -> Merge:
     """Load landed responses and keep the ledger of their runs, finishing any left open."""
     warehouse.recover(SENSORS)
-    with _recorded(warehouse, ledger.opened_runs(responses)):
-        return _load(warehouse, responses)
-
-
-def ingest_from_source(
-    warehouse: Warehouse,
-    source: Source,
-    base_url: str,
-    *,
-    days: int = RELOAD_DAYS,
-    as_of: datetime | None = None,
-    run_id: str | None = None,
+    opened = materialize(ledger.runs_of(responses))
+    with _recorded(warehouse, opened):
+        return _finish(warehouse, opened, screen_responses(warehouse, responses))
+
+
+@dataclass(frozen=True)
+class LiveRun:
+    """One run against the source. To resume a stopped run, give its id and start again."""
+
+    source: Source
+    base_url: str
+    run_id: str = field(default_factory=lambda: str(uuid4()))
+    started_at: datetime = field(default_factory=lambda: datetime.now(timezone.utc))
+
+
+def _fetch_whole_windows(warehouse: Warehouse, run: LiveRun, work_list: DataFrame) -> DataFrame:
+    """Fetch and screen the requests, and wherever a page was full, the rest of its window."""
+    screened: list[DataFrame] = []
+    while not screened or not work_list.isEmpty():
+        folder = f"{warehouse.root}/landing/{run.run_id}/pass-{len(screened) + 1}"
+        answers = fetch(requests.with_source_url(work_list), run.source, folder).withColumns(
+            {
+                "run_id": F.lit(run.run_id),
+                "fetched_at": F.lit(run.started_at),
+                # Every pass numbers its answers afresh; this puts later passes above earlier ones.
+                "response_id": F.col("response_id") + (len(screened) << 56),
+            }
+        )
+        screened.append(screen_responses(warehouse, RESPONSES.conform(answers)))
+        cut_short = answers.join(full_pages(screened[-1]), "response_id")
+        work_list = requests.addressed(requests.remaining_windows(cut_short), run.base_url)
+    return reduce(DataFrame.union, screened)
+
+
+def _ingest_live(
+    warehouse: Warehouse, run: LiveRun, work_list: DataFrame, start: datetime, end: datetime
 ) -> Merge:
-    """Ask ``source`` for the last ``days`` of every sensor, land its answers and load them.
+    log.info("Run %s, started at %s, covers %s to %s.", run.run_id, run.started_at, start, end)
+    opened = ledger.new_run(warehouse.spark, run.run_id, run.started_at, start, end)
+    with _recorded(warehouse, opened):
+        return _finish(warehouse, opened, _fetch_whole_windows(warehouse, run, work_list))
 
-    To resume a run that was stopped, pass its ``run_id`` and ``as_of`` again.
-    """
-    as_of, run_id = as_of or datetime.now(timezone.utc), run_id or str(uuid4())
-    stamp = {"run_id": F.lit(run_id), "fetched_at": F.lit(as_of)}
+
+def ingest_recent(warehouse: Warehouse, run: LiveRun, days: int = requests.RELOAD_DAYS) -> Merge:
+    """Ask the source for the last ``days`` of every sensor, land its answers and load them."""
     warehouse.recover(SENSORS)
-    requests = with_source_url(trailing_requests(warehouse.read(SENSORS), as_of, base_url, days))
-    opened = ledger.opened_runs(warehouse.spark.range(1).withColumns(stamp), days)
-    log.info("Starting run %s for the %d days up to %s.", run_id, days, as_of)
-    with _recorded(warehouse, opened):
-        answers = fetch(requests, source, f"{warehouse.root}/landing/{run_id}")
-        return _load(warehouse, RESPONSES.conform(answers.withColumns(stamp)))
+    end = run.started_at.astimezone(timezone.utc)
+    work_list = requests.trailing_requests(warehouse.read(SENSORS), end, run.base_url, days)
+    return _ingest_live(warehouse, run, work_list, end - timedelta(days=days), end)
+
+
+def ingest_history(warehouse: Warehouse, run: LiveRun, start: datetime, end: datetime) -> Merge:
+    """The same for a long past window, asking only for the slices in which hours are missing."""
+    warehouse.recover(SENSORS, READINGS)
+    weeks = weeks_between(*(moment.astimezone(timezone.utc).date() for moment in (start, end)))
+    sensors, stored = warehouse.read(SENSORS), warehouse.read(READINGS, weeks)
+    windows = requests.history_windows(sensors, stored, start, end)
+    work_list = requests.addressed(materialize(windows.drop("missing_hours")), run.base_url)
+    return _ingest_live(warehouse, run, work_list, start, end)

@@ -63,8 +63,8 @@ class HttpSource:
                     yield answered
 
         schema = f"{requests.schema.toDDL()}, body string, error string"
-        # The attempt goes into the top byte, so that a retry has a greater id than what it retries.
-        response_id = F.monotonically_increasing_id() + (attempt << 56)
+        # The attempt goes above the task and the row, so that a retry gets a greater id.
+        response_id = F.monotonically_increasing_id() + (attempt << 48)
         return (
             requests.repartition(self.connections)
             .mapInArrow(send, schema)

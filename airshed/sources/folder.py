@@ -10,6 +10,15 @@ from airshed import tables
 from airshed.sources import files
 from airshed.tables import Table
 
+# As spreadsheets write it. A header that does not match the schema is an error.
+_CSV_OPTIONS = {
+    "header": True,
+    "enforceSchema": False,
+    "escape": '"',
+    "multiLine": True,
+    "mode": "FAILFAST",
+}
+
 
 def spread(scan: DataFrame, partitions: int | None = None) -> DataFrame:
     """Give a file scan at least ``partitions`` tasks, by default one per core.
@@ -70,9 +79,17 @@ class TableFolder:
 
     @property
     def updates(self) -> dict[Table, DataFrame]:
-        """Whichever of the four tables of dimension updates the folder holds."""
-        return {
-            table: self.read(table)
-            for table in tables.UPDATES
-            if files.exists(self.spark, self.location(table))
-        }
+        """Whichever of the four tables of dimension updates the folder holds; at least one.
+
+        These are kept by hand, so each may also be a ``<name>.csv`` with a header line.
+        """
+        found = {}
+        for table in tables.UPDATES:
+            by_hand = f"{self.path}/{table.name}.csv"
+            if files.exists(self.spark, self.location(table)):
+                found[table] = self.read(table)
+            elif files.exists(self.spark, by_hand):
+                found[table] = self.spark.read.csv(by_hand, table.ddl, **_CSV_OPTIONS)
+        if not found:
+            raise FileNotFoundError(f"{self.path} holds no dimension updates.")
+        return found

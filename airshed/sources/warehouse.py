@@ -14,6 +14,8 @@ from airshed.tables import LAYERS, MART, Table
 
 WEEK = "week"
 
+_ROOT_MARKER = "_WAREHOUSE"
+
 
 def weeks_of(table: Table, rows: DataFrame) -> list[date]:
     """The partitions of ``table`` that ``rows`` fall into; the calendar bounds their number."""
@@ -63,6 +65,7 @@ class Warehouse:
         self.name = name
         self._declared: set[Table] = set()
         self._linked: set[Table] = set()
+        self._claim_root()
         for layer in LAYERS:
             self._open_layer(layer)
 
@@ -199,6 +202,14 @@ class Warehouse:
                     self._publish(table, aside)
                     files.touch(self.spark, f"{aside}/_PUBLISHED")
 
+    def _claim_root(self) -> None:
+        """Tables get overwritten, so a folder that holds anything else is never taken as a root."""
+        content = files.names_in(self.spark, self.root)
+        if not content:
+            files.touch(self.spark, f"{self.root}/{_ROOT_MARKER}")
+        elif _ROOT_MARKER not in content:
+            raise ValueError(f"{self.root} is neither empty nor a warehouse.")
+
     def _open_layer(self, layer: str) -> None:
         database, location = self.database(layer), f"{self.root}/{layer}"
         self.spark.sql(

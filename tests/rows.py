@@ -103,9 +103,9 @@ def hourly(sensor_id, start: str, values: Iterable, **more) -> list[dict]:
     return [reading(sensor_id, at(start) + n * HOUR, v, **more) for n, v in enumerate(values)]
 
 
-def element(start: datetime, value=1.5, **more) -> dict:
+def element(start: datetime, value=1.5, length=HOUR, **more) -> dict:
     """An element of a response's results."""
-    bounds = {"datetimeFrom": start, "datetimeTo": start + HOUR}
+    bounds = {"datetimeFrom": start, "datetimeTo": start + length}
     period = {name: {"utc": moment.isoformat()} for name, moment in bounds.items()}
     return {"value": value, "period": period, **more}
 

@@ -6,6 +6,7 @@ import pytest
 
 from airshed.cli import API_KEY_VARIABLE, API_URL_VARIABLE, main
 from airshed.sources import landing
+from airshed.sources.folder import TableFolder
 from airshed.tables import DELIVERIES, RESPONSES
 from tests.network import delivery
 from tests.rows import at, element, frame, response, values
@@ -45,6 +46,23 @@ def test_the_life_of_a_warehouse(spark, tmp_path, capsys):
     assert table("mart.fact_measurement", "run_id") == ["run-2"]
 
 
+def test_dimensions_can_be_kept_in_csv_files(spark, tmp_path):
+    sheet = tmp_path / "location_updates.csv"
+    with pytest.raises(FileNotFoundError):
+        dict(TableFolder(spark, str(tmp_path)).updates)
+
+    header = "update_id,location_id,location_name,latitude,longitude,country_code,timezone\n"
+    row = '1,07,"Väike ""Park"", west",58.5,26,XA,UTC\n'
+    sheet.write_text(header + row, encoding="utf-8")
+    (updates,) = TableFolder(spark, str(tmp_path)).updates.values()
+    assert values(updates) == [(1, "07", 'Väike "Park", west', 58.5, 26, "XA", "UTC")]
+
+    sheet.write_text(header.replace("latitude,longitude", "longitude,latitude") + row, "utf-8")
+    (updates,) = TableFolder(spark, str(tmp_path)).updates.values()
+    with pytest.raises(Exception, match="CSV header does not conform"):
+        updates.collect()
+
+
 def test_a_query_can_be_written_out(spark, tmp_path, awkward_dir):
     output = str(tmp_path / "result")
     assert main(["query", "measurement_kpis", awkward_dir, "--output", output], spark) == 0

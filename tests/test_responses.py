@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import json
+from datetime import datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
 from urllib.error import HTTPError
@@ -15,7 +16,7 @@ import pytest
 from airshed.ingestion.requests import history_windows, trailing_requests, with_source_url
 from airshed.ingestion.responses import flatten, parse_responses
 from airshed.plans.dimensions import fetch_catalogue, load_catalogue
-from airshed.plans.ingest import ingest_from_source
+from airshed.plans.ingest import LiveRun, ingest_history, ingest_recent
 from airshed.sources import landing
 from airshed.sources.api import HttpSource, fetch, fetch_outcomes
 from airshed.tables import (
@@ -29,7 +30,7 @@ from airshed.tables import (
     SENSORS,
     quarantine_of,
 )
-from tests.rows import DAY, UNIT, at, element, frame, parameter, response, sensor, values
+from tests.rows import DAY, UNIT, at, element, frame, hourly, parameter, response, sensor, values
 
 BASE_URL = "https://air.example/v3"
 API_KEY = "made-up-key"
@@ -153,7 +154,7 @@ def test_a_live_ingest_loads_the_sensors_that_answer(warehouse_of, tmp_path):
     warehouse = warehouse_of({SENSORS: [sensor("no2"), sensor("so2")]})
     body = {"results": [element(NOW - DAY, 12.5)]}
     source = fake_source(tmp_path / "calls", lambda url, _: body if "/no2/" in url else 429)
-    ingest_from_source(warehouse, source, BASE_URL, days=2, as_of=NOW, run_id="live")
+    ingest_recent(warehouse, LiveRun(source, BASE_URL, "live", NOW), days=2)
     assert values(warehouse.read(READINGS), "run_id", "sensor_id", "value", "fetched_at") == [
         ("live", "no2", 12.5, NOW)
     ]
@@ -162,6 +163,45 @@ def test_a_live_ingest_loads_the_sensors_that_answer(warehouse_of, tmp_path):
     ]
 
 
+def paged(readings: list[dict]):
+    """Answers like the source: the first thousand readings of the window asked for."""
+
+    def answer(url, _):
+        asked = parse_qs(urlsplit(url).query)
+        start, end = (datetime.fromisoformat(asked[f"datetime_{n}"][0]) for n in ("from", "to"))
+        starts = (datetime.fromisoformat(r["period"]["datetimeFrom"]["utc"]) for r in readings)
+        return {"results": [r for r, t in zip(readings, starts) if start <= t < end][:1_000]}
+
+    return answer
+
+
+def test_a_sensor_that_outgrows_the_page_is_fetched_whole(warehouse_of, tmp_path):
+    minute = timedelta(minutes=1)
+    readings = [element(NOW - 7 * DAY + n * 5 * minute, length=5 * minute) for n in range(1_152)]
+    readings += [element(NOW - 3 * DAY + n * minute, length=minute) for n in range(4_320)]
+    warehouse = warehouse_of({SENSORS: [sensor()]})
+    source = fake_source(tmp_path / "calls", paged(readings))
+    ingest_recent(warehouse, LiveRun(source, BASE_URL, started_at=NOW))
+    assert warehouse.read(READINGS).count() == len(readings)
+    assert values(warehouse.read(RUNS), "status", "rows_loaded") == [("success", len(readings))]
+
+
+def test_a_backfill_asks_only_for_incomplete_slices(warehouse_of, tmp_path):
+    start, end = at("2026-01-01"), at("2026-02-01")
+    stored = hourly("no2", "2026-01-01", [1] * 725)
+    warehouse = warehouse_of({SENSORS: [sensor()], READINGS: stored})
+    everything = [element(start + timedelta(hours=n)) for n in range(31 * 24)]
+    source = fake_source(tmp_path / "calls", paged(everything))
+    for _ in range(2):
+        ingest_history(warehouse, LiveRun(source, BASE_URL), start, end)
+    assert len(list((tmp_path / "calls").iterdir())) == 1
+    assert warehouse.read(READINGS).count() == len(everything)
+    assert values(warehouse.read(RUNS), "datetime_from", "status", "rows_loaded") == [
+        (start, "success", 0),
+        (start, "success", 24),
+    ]
+
+
 def test_the_catalogue_is_read_to_its_end_and_validated(spark, warehouse_of, tmp_path):
     def entry(number, zone="Europe/Oslo"):
         pollutants = [{"name": name, "units": UNIT} for name in ("no2", "radon")]

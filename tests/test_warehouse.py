@@ -48,6 +48,12 @@ def test_a_name_stands_for_one_root(spark, warehouse_of, tmp_path):
         Warehouse(spark, str(tmp_path), "no; way")
 
 
+def test_a_folder_with_other_content_is_not_taken_over(spark, tmp_path):
+    (tmp_path / "notes.txt").touch()
+    with pytest.raises(ValueError, match="neither empty nor a warehouse"):
+        create_warehouse(spark, str(tmp_path), "intruder")
+
+
 def test_a_root_may_have_any_name(spark, tmp_path):
     warehouse = create_warehouse(spark, str(tmp_path / "o'hare 100% väli"), "odd_root")
     for table, rows in THREE_WEEKS.items():
