@@ -74,11 +74,12 @@ def _open(spark: SparkSession, options: Namespace) -> Warehouse:
     return setup.create_warehouse(spark, options.root, options.name)
 
 
-def _live_source() -> tuple[HttpSource, str]:
+def _live_source(options: Namespace) -> tuple[HttpSource, str]:
     for variable in (API_URL_VARIABLE, API_KEY_VARIABLE):
         if not os.environ.get(variable):
             raise SystemExit(f"Set {variable} to read from the source.")
-    return HttpSource(os.environ[API_KEY_VARIABLE]), os.environ[API_URL_VARIABLE]
+    source = HttpSource(os.environ[API_KEY_VARIABLE], options.timeout, options.connections)
+    return source, os.environ[API_URL_VARIABLE]
 
 
 def _updates(spark: SparkSession, options: Namespace) -> dict[tables.Table, DataFrame]:
@@ -94,7 +95,7 @@ def _ingest_step(spark: SparkSession, options: Namespace) -> scheduled.Ingest:
     if options.deliveries:
         deliveries = landing.read_deliveries(spark, options.deliveries)
         return partial(ingest.merge_deliveries, deliveries=deliveries)
-    run = ingest.LiveRun(*_live_source())
+    run = ingest.LiveRun(*_live_source(options))
     if options.history:
         start, end = options.history
         return partial(ingest.ingest_history, run=run, start=start, end=end)
@@ -113,7 +114,7 @@ def _catalogue(spark: SparkSession, options: Namespace) -> None:
     """Refresh locations and sensors from the source's catalogue."""
     warehouse = _open(spark, options)
     folder = f"{warehouse.root}/landing/catalogue-{uuid4()}"
-    pages = dimensions.fetch_catalogue(spark, *_live_source(), folder)
+    pages = dimensions.fetch_catalogue(spark, *_live_source(options), folder)
     dimensions.load_summary(warehouse, dimensions.load_catalogue(warehouse, pages)).show()
 
 
@@ -189,7 +190,17 @@ def _utc_midnight(day: str) -> datetime:
     return datetime.combine(date.fromisoformat(day), time.min, timezone.utc)
 
 
+def _add_source_options(command: ArgumentParser) -> None:
+    command.add_argument(
+        "--timeout", type=float, default=HttpSource.timeout_seconds, help="seconds per request"
+    )
+    command.add_argument(
+        "--connections", type=int, default=HttpSource.connections, help="requests at a time"
+    )
+
+
 def _add_load_options(command: ArgumentParser) -> None:
+    _add_source_options(command)
     updates = command.add_mutually_exclusive_group()
     updates.add_argument("--updates", metavar="FOLDER", help="tables of dimension updates")
     updates.add_argument("--starter", action="store_true", help="load the starter network")
@@ -221,7 +232,7 @@ def _parser() -> ArgumentParser:
     add("create", _create).add_argument(
         "--take-over", metavar="FOLDER", help="replace readings, runs and dimensions with these"
     )
-    add("catalogue", _catalogue)
+    _add_source_options(add("catalogue", _catalogue))
     add("correct-sensors", _correct_sensors).add_argument("updates", help="a folder of updates")
     _add_load_options(add("ingest", _ingest))
     add("transform", _transform)

@@ -2,7 +2,7 @@
 
 All three periods are counted from one scan. The readings are first reduced to *tallies*: the sum
 and number of values per series, day and ``exceeded_limit``, the highest hourly limit that a value
-is above. Only tallies are shuffled or joined to rules, and they can be added, subtracted and stored.
+is above. Only tallies are shuffled or joined to rules. They can be added, subtracted and stored.
 
 Each step is a Spark SQL statement over named inputs. The functions below run them on DataFrames
 and ``report_statement`` chains the same statements into the warehouse's view.

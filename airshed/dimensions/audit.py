@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from airshed.dimensions.updates import RULE_KEY
 from airshed.functions.zones import is_known_zone
+from airshed.operators.joins import broadcast_if_small, join_lookup
 from airshed.sources.scratch import materialize
 
 
@@ -35,17 +36,17 @@ def audit_dimensions(
         return dimension.join(totals, key, "left")
 
     named = locations.withColumn("name", F.lower(F.trim("location_name")))
-    namesakes = named.groupBy("name").agg(F.count("*").alias("namesakes"))
+    shared = named.groupBy("name").agg(F.count("*").alias("namesakes")).where("namesakes > 1")
     of_locations = _findings(
-        with_readings(named.join(namesakes, "name"), "location_id"),
+        with_readings(join_lookup(named, shared, "name", "left", "location_id"), "location_id"),
         "location_id",
         unknown_zone=~is_known_zone(),
-        shared_name=F.col("namesakes") > 1,
+        shared_name=F.col("namesakes").isNotNull(),
         no_sensors=F.col("readings").isNull(),
     )
 
     of_sensors = _findings(
-        sensors.join(parameters, "parameter_name"),
+        sensors.join(broadcast_if_small(parameters), "parameter_name"),
         "sensor_id",
         unit_mismatch=F.col("unit") != F.col("default_unit"),
     )

@@ -71,7 +71,7 @@ def screened(sensors: str = "dim_sensor") -> str:
 
 
 def merged(stored: str, incoming: str) -> str:
-    """``stored`` after an upsert of ``incoming``, which has the columns ``sequence`` and ``pos``."""
+    """``stored`` after an upsert of ``incoming``, which also has ``sequence`` and ``pos``."""
     return f"""
     SELECT {_READING} FROM (
         SELECT * REPLACE (first_value(run_id) OVER (

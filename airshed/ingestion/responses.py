@@ -14,6 +14,7 @@ from airshed.functions.json_values import (
     parse_enveloped,
 )
 from airshed.ingestion.requests import PAGE_LIMIT
+from airshed.operators.joins import join_lookup
 from airshed.tables import READINGS, RESPONSES
 
 RESULTS_PATH = "$[0].results"
@@ -77,7 +78,7 @@ def parse_responses(responses: DataFrame, sensors: DataFrame) -> DataFrame:
     known = sensors.select("sensor_id", F.lit(True).alias("is_known"))
     refused = F.col("reason").isNotNull()
     return (
-        responses.join(known, "sensor_id", "left")
+        join_lookup(responses, known, "sensor_id", "left", spread_by="response_id")
         .withColumn("envelope", parse_enveloped(F.col("body")))
         .withColumn("readings", F.transform(elements, _typed))
         .withColumn("reason", reason)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airshed import tables
+from airshed.ingestion.ledger import latest_run_readings
 from airshed.plans.setup import EXCEEDANCE_VIEW
 from airshed.quality import checks
 from airshed.quality.constraints import accepted, refused, with_reason
@@ -47,12 +48,19 @@ def run_checks(warehouse: Warehouse, report: DataFrame | None = None) -> None:
     ``report`` stands in for the exceedance view where the report is stored, as in a stream.
     """
     readings, runs = warehouse.read(tables.READINGS), warehouse.read(tables.RUNS)
+    subjects = {table.name: warehouse.read(table) for table in tables.DIMENSIONS}
+    subjects[_STAGING_SUBJECT] = readings
+    latest = latest_run_readings(readings, runs).select(*tables.READINGS.key, "value")
+    added, *presence = concurrently(
+        warehouse.spark,
+        partial(materialize, latest),
+        *(partial(checks.has_rows, subject, rows) for subject, rows in subjects.items()),
+    )
     results = checks.suite(
         [
-            *(checks.has_rows(table.name, warehouse.read(table)) for table in tables.DIMENSIONS),
-            checks.has_rows(_STAGING_SUBJECT, readings),
-            checks.no_duplicates(readings, runs),
-            checks.no_negative_values(readings, runs),
+            *presence,
+            checks.no_duplicates(added),
+            checks.no_negative_values(added),
             checks.daily_extremes_present(warehouse.read(tables.DAILY)),
             checks.exceedance_counts_present(
                 warehouse.view(EXCEEDANCE_VIEW) if report is None else report

@@ -5,11 +5,10 @@ from __future__ import annotations
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airshed.functions.readings import is_flagged
-from airshed.ingestion.ledger import latest_run_readings
 from airshed.tables import QUALITY, READINGS, Table
 
 PASSED, FAILED = "passed", "failed"
@@ -32,37 +31,33 @@ RUN_RESULTS = Table(
 )
 
 
-def _check(name: str, message: str, rows: DataFrame, faults: Column) -> DataFrame:
-    return rows.agg(faults.alias("failed_rows")).select(
+def _expect_none(name: str, message: str, faulty: DataFrame) -> DataFrame:
+    faults = F.count("*")
+    return faulty.agg(
         F.lit(name).alias("test_name"),
-        F.when(F.col("failed_rows") == 0, PASSED).otherwise(FAILED).alias("status"),
-        "failed_rows",
+        F.when(faults == 0, PASSED).otherwise(FAILED).alias("status"),
+        faults.alias("failed_rows"),
         F.lit(message).alias("message"),
     )
 
 
-def _expect_none(name: str, message: str, faulty: DataFrame) -> DataFrame:
-    return _check(name, message, faulty, F.count("*"))
-
-
 def has_rows(subject: str, rows: DataFrame) -> DataFrame:
-    """An empty table is one fault."""
-    message = f"{subject} must hold at least one row."
-    return _check(f"{subject}_has_rows", message, rows.limit(1), 1 - F.count("*"))
+    """An empty table is one fault. The search stops at the first row that it finds."""
+    faults = rows.sparkSession.range(0, int(rows.isEmpty()), numPartitions=1)
+    return _expect_none(f"{subject}_has_rows", f"{subject} must hold at least one row.", faults)
 
 
-def no_duplicates(readings: DataFrame, runs: DataFrame) -> DataFrame:
-    """Counts the keys, not the surplus rows, that the latest successful run stored repeatedly."""
-    keys = latest_run_readings(readings, runs).groupBy(*READINGS.key).count()
+def no_duplicates(added: DataFrame) -> DataFrame:
+    """Counts the keys, not the surplus rows, that occur repeatedly among a run's readings."""
+    keys = added.groupBy(*READINGS.key).count()
     message = "A sensor may have only one reading per period."
     return _expect_none("check_for_duplicates", message, keys.where(F.col("count") > 1))
 
 
-def no_negative_values(readings: DataFrame, runs: DataFrame) -> DataFrame:
-    """Counts the values below zero that the latest successful run added, flagged or not."""
-    negative = latest_run_readings(readings, runs).where(F.col("value") < 0)
+def no_negative_values(added: DataFrame) -> DataFrame:
+    """Counts the values below zero among a run's readings, flagged or not."""
     message = "A concentration must not be negative."
-    return _expect_none("concentrations_reasonable", message, negative)
+    return _expect_none("concentrations_reasonable", message, added.where(F.col("value") < 0))
 
 
 def daily_extremes_present(daily: DataFrame) -> DataFrame:

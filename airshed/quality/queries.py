@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from airshed.compliance.exceedances import labelled_verdicts, verdicts
+from airshed.ingestion.ledger import latest_run_readings
 from airshed.marts.daily import daily_stats, labelled_daily_stats
 from airshed.marts.fact import measurement_fact
 from airshed.plans.quality import record_waiting_runs, screen_inputs
@@ -45,13 +46,13 @@ def run_quality_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_for_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The check that the latest successful run stored no key twice."""
     data = TableFolder(spark, data_dir)
-    return checks.no_duplicates(data.readings, data.runs)
+    return checks.no_duplicates(latest_run_readings(data.readings, data.runs))
 
 
 def concentrations_reasonable(spark: SparkSession, data_dir: str) -> DataFrame:
     """The check that the latest successful run added no negative value."""
     data = TableFolder(spark, data_dir)
-    return checks.no_negative_values(data.readings, data.runs)
+    return checks.no_negative_values(latest_run_readings(data.readings, data.runs))
 
 
 def list_sensors(spark: SparkSession, data_dir: str) -> DataFrame:

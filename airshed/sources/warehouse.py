@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.sources import files
+from airshed.sources.scratch import materialize
 from airshed.tables import LAYERS, MART, Table
 
 WEEK = "week"
@@ -19,7 +20,8 @@ _ROOT_MARKER = "_WAREHOUSE"
 
 def weeks_of(table: Table, rows: DataFrame) -> list[date]:
     """The partitions of ``table`` that ``rows`` fall into; the calendar bounds their number."""
-    return sorted(row[0] for row in rows.select(table.week()).distinct().collect())
+    weeks = rows.select(table.week().alias(WEEK)).distinct().collect()
+    return sorted(row[WEEK] for row in weeks if row[WEEK] is not None)
 
 
 def weeks_between(first: date, last: date) -> list[date]:
@@ -142,9 +144,13 @@ class Warehouse:
     def add_missing(self, table: Table, rows: DataFrame) -> None:
         """Append the rows whose key is not stored yet, so that a repeated call adds nothing."""
         self._begin_write(table)
+        weeks = None
+        if table.weekly_by:
+            rows = materialize(rows)
+            weeks = weeks_of(table, rows)
         # Structs compare null as equal to null.
         key = F.struct(*table.key).alias("_key")
-        stored = self.read(table).select(key)
+        stored = self.read(table, weeks).select(key)
         missing = table.conform(rows).select("*", key).join(stored, "_key", "left_anti")
         _laid_out(table, missing).write.insertInto(self.identifier(table))
         self.spark.catalog.refreshTable(self.identifier(table))

@@ -267,10 +267,20 @@ UPDATES = (LOCATION_UPDATES, PARAMETER_UPDATES, SENSOR_UPDATES, LIMIT_UPDATES)
 
 @cache
 def quarantine_of(table: Table) -> Table:
-    """The table that keeps the refused rows of an input, whole and with a reason."""
+    """The table that keeps the refused rows of an input, whole and with a reason.
+
+    Those of the feed are partitioned, so that a load does not read what earlier weeks refused.
+    """
     types = {**table.types, "reason": "string"}
     key = tuple(name for name in types if name != "body")
-    return Table(QUALITY, f"refused_{table.name}", types, key, optional=tuple(table.types))
+    return Table(
+        QUALITY,
+        f"refused_{table.name}",
+        types,
+        key,
+        optional=tuple(table.types),
+        weekly_by="fetched_at" if "fetched_at" in types else None,
+    )
 
 
 @cache

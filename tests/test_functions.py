@@ -53,7 +53,8 @@ def test_the_slightest_excess_of_a_mean_counts(spark):
     many = 10**12
     totals = [(Decimal(40 * many), many), (40 * many + Decimal("0.000001"), many), (None, 0)]
     is_above = mean_above(F.lit(40).cast("decimal(10,4)"))
-    assert evaluate(spark, "total decimal(38,6), n bigint", totals, is_above) == [False, True, False]
+    found = evaluate(spark, "total decimal(38,6), n bigint", totals, is_above)
+    assert found == [False, True, False]
 
 
 def test_millionths_are_exact(spark):
