@@ -138,7 +138,8 @@ def _transform(spark: SparkSession, options: Namespace) -> None:
     warehouse = _open(spark, options)
     transform(warehouse)
     today = datetime.now(timezone.utc).date()
-    control_totals(warehouse.read(tables.FACT), warehouse.read(tables.LOCATIONS), today).show()
+    inputs = map(warehouse.read, (tables.READINGS, tables.SENSORS, tables.LOCATIONS))
+    control_totals(*inputs, today).show()
 
 
 def _test(spark: SparkSession, options: Namespace) -> None:

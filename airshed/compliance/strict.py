@@ -20,8 +20,8 @@ from airshed.functions.clock import hour_bit, utc_date
 from airshed.functions.means import mean_above
 from airshed.functions.measures import Measure, combined, sum_and_count
 from airshed.functions.readings import has_value, is_usable
-from airshed.operators.joins import broadcast_if_small, join_lookup
-from airshed.operators.local_time import with_local_time
+from airshed.operators.joins import broadcast_if_small
+from airshed.operators.local_time import localise_readings
 from airshed.operators.series import SERIES, reduce_readings
 from airshed.tables import LIMITS
 
@@ -101,7 +101,7 @@ def exceedances_in_force(
         .groupBy(*(name for name in LIMITS.columns if name != "limit_id"))
         .agg(F.min("limit_id").alias("limit_id"))
     )
-    dated = with_local_time(join_lookup(readings, sensors, "sensor_id"), locations).select(
+    dated = localise_readings(readings, sensors, locations).select(
         *SERIES, "unit", F.col("local_date").alias("day"), "value"
     )
     day = F.col("day")

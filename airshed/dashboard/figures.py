@@ -1,4 +1,7 @@
-"""The dashboard's tiles and charts. Unless stated, flagged and negative values count."""
+"""The dashboard's tiles and charts. Unless stated, flagged and negative values count.
+
+``local`` stands for readings from ``localise_fact`` or ``localise_readings``.
+"""
 
 from __future__ import annotations
 
@@ -13,7 +16,6 @@ from airshed.functions.means import CONCENTRATION, float_mean, rounded_mean
 from airshed.functions.measures import Measure, combined, count_where, measured, sum_and_count
 from airshed.functions.readings import has_value, is_flagged, is_valid
 from airshed.marts.daily import local_day_totals
-from airshed.operators.local_time import with_local_time
 from airshed.operators.ordering import with_running_count
 from airshed.operators.series import SERIES, reduce_readings, with_series
 from airshed.sources.scratch import materialize
@@ -126,22 +128,21 @@ def city_comparison(readings: DataFrame, sensors: DataFrame, locations: DataFram
     return means.join(ranks, level).select(*means.columns, rank.alias("pollution_rank"))
 
 
-def local_hour_totals(fact: DataFrame, locations: DataFrame, parameter: str) -> DataFrame:
+def local_hour_totals(local: DataFrame, parameter: str) -> DataFrame:
     """The ``total`` and number ``n`` of a pollutant's values per location and local hour."""
-    readings = fact.where((F.col("parameter_name") == parameter) & has_value())
     return (
-        with_local_time(readings, locations)
+        local.where((F.col("parameter_name") == parameter) & has_value())
         .groupBy("location_id", "local_hour")
         .agg(*measured(sum_and_count(F.col("value"))))
     )
 
 
 def intraday_profile(
-    fact: DataFrame, locations: DataFrame, parameter: str = TRAFFIC_POLLUTANT
+    local: DataFrame, locations: DataFrame, parameter: str = TRAFFIC_POLLUTANT
 ) -> DataFrame:
     """How a pollutant varies through the local day at each location."""
     return (
-        local_hour_totals(fact, locations, parameter)
+        local_hour_totals(local, parameter)
         .join(locations, "location_id")
         .select(
             "location_id",
@@ -153,12 +154,12 @@ def intraday_profile(
     )
 
 
-def seasonal_means(fact: DataFrame, locations: DataFrame) -> DataFrame:
+def seasonal_means(local: DataFrame, locations: DataFrame) -> DataFrame:
     """The average daily mean and daily swing of valid readings, by the hemisphere's seasons."""
     half_year_off = F.when(F.col("latitude") < 0, 2).otherwise(0)
     season = F.lit(list(SEASONS))[(F.floor(F.month("measure_date") / 3) + half_year_off) % 4]
     return (
-        local_day_totals(fact, locations)
+        local_day_totals(local)
         .join(locations, "location_id")
         .groupBy(*SERIES, season.alias("season"))
         .agg(

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from airshed.compliance.exceedances import labelled_verdicts, verdicts
 from airshed.dashboard import figures, index
 from airshed.marts.fact import measurement_fact
+from airshed.operators.local_time import localise_readings
 from airshed.plans.setup import sandbox
 from airshed.sources.folder import TableFolder
 
@@ -40,13 +41,15 @@ def city_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 def intraday_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nitrogen dioxide by local hour at each location, an indicator of traffic."""
     data = TableFolder(spark, data_dir)
-    return figures.intraday_profile(measurement_fact(data.readings, data.sensors), data.locations)
+    local = localise_readings(data.readings, data.sensors, data.locations)
+    return figures.intraday_profile(local, data.locations)
 
 
 def seasonal_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' daily means and daily swings by season."""
     data = TableFolder(spark, data_dir)
-    return figures.seasonal_means(measurement_fact(data.readings, data.sensors), data.locations)
+    local = localise_readings(data.readings, data.sensors, data.locations)
+    return figures.seasonal_means(local, data.locations)
 
 
 def dashboard_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,11 +35,16 @@ RESULTS_SCHEMA = """array<struct<
     coverage: struct<percentComplete: variant>
 >>"""
 
+_CHECKED_FIELDS = ("value", "has_flags", "percent_complete")
+
 
 def _typed(element: Column) -> Column:
     period = element["period"]
-    value, flag = element["value"], element["flagInfo"]["hasFlags"]
-    coverage = element["coverage"]["percentComplete"]
+    value, flag, coverage = given = (
+        element["value"],
+        element["flagInfo"]["hasFlags"],
+        element["coverage"]["percentComplete"],
+    )
     return F.struct(
         as_instant(period["datetimeFrom"]["utc"]).alias("period_from"),
         as_instant(period["datetimeTo"]["utc"]).alias("period_to"),
@@ -44,7 +52,7 @@ def _typed(element: Column) -> Column:
         as_number(value, READINGS.types["value"]).alias("value"),
         as_boolean(flag).alias("has_flags"),
         as_number(coverage, READINGS.types["percent_complete"]).alias("percent_complete"),
-        sum(is_given(field).cast("int") for field in (value, flag, coverage)).alias("fields_given"),
+        *(is_given(field).alias(f"{name}_given") for name, field in zip(_CHECKED_FIELDS, given)),
     )
 
 
@@ -53,8 +61,8 @@ def _lacks_period(reading: Column) -> Column:
 
 
 def _lost_a_field(reading: Column) -> Column:
-    kept = (reading[name].isNotNull() for name in ("value", "has_flags", "percent_complete"))
-    return sum(field.cast("int") for field in kept) < reading["fields_given"]
+    lost = (reading[f"{name}_given"] & reading[name].isNull() for name in _CHECKED_FIELDS)
+    return reduce(or_, lost)
 
 
 def parse_responses(responses: DataFrame, sensors: DataFrame) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Daily statistics of valid readings, by each location's own calendar."""
+"""Daily statistics of valid readings, by each location's own calendar.
+
+``local`` stands for readings from ``localise_fact`` or ``localise_readings``.
+"""
 
 from __future__ import annotations
 
@@ -9,9 +12,10 @@ from pyspark.sql import functions as F
 
 from airshed.functions.clock import utc_midnight
 from airshed.functions.means import rounded_mean
+from airshed.functions.measures import count_where
 from airshed.functions.readings import is_valid
-from airshed.operators.local_time import with_local_time
-from airshed.operators.series import SERIES
+from airshed.operators.local_time import localise_readings
+from airshed.operators.series import SERIES, reduce_readings
 
 DAY_KEY = [*SERIES, "measure_date"]
 FIGURES = ["min_value", "max_value", "avg_value", "measurement_count"]
@@ -26,14 +30,14 @@ JOIN {parameters} USING (parameter_name)
 """
 
 
-def _dated(fact: DataFrame, locations: DataFrame) -> DataFrame:
-    return with_local_time(fact, locations).withColumnRenamed("local_date", "measure_date")
+def _dated(local: DataFrame) -> DataFrame:
+    return local.withColumnRenamed("local_date", "measure_date")
 
 
-def local_day_totals(fact: DataFrame, locations: DataFrame) -> DataFrame:
+def local_day_totals(local: DataFrame) -> DataFrame:
     """The extremes, ``total`` and number ``n`` of valid readings per series and local date."""
     return (
-        _dated(fact.where(is_valid()), locations)
+        _dated(local.where(is_valid()))
         .groupBy(*DAY_KEY)
         .agg(
             F.min("value").alias("min_value"),
@@ -44,12 +48,12 @@ def local_day_totals(fact: DataFrame, locations: DataFrame) -> DataFrame:
     )
 
 
-def daily_stats(fact: DataFrame, locations: DataFrame) -> DataFrame:
+def daily_stats(local: DataFrame) -> DataFrame:
     """The minimum, maximum, mean and number of valid readings per series and local date.
 
     Every reading weighs the same, and days of 23 or 25 hours follow the zone.
     """
-    return local_day_totals(fact, locations).select(
+    return local_day_totals(local).select(
         *DAY_KEY,
         "min_value",
         "max_value",
@@ -67,7 +71,7 @@ def labelled_daily_stats(
     )
 
 
-def daily_extreme_times(fact: DataFrame, locations: DataFrame) -> DataFrame:
+def daily_extreme_times(local: DataFrame) -> DataFrame:
     """Each local day's minimum and maximum, with the earliest time at which each was measured."""
 
     def earliest_least(rank: Column) -> Column:
@@ -79,16 +83,16 @@ def daily_extreme_times(fact: DataFrame, locations: DataFrame) -> DataFrame:
 
     value = F.col("value")
     return (
-        _dated(fact.where(is_valid()), locations)
+        _dated(local.where(is_valid()))
         .groupBy(*DAY_KEY)
         .agg(earliest_least(value).alias("min"), earliest_least(-value).alias("max"))
         .select(*DAY_KEY, *unpacked("min"), *unpacked("max"))
     )
 
 
-def days_touched(fact: DataFrame, locations: DataFrame) -> DataFrame:
+def days_touched(local: DataFrame) -> DataFrame:
     """The keys of the daily rows on which the given readings bear, valid or not."""
-    return _dated(fact, locations).select(*DAY_KEY).distinct()
+    return _dated(local).select(*DAY_KEY).distinct()
 
 
 def daily_differences(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -103,10 +107,15 @@ def daily_differences(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
-def control_totals(fact: DataFrame, locations: DataFrame, today: date) -> DataFrame:
-    """One row: all measurements, and the valid ones of the local date ``today``, null if none."""
+def control_totals(
+    readings: DataFrame, sensors: DataFrame, locations: DataFrame, today: date
+) -> DataFrame:
+    """One row: the size of the fact, and the valid readings of the local date ``today``, if any."""
     # This filter reaches the scan and keeps every reading that is of today in any zone.
     first, last = (utc_midnight(F.date_add(F.lit(today), days)) for days in (-1, 2))
-    recent = local_day_totals(fact.where(F.col("period_from").between(first, last)), locations)
-    todays = recent.where(F.col("measure_date") == today).agg(F.sum("n"))
-    return fact.agg(F.count("*").alias("fact_count")).withColumn("todays_count", todays.scalar())
+    recent = readings.where(F.col("period_from").between(first, last) & is_valid())
+    todays = localise_readings(recent, sensors, locations).where(F.col("local_date") == today)
+    return reduce_readings(readings, sensors, {"n": count_where()}, by=[]).select(
+        F.coalesce("n", F.lit(0)).alias("fact_count"),
+        todays.agg(F.sum(F.lit(1))).scalar().alias("todays_count"),
+    )

@@ -10,7 +10,7 @@ from airshed.dimensions.updates import after_changes
 from airshed.functions.readings import is_valid
 from airshed.marts import daily, dates
 from airshed.marts.fact import measurement_fact, relabelling_effect
-from airshed.operators.local_time import with_local_time
+from airshed.operators.local_time import localise_readings
 from airshed.plans.dimensions import prepare_load
 from airshed.plans.ingest import merge_deliveries
 from airshed.plans.setup import DAILY_VIEW, sandbox
@@ -43,13 +43,14 @@ def valid_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def attach_timezone(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact with each location's zone and the local date and hour of each reading."""
     data = TableFolder(spark, data_dir)
-    return with_local_time(measurement_fact(data.readings, data.sensors), data.locations)
+    local = localise_readings(data.readings, data.sensors, data.locations)
+    return local.select(*FACT.columns, "timezone", "local_date", "local_hour")
 
 
 def daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' daily minimum, maximum and mean, straight from the staged readings."""
     data = TableFolder(spark, data_dir)
-    return daily.daily_stats(measurement_fact(data.readings, data.sensors), data.locations)
+    return daily.daily_stats(localise_readings(data.readings, data.sensors, data.locations))
 
 
 def transform_marts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,21 +64,20 @@ def daily_stats_labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's view of the stored daily table, with readable names and units."""
     data = TableFolder(spark, data_dir)
     warehouse = sandbox(data, link=[LOCATIONS, PARAMETERS])
-    rebuild_daily(warehouse, measurement_fact(data.readings, data.sensors))
+    rebuild_daily(warehouse, localise_readings(data.readings, data.sensors, data.locations))
     return warehouse.view(DAILY_VIEW)
 
 
 def transform_counts(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """The control totals of a transform: all measurements, and the valid ones of ``today``."""
     data = TableFolder(spark, data_dir)
-    fact = measurement_fact(data.readings, data.sensors)
-    return daily.control_totals(fact, data.locations, today)
+    return daily.control_totals(data.readings, data.sensors, data.locations, today)
 
 
 def daily_extreme_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each local day's minimum and maximum with the times at which they occurred."""
     data = TableFolder(spark, data_dir)
-    return daily.daily_extreme_times(measurement_fact(data.readings, data.sensors), data.locations)
+    return daily.daily_extreme_times(localise_readings(data.readings, data.sensors, data.locations))
 
 
 def upsert_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:

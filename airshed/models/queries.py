@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.functions.clock import utc_midnight
-from airshed.marts.fact import measurement_fact
 from airshed.models import flags, outlook, sites
+from airshed.operators.local_time import localise_readings
 from airshed.plans.setup import sandbox
 from airshed.sources.folder import TableFolder
 from airshed.sources.scratch import new_folder
@@ -38,7 +38,7 @@ def adjusted_city_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 def cluster_intraday_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Locations grouped by their daily nitrogen dioxide curve, which sets traffic sites apart."""
     data = TableFolder(spark, data_dir)
-    shapes = sites.intraday_shapes(measurement_fact(data.readings, data.sensors), data.locations)
+    shapes = sites.intraday_shapes(localise_readings(data.readings, data.sensors, data.locations))
     clustered = sites.cluster_shapes(shapes)
     warehouse = sandbox(data)
     warehouse.overwrite(sites.CENTRES, sites.cluster_centres(clustered))

@@ -59,11 +59,9 @@ def adjusted_levels(
     return plain.join(levels, series).withColumnRenamed("share", "adjusted_level")
 
 
-def intraday_shapes(
-    fact: DataFrame, locations: DataFrame, parameter: str = TRAFFIC_POLLUTANT
-) -> DataFrame:
+def intraday_shapes(local: DataFrame, parameter: str = TRAFFIC_POLLUTANT) -> DataFrame:
     """Each location's ``profile``: its 24 local hourly means, divided by their average."""
-    hourly = local_hour_totals(fact.where(is_valid() & (F.col("value") >= 0)), locations, parameter)
+    hourly = local_hour_totals(local.where(is_valid() & (F.col("value") >= 0)), parameter)
     return (
         hourly.withColumn("mean", float_mean())
         .groupBy("location_id")

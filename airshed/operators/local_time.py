@@ -1,4 +1,9 @@
-"""The date and hour of each reading on its location's own clock."""
+"""The date and hour of each reading on its location's own clock.
+
+Spark parses a zone given in a column again for every row, which costs several times the rest of
+an aggregation. Offsets are therefore joined from a table by zone and week, and only readings in a
+week with a clock change are converted one by one.
+"""
 
 from __future__ import annotations
 
@@ -40,28 +45,38 @@ def _steady_offsets(zones: DataFrame) -> DataFrame:
     )
 
 
-def with_local_time(fact: DataFrame, locations: DataFrame) -> DataFrame:
-    """Add ``timezone``, ``local_date`` and ``local_hour`` for each row's ``period_from``.
+def _zones_of(locations: DataFrame) -> DataFrame:
+    return locations.where(is_known_zone()).select("location_id", "timezone")
 
-    Rows of a location that is unknown or has no valid zone drop out.
 
-    Spark parses a zone given in a column again for every row, which costs several times the
-    rest of an aggregation. Offsets are therefore joined from a table by zone and week, and only
-    readings in a week with a clock change are converted one by one. That table holds at most
-    the 600 IANA zones times 1,150 weeks, whatever the data, and so can be broadcast.
-    """
-    zones = locations.where(is_known_zone()).select("location_id", "timezone")
+def _on_local_clock(zoned: DataFrame, zones: DataFrame) -> DataFrame:
+    # At most the 600 IANA zones times 1,150 weeks, whatever the data.
+    offsets = F.broadcast(_steady_offsets(zones))
     seconds = F.unix_seconds("period_from")
     offset = F.coalesce("_offset", _offset_at(F.col("period_from")))
     return (
-        join_lookup(fact, zones, "location_id")
-        .withColumn("_week", F.floor(seconds / SECONDS_PER_WEEK))
-        .join(F.broadcast(_steady_offsets(zones)), ["timezone", "_week"], "left")
+        zoned.withColumn("_week", F.floor(seconds / SECONDS_PER_WEEK))
+        .join(offsets, ["timezone", "_week"], "left")
         .withColumn("_clock", F.timestamp_seconds(seconds + offset))
         .select(
-            *fact.columns,
-            "timezone",
+            *zoned.columns,
             utc_date("_clock").alias("local_date"),
             hour_of_day("_clock").alias("local_hour"),
         )
     )
+
+
+def localise_fact(fact: DataFrame, locations: DataFrame) -> DataFrame:
+    """Add ``timezone``, ``local_date`` and ``local_hour`` for each row's ``period_from``.
+
+    Rows of a location that is unknown or has no valid zone drop out.
+    """
+    zones = _zones_of(locations)
+    return _on_local_clock(join_lookup(fact, zones, "location_id"), zones)
+
+
+def localise_readings(readings: DataFrame, sensors: DataFrame, locations: DataFrame) -> DataFrame:
+    """The same for staged readings, which get their sensor's columns in the same single join."""
+    zones = _zones_of(locations)
+    zoned_sensors = sensors.join(zones, "location_id")
+    return _on_local_clock(join_lookup(readings, zoned_sensors, "sensor_id"), zones)

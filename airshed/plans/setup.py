@@ -14,7 +14,7 @@ from airshed.compliance.exceedances import report_statement
 from airshed.marts.daily import LABELLED_DAILY_STATS
 from airshed.session import concurrently
 from airshed.sources.folder import TableFolder
-from airshed.sources.scratch import new_folder
+from airshed.sources.scratch import new_folder, when_scope_ends
 from airshed.sources.warehouse import Warehouse
 from airshed.tables import Table
 
@@ -72,6 +72,13 @@ def sandbox(
         name=f"sandbox_{uuid4().hex}",
         links={table: folder.location(table) for table in link},
     )
+
+    def drop_databases() -> None:
+        for layer in tables.LAYERS:
+            folder.spark.sql(f"DROP DATABASE {warehouse.database(layer)} CASCADE")
+
+    # Linked tables are external, so dropping them leaves their files alone.
+    when_scope_ends(drop_databases)
     import_tables(warehouse, folder, copy)
     return warehouse
 

@@ -62,7 +62,8 @@ def refresh_report(warehouse: Warehouse, merge: Merge) -> None:
     also lower a count.
     """
     limits = warehouse.read(LIMITS)
-    warehouse.overwrite_weeks(TALLIES, fact_tallies(warehouse.read(FACT, merge.weeks), limits))
+    touched = fact_tallies(warehouse.read(FACT, merge.weeks), limits)
+    warehouse.overwrite_weeks(TALLIES, touched, merge.weeks)
 
     years = [row[0] for row in merge.arrived.select(utc_year("period_from")).distinct().collect()]
     weeks = {week for year in years for week in weeks_between(date(year, 1, 1), date(year, 12, 31))}

@@ -12,6 +12,7 @@ from airshed.dimensions.updates import after_changes
 from airshed.functions.clock import utc_midnight
 from airshed.marts.daily import DAY_KEY, daily_differences, daily_stats, days_touched
 from airshed.marts.fact import measurement_fact, moved_sensors
+from airshed.operators.local_time import localise_fact
 from airshed.plans.dimensions import apply_load, prepare_load
 from airshed.plans.ingest import Merge
 from airshed.session import concurrently
@@ -31,30 +32,31 @@ def rebuild_fact(warehouse: Warehouse) -> None:
     warehouse.overwrite(FACT, fact)
 
 
-def rebuild_daily(warehouse: Warehouse, fact: DataFrame) -> None:
-    """Replace the daily table with the statistics of ``fact``."""
-    warehouse.recover(LOCATIONS)
-    warehouse.overwrite(DAILY, _stamped(daily_stats(fact, warehouse.read(LOCATIONS))))
+def rebuild_daily(warehouse: Warehouse, local: DataFrame) -> None:
+    """Replace the daily table with the statistics of readings that have their local time."""
+    warehouse.overwrite(DAILY, _stamped(daily_stats(local)))
 
 
 def transform(warehouse: Warehouse) -> None:
     """Rebuild both marts from the staging table; nothing of an earlier build survives."""
     rebuild_fact(warehouse)
-    rebuild_daily(warehouse, warehouse.read(FACT))
+    warehouse.recover(LOCATIONS)
+    rebuild_daily(warehouse, localise_fact(warehouse.read(FACT), warehouse.read(LOCATIONS)))
 
 
 def _rewrite_fact(warehouse: Warehouse, weeks: Collection[date], sensors: DataFrame) -> None:
     fact = measurement_fact(warehouse.read(READINGS, weeks), sensors)
-    warehouse.overwrite_weeks(FACT, fact)
+    warehouse.overwrite_weeks(FACT, fact, weeks)
 
 
 def _recompute_days(warehouse: Warehouse, changed: DataFrame) -> DataFrame:
     """Recompute the daily rows on which ``changed`` fact rows bear; return those that differ."""
-    touched = materialize(days_touched(changed, warehouse.read(LOCATIONS)))
+    locations = warehouse.read(LOCATIONS)
+    touched = materialize(days_touched(localise_fact(changed, locations)))
     # A local date may reach into the UTC dates on either side of it.
     around = F.array(*(utc_midnight(F.date_add("measure_date", days)) for days in (-1, 1)))
     weeks = weeks_of(FACT, touched.select(F.explode(around).alias("period_from")))
-    recomputed = daily_stats(warehouse.read(FACT, weeks), warehouse.read(LOCATIONS))
+    recomputed = daily_stats(localise_fact(warehouse.read(FACT, weeks), locations))
     warehouse.recover(DAILY)
     fresh, outdated = concurrently(
         warehouse.spark,

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from airshed.compliance.exceedances import labelled_verdicts, verdicts
 from airshed.ingestion.ledger import latest_run_readings
 from airshed.marts.daily import daily_stats, labelled_daily_stats
-from airshed.marts.fact import measurement_fact
+from airshed.operators.local_time import localise_readings
 from airshed.plans.quality import record_waiting_runs, screen_inputs
 from airshed.plans.setup import sandbox
 from airshed.quality import checks, constraints, listings
@@ -68,7 +68,7 @@ def list_locations(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten newest rows of the labelled daily statistics."""
     data = TableFolder(spark, data_dir)
-    daily = daily_stats(measurement_fact(data.readings, data.sensors), data.locations)
+    daily = daily_stats(localise_readings(data.readings, data.sensors, data.locations))
     labelled = labelled_daily_stats(daily, data.locations, data.parameters)
     return listings.daily_listing(labelled).ordered()
 

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import re
 import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +14,7 @@ from airshed.sources.files import OwnFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
-_scope: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_scope", default=None)
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -33,12 +33,17 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def when_scope_ends(clean_up: Callable[[], None]) -> None:
+    """Call ``clean_up`` at the end of the enclosing ``scratch_scope``, if there is one."""
+    scope = _scope.get()
+    if scope is not None:
+        scope.callback(clean_up)
+
+
 def new_folder(spark: SparkSession) -> str:
     """An unused path in the shared folder, which lasts as long as the enclosing scope."""
     folder = OwnFolder(spark, f"{shared_folder(spark)}/airshed")
-    made = _scope.get()
-    if made is not None:
-        made.append(folder)
+    when_scope_ends(folder.remove)
     return folder.path
 
 
@@ -60,11 +65,6 @@ def scratch_scope() -> Iterator[None]:
 
     Outside any scope they stay, because a DataFrame handed to the caller may still read them.
     """
-    made: list[OwnFolder] = []
-    token = _scope.set(made)
-    try:
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
         yield
-    finally:
-        _scope.reset(token)
-        for folder in made:
-            folder.remove()

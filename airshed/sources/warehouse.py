@@ -17,6 +17,9 @@ WEEK = "week"
 
 _ROOT_MARKER = "_WAREHOUSE"
 
+# Rows of up to so many weeks are written from where they are, without a shuffle.
+_MAX_FILES_PER_TASK = 4
+
 
 def weeks_of(table: Table, rows: DataFrame) -> list[date]:
     """The partitions of ``table`` that ``rows`` fall into; the calendar bounds their number."""
@@ -131,10 +134,11 @@ class Warehouse:
         self._begin_write(table)
         self._insert(table, _rebalanced(table, rows) if table.weekly_by else rows, "static")
 
-    def overwrite_weeks(self, table: Table, rows: DataFrame) -> None:
-        """Replace the few partitions that ``rows`` fall into, without shuffling the rows."""
+    def overwrite_weeks(self, table: Table, rows: DataFrame, weeks: Collection[date]) -> None:
+        """Replace the partitions that ``rows`` fall into, which are among ``weeks``."""
         self._begin_write(table)
-        self._insert(table, rows, "dynamic")
+        is_scattered = len(weeks) > _MAX_FILES_PER_TASK
+        self._insert(table, _rebalanced(table, rows) if is_scattered else rows, "dynamic")
 
     def truncate(self, table: Table) -> None:
         """Empty the table and keep its schema."""

@@ -63,4 +63,4 @@ def update_alerts(warehouse: Warehouse, deliveries: DataFrame) -> None:
         .where(F.col("raised_at").isNotNull())
         .withColumn("state", F.when(is_above, "active").otherwise("withdrawn"))
     )
-    warehouse.overwrite_weeks(ALERTS, alerts)
+    warehouse.overwrite_weeks(ALERTS, alerts, weeks)

@@ -174,7 +174,7 @@ def test_local_time_through_a_year_and_outside_the_offset_table(spark):
     moments += [at("1990-07-01 22:10"), at("2040-01-01 22:10")]
     rows = [(zone, moment) for zone in zones[:3] for moment in moments]
     rows += [(zones[3], moment) for moment in moments[:-1]]
-    found = local_time.with_local_time(
+    found = local_time.localise_fact(
         spark.createDataFrame(rows, "location_id string, period_from timestamp"),
         frame(spark, LOCATIONS, [location(zone, zone) for zone in zones]),
     )

@@ -13,7 +13,7 @@ from airshed.compliance import evidence
 from airshed.compliance.rules import HOURLY, rules_for
 from airshed.marts.fact import measurement_fact
 from airshed.operators.joins import MAX_BROADCAST_BYTES, join_lookup
-from airshed.operators.local_time import with_local_time
+from airshed.operators.local_time import localise_fact
 from airshed.sources.folder import TableFolder
 
 # Sizes at which the sample's rules can be broadcast and its sensors and locations cannot.
@@ -133,6 +133,6 @@ def test_a_hot_sensor_is_split_when_nothing_can_be_broadcast(spark, configure, s
     hot = data.readings.groupBy("sensor_id").count().orderBy(F.desc("count")).first().sensor_id
     sensor_id = F.when(F.rand(0) < 0.5, hot).otherwise(F.col("sensor_id"))
     fact = measurement_fact(data.readings.withColumn("sensor_id", sensor_id), data.sensors)
-    for joined in (fact, with_local_time(fact, data.locations)):
+    for joined in (fact, localise_fact(fact, data.locations)):
         tasks = joined.groupBy(F.spark_partition_id()).count()
         assert tasks.agg(F.max("count") / F.sum("count")).first()[0] < 0.1

@@ -11,6 +11,7 @@ from airshed.compliance import evidence, exceedances, rolling
 from airshed.dimensions.starter import starter_updates
 from airshed.marts.daily import daily_stats
 from airshed.marts.fact import measurement_fact
+from airshed.operators.local_time import localise_fact
 from airshed.tables import LIMIT_UPDATES, LIMITS, LOCATIONS, READINGS, SENSORS
 from tests.rows import (
     HOUR,
@@ -35,7 +36,8 @@ def fact_of(spark, readings):
 
 def days(spark, readings, *columns):
     locations = frame(spark, LOCATIONS, [location(), location("harbour", "America/New_York")])
-    return values(daily_stats(fact_of(spark, readings), locations), "measure_date", *columns)
+    local = localise_fact(fact_of(spark, readings), locations)
+    return values(daily_stats(local), "measure_date", *columns)
 
 
 def verdicts(spark, readings, *columns, copies_of_rules=1):

@@ -16,7 +16,7 @@ from airshed.sources.folder import TableFolder
 from airshed.sources.scratch import CHECKPOINT_DIR, materialize, scratch_scope, shared_folder
 from airshed.sources.warehouse import Warehouse, weeks_between
 from airshed.tables import DELIVERIES, READINGS, SENSORS
-from tests.rows import DAY, FETCHED, at, frame, numbered, reading, sensor, values
+from tests.rows import DAY, FETCHED, at, frame, numbered, reading, sensor, values, write_folder
 
 MONDAYS = [date(2026, 5, 4), date(2026, 5, 11), date(2026, 5, 18)]
 THREE_WEEKS = {
@@ -70,6 +70,15 @@ def test_linked_tables_cannot_be_written(spark, awkward_dir):
     assert not warehouse.read(SENSORS).isEmpty()
 
 
+def test_a_sandbox_goes_with_its_scope_and_linked_files_stay(spark, tmp_path):
+    data = TableFolder(spark, write_folder(tmp_path, THREE_WEEKS))
+    with scratch_scope():
+        warehouse = sandbox(data, link=[SENSORS], copy=[READINGS])
+    assert not spark.catalog.databaseExists(warehouse.database("mart"))
+    assert not Path(urlsplit(warehouse.root).path).exists()
+    assert (data.sensors.count(), data.readings.count()) == (1, 3)
+
+
 def test_a_merge_rewrites_only_its_weeks_and_leaves_nothing_aside(spark, warehouse_of):
     warehouse = warehouse_of(THREE_WEEKS)
     before = set(warehouse.read(READINGS).inputFiles())
