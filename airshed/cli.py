@@ -21,7 +21,6 @@ from airshed.marts.daily import control_totals
 from airshed.plans import dimensions, ingest, quality, scheduled, setup
 from airshed.plans.report import operator_listings
 from airshed.plans.reset import reset
-from airshed.plans.stored_report import REPORT, rebuild_report
 from airshed.plans.transform import correct_sensors, transform
 from airshed.session import build_session
 from airshed.sources import landing
@@ -136,7 +135,8 @@ def _ingest(spark: SparkSession, options: Namespace) -> None:
 def _transform(spark: SparkSession, options: Namespace) -> None:
     """Rebuild the fact and the daily table."""
     warehouse = _open(spark, options)
-    transform(warehouse)
+    job = scheduled.catch_up if options.incremental else transform
+    job(warehouse)
     today = datetime.now(timezone.utc).date()
     inputs = map(warehouse.read, (tables.READINGS, tables.SENSORS, tables.LOCATIONS))
     control_totals(*inputs, today).show()
@@ -172,8 +172,6 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
     """Keep tables current from a folder in which files keep landing."""
     warehouse = _open(spark, options)
     job, follow = _STREAMS[options.job]
-    if job is readings.revise_report and warehouse.read(REPORT).isEmpty():
-        rebuild_report(warehouse)
     stream = follow(spark, options.input, options.files_per_batch)
     runner.start(job, warehouse, stream, options.checkpoint, options.every).awaitTermination()
 
@@ -218,6 +216,10 @@ def _add_load_options(command: ArgumentParser) -> None:
     )
 
 
+def _add_incremental_option(command: ArgumentParser) -> None:
+    command.add_argument("--incremental", action="store_true", help="redo only the weeks loaded")
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="airshed", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -236,14 +238,14 @@ def _parser() -> ArgumentParser:
     _add_source_options(add("catalogue", _catalogue))
     add("correct-sensors", _correct_sensors).add_argument("updates", help="a folder of updates")
     _add_load_options(add("ingest", _ingest))
-    add("transform", _transform)
+    _add_incremental_option(add("transform", _transform))
     add("test", _test)
     add("check", _check).add_argument("--rows", type=int, default=50, help="rows per listing")
     add("reset", _reset)
 
     run_all = add("run-all", _run_all)
     _add_load_options(run_all)
-    run_all.add_argument("--incremental", action="store_true", help="redo only the weeks loaded")
+    _add_incremental_option(run_all)
 
     stream = add("stream", _stream)
     stream.add_argument("job", choices=_STREAMS)

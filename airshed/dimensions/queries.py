@@ -25,7 +25,7 @@ def _load_one(data: TableFolder, source: Table) -> tuple[DataFrame, DataFrame]:
     """The stored dimension after one table of updates, and the changes made to it."""
     dimension = dimensions.DIMENSION_OF[source]
     warehouse = sandbox(data, link=FOREIGN_KEYS.get(source, ()), copy=[dimension])
-    load = dimensions.load_dimension(warehouse, source, data.read(source))
+    (load,) = dimensions.load_dimensions(warehouse, {source: data.read(source)})
     return warehouse.read(dimension), load.changes
 
 

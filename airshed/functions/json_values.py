@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from airshed.functions.clock import add_hours
+
 _END = "end of text"
 
 _COMMON_INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)\z"
@@ -12,6 +14,8 @@ _ANY_INSTANT = (
     r"\A(\d{4})-?(\d\d)-?(\d\d)T(\d\d):?(\d\d)(?::?(\d\d)(?:[.,](?<fraction>\d+))?)?"
     r"(?<zone>Z|[+-]\d\d(?::?\d\d)?)\z"
 )
+# The last period of a day may end at 24:00.
+_END_OF_DAY = r"T24(?=[0:.,]+[Z+-])"
 
 
 def parse_enveloped(text: Column) -> Column:
@@ -43,8 +47,7 @@ def as_boolean(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "BOOLEAN", value.try_cast("boolean"))
 
 
-def as_instant(text: Column) -> Column:
-    """An ISO 8601 date and time with ``Z`` or an offset. A time without either is no instant."""
+def _read_instant(text: Column) -> Column:
     respelled = F.regexp_replace(text, _ANY_INSTANT, "$1-$2-$3T$4:$5:$6.${fraction}0${zone}")
     with_seconds = F.replace(respelled, F.lit(":."), F.lit(":00."))
     return (
@@ -52,3 +55,9 @@ def as_instant(text: Column) -> Column:
         .when(text.rlike(_ANY_INSTANT), with_seconds)
         .try_cast("timestamp")
     )
+
+
+def as_instant(text: Column) -> Column:
+    """An ISO 8601 date and time with ``Z`` or an offset. A time without either is no instant."""
+    start_of_that_day = _read_instant(F.regexp_replace(text, _END_OF_DAY, "T00"))
+    return F.coalesce(_read_instant(text), add_hours(start_of_that_day, 24))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from airshed import tables
 from airshed.dimensions import catalogue
 from airshed.dimensions.updates import CHANGED, INSERTED, changes_to
+from airshed.plans.backlog import note_dimension_changes
 from airshed.quality.constraints import FOREIGN_KEYS, accepted, refused, with_reason
 from airshed.session import concurrently
 from airshed.sources.api import Source, fetch
@@ -51,33 +52,31 @@ def prepare_load(warehouse: Warehouse, source: Table, updates: DataFrame) -> Dim
     return DimensionLoad(source, refused(checked), materialize(changes))
 
 
-def apply_load(warehouse: Warehouse, load: DimensionLoad) -> None:
+def apply_loads(warehouse: Warehouse, loads: list[DimensionLoad]) -> None:
     """Keep the rejected updates and write the changes, if there are any."""
-    steps = [partial(warehouse.add_missing, quarantine_of(load.source), load.rejected)]
-    if not load.changes.isEmpty():
-        write = warehouse.add_missing if load.dimension is tables.LIMITS else warehouse.upsert
-        steps.append(partial(write, load.dimension, load.changes))
-    concurrently(warehouse.spark, *steps)
-
-
-def load_dimension(warehouse: Warehouse, source: Table, updates: DataFrame) -> DimensionLoad:
-    """Apply one table of updates. Applying it again changes nothing."""
-    load = prepare_load(warehouse, source, updates)
-    apply_load(warehouse, load)
-    return load
+    note_dimension_changes(warehouse, {load.dimension: load.changes for load in loads})
+    writes = []
+    for load in loads:
+        writes.append(partial(warehouse.add_missing, quarantine_of(load.source), load.rejected))
+        if not load.changes.isEmpty():
+            write = warehouse.add_missing if load.dimension is tables.LIMITS else warehouse.upsert
+            writes.append(partial(write, load.dimension, load.changes))
+    concurrently(warehouse.spark, *writes)
 
 
 def load_dimensions(
     warehouse: Warehouse, updates: Mapping[Table, DataFrame]
 ) -> list[DimensionLoad]:
-    """Apply any of the four tables of updates, parents before the rows that refer to them."""
+    """Apply any of the four tables of updates. Applying them again changes nothing."""
     warehouse.recover(*tables.DIMENSIONS)
-    loads: list[DimensionLoad] = []
+    applied: list[DimensionLoad] = []
     for stage in _STAGES:
         given = [source for source in stage if source in updates]
-        steps = (partial(load_dimension, warehouse, source, updates[source]) for source in given)
-        loads += concurrently(warehouse.spark, *steps)
-    return loads
+        steps = (partial(prepare_load, warehouse, source, updates[source]) for source in given)
+        loads = concurrently(warehouse.spark, *steps)
+        apply_loads(warehouse, loads)
+        applied += loads
+    return applied
 
 
 def load_summary(warehouse: Warehouse, loads: list[DimensionLoad]) -> DataFrame:

@@ -26,6 +26,7 @@ from airshed.ingestion.versions import (
     response_versions,
     settled,
 )
+from airshed.plans.backlog import note_readings
 from airshed.quality.constraints import accepted, refused, with_reason
 from airshed.session import concurrently
 from airshed.sources.api import Source, fetch
@@ -56,6 +57,7 @@ def _merge(warehouse: Warehouse, versions: DataFrame, streaming: bool) -> Merge:
         return current if streaming else settled(current)
 
     arrived = materialize(current_version(versions.groupBy(*READINGS.key)))
+    note_readings(warehouse, arrived)
     return Merge(arrived, warehouse.merge(READINGS, arrived, combine))
 
 

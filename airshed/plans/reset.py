@@ -9,7 +9,7 @@ from airshed.dashboard.figures import SUMMARY
 from airshed.ingestion.deliveries import VERSIONS
 from airshed.marts.dates import DATES
 from airshed.models.sites import CENTRES
-from airshed.plans.scheduled import IN_STEP
+from airshed.plans.backlog import note_everything
 from airshed.plans.stored_report import REPORT, TALLIES
 from airshed.quality.checks import RUN_RESULTS
 from airshed.session import concurrently
@@ -27,7 +27,6 @@ _DERIVED = (
     SUMMARY,
     RUN_RESULTS,
     CENTRES,
-    IN_STEP,
     TALLIES,
     REPORT,
     WATCHED_READINGS,
@@ -44,5 +43,6 @@ def reset(warehouse: Warehouse) -> None:
     A stream's checkpoint still lists the files it has read. To load those again after a reset,
     start the stream with a new checkpoint.
     """
+    note_everything(warehouse)
     emptied = [*_LOADED, *filter(warehouse.holds, _DERIVED)]
     concurrently(warehouse.spark, *(partial(warehouse.truncate, table) for table in emptied))

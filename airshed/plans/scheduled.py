@@ -7,10 +7,11 @@ checks undo nothing: ``QualityGateError`` is raised once everything has been sto
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from airshed.plans.backlog import BACKLOG, weeks_behind
 from airshed.plans.dimensions import load_dimensions
 from airshed.plans.ingest import Merge
 from airshed.plans.quality import enforce_gate, run_checks
@@ -18,13 +19,10 @@ from airshed.plans.stored_report import REPORT, rebuild_report, refresh_report
 from airshed.plans.transform import refresh_daily, refresh_fact, transform
 from airshed.session import concurrently
 from airshed.sources.warehouse import Warehouse
-from airshed.tables import MART, Table
+from airshed.tables import BASE_TABLES, READINGS, Table
 
 Ingest = Callable[[Warehouse], Merge]
 
-# Holds a row only while the marts and the stored report agree with the staging table.
-IN_STEP = Table(MART, "in_step", {"since": "timestamp"}, key=("since",))
-
 
 def run_all(warehouse: Warehouse, updates: Mapping[Table, DataFrame], ingest: Ingest) -> None:
     """Load the dimension ``updates``, call ``ingest``, rebuild the marts and run the checks."""
@@ -35,33 +33,35 @@ def run_all(warehouse: Warehouse, updates: Mapping[Table, DataFrame], ingest: In
     enforce_gate(warehouse)
 
 
-def follow_merge(warehouse: Warehouse, merge: Merge) -> None:
-    """Carry a merge into the marts and the stored report, and store the checks."""
+def _refresh_weeks(warehouse: Warehouse, weeks: list[date]) -> None:
+    merge = Merge(warehouse.read(READINGS, weeks), weeks)
     refresh_fact(warehouse, merge)
     concurrently(
         warehouse.spark,
         lambda: refresh_daily(warehouse, merge),
         lambda: refresh_report(warehouse, merge),
     )
-    run_checks(warehouse, warehouse.read(REPORT))
+
+
+def catch_up(warehouse: Warehouse) -> None:
+    """Bring the marts and the stored report up to date by working off the backlog."""
+    warehouse.recover(*BASE_TABLES)
+    weeks = weeks_behind(warehouse)
+    if weeks is None:
+        transform(warehouse)
+        rebuild_report(warehouse)
+    elif weeks:
+        _refresh_weeks(warehouse, weeks)
+    warehouse.truncate(BACKLOG)
 
 
 def run_increment(warehouse: Warehouse, updates: Mapping[Table, DataFrame], ingest: Ingest) -> None:
     """The outcome of ``run_all`` at the cost of the weeks loaded rather than of the history.
 
-    The first run rebuilds everything, as does one that changes a dimension or follows a run that
-    did not finish. No other job may load the warehouse between two runs.
+    Only the first run rebuilds everything, and one whose updates change how history is judged.
     """
-    was_in_step = not warehouse.read(IN_STEP).isEmpty()
-    warehouse.truncate(IN_STEP)
-    loads = load_dimensions(warehouse, updates)
-    merge = ingest(warehouse)
-    if was_in_step and all(load.changes.isEmpty() for load in loads):
-        follow_merge(warehouse, merge)
-    else:
-        transform(warehouse)
-        rebuild_report(warehouse)
-        run_checks(warehouse, warehouse.read(REPORT))
-    now = warehouse.spark.range(1).select(F.current_timestamp().alias("since"))
-    warehouse.overwrite(IN_STEP, now)
+    load_dimensions(warehouse, updates)
+    ingest(warehouse)
+    catch_up(warehouse)
+    run_checks(warehouse, warehouse.read(REPORT))
     enforce_gate(warehouse)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from airshed import tables
 from airshed.compliance.exceedances import report_statement
 from airshed.marts.daily import LABELLED_DAILY_STATS
+from airshed.plans.backlog import note_everything
 from airshed.session import concurrently
 from airshed.sources.folder import TableFolder
 from airshed.sources.scratch import new_folder, when_scope_ends
@@ -55,6 +56,7 @@ def create_warehouse(
 
 def import_tables(warehouse: Warehouse, folder: TableFolder, wanted: Iterable[Table]) -> None:
     """Replace the ``wanted`` tables of the warehouse with copies of those in ``folder``."""
+    note_everything(warehouse)
     copies = (partial(warehouse.overwrite, table, folder.read(table)) for table in wanted)
     concurrently(warehouse.spark, *copies)
 

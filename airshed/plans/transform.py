@@ -13,7 +13,8 @@ from airshed.functions.clock import utc_midnight
 from airshed.marts.daily import DAY_KEY, daily_differences, daily_stats, days_touched
 from airshed.marts.fact import measurement_fact, moved_sensors
 from airshed.operators.local_time import localise_fact
-from airshed.plans.dimensions import apply_load, prepare_load
+from airshed.plans.backlog import note_everything
+from airshed.plans.dimensions import apply_loads, prepare_load
 from airshed.plans.ingest import Merge
 from airshed.session import concurrently
 from airshed.sources.scratch import materialize
@@ -28,6 +29,7 @@ def _stamped(daily: DataFrame) -> DataFrame:
 def rebuild_fact(warehouse: Warehouse) -> None:
     """Replace the fact with all staged readings under the current sensors."""
     warehouse.recover(READINGS, SENSORS)
+    note_everything(warehouse)
     fact = measurement_fact(warehouse.read(READINGS), warehouse.read(SENSORS))
     warehouse.overwrite(FACT, fact)
 
@@ -92,6 +94,7 @@ def relabel_fact(warehouse: Warehouse, sensors: DataFrame) -> DataFrame:
 
     Returns the readings concerned.
     """
+    note_everything(warehouse)
     moved = moved_sensors(warehouse.read(SENSORS), sensors)
     readings = warehouse.read(READINGS).join(moved, "sensor_id", "left_semi")
     _rewrite_fact(warehouse, weeks_of(FACT, readings), sensors)
@@ -108,4 +111,4 @@ def correct_sensors(warehouse: Warehouse, updates: DataFrame) -> None:
     after = after_changes(SENSORS, before, load.changes)
     readings = relabel_fact(warehouse, after)
     _recompute_days(warehouse, measurement_fact(readings, before.unionByName(after)))
-    apply_load(warehouse, load)
+    apply_loads(warehouse, [load])

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from airshed.plans.scheduled import catch_up
 from airshed.plans.setup import sandbox
-from airshed.plans.stored_report import REPORT, rebuild_report
+from airshed.plans.stored_report import REPORT
 from airshed.plans.transform import transform
 from airshed.sources.folder import TableFolder
 from airshed.streaming import alerts, freshness, index, readings
@@ -34,8 +35,7 @@ def stream_limit_exceedances(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored compliance report, kept current and checked after each batch of deliveries."""
     data = TableFolder(spark, data_dir)
     warehouse = sandbox(data, link=[RUNS, *DIMENSIONS], copy=[READINGS])
-    transform(warehouse)
-    rebuild_report(warehouse)
+    catch_up(warehouse)
     replay_deliveries(readings.revise_report, warehouse, data.deliveries)
     return warehouse.read(REPORT)
 

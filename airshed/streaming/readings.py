@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from airshed.plans.ingest import merge_deliveries, merge_responses, screen_responses
-from airshed.plans.scheduled import follow_merge
+from airshed.plans.quality import run_checks
+from airshed.plans.scheduled import catch_up
+from airshed.plans.stored_report import REPORT
 from airshed.plans.transform import refresh_marts
 from airshed.sources.warehouse import Warehouse
 
@@ -23,6 +25,8 @@ def revise_marts(warehouse: Warehouse, deliveries: DataFrame) -> None:
 def revise_report(warehouse: Warehouse, deliveries: DataFrame) -> None:
     """Carry a batch into the marts and the stored report, then store the checks.
 
-    ``rebuild_report`` must have run before. A failed check does not stop the stream.
+    A failed check does not stop the stream.
     """
-    follow_merge(warehouse, merge_deliveries(warehouse, deliveries, streaming=True))
+    merge_deliveries(warehouse, deliveries, streaming=True)
+    catch_up(warehouse)
+    run_checks(warehouse, warehouse.read(REPORT))

@@ -78,6 +78,8 @@ def test_instants_in_the_spellings_of_iso_8601(spark):
         "2026-01-01T02:00Z": at("2026-01-01 02:00"),
         "2026-01-01T02:00:00,5-03": at("2026-01-01 05:00:00.5"),
         "20260101T020000+0100": at("2026-01-01 01:00"),
+        "2025-12-31T24:00:00Z": at("2026-01-01 00:00"),
+        "2025-12-31T24:00:01Z": None,
         "2026-01-01T02:00:00": None,
         "2026-01-01": None,
         "2026-02-30T00:00:00Z": None,

@@ -10,6 +10,7 @@ import pytest
 from airshed import tables
 from airshed.ingestion.deliveries import VERSIONS, compact
 from airshed.plans import ingest, scheduled
+from airshed.plans.backlog import BACKLOG, weeks_behind
 from airshed.plans.dimensions import load_dimensions, load_summary
 from airshed.plans.quality import (
     QualityGateError,
@@ -28,7 +29,9 @@ from airshed.tables import (
     DAILY,
     DELIVERIES,
     FACT,
+    LIMIT_UPDATES,
     LIMITS,
+    LOCATION_UPDATES,
     READINGS,
     RESPONSES,
     RUNS,
@@ -38,7 +41,19 @@ from airshed.tables import (
     quarantine_of,
 )
 from tests.network import STORED, delivery, snapshot
-from tests.rows import FETCHED, HOUR, at, element, frame, numbered, response, rule, sensor, values
+from tests.rows import (
+    FETCHED,
+    HOUR,
+    at,
+    element,
+    frame,
+    location,
+    numbered,
+    response,
+    rule,
+    sensor,
+    values,
+)
 
 
 def stop(*_, **__):
@@ -260,23 +275,46 @@ def test_a_stop_at_any_step_holds_back_the_rest_and_a_restart_makes_up_for_it(
     assert snapshot(disturbed, *compared) == snapshot(undisturbed, *compared)
 
 
-def test_increments_rebuild_only_when_they_must(spark, warehouse_of, monkeypatch):
+def test_increments_rebuild_only_when_history_changes(spark, warehouse_of, monkeypatch):
     warehouse, rebuilds = warehouse_of(STORED), []
     monkeypatch.setattr(scheduled, "transform", lambda w: rebuilds.append(transform(w)))
 
-    def run_with(hour: int, updates) -> int:
-        log = numbered([delivery(0, "no2", f"2026-05-12 0{hour}:00", 300, hour)], "delivery_id")
-        load = partial(ingest.merge_deliveries, deliveries=frame(spark, DELIVERIES, log))
-        scheduled.run_increment(warehouse, updates, load)
+    def load(month: int):
+        log = [delivery(month, "no2", f"2026-0{month}-20 10:00", 300, month)]
+        return partial(ingest.merge_deliveries, deliveries=frame(spark, DELIVERIES, log))
+
+    def rebuilds_after(month: int, updates) -> int:
+        scheduled.run_increment(warehouse, updates, load(month))
         stored = values(warehouse.read(REPORT))
         assert stored == values(warehouse.view(EXCEEDANCE_VIEW), *REPORT.columns)
-        assert values(warehouse.read(REPORT), "no_of_exceedances") == [1, 1 + hour]
+        assert values(warehouse.read(REPORT), "no_of_exceedances") == [1, 1 + month]
+        assert sum(values(warehouse.read(DAILY), "measurement_count")) == 3 + month
         return len(rebuilds)
 
-    assert run_with(1, {}) == 1
-    assert run_with(2, {SENSOR_UPDATES: moved_sensor(spark)}) == 2
-    assert run_with(3, {SENSOR_UPDATES: moved_sensor(spark)}) == 2
+    renamed = numbered([location(location_name="New Town"), location("village")], "update_id")
+    added = [sensor("new", "no2", "village", update_id=1)]
+    harmless = {
+        LOCATION_UPDATES: frame(spark, LOCATION_UPDATES, renamed),
+        SENSOR_UPDATES: frame(spark, SENSOR_UPDATES, added),
+    }
+    assert rebuilds_after(1, {}) == 1
+    assert rebuilds_after(2, {SENSOR_UPDATES: moved_sensor(spark)}) == 2
+
+    # A run that stops and a load outside any run are both made up for by the next run.
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(scheduled, "follow_merge", stop)
-        run_with(4, {})
-    assert run_with(5, {}) == 3
+        patch.setattr(scheduled, "refresh_report", stop)
+        rebuilds_after(3, {})
+    load(4)(warehouse)
+    assert rebuilds_after(5, harmless) == 2
+
+
+@pytest.mark.parametrize(
+    "source, update",
+    [(LOCATION_UPDATES, location(zone="UTC")), (LIMIT_UPDATES, rule("pm10", "1_hour", 5))],
+)
+def test_a_new_zone_or_rule_puts_all_history_on_the_backlog(spark, warehouse_of, source, update):
+    warehouse = warehouse_of(STORED)
+    warehouse.truncate(BACKLOG)
+    assert weeks_behind(warehouse) == []
+    load_dimensions(warehouse, {source: frame(spark, source, numbered([update], "update_id"))})
+    assert weeks_behind(warehouse) is None
