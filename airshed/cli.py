@@ -21,7 +21,7 @@ from airshed.marts.daily import control_totals
 from airshed.plans import dimensions, ingest, quality, scheduled, setup
 from airshed.plans.report import operator_listings
 from airshed.plans.reset import reset
-from airshed.plans.transform import correct_sensors, transform
+from airshed.plans.transform import transform
 from airshed.session import build_session
 from airshed.sources import landing
 from airshed.sources.api import HttpSource
@@ -117,12 +117,11 @@ def _catalogue(spark: SparkSession, options: Namespace) -> None:
     dimensions.load_summary(warehouse, dimensions.load_catalogue(warehouse, pages)).show()
 
 
-def _correct_sensors(spark: SparkSession, options: Namespace) -> None:
-    """Apply sensor updates and move the corrected sensors' history in the marts."""
-    updates = TableFolder(spark, options.updates).updates
-    if tables.SENSOR_UPDATES not in updates:
-        raise SystemExit(f"{options.updates} holds no sensor updates.")
-    correct_sensors(_open(spark, options), updates[tables.SENSOR_UPDATES])
+def _dimensions(spark: SparkSession, options: Namespace) -> None:
+    """Load updates into the locations, pollutants, sensors and limit rules."""
+    warehouse = _open(spark, options)
+    loads = dimensions.load_dimensions(warehouse, _updates(spark, options))
+    dimensions.load_summary(warehouse, loads).show()
 
 
 def _ingest(spark: SparkSession, options: Namespace) -> None:
@@ -198,11 +197,15 @@ def _add_source_options(command: ArgumentParser) -> None:
     )
 
 
-def _add_load_options(command: ArgumentParser) -> None:
-    _add_source_options(command)
-    updates = command.add_mutually_exclusive_group()
+def _add_update_options(command: ArgumentParser, required: bool) -> None:
+    updates = command.add_mutually_exclusive_group(required=required)
     updates.add_argument("--updates", metavar="FOLDER", help="tables of dimension updates")
     updates.add_argument("--starter", action="store_true", help="load the starter network")
+
+
+def _add_load_options(command: ArgumentParser) -> None:
+    _add_update_options(command, required=False)
+    _add_source_options(command)
     origin = command.add_mutually_exclusive_group()
     origin.add_argument("--responses", metavar="FOLDER", help="responses as JSON lines")
     origin.add_argument("--deliveries", metavar="FOLDER", help="parsed readings as Parquet")
@@ -236,7 +239,7 @@ def _parser() -> ArgumentParser:
         "--take-over", metavar="FOLDER", help="replace readings, runs and dimensions with these"
     )
     _add_source_options(add("catalogue", _catalogue))
-    add("correct-sensors", _correct_sensors).add_argument("updates", help="a folder of updates")
+    _add_update_options(add("dimensions", _dimensions), required=True)
     _add_load_options(add("ingest", _ingest))
     _add_incremental_option(add("transform", _transform))
     add("test", _test)

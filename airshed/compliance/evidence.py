@@ -67,14 +67,13 @@ def annual_mean_margins(readings: DataFrame, sensors: DataFrame, limits: DataFra
     )
 
 
-def _readings_above(readings: DataFrame, sensors: DataFrame, rules: DataFrame) -> DataFrame:
+def _readings_above(readings: DataFrame, sensors: DataFrame, limits: DataFrame) -> DataFrame:
     """Each reading with each hourly rule that it exceeds."""
-    hourly = rules.where(is_period(HOURLY))
     # The lowest limit of all reaches the scan, where it drops most readings before any join.
-    high = readings.where(F.col("value") > hourly.agg(F.min("limit_value")).scalar())
+    lowest = limits.where(is_period(HOURLY)).agg(F.min("limit_value")).scalar()
     return (
-        label_readings(high, sensors)
-        .join(hourly, "parameter_name")
+        label_readings(readings.where(F.col("value") > lowest), sensors)
+        .join(rules_for(limits, HOURLY), "parameter_name")
         .where(F.col("value") > F.col("limit_value"))
         .withColumn("year", utc_year("period_from"))
         .select(*VERDICT_KEY, "sensor_id", "period_from", "value", "has_flags")
@@ -86,7 +85,7 @@ def hourly_exceedance_readings(
 ) -> DataFrame:
     """The readings above each hourly limit, numbered in time within their series and year."""
     numbered = with_running_count(
-        _readings_above(readings, sensors, rules_for(limits, HOURLY)),
+        _readings_above(readings, sensors, limits),
         keys=VERDICT_KEY,
         order=["period_from", "sensor_id"],
         slice_by=epoch_hour("period_from"),
@@ -105,19 +104,19 @@ def hourly_exceedance_readings(
     )
 
 
-def _rules_with_allowance(limits: DataFrame) -> DataFrame:
-    return rules_for(limits, HOURLY, DAILY).where(F.col(ALLOWANCE) >= 0)
+def _with_allowance(limits: DataFrame) -> DataFrame:
+    return limits.where(F.col(ALLOWANCE) >= 0)
 
 
 def allowance_exhaustion(readings: DataFrame, sensors: DataFrame, limits: DataFrame) -> DataFrame:
     """How much of each yearly allowance is used, and the moment at which it was overdrawn."""
-    rules = _rules_with_allowance(limits)
-    hours = _readings_above(readings, sensors, rules).select(
+    limits = _with_allowance(limits)
+    hours = _readings_above(readings, sensors, limits).select(
         *VERDICT_KEY, F.col("period_from").alias("at")
     )
     days = (
         daily_totals(readings, sensors)
-        .join(rules.where(is_period(DAILY)), "parameter_name")
+        .join(rules_for(limits, DAILY), "parameter_name")
         .where(mean_above(F.col("limit_value")))
         .withColumn("year", F.year("day"))
         .select(*VERDICT_KEY, utc_midnight("day").alias("at"))
@@ -138,10 +137,10 @@ def allowance_exhaustion(readings: DataFrame, sensors: DataFrame, limits: DataFr
     )
 
 
-def _contenders(readings: DataFrame, hourly_rules: DataFrame) -> DataFrame:
+def _contenders(readings: DataFrame, limits: DataFrame) -> DataFrame:
     """The readings that could decide an hourly verdict: each sensor's highest of the year."""
     values = readings.select("sensor_id", utc_year("period_from").alias("year"), "value")
-    places = (hourly_rules.agg(F.max(ALLOWANCE)).first()[0] or 0) + 1
+    places = (limits.where(is_period(HOURLY)).agg(F.max(ALLOWANCE)).first()[0] or 0) + 1
     if places > int(readings.sparkSession.conf.get(_RANK_PUSHDOWN)):
         return values
     place = F.row_number().over(Window.partitionBy("sensor_id", "year").orderBy(F.desc("value")))
@@ -155,8 +154,8 @@ def deciding_values(readings: DataFrame, sensors: DataFrame, limits: DataFrame)
     a verdict was won or lost.
     """
     readings = readings.where(has_value())
-    rules = _rules_with_allowance(limits)
-    hourly_rules = rules.where(is_period(HOURLY))
+    limits = _with_allowance(limits)
+    rules = rules_for(limits, HOURLY, DAILY)
     days = (
         materialize(daily_totals(readings, sensors))
         .join(rules, "parameter_name")
@@ -166,8 +165,8 @@ def deciding_values(readings: DataFrame, sensors: DataFrame, limits: DataFrame)
         F.sum(F.when(is_period(HOURLY), F.col("n")).otherwise(1)).alias("candidates")
     )
     candidates = (
-        with_series(_contenders(readings, hourly_rules), sensors)
-        .join(hourly_rules, "parameter_name")
+        with_series(_contenders(readings, limits), sensors)
+        .join(rules.where(is_period(HOURLY)), "parameter_name")
         .select(*VERDICT_KEY, "value")
         .union(days.where(is_period(DAILY)).select(*VERDICT_KEY, precise_mean()))
     )

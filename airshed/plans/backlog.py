@@ -11,6 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from airshed.marts.fact import moved_sensors
+from airshed.operators.joins import join_lookup
 from airshed.sources.warehouse import Warehouse
 from airshed.tables import LIMITS, LOCATIONS, READINGS, SENSORS, STAGING, Table
 
@@ -19,7 +20,7 @@ BACKLOG = Table(STAGING, "backlog", {"monday": "date"}, key=("monday",), optiona
 
 
 def note_readings(warehouse: Warehouse, readings: DataFrame) -> None:
-    """Note the weeks of readings that are about to be merged."""
+    """Note the weeks of readings that are about to be merged or labelled anew."""
     if warehouse.holds(BACKLOG):
         warehouse.add_missing(BACKLOG, readings.select(READINGS.week().alias("monday")).distinct())
 
@@ -30,25 +31,23 @@ def note_everything(warehouse: Warehouse) -> None:
         warehouse.add_missing(BACKLOG, warehouse.spark.range(1))
 
 
-def _rewrites_history(warehouse: Warehouse, dimension: Table, changes: DataFrame) -> bool:
-    """New rules do, and so do a new series for stored readings and a new zone for known sensors."""
-    stored = warehouse.read(dimension)
+def _sensors_affected(warehouse: Warehouse, dimension: Table, changes: DataFrame) -> DataFrame:
+    """The sensors that get another series, or whose location gets another zone."""
+    sensors = warehouse.read(SENSORS)
     if dimension is SENSORS:
-        moved = moved_sensors(stored, changes)
-        return not warehouse.read(READINGS).join(moved, "sensor_id", "left_semi").isEmpty()
-    if dimension is LOCATIONS:
-        rezoned = changes.join(stored, ["location_id", "timezone"], "left_anti")
-        return not warehouse.read(SENSORS).join(rezoned, "location_id", "left_semi").isEmpty()
-    return dimension is LIMITS
-
-
-def note_dimension_changes(warehouse: Warehouse, changes: dict[Table, DataFrame]) -> None:
-    """Note rows about to be written to dimensions. New stations and new names cost nothing."""
-    if warehouse.holds(BACKLOG) and any(
-        not rows.isEmpty() and _rewrites_history(warehouse, dimension, rows)
-        for dimension, rows in changes.items()
-    ):
+        return moved_sensors(sensors, changes)
+    rezoned = changes.join(warehouse.read(LOCATIONS), ["location_id", "timezone"], "left_anti")
+    return sensors.join(rezoned, "location_id", "left_semi").select("sensor_id")
+
+
+def note_dimension_changes(warehouse: Warehouse, dimension: Table, changes: DataFrame) -> None:
+    """Note rows about to be written to a dimension. New stations and new names cost nothing."""
+    if dimension is LIMITS:
         note_everything(warehouse)
+    elif dimension in (SENSORS, LOCATIONS) and warehouse.holds(BACKLOG):
+        affected = _sensors_affected(warehouse, dimension, changes)
+        readings = warehouse.read(READINGS)
+        note_readings(warehouse, join_lookup(readings, affected, "sensor_id", "left_semi"))
 
 
 def weeks_behind(warehouse: Warehouse) -> list[date] | None:

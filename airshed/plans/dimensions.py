@@ -52,13 +52,13 @@ def prepare_load(warehouse: Warehouse, source: Table, updates: DataFrame) -> Dim
     return DimensionLoad(source, refused(checked), materialize(changes))
 
 
-def apply_loads(warehouse: Warehouse, loads: list[DimensionLoad]) -> None:
+def _apply(warehouse: Warehouse, loads: list[DimensionLoad]) -> None:
     """Keep the rejected updates and write the changes, if there are any."""
-    note_dimension_changes(warehouse, {load.dimension: load.changes for load in loads})
     writes = []
     for load in loads:
         writes.append(partial(warehouse.add_missing, quarantine_of(load.source), load.rejected))
         if not load.changes.isEmpty():
+            note_dimension_changes(warehouse, load.dimension, load.changes)
             write = warehouse.add_missing if load.dimension is tables.LIMITS else warehouse.upsert
             writes.append(partial(write, load.dimension, load.changes))
     concurrently(warehouse.spark, *writes)
@@ -74,7 +74,7 @@ def load_dimensions(
         given = [source for source in stage if source in updates]
         steps = (partial(prepare_load, warehouse, source, updates[source]) for source in given)
         loads = concurrently(warehouse.spark, *steps)
-        apply_loads(warehouse, loads)
+        _apply(warehouse, loads)
         applied += loads
     return applied
 

@@ -7,7 +7,6 @@ checks undo nothing: ``QualityGateError`` is raised once everything has been sto
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from datetime import date
 
 from pyspark.sql import DataFrame
 
@@ -16,10 +15,10 @@ from airshed.plans.dimensions import load_dimensions
 from airshed.plans.ingest import Merge
 from airshed.plans.quality import enforce_gate, run_checks
 from airshed.plans.stored_report import REPORT, rebuild_report, refresh_report
-from airshed.plans.transform import refresh_daily, refresh_fact, transform
+from airshed.plans.transform import rewrite_daily, rewrite_fact, transform
 from airshed.session import concurrently
 from airshed.sources.warehouse import Warehouse
-from airshed.tables import BASE_TABLES, READINGS, Table
+from airshed.tables import BASE_TABLES, SENSORS, Table
 
 Ingest = Callable[[Warehouse], Merge]
 
@@ -33,16 +32,6 @@ def run_all(warehouse: Warehouse, updates: Mapping[Table, DataFrame], ingest: In
     enforce_gate(warehouse)
 
 
-def _refresh_weeks(warehouse: Warehouse, weeks: list[date]) -> None:
-    merge = Merge(warehouse.read(READINGS, weeks), weeks)
-    refresh_fact(warehouse, merge)
-    concurrently(
-        warehouse.spark,
-        lambda: refresh_daily(warehouse, merge),
-        lambda: refresh_report(warehouse, merge),
-    )
-
-
 def catch_up(warehouse: Warehouse) -> None:
     """Bring the marts and the stored report up to date by working off the backlog."""
     warehouse.recover(*BASE_TABLES)
@@ -51,14 +40,19 @@ def catch_up(warehouse: Warehouse) -> None:
         transform(warehouse)
         rebuild_report(warehouse)
     elif weeks:
-        _refresh_weeks(warehouse, weeks)
+        rewrite_fact(warehouse, weeks, warehouse.read(SENSORS))
+        concurrently(
+            warehouse.spark,
+            lambda: rewrite_daily(warehouse, weeks),
+            lambda: refresh_report(warehouse, weeks),
+        )
     warehouse.truncate(BACKLOG)
 
 
 def run_increment(warehouse: Warehouse, updates: Mapping[Table, DataFrame], ingest: Ingest) -> None:
     """The outcome of ``run_all`` at the cost of the weeks loaded rather than of the history.
 
-    Only the first run rebuilds everything, and one whose updates change how history is judged.
+    Only the first run rebuilds everything, and one that adds a limit rule.
     """
     load_dimensions(warehouse, updates)
     ingest(warehouse)

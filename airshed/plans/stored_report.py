@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from datetime import date
+from collections.abc import Collection
+from datetime import date, timedelta
 
 from pyspark.sql import functions as F
 
 from airshed.compliance.exceedances import fact_tallies, judge_tallies
 from airshed.compliance.rules import ALLOWANCE, RULE, VERDICT_KEY
-from airshed.functions.clock import utc_year
 from airshed.functions.means import CONCENTRATION
 from airshed.operators.series import SERIES
-from airshed.plans.ingest import Merge
 from airshed.sources.warehouse import Warehouse, weeks_between
 from airshed.tables import FACT, LIMITS, MART, Table
 
@@ -46,28 +45,24 @@ REPORT = Table(
 
 
 def rebuild_report(warehouse: Warehouse) -> None:
-    """Store the tallies and the report of the whole fact.
-
-    This is needed before the first refresh, and after a change to the limits or the sensors.
-    """
+    """Store the tallies and the report of the whole fact, as is needed after the rules change."""
     limits = warehouse.read(LIMITS)
     warehouse.overwrite(TALLIES, fact_tallies(warehouse.read(FACT), limits))
     warehouse.overwrite(REPORT, judge_tallies(warehouse.read(TALLIES), limits))
 
 
-def refresh_report(warehouse: Warehouse, merge: Merge) -> None:
-    """Carry a merge that has reached the fact into the report.
+def refresh_report(warehouse: Warehouse, weeks: Collection[date]) -> None:
+    """Carry some rewritten weeks of the fact into the report.
 
-    Its weeks are tallied anew and its years are judged again from the tallies, so a revision can
+    They are tallied anew and their years are judged again from the tallies, so a revision can
     also lower a count.
     """
     limits = warehouse.read(LIMITS)
-    touched = fact_tallies(warehouse.read(FACT, merge.weeks), limits)
-    warehouse.overwrite_weeks(TALLIES, touched, merge.weeks)
+    warehouse.overwrite_weeks(TALLIES, fact_tallies(warehouse.read(FACT, weeks), limits), weeks)
 
-    years = [row[0] for row in merge.arrived.select(utc_year("period_from")).distinct().collect()]
-    weeks = {week for year in years for week in weeks_between(date(year, 1, 1), date(year, 12, 31))}
-    tallies = warehouse.read(TALLIES, weeks).where(F.year("day").isin(years))
+    years = {day.year for monday in weeks for day in (monday, monday + timedelta(days=6))}
+    span = {week for year in years for week in weeks_between(date(year, 1, 1), date(year, 12, 31))}
+    tallies = warehouse.read(TALLIES, span).where(F.year("day").isin(years))
     verdicts = judge_tallies(tallies, limits)
     warehouse.update(
         REPORT, lambda stored: stored.where(~F.col("year").isin(years)).unionByName(verdicts)

@@ -2,24 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
-from datetime import date
+from collections.abc import Collection, Iterable
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airshed.dimensions.updates import after_changes
-from airshed.functions.clock import utc_midnight
+from airshed.functions.clock import utc_date
 from airshed.marts.daily import DAY_KEY, daily_differences, daily_stats, days_touched
 from airshed.marts.fact import measurement_fact, moved_sensors
-from airshed.operators.local_time import localise_fact
+from airshed.operators.joins import join_lookup
+from airshed.operators.local_time import localise_fact, localise_readings
 from airshed.plans.backlog import note_everything
-from airshed.plans.dimensions import apply_loads, prepare_load
 from airshed.plans.ingest import Merge
 from airshed.session import concurrently
 from airshed.sources.scratch import materialize
-from airshed.sources.warehouse import Warehouse, weeks_of
-from airshed.tables import DAILY, FACT, LOCATIONS, READINGS, SENSOR_UPDATES, SENSORS
+from airshed.sources.warehouse import Warehouse, week_of, weeks_of
+from airshed.tables import DAILY, FACT, LOCATIONS, READINGS, SENSORS
 
 
 def _stamped(daily: DataFrame) -> DataFrame:
@@ -46,69 +45,65 @@ def transform(warehouse: Warehouse) -> None:
     rebuild_daily(warehouse, localise_fact(warehouse.read(FACT), warehouse.read(LOCATIONS)))
 
 
-def _rewrite_fact(warehouse: Warehouse, weeks: Collection[date], sensors: DataFrame) -> None:
+def rewrite_fact(warehouse: Warehouse, weeks: Collection[date], sensors: DataFrame) -> None:
+    """Replace some weeks of the fact."""
     fact = measurement_fact(warehouse.read(READINGS, weeks), sensors)
     warehouse.overwrite_weeks(FACT, fact, weeks)
 
 
-def _recompute_days(warehouse: Warehouse, changed: DataFrame) -> DataFrame:
-    """Recompute the daily rows on which ``changed`` fact rows bear; return those that differ."""
-    locations = warehouse.read(LOCATIONS)
-    touched = materialize(days_touched(localise_fact(changed, locations)))
-    # A local date may reach into the UTC dates on either side of it.
-    around = F.array(*(utc_midnight(F.date_add("measure_date", days)) for days in (-1, 1)))
-    weeks = weeks_of(FACT, touched.select(F.explode(around).alias("period_from")))
-    recomputed = daily_stats(localise_fact(warehouse.read(FACT, weeks), locations))
-    warehouse.recover(DAILY)
-    fresh, outdated = concurrently(
-        warehouse.spark,
-        lambda: materialize(recomputed.join(touched, DAY_KEY, "left_semi")),
-        lambda: materialize(warehouse.read(DAILY, weeks).join(touched, DAY_KEY, "left_semi")),
-    )
-    warehouse.upsert(DAILY, _stamped(fresh), replacing=touched)
-    return daily_differences(outdated, fresh)
+def _with_neighbours(days: Iterable[date]) -> set[date]:
+    """A local date may reach into the UTC dates on either side of it, and the other way about."""
+    return {day + timedelta(days=step) for day in days for step in (-1, 0, 1)}
 
 
-def refresh_fact(warehouse: Warehouse, merge: Merge) -> None:
-    """Rewrite the weeks of the fact that a merge has touched."""
-    _rewrite_fact(warehouse, merge.weeks, warehouse.read(SENSORS))
+def _stats_of(warehouse: Warehouse, days: Collection[date]) -> DataFrame:
+    """The statistics of some local dates, from just the part of the fact that they need."""
+    utc_days = _with_neighbours(days)
+    fact = warehouse.read(FACT, set(map(week_of, utc_days)))
+    fact = fact.where(utc_date("period_from").isin(*utc_days))
+    stats = daily_stats(localise_fact(fact, warehouse.read(LOCATIONS)))
+    return stats.where(F.col("measure_date").isin(*days))
 
 
-def refresh_daily(warehouse: Warehouse, merge: Merge) -> DataFrame:
-    """Carry a merge that has reached the fact into the daily table; return the rows that changed.
-
-    Untouched days keep their ``computed_at``, and a day left without a valid reading loses its row.
-    """
-    arrived = measurement_fact(merge.arrived, warehouse.read(SENSORS))
-    return _recompute_days(warehouse, arrived)
+def rewrite_daily(warehouse: Warehouse, weeks: Collection[date]) -> None:
+    """Replace all daily rows on which some weeks of the fact can bear."""
+    days = _with_neighbours(week + timedelta(days=day) for week in weeks for day in range(7))
+    fresh = _stamped(_stats_of(warehouse, days))
+    warehouse.update(
+        DAILY,
+        lambda stored: stored.where(~F.col("measure_date").isin(*days)).unionByName(fresh),
+        set(map(week_of, days)),
+    )
 
 
 def refresh_marts(warehouse: Warehouse, merge: Merge) -> DataFrame:
-    """Refresh both marts, reading and writing only the merge's weeks; see ``refresh_daily``."""
-    refresh_fact(warehouse, merge)
-    return refresh_daily(warehouse, merge)
+    """Carry a merge into the fact and the daily table, and return the daily rows that changed.
 
-
-def relabel_fact(warehouse: Warehouse, sensors: DataFrame) -> DataFrame:
-    """Rewrite the weeks of the fact in which ``sensors`` labels a reading differently.
-
-    Returns the readings concerned.
+    Only the merge's weeks are read and written. Untouched days keep their ``computed_at``, and a
+    day left without a valid reading loses its row.
     """
-    note_everything(warehouse)
-    moved = moved_sensors(warehouse.read(SENSORS), sensors)
-    readings = warehouse.read(READINGS).join(moved, "sensor_id", "left_semi")
-    _rewrite_fact(warehouse, weeks_of(FACT, readings), sensors)
-    return readings
+    sensors = warehouse.read(SENSORS)
+    arrived = localise_readings(merge.arrived, sensors, warehouse.read(LOCATIONS))
+    touched, _ = concurrently(
+        warehouse.spark,
+        lambda: materialize(days_touched(arrived)),
+        lambda: rewrite_fact(warehouse, merge.weeks, sensors),
+    )
 
+    days = [row.measure_date for row in touched.select("measure_date").distinct().collect()]
+    warehouse.recover(DAILY)
+    stored = warehouse.read(DAILY, set(map(week_of, days)))
+    fresh, outdated = concurrently(
+        warehouse.spark,
+        lambda: materialize(_stats_of(warehouse, days).join(touched, DAY_KEY, "left_semi")),
+        lambda: materialize(stored.join(touched, DAY_KEY, "left_semi")),
+    )
+    warehouse.upsert(DAILY, _stamped(fresh), replacing=touched)
+    return daily_differences(outdated, fresh)
 
-def correct_sensors(warehouse: Warehouse, updates: DataFrame) -> None:
-    """Apply sensor updates and move each corrected sensor's whole history in both marts.
 
-    The dimension is written last. Until then a second run finds the same corrections to make.
-    """
-    load = prepare_load(warehouse, SENSOR_UPDATES, updates)
-    before = warehouse.read(SENSORS)
-    after = after_changes(SENSORS, before, load.changes)
-    readings = relabel_fact(warehouse, after)
-    _recompute_days(warehouse, measurement_fact(readings, before.unionByName(after)))
-    apply_loads(warehouse, [load])
+def relabel_fact(warehouse: Warehouse, sensors: DataFrame) -> None:
+    """Rewrite the weeks of the fact in which ``sensors`` gives a reading another series."""
+    moved = moved_sensors(warehouse.read(SENSORS), sensors)
+    readings = join_lookup(warehouse.read(READINGS), moved, "sensor_id", "left_semi")
+    rewrite_fact(warehouse, weeks_of(FACT, readings), sensors)

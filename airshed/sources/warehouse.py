@@ -27,9 +27,14 @@ def weeks_of(table: Table, rows: DataFrame) -> list[date]:
     return sorted(row[WEEK] for row in weeks if row[WEEK] is not None)
 
 
+def week_of(day: date) -> date:
+    """The partition that holds a date."""
+    return day - timedelta(days=day.weekday())
+
+
 def weeks_between(first: date, last: date) -> list[date]:
     """The partitions that hold the dates from ``first`` to ``last``."""
-    monday = first - timedelta(days=first.weekday())
+    monday = week_of(first)
     return [monday + timedelta(days=days) for days in range(0, (last - monday).days + 1, 7)]
 
 
@@ -273,7 +278,8 @@ class Warehouse:
         published = self._publish(table, aside.path)
         if may_empty:
             for week in set(may_empty) - set(weeks_of(table, published)):
-                self._clear_week(table, week)
+                if files.exists(self.spark, f"{self._location(table)}/{WEEK}={week}"):
+                    self._clear_week(table, week)
         files.touch(self.spark, f"{aside.path}/_PUBLISHED")
         aside.remove()
 

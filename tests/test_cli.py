@@ -24,6 +24,7 @@ def test_the_life_of_a_warehouse(spark, tmp_path, capsys):
         return values(spark.table(f"by_hand_{name}"), *columns)
 
     assert airshed("create") == 0
+    assert airshed("dimensions", "--starter") == 0
     assert airshed("test") == 1
 
     sound = response(1, TARTU_NO2, [element(at("2026-05-01 10:00"), 250)])
@@ -42,7 +43,7 @@ def test_the_life_of_a_warehouse(spark, tmp_path, capsys):
 
     assert airshed("reset") == 0
     assert airshed("ingest", "--deliveries", deliveries) == 0
-    assert airshed("transform") == 0
+    assert airshed("transform", "--incremental") == 0
     assert table("mart.fact_measurement", "run_id") == ["run-2"]
 
 

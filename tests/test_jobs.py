@@ -22,7 +22,7 @@ from airshed.plans.quality import (
 from airshed.plans.reset import reset
 from airshed.plans.setup import EXCEEDANCE_VIEW, inventory
 from airshed.plans.stored_report import REPORT, rebuild_report
-from airshed.plans.transform import correct_sensors, refresh_marts, transform
+from airshed.plans.transform import rebuild_fact, refresh_marts, relabel_fact, transform
 from airshed.quality.checks import RUN_RESULTS
 from airshed.sources.folder import TableFolder
 from airshed.tables import (
@@ -36,6 +36,7 @@ from airshed.tables import (
     RESPONSES,
     RUNS,
     SENSOR_UPDATES,
+    SENSORS,
     TEST_RESULTS,
     accepted_of,
     quarantine_of,
@@ -153,8 +154,10 @@ def test_a_refresh_touches_only_its_days_and_equals_a_rebuild(spark, warehouse_o
 
 def test_a_corrected_sensor_takes_its_history_along(spark, warehouse_of):
     warehouse = warehouse_of(STORED)
-    transform(warehouse)
-    correct_sensors(warehouse, moved_sensor(spark))
+    scheduled.catch_up(warehouse)
+    load_dimensions(warehouse, {SENSOR_UPDATES: moved_sensor(spark)})
+    assert weeks_behind(warehouse) == [date(2026, 5, 4)]
+    scheduled.catch_up(warehouse)
     assert values(warehouse.read(DAILY), "location_id", "measurement_count") == [
         ("harbour", 2),
         ("town", 1),
@@ -164,6 +167,15 @@ def test_a_corrected_sensor_takes_its_history_along(spark, warehouse_of):
     assert snapshot(warehouse, FACT, DAILY) == corrected
 
 
+def test_relabelling_the_fact_equals_a_rebuild_with_the_new_sensors(spark, warehouse_of):
+    corrected = [sensor("no2", location_id="harbour"), sensor("pm10")]
+    relabelled, rebuilt = warehouse_of(STORED), warehouse_of({**STORED, SENSORS: corrected})
+    for warehouse in (relabelled, rebuilt):
+        rebuild_fact(warehouse)
+    relabel_fact(relabelled, frame(spark, SENSORS, corrected))
+    assert snapshot(relabelled, FACT) == snapshot(rebuilt, FACT)
+
+
 def test_the_view_follows_the_stored_fact_and_rules(spark, warehouse_of):
     warehouse = warehouse_of(STORED)
 
@@ -275,7 +287,7 @@ def test_a_stop_at_any_step_holds_back_the_rest_and_a_restart_makes_up_for_it(
     assert snapshot(disturbed, *compared) == snapshot(undisturbed, *compared)
 
 
-def test_increments_rebuild_only_when_history_changes(spark, warehouse_of, monkeypatch):
+def test_increments_rebuild_only_the_first_time(spark, warehouse_of, monkeypatch):
     warehouse, rebuilds = warehouse_of(STORED), []
     monkeypatch.setattr(scheduled, "transform", lambda w: rebuilds.append(transform(w)))
 
@@ -298,23 +310,26 @@ def test_increments_rebuild_only_when_history_changes(spark, warehouse_of, monke
         SENSOR_UPDATES: frame(spark, SENSOR_UPDATES, added),
     }
     assert rebuilds_after(1, {}) == 1
-    assert rebuilds_after(2, {SENSOR_UPDATES: moved_sensor(spark)}) == 2
+    assert rebuilds_after(2, {SENSOR_UPDATES: moved_sensor(spark)}) == 1
 
     # A run that stops and a load outside any run are both made up for by the next run.
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
         patch.setattr(scheduled, "refresh_report", stop)
         rebuilds_after(3, {})
     load(4)(warehouse)
-    assert rebuilds_after(5, harmless) == 2
+    assert rebuilds_after(5, harmless) == 1
 
 
 @pytest.mark.parametrize(
-    "source, update",
-    [(LOCATION_UPDATES, location(zone="UTC")), (LIMIT_UPDATES, rule("pm10", "1_hour", 5))],
+    "source, update, behind",
+    [
+        (LOCATION_UPDATES, location(location_name="New Town"), []),
+        (LOCATION_UPDATES, location(zone="UTC"), [date(2026, 3, 30), date(2026, 5, 4)]),
+        (LIMIT_UPDATES, rule("pm10", "1_hour", 5), None),
+    ],
 )
-def test_a_new_zone_or_rule_puts_all_history_on_the_backlog(spark, warehouse_of, source, update):
+def test_the_backlog_holds_what_an_update_bears_on(spark, warehouse_of, source, update, behind):
     warehouse = warehouse_of(STORED)
     warehouse.truncate(BACKLOG)
-    assert weeks_behind(warehouse) == []
     load_dimensions(warehouse, {source: frame(spark, source, numbered([update], "update_id"))})
-    assert weeks_behind(warehouse) is None
+    assert weeks_behind(warehouse) == behind

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from airshed.cli import named_queries
 from airshed.compliance import evidence
-from airshed.compliance.rules import HOURLY, rules_for
 from airshed.marts.fact import measurement_fact
 from airshed.operators.joins import MAX_BROADCAST_BYTES, join_lookup
 from airshed.operators.local_time import localise_fact
@@ -117,7 +116,7 @@ def test_a_body_is_parsed_once_for_the_truncation_report(spark, sample_dir):
 
 def test_contenders_for_a_verdict_are_cut_down_before_the_shuffle(spark, sample_dir):
     data = TableFolder(spark, sample_dir)
-    plan = plan_of(evidence._contenders(data.readings, rules_for(data.limits, HOURLY)))
+    plan = plan_of(evidence._contenders(data.readings, data.limits))
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)
 
 
