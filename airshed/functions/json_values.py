@@ -23,7 +23,7 @@ def parse_enveloped(text: Column) -> Column:
 
     Spark stops reading after the first JSON value. Inside the array, trailing text is noticed.
     """
-    is_object = F.ltrim(text, F.lit(" \t\r\n")).startswith("{")
+    is_object = F.btrim(text, F.lit(" \t\r\n")).startswith("{")
     return F.when(is_object, F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]'))))
 
 

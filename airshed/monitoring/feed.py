@@ -19,7 +19,7 @@ from airshed.ingestion.ledger import ERROR, SUCCESS
 from airshed.monitoring.sensors import STALE_HOURS
 from airshed.operators.joins import join_lookup
 from airshed.operators.ordering import stretches, value_at, with_running_count
-from airshed.operators.series import SERIES, reduce_readings
+from airshed.operators.series import SERIES, label_readings, reduce_readings
 from airshed.sources.scratch import materialize
 
 
@@ -65,14 +65,15 @@ def source_lag(readings: DataFrame, runs: DataFrame, sensors: DataFrame) -> Data
     """
     arrivals = runs.select("run_id", F.col("fetched_at").alias("arrived_at"))
     group = ["location_id", "month"]
-    histogram = reduce_readings(
-        join_lookup(readings, arrivals, "run_id", spread_by=_reading_key()),
-        sensors,
-        {"n": count_where()},
-        by=["location_id"],
-        month=utc_month("period_from"),
-        lag=floor_div(micros_between("period_to", "arrived_at"), MICROS_PER_SECOND),
+    lag = floor_div(micros_between("period_to", "arrived_at"), MICROS_PER_SECOND)
+    per_sensor = (
+        join_lookup(readings, arrivals, "run_id", spread_by=_reading_key())
+        .groupBy("sensor_id", utc_month("period_from").alias("month"), lag.alias("lag"))
+        .count()
     )
+    # A fast sensor has many distinct lags, and so is still hot here.
+    labelled = label_readings(per_sensor, sensors, spread_by="lag")
+    histogram = labelled.groupBy(*group, "lag").agg(F.sum("count").alias("n"))
     ranked = with_running_count(
         histogram,
         keys=group,
@@ -108,7 +109,15 @@ def last_good_readings(readings: DataFrame, sensors: DataFrame, runs: DataFrame)
     latest = reduce_readings(
         rated(readings).where("is_good"), sensors, {"last_good": Measure(F.max, "period_from")}
     )
-    cutoffs = materialize(sensors.join(latest, SERIES).select("sensor_id", *SERIES, "last_good"))
+    series = F.struct(*SERIES).alias("series")
+    cutoffs = materialize(
+        join_lookup(
+            sensors.select("sensor_id", series),
+            materialize(latest.select(series, "last_good")),
+            "series",
+            spread_by="sensor_id",
+        ).select("sensor_id", "series.*", "last_good")
+    )
     since_last_good = join_lookup(readings, cutoffs, "sensor_id").where(
         F.col("period_from") >= F.col("last_good")
     )

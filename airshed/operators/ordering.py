@@ -7,7 +7,9 @@ across. Any slicing that never decreases along the order gives the same result.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -69,14 +71,13 @@ def with_position(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Add ``position``, which numbers all rows from 1 in ``order``, by a distributed sort."""
     # Storing the sorted rows fixes the partition bounds, which Spark draws from a sample.
     numbered = materialize(rows.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()))
-    numbered = numbered.withColumn("_part", F.shiftright("_id", _ROW_BITS))
-    # The offsets have one row per partition of the sort.
-    start = F.sum("count").over(_so_far(Window.orderBy("_part"))) - F.col("count")
-    offsets = numbered.groupBy("_part").count().select("_part", start.alias("_start"))
-    position = F.col("_start") + F.col("_id") % (1 << _ROW_BITS) + 1
-    return numbered.join(F.broadcast(offsets), "_part").select(
-        *rows.columns, position.alias("position")
-    )
+    part = F.shiftright("_id", _ROW_BITS)
+    # One number per partition of the sort.
+    sizes = dict(numbered.groupBy(part).count().collect())
+    starts = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=1)
+    start = F.from_json(F.lit(json.dumps(list(starts))), "array<bigint>")[part]
+    position = start + F.col("_id") % (1 << _ROW_BITS)
+    return numbered.select(*rows.columns, position.alias("position"))
 
 
 def stretches(

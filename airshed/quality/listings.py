@@ -7,14 +7,15 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airshed.compliance.rules import RULE
 from airshed.operators.ordering import with_position
 from airshed.operators.series import SERIES
+from airshed.session import concurrently
 
 
 @dataclass(frozen=True)
@@ -34,10 +35,7 @@ class Listing:
 
     def numbered(self) -> DataFrame:
         """The listing with a ``position``, counted from 1."""
-        if self.first is None:
-            return with_position(self.rows, self.order)
-        position = F.row_number().over(Window.orderBy(*self.order))
-        return self.ordered().withColumn("position", position.cast("bigint"))
+        return with_position(self.ordered(), self.order)
 
 
 def runs_listing(runs: DataFrame, first: int | None = 5) -> Listing:
@@ -78,13 +76,15 @@ def checks_listing(results: DataFrame) -> Listing:
 
 def overview(listings: Mapping[str, Listing]) -> DataFrame:
     """Several listings as one table of ``section``, ``position``, ``item`` and ``detail``."""
-    sections = (
-        listing.numbered().select(
-            F.lit(section).alias("section"),
+
+    def section(name: str, listing: Listing) -> DataFrame:
+        return listing.numbered().select(
+            F.lit(name).alias("section"),
             "position",
             listing.item.alias("item"),
             listing.detail.alias("detail"),
         )
-        for section, listing in listings.items()
-    )
+
+    spark = next(iter(listings.values())).rows.sparkSession
+    sections = concurrently(spark, *(partial(section, *entry) for entry in listings.items()))
     return reduce(DataFrame.union, sections)

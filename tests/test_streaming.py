@@ -43,6 +43,17 @@ def test_a_replay_takes_every_row_once_in_several_batches(spark, warehouse_of):
     assert sorted(sum(batches, [])) == list(range(30))
 
 
+def test_batches_run_with_adaptive_execution(spark, warehouse_of):
+    settings = []
+
+    def look(_, batch):
+        settings.append(batch.sparkSession.conf.get("spark.sql.adaptive.enabled"))
+
+    log = frame(spark, DELIVERIES, [delivery(1, "no2", NOON, 1)])
+    replay_deliveries(look, warehouse_of({}), log, batches=1)
+    assert settings == ["true"]
+
+
 def test_a_batch_that_stopped_after_writing_is_not_doubled(spark, warehouse_of, tmp_path):
     warehouse, folder = warehouse_of(NO_READINGS), str(tmp_path / "landed")
 
