@@ -18,7 +18,7 @@ from airshed import tables
 from airshed.dimensions.starter import starter_updates
 from airshed.ingestion.requests import RELOAD_DAYS
 from airshed.marts.daily import control_totals
-from airshed.plans import dimensions, ingest, quality, scheduled, setup
+from airshed.plans import dimensions, ingest, publish, quality, scheduled, setup
 from airshed.plans.report import operator_listings
 from airshed.plans.reset import reset
 from airshed.plans.transform import transform
@@ -156,6 +156,21 @@ def _check(spark: SparkSession, options: Namespace) -> None:
         listing.ordered().show(options.rows, truncate=False)
 
 
+def _summarise(spark: SparkSession, options: Namespace) -> None:
+    """Store the date dimension and the dashboard's summary."""
+    warehouse = _open(spark, options)
+    publish.store_dates(warehouse)
+    publish.store_summary(warehouse)
+
+
+def _outlook(spark: SparkSession, options: Namespace) -> None:
+    """Store the expected mean and the risk of an exceedance for a UTC day."""
+    warehouse = _open(spark, options)
+    if options.retrain:
+        publish.train_outlook(warehouse)
+    publish.store_outlook(warehouse, options.day)
+
+
 def _reset(spark: SparkSession, options: Namespace) -> None:
     """Empty the loaded and derived tables, keeping the dimensions."""
     reset(_open(spark, options))
@@ -176,7 +191,7 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
 
 
 def _query(spark: SparkSession, options: Namespace) -> None:
-    """Run a named query on a folder of tables, which is left as it is."""
+    """Run a named query on a warehouse or a folder of tables, which is left as it is."""
     result = named_queries()[options.query](spark, options.folder)
     if options.output:
         result.write.parquet(options.output)
@@ -244,8 +259,13 @@ def _parser() -> ArgumentParser:
     _add_incremental_option(add("transform", _transform))
     add("test", _test)
     add("check", _check).add_argument("--rows", type=int, default=50, help="rows per listing")
+    add("summarise", _summarise)
     add("reset", _reset)
 
+    outlook = add("outlook", _outlook)
+    outlook.add_argument("day", type=date.fromisoformat, help="the day after the last one loaded")
+    outlook.add_argument("--retrain", action="store_true", help="fit new models first")
+
     run_all = add("run-all", _run_all)
     _add_load_options(run_all)
     _add_incremental_option(run_all)
@@ -259,7 +279,7 @@ def _parser() -> ArgumentParser:
 
     query = add("query", _query)
     query.add_argument("query", choices=sorted(named_queries()), metavar="name")
-    query.add_argument("folder", help="a folder of Parquet tables")
+    query.add_argument("folder", help="a warehouse, or a folder of Parquet tables")
     query.add_argument("--output", metavar="FOLDER", help="write Parquet to this new folder")
     query.add_argument("--rows", type=int, default=50, help="rows to show without --output")
     return parser

@@ -8,8 +8,10 @@ from airshed.compliance.exceedances import labelled_verdicts, verdicts
 from airshed.dashboard import figures, index
 from airshed.marts.fact import measurement_fact
 from airshed.operators.local_time import localise_readings
+from airshed.plans.publish import store_summary
 from airshed.plans.setup import sandbox
 from airshed.sources.folder import TableFolder
+from airshed.tables import LOCATIONS, READINGS, SENSORS
 
 
 def measurement_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,10 +56,8 @@ def seasonal_means(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored summary for every place and month, which spares refreshes a scan of the fact."""
-    data = TableFolder(spark, data_dir)
-    warehouse = sandbox(data)
-    summary = figures.summary_cube(data.readings, data.sensors, data.locations)
-    warehouse.overwrite(figures.SUMMARY, summary)
+    warehouse = sandbox(TableFolder(spark, data_dir), link=[READINGS, SENSORS, LOCATIONS])
+    store_summary(warehouse)
     return warehouse.read(figures.SUMMARY)
 
 

@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airshed.dimensions.updates import after_changes
 from airshed.functions.readings import is_valid
-from airshed.marts import daily, dates
+from airshed.marts import daily
+from airshed.marts.dates import DATES
 from airshed.marts.fact import measurement_fact, relabelling_effect
 from airshed.operators.local_time import localise_readings
 from airshed.plans.dimensions import prepare_load
 from airshed.plans.ingest import merge_deliveries
+from airshed.plans.publish import store_dates
 from airshed.plans.setup import DAILY_VIEW, sandbox
 from airshed.plans.transform import (
     rebuild_daily,
@@ -101,7 +103,6 @@ def relabel_moved_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def date_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored date dimension over the whole measured span."""
-    data = TableFolder(spark, data_dir)
-    warehouse = sandbox(data)
-    warehouse.overwrite(dates.DATES, dates.date_dimension(data.readings))
-    return warehouse.read(dates.DATES)
+    warehouse = sandbox(TableFolder(spark, data_dir), link=[READINGS])
+    store_dates(warehouse)
+    return warehouse.read(DATES)

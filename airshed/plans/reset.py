@@ -10,6 +10,7 @@ from airshed.ingestion.deliveries import VERSIONS
 from airshed.marts.dates import DATES
 from airshed.models.sites import CENTRES
 from airshed.plans.backlog import note_everything
+from airshed.plans.publish import OUTLOOK
 from airshed.plans.stored_report import REPORT, TALLIES
 from airshed.quality.checks import RUN_RESULTS
 from airshed.session import concurrently
@@ -27,6 +28,7 @@ _DERIVED = (
     SUMMARY,
     RUN_RESULTS,
     CENTRES,
+    OUTLOOK,
     TALLIES,
     REPORT,
     WATCHED_READINGS,

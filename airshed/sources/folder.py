@@ -1,4 +1,4 @@
-"""A folder of Parquet tables, each under ``<name>.parquet``."""
+"""A folder of Parquet tables: either one ``<name>.parquet`` each, or the root of a warehouse."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airshed import tables
 from airshed.sources import files
+from airshed.sources.warehouse import ROOT_MARKER, table_location
 from airshed.tables import Table
 
 # As spreadsheets write it. A header that does not match the schema is an error.
@@ -39,11 +40,13 @@ class TableFolder:
 
     def location(self, table: Table) -> str:
         """The file or folder that holds ``table``."""
+        if files.exists(self.spark, f"{self.path}/{ROOT_MARKER}"):
+            return table_location(self.path, table)
         return f"{self.path}/{table.name}.parquet"
 
     def read(self, table: Table) -> DataFrame:
         """The rows of ``table``."""
-        return self.spark.read.schema(table.ddl).parquet(self.location(table)).drop(*table.hidden)
+        return self.spark.read.schema(table.ddl).parquet(self.location(table)).select(table.columns)
 
     @property
     def readings(self) -> DataFrame:

@@ -14,13 +14,17 @@ from airshed.sources.scratch import materialize
 from airshed.tables import LAYERS, MART, Table
 
 WEEK = "week"
-
-_ROOT_MARKER = "_WAREHOUSE"
+ROOT_MARKER = "_WAREHOUSE"
 
 # Rows of up to so many weeks are written from where they are, without a shuffle.
 _MAX_FILES_PER_TASK = 4
 
 
+def table_location(root: str, table: Table) -> str:
+    """The folder of a table in the warehouse under ``root``."""
+    return f"{root}/{table.layer}/{table.name}"
+
+
 def weeks_of(table: Table, rows: DataFrame) -> list[date]:
     """The partitions of ``table`` that ``rows`` fall into; the calendar bounds their number."""
     weeks = rows.select(table.week().alias(WEEK)).distinct().collect()
@@ -221,8 +225,8 @@ class Warehouse:
         """Tables get overwritten, so a folder that holds anything else is never taken as a root."""
         content = files.names_in(self.spark, self.root)
         if not content:
-            files.touch(self.spark, f"{self.root}/{_ROOT_MARKER}")
-        elif _ROOT_MARKER not in content:
+            files.touch(self.spark, f"{self.root}/{ROOT_MARKER}")
+        elif ROOT_MARKER not in content:
             raise ValueError(f"{self.root} is neither empty nor a warehouse.")
 
     def _open_layer(self, layer: str) -> None:
@@ -253,7 +257,7 @@ class Warehouse:
         return self.spark.range(0).selectExpr(*nulls)
 
     def _location(self, table: Table) -> str:
-        return f"{self.root}/{table.layer}/{table.name}"
+        return table_location(self.root, table)
 
     def _pending_folder(self, table: Table) -> str:
         return f"{self.root}/pending/{table.name}"

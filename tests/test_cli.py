@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import pytest
 
-from airshed.cli import API_KEY_VARIABLE, API_URL_VARIABLE, main
-from airshed.sources import landing
+from airshed.cli import API_KEY_VARIABLE, API_URL_VARIABLE, main, named_queries
+from airshed.dashboard.figures import SUMMARY
+from airshed.plans.publish import OUTLOOK
+from airshed.sources import files, landing
 from airshed.sources.folder import TableFolder
 from airshed.tables import DELIVERIES, RESPONSES
-from tests.network import delivery
+from tests.network import STORED, delivery
 from tests.rows import at, element, frame, response, values
 
 TARTU_NO2 = "35307"
@@ -47,6 +49,26 @@ def test_the_life_of_a_warehouse(spark, tmp_path, capsys):
     assert table("mart.fact_measurement", "run_id") == ["run-2"]
 
 
+def test_reports_and_the_outlook_of_a_warehouse(spark, warehouse_of):
+    warehouse = warehouse_of(STORED)
+    place = [warehouse.root, "--name", warehouse.name]
+    queries = named_queries()
+    report = queries["limit_exceedances"](spark, warehouse.root)
+    assert values(report, "no_of_exceedances") == [1, 1]
+    assert values(queries["daily_stats"](spark, warehouse.root), "avg_value") == [30, 60, 250]
+
+    assert main(["summarise", *place], spark) == 0
+    assert max(values(warehouse.read(SUMMARY), "readings")) == 2
+
+    for _ in range(2):
+        assert main(["outlook", *place, "2026-04-02"], spark) == 0
+    ((pollutant, predicted, risk),) = values(
+        warehouse.read(OUTLOOK), "parameter_name", "predicted", "probability"
+    )
+    assert (pollutant, predicted, risk) == ("pm10", pytest.approx(60), pytest.approx(0.5))
+    assert len(files.names_in(spark, f"{warehouse.root}/models")) == 1
+
+
 def test_dimensions_can_be_kept_in_csv_files(spark, tmp_path):
     sheet = tmp_path / "location_updates.csv"
     with pytest.raises(FileNotFoundError):

@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 
 from airshed.functions.clock import SECONDS_PER_DAY, floor_div
 from airshed.functions.measures import Measure
+from airshed.monitoring.sensors import reading_gaps, stuck_sensors
 from airshed.operators import local_time
 from airshed.operators.components import with_component
 from airshed.operators.ordering import stretches, value_at, with_position, with_running_count
 from airshed.operators.proximity import EARTH_RADIUS_KM, link_nearby
 from airshed.operators.ranges import Within, shortlist
+from airshed.sources.folder import TableFolder
 from airshed.tables import LOCATIONS
 from tests.rows import HOUR, at, frame, location, values
 
@@ -77,6 +79,13 @@ def test_stretches_do_not_depend_on_the_slices(spark, slice_size, min_rows):
     assert values(found, "key", "since", "content", "rows") == expected
 
 
+@pytest.mark.parametrize("search", [reading_gaps, stuck_sensors])
+def test_sensor_faults_do_not_depend_on_the_slices(spark, awkward_dir, search):
+    readings = TableFolder(spark, awkward_dir).readings
+    by_hour = values(search(readings, slice_hours=1))
+    assert by_hour and by_hour == values(search(readings))
+
+
 def groups_of(vertices, edges) -> set[frozenset]:
     group = {vertex: {vertex} for vertex in vertices}
     for a, b in edges:
