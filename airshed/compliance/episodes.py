@@ -74,11 +74,8 @@ def regional_episodes(
     Links chain to any length, so an event can drift across a country. ``hits`` counts its
     exceeding days over all locations.
     """
-    vertices = materialize(
-        episodes.join(
-            locations.select("location_id", "latitude", "longitude"), "location_id"
-        ).withColumn("vertex", F.struct(*SERIES, "first_day"))
-    )
+    placed = episodes.join(locations.select("location_id", "latitude", "longitude"), "location_id")
+    vertices = materialize(placed.withColumn("vertex", F.monotonically_increasing_id()))
     days = F.sequence(F.unix_date("first_day"), F.unix_date("last_day"))
     edges = link_nearby(
         vertices.withColumn("day", F.explode(days)), ["parameter_name", "day"], distance_km

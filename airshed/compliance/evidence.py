@@ -16,7 +16,7 @@ from airshed.compliance.rules import (
     rules_for,
 )
 from airshed.functions.clock import epoch_hour, utc_midnight, utc_year
-from airshed.functions.means import float_mean, mean_above, precise_mean
+from airshed.functions.means import CONCENTRATION, float_mean, mean_above, precise_mean
 from airshed.functions.measures import sum_and_count
 from airshed.functions.readings import has_value, is_valid
 from airshed.operators.ordering import value_at, with_running_count
@@ -69,8 +69,8 @@ def annual_mean_margins(readings: DataFrame, sensors: DataFrame, limits: DataFra
 
 def _readings_above(readings: DataFrame, sensors: DataFrame, limits: DataFrame) -> DataFrame:
     """Each reading with each hourly rule that it exceeds."""
-    # The lowest limit of all reaches the scan, where it drops most readings before any join.
-    lowest = limits.where(is_period(HOURLY)).agg(F.min("limit_value")).scalar()
+    # In the value's own type, the lowest limit reaches the scan and drops most readings there.
+    lowest = limits.where(is_period(HOURLY)).agg(F.min("limit_value").cast(CONCENTRATION)).scalar()
     return (
         label_readings(readings.where(F.col("value") > lowest), sensors)
         .join(rules_for(limits, HOURLY), "parameter_name")

@@ -16,7 +16,6 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from airshed.functions.readings import has_period
 from airshed.ingestion import ledger, requests
 from airshed.ingestion.deliveries import VERSIONS, compact
 from airshed.ingestion.responses import flatten, full_pages, parse_responses, refused_responses
@@ -31,7 +30,7 @@ from airshed.quality.constraints import accepted, refused, with_reason
 from airshed.session import concurrently
 from airshed.sources.api import Source, fetch
 from airshed.sources.scratch import materialize
-from airshed.sources.warehouse import Warehouse, weeks_between, weeks_of
+from airshed.sources.warehouse import Warehouse, weeks_between
 from airshed.tables import DELIVERIES, READINGS, RESPONSES, RUNS, SENSORS, quarantine_of
 
 log = logging.getLogger(__name__)
@@ -65,17 +64,19 @@ def merge_deliveries(
     warehouse: Warehouse, deliveries: DataFrame, *, streaming: bool = False
 ) -> Merge:
     """Upsert deliveries. Those without a period or of an unknown sensor go to the quarantine."""
+    warehouse.recover(SENSORS)
     checked = with_reason(deliveries, DELIVERIES, {SENSORS: warehouse.read(SENSORS)})
     merge, _ = concurrently(
         warehouse.spark,
         lambda: _merge(warehouse, delivered_versions(accepted(checked)), streaming),
-        lambda: warehouse.add_missing(quarantine_of(DELIVERIES), refused(checked)),
+        lambda: warehouse.add_missing(quarantine_of(DELIVERIES), refused(checked).distinct()),
     )
     return merge
 
 
 def screen_responses(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
     """Parse responses once, put the refused ones into the quarantine and return all of them."""
+    warehouse.recover(SENSORS)
     parsed = materialize(parse_responses(responses, warehouse.read(SENSORS)))
     warehouse.add_missing(quarantine_of(RESPONSES), refused_responses(parsed))
     return parsed
@@ -87,12 +88,13 @@ def merge_responses(warehouse: Warehouse, parsed: DataFrame, *, streaming: bool
 
 
 def store_versions(warehouse: Warehouse, deliveries: DataFrame) -> None:
-    """Store the compacted form of a log that holds every delivery of the weeks it covers.
+    """Store the compacted form of a log that holds every delivery of the readings in it.
 
-    Other weeks keep their versions, so a log can be compacted and retired week by week.
+    Readings that are not in the log keep their stored versions.
     """
-    weeks = weeks_of(VERSIONS, deliveries.where(has_period()))
-    warehouse.update(VERSIONS, lambda _: compact(deliveries), weeks)
+    versions = materialize(compact(deliveries))
+    readings = versions.where("is_current").select(*READINGS.key)
+    warehouse.upsert(VERSIONS, versions, replacing=readings)
 
 
 @contextmanager
@@ -125,7 +127,6 @@ def _finish(warehouse: Warehouse, opened: DataFrame, parsed: DataFrame) -> Merge
 
 def ingest_responses(warehouse: Warehouse, responses: DataFrame) -> Merge:
     """Load landed responses and keep the ledger of their runs, finishing any left open."""
-    warehouse.recover(SENSORS)
     opened = materialize(ledger.runs_of(responses))
     with _recorded(warehouse, opened):
         return _finish(warehouse, opened, screen_responses(warehouse, responses))

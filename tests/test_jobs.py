@@ -244,13 +244,13 @@ def test_compaction_is_the_same_when_crowded_readings_are_split(spark, awkward_d
     assert values(compact(deliveries, rows_per_task=2)) == values(compact(deliveries))
 
 
-def test_compacting_one_week_keeps_the_versions_of_others(spark, warehouse_of):
+def test_compacting_some_readings_keeps_the_versions_of_others(spark, warehouse_of):
     warehouse = warehouse_of({})
-    for start in ("2026-04-01 10:00", "2026-05-01 10:00"):
+    for start in ("2026-04-01 10:00", "2026-04-01 11:00", "2026-05-01 10:00"):
         log = [delivery(n, "no2", start, value, n) for n, value in enumerate([5, 5, None, 5])]
         ingest.store_versions(warehouse, frame(spark, DELIVERIES, log))
     assert values(warehouse.read(VERSIONS), "version", "value", "times_delivered") == sorted(
-        [(1, 5, 2), (2, None, 1), (3, 5, 1)] * 2
+        [(1, 5, 2), (2, None, 1), (3, 5, 1)] * 3
     )
 
 

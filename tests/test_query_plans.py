@@ -75,6 +75,8 @@ def test_readings_are_scanned_once_with_few_columns_and_stay_in_the_jvm(spark, s
         ("history_backfill_requests", "GreaterThanOrEqual(period_from"),
         ("transform_counts", "GreaterThanOrEqual(period_from"),
         ("daily_stats", "IsNotNull(value)"),
+        ("latest_run_readings", "EqualTo(run_id"),
+        ("revision_audit", "GreaterThanOrEqual(period_from"),
     ],
 )
 def test_filters_reach_the_scan(spark, sample_dir, name, pushed):
@@ -114,6 +116,12 @@ def test_a_body_is_parsed_once_for_the_truncation_report(spark, sample_dir):
     assert plan.count("parseJson") == 1
 
 
+def test_the_lowest_hourly_limit_reaches_the_scan(spark, sample_dir):
+    data = TableFolder(spark, sample_dir)
+    plan = plan_of(evidence._readings_above(data.readings, data.sensors, data.limits))
+    assert "GreaterThan(value" in scans_of_readings(plan)[0]
+
+
 def test_contenders_for_a_verdict_are_cut_down_before_the_shuffle(spark, sample_dir):
     data = TableFolder(spark, sample_dir)
     plan = plan_of(evidence._contenders(data.readings, data.limits))
