@@ -3,8 +3,9 @@
 A *window* is a string of ``length`` bytes. No machine could hold one suffix array of the corpus, so
 the windows are sharded in such a way that equal ones meet:
 
-1. A window's *anchor* is the least hash of the short strings inside it. Neighbouring windows with
-   one anchor form a *segment*. Segments whose anchor is unique in the corpus are finished.
+1. A window's *anchor* is the least hash of the short strings inside it. The windows that have
+   theirs at the same place form a *segment*, so no two windows of a segment are equal. Segments
+   whose anchor is unique in the corpus are finished.
 2. The others are shuffled by anchor. Of equal segments only the earliest goes on, first within a
    chunk and then within the shard, so a passage in every document weighs no more than a rare one.
    A very frequent anchor is split: each of its windows is sent by its own hash.
@@ -35,6 +36,7 @@ HOT_MAGNITUDE = 15
 _CHUNKS_PER_SHARD = 4
 # Windows hashed at a time, few enough for the processor's cache.
 _SCAN_WINDOWS = 1 << 15
+_SEGMENTS_AT_ONCE = 1 << 17
 
 _SPAN = "doc_id bigint, start bigint, stop bigint"
 _SPANS = "array<struct<start:bigint, stop:bigint>>"
@@ -54,38 +56,40 @@ class _Segments:
     keys: np.ndarray
 
 
-def _anchors(data: np.ndarray, length: int) -> np.ndarray:
-    """The anchor of each window of ``data``."""
+def _anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The windows of ``data`` whose anchor is at another place than the last's, and the anchors."""
     hashes, covered = data.astype(np.uint64), 1
     while covered * 2 <= length // 3:
         factor = np.uint64(pow(int(arrays.GOLDEN), covered, 1 << 64))
         hashes, covered = hashes[:-covered] * factor + hashes[covered:], covered * 2
     hashes = arrays.mix(hashes)
+    # With its place in the lowest bits, the least hash is the leftmost of equal ones.
+    bits = (_SCAN_WINDOWS + length).bit_length()
+    least = hashes >> bits << bits | np.arange(len(hashes), dtype=np.uint64)
     width, wanted = 1, length - covered + 1
     while width < wanted:
         step = min(width, wanted - width)
-        hashes, width = np.minimum(hashes[:-step], hashes[step:]), width + step
-    return hashes
+        least, width = np.minimum(least[:-step], least[step:]), width + step
+    changes = np.flatnonzero(arrays.run_starts(least))
+    return changes, arrays.mix(hashes[least[changes] % (1 << bits)])
 
 
 def _segments(ids: np.ndarray, texts: pa.Array, length: int) -> _Segments:
     offsets, data = arrays.byte_view(texts)
-    anchors = np.zeros(len(data) + 1, np.uint64)
+    changes, anchors = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
     for at in range(0, len(data) - length + 1, _SCAN_WINDOWS):
-        found = _anchors(data[at : at + _SCAN_WINDOWS + length - 1], length)
-        anchors[at : at + len(found)] = found
+        windows, found = _anchors(data[at : at + _SCAN_WINDOWS + length - 1], length)
+        changes.append(at + windows)
+        anchors.append(found)
+    changes, anchors = np.concatenate(changes), np.concatenate(anchors)
     # From its limit on, a document's windows would reach into the next one.
     limits = np.maximum(offsets[1:] - length + 1, offsets[:-1])
-    is_cut = arrays.run_starts(anchors)
-    is_cut[offsets] = is_cut[limits] = True
-    cuts = np.flatnonzero(is_cut)
+    cuts = np.sort(np.concatenate([changes, offsets, limits]))
+    cuts = cuts[arrays.run_starts(cuts)]
     inside = cuts[:-1] < limits[np.searchsorted(offsets, cuts[:-1], "right") - 1]
-    starts, stops = cuts[:-1][inside], cuts[1:][inside]
-    # Periodic text keeps one anchor for any length, and is cut into bounded parts.
-    parts = -(-(stops - starts) // length)
-    starts = np.repeat(starts, parts) + arrays.ranges(np.zeros_like(parts), parts) * length
-    n_windows = np.minimum(np.repeat(stops, parts) - starts, length)
-    return _Segments(ids, offsets, data, starts, n_windows, arrays.mix(anchors[starts]))
+    starts, n_windows = cuts[:-1][inside], np.diff(cuts)[inside]
+    keys = anchors[np.searchsorted(changes, starts, "right") - 1]
+    return _Segments(ids, offsets, data, starts, n_windows, keys)
 
 
 def _merged(owners: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -102,7 +106,7 @@ def _shared_segments(
 ) -> pa.Table:
     """A chunk's segments that may be repeats, and without a ``segment`` the spans known to be."""
     rows_from = sliding_window_view(np.pad(segments.data, (0, 2 * length)), 2 * length)
-    repeats = []
+    repeats = [np.empty((2, 0), np.int64)]
 
     def first_copies(starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, pa.Array]:
         content = rows_from[starts][np.arange(2 * length) < sizes[:, None]]
@@ -120,19 +124,22 @@ def _shared_segments(
         columns = [segments.ids[owners], starts - origins, stops - origins, anchors.view(np.int64)]
         return pa.table([*columns, content], ["doc_id", "start", "stop", "anchor", "segment"])
 
-    rows = np.flatnonzero(magnitudes)
-    is_first, content = first_copies(segments.starts[rows], segments.n_windows[rows] + length - 1)
-    rows = rows[is_first]
-    is_cool = magnitudes[rows] < hot_magnitude
-    cool, hot = rows[is_cool], rows[~is_cool]
-    stops = segments.starts[cool] + segments.n_windows[cool] + length - 1
-    found = [table(segments.starts[cool], stops, segments.keys[cool], content.filter(is_cool))]
-    for some in arrays.slices_by_size(segments.n_windows[hot], 4 * _SCAN_WINDOWS):
-        starts = arrays.ranges(segments.starts[hot[some]], segments.n_windows[hot[some]])
-        is_first, content = first_copies(starts, np.full(len(starts), length))
-        starts = starts[is_first]
-        found.append(table(starts, starts + length, arrays.hash_strings(content), content))
-
+    def send(rows: np.ndarray) -> Iterator[pa.Table]:
+        starts, n_windows = segments.starts[rows], segments.n_windows[rows]
+        is_first, content = first_copies(starts, n_windows + length - 1)
+        is_cool = magnitudes[rows] < hot_magnitude
+        cool, hot = np.flatnonzero(is_first & is_cool), np.flatnonzero(is_first & ~is_cool)
+        stops, anchors = starts[cool] + n_windows[cool] + length - 1, segments.keys[rows[cool]]
+        yield table(starts[cool], stops, anchors, content.filter(is_cool[is_first]))
+        for some in arrays.slices_by_size(n_windows[hot], _SEGMENTS_AT_ONCE):
+            windows = arrays.ranges(starts[hot[some]], n_windows[hot[some]])
+            is_first, content = first_copies(windows, np.full(len(windows), length))
+            windows = windows[is_first]
+            yield table(windows, windows + length, arrays.hash_strings(content), content)
+
+    shared, found = np.flatnonzero(magnitudes), []
+    for at in range(0, len(shared), _SEGMENTS_AT_ONCE):
+        found.extend(send(shared[at : at + _SEGMENTS_AT_ONCE]))
     starts, stops = np.hstack(repeats)
     owners, starts, stops = _merged(owners_at(starts), starts, stops)
     anywhere = arrays.mix(segments.ids[owners].astype(np.uint64))
