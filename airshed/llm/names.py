@@ -56,7 +56,7 @@ GREEK = Script(
     stems="Αλεξ Βλαχ Γαλαν Δημ Ζαφειρ Καρρ Λαμπρ Μακρ Νικολ Πετρ Σταυρ Φωτ",
     links="αλ αν αρ ατ ελ ιν ιτ ον ορ ουλ",
     endings="άκης ίδης όπουλος",
-    feminine="(?:ου|η|α)$",
+    feminine="(?:ο[υύ]|[ηήαά])$",
     feminine_endings="άκη ίδου οπούλου",
 )
 
