@@ -8,7 +8,7 @@ examples learn side by side from a common state, and their states are averaged a
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -25,8 +25,10 @@ from airshed.sources.scratch import materialize
 # The words of a feature, counted from its first: a word, a pair, and pairs that skip one and two.
 _SHAPES = ((0,), (0, 1), (0, 2), (0, 3))
 # A word also counts by its first letters, which its inflected forms share.
-_STEM_LETTERS = 5
+_STEM_LETTERS = (5, 7)
 _SIEVE_BITS = 22
+# The likelihood-ratio statistic that chance alone reaches once in a thousand times.
+_SIGNIFICANT = 10.83
 
 
 @dataclass(frozen=True)
@@ -35,23 +37,26 @@ class Training:
 
     At most ``max_examples`` labelled documents are used, chosen by the hash of their id. A feature
     may get a weight if ``min_toxic`` toxic examples have it, and ``max_features`` bounds those, and
-    with them everything that is broadcast or collected. The last four are FTRL's own.
+    with them everything that is broadcast or collected. A feature counts 1 if it goes with one class
+    beyond chance and ``faint_value`` otherwise, so that the thousands of ordinary words of a long
+    text do not drown a rare insult. The last four settings are FTRL's own.
     """
 
     max_examples: int = 50_000
     max_features: int = 1 << 18
     min_toxic: int = 2
+    faint_value: float = 0.15
     shard_examples: int = 8192
     epochs: int = 4
     passes_per_epoch: int = 3
     alpha: float = 1.0
     beta: float = 0.5
-    l1: float = 3.0
+    l1: float = 2.0
     l2: float = 0.0
 
 
 def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, ...]:
-    """For each run of letters and digits in lower case: its text, its hash and its stem's."""
+    """For each run of letters and digits in lower case: its text, its hash and its stems'."""
     split = pc.ascii_split_whitespace(texts)
     coded = split.flatten().dictionary_encode()
     runs = pc.split_pattern_regex(pc.utf8_lower(coded.dictionary), r"[^\pL\pN\pM]+")
@@ -61,14 +66,15 @@ def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, ...]:
     numbers = coded.indices.to_numpy()
     word = arrays.ranges(arrays.offsets_of(counts)[numbers], counts[numbers])
     owners = np.repeat(pc.list_parent_indices(split).to_numpy(), counts[numbers])
-    stems = pc.utf8_slice_codeunits(spelled, 0, _STEM_LETTERS)
-    return owners, arrays.hash_strings(spelled)[word], arrays.hash_strings(stems)[word]
+    stems = (pc.utf8_slice_codeunits(spelled, 0, letters) for letters in _STEM_LETTERS)
+    return owners, *(arrays.hash_strings(form)[word] for form in (spelled, *stems))
 
 
 def _features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The signed hashes of all features of ``texts``, shape by shape, with their texts' numbers."""
-    owners, words, stems = _word_hashes(texts)
-    yield owners, stems.view(np.int64)
+    owners, words, *stems = _word_hashes(texts)
+    for hashes in stems:
+        yield owners, hashes.view(np.int64)
     for number, shape in enumerate(_SHAPES, 1):
         count = max(len(words) - shape[-1], 0)
         hashes = np.full(count, number, np.uint64)
@@ -154,11 +160,13 @@ def _weights(z: np.ndarray, n: np.ndarray, training: Training) -> np.ndarray:
     return beyond_l1 / ((training.beta + np.sqrt(n)) / training.alpha + training.l2)
 
 
-def learn(state: np.ndarray, features: np.ndarray, label: int, training: Training) -> None:
-    """Update the two rows of ``state`` by one example, which has these distinct ``features``."""
+def learn(
+    state: np.ndarray, features: np.ndarray, values: np.ndarray, label: int, training: Training
+) -> None:
+    """Update the two rows of ``state`` by one example: distinct ``features`` with ``values``."""
     z, n = state[0][features], state[1][features]
     weights = _weights(z, n, training)
-    gradient = _logistic(weights.sum()) - label
+    gradient = (_logistic((weights * values).sum()) - label) * values
     grown = n + gradient**2
     state[0][features] = z + gradient - (np.sqrt(grown) - np.sqrt(n)) / training.alpha * weights
     state[1][features] = grown
@@ -194,28 +202,61 @@ def _admitted_features(examples: DataFrame, training: Training) -> _Vocabulary:
     return _Vocabulary(np.sort(admitted.toArrow()["feature"].to_numpy()))
 
 
-def _epoch(shards: DataFrame, state: np.ndarray, epoch: int, training: Training) -> np.ndarray:
-    """The mean of the states that the shards reach from ``state``."""
-    start = shards.sparkSession.sparkContext.broadcast(state)
+def _mean_of_shards(shards: DataFrame, work: Callable[[pa.Table], np.ndarray]) -> np.ndarray:
+    """The mean of the two rows of numbers that ``work`` makes of each shard."""
 
     def run(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by("place")
-        own, bias = start.value.copy(), start.value.shape[1] - 1
+        a, b = work(shard.sort_by("place"))
+        return pa.table({"number": np.arange(len(a)), "a": a, "b": b})
+
+    # Decimal sums are the same in any order, so the model does not depend on the tasks' timing.
+    means = (F.avg(F.col(name).cast("decimal(24,10)")).cast("double").alias(name) for name in "ab")
+    results = shards.groupBy("shard").applyInArrow(run, "number bigint, a double, b double")
+    mean = results.groupBy("number").agg(*means).toArrow().sort_by("number")
+    return np.stack([mean["a"].to_numpy(), mean["b"].to_numpy()])
+
+
+def _feature_values(shards: DataFrame, n_features: int, training: Training) -> np.ndarray:
+    """What each feature counts for, and last the bias."""
+
+    def count(shard: pa.Table) -> np.ndarray:
+        classes = (shard.filter(pc.field("toxic") == label)["features"] for label in (0, 1))
+        return np.array(
+            [
+                [*np.bincount(pc.list_flatten(own).to_numpy(), minlength=n_features), len(own)]
+                for own in classes
+            ],
+            float,
+        )
+
+    shares = _mean_of_shards(shards, count)
+    counts = shares * shards.count() / shares[:, -1].sum()
+    expected = np.outer(counts[:, -1] / counts[:, -1].sum(), counts.sum(axis=0))
+    ratios = np.divide(counts, expected, out=np.ones_like(counts), where=counts > 0)
+    is_telling = 2 * (counts * np.log(ratios)).sum(axis=0)[:-1] >= _SIGNIFICANT
+    return np.append(np.where(is_telling, 1, training.faint_value), 1)
+
+
+def _epoch(
+    shards: DataFrame, state: np.ndarray, values: np.ndarray, epoch: int, training: Training
+) -> np.ndarray:
+    """The mean of the states that the shards reach from ``state``."""
+    shared = shards.sparkSession.sparkContext.broadcast((state, values))
+
+    def run(shard: pa.Table) -> np.ndarray:
+        own, own_values = shared.value[0].copy(), shared.value[1]
         labels, found = shard["toxic"].to_numpy(), shard["features"].combine_chunks()
         offsets, numbers = found.offsets.to_numpy(), found.values.to_numpy()
         random = np.random.default_rng(epoch)
         for _ in range(training.passes_per_epoch):
             for row in random.permutation(len(shard)):
-                features = np.append(numbers[offsets[row] : offsets[row + 1]], bias)
-                learn(own, features, labels[row], training)
-        return pa.table({"number": np.arange(bias + 1), "z": own[0], "n": own[1]})
+                features = np.append(numbers[offsets[row] : offsets[row + 1]], -1)
+                learn(own, features, own_values[features], labels[row], training)
+        return own
 
-    # Decimal sums are the same in any order, so the model does not depend on the tasks' timing.
-    means = (F.avg(F.col(name).cast("decimal(24,10)")).cast("double").alias(name) for name in "zn")
-    reached = shards.groupBy("shard").applyInArrow(run, "number bigint, z double, n double")
-    mean = reached.groupBy("number").agg(*means).toArrow().sort_by("number")
-    start.unpersist()
-    return np.stack([mean["z"].to_numpy(), mean["n"].to_numpy()])
+    mean = _mean_of_shards(shards, run)
+    shared.unpersist()
+    return mean
 
 
 def train_toxicity(
@@ -230,21 +271,22 @@ def train_toxicity(
     ship_library(spark)
     examples = materialize(_examples(docs, labels, training))
     n_shards = -(-examples.count() // training.shard_examples)
+    if not n_shards:
+        return ToxicityModel(np.empty(0, np.int64), np.empty(0), 0.0)
     vocabulary = spark.sparkContext.broadcast(_admitted_features(examples, training))
 
     @F.arrow_udf("array<int>")
     def features(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield from map(vocabulary.value.found_in, arrays.text_batches(columns))
 
-    state = np.zeros((2, len(vocabulary.value.hashes) + 1))
-    if n_shards:
-        place = F.xxhash64("doc_id", "text")
-        shards = materialize(
-            examples.select("toxic", place.alias("place"), features("text").alias("features"))
-        ).withColumn("shard", F.pmod("place", n_shards))
-        for epoch in range(training.epochs):
-            state = _epoch(shards, state, epoch, training)
-    weights = _weights(*state, training)
+    place = F.xxhash64("doc_id", "text")
+    encoded = examples.select("toxic", place.alias("place"), features("text").alias("features"))
+    shards = materialize(encoded).withColumn("shard", F.pmod("place", n_shards))
+    values = _feature_values(shards, len(vocabulary.value.hashes), training)
+    state = np.zeros((2, len(values)))
+    for epoch in range(training.epochs):
+        state = _epoch(shards, state, values, epoch, training)
+    weights = _weights(*state, training) * values
     used = np.flatnonzero(weights[:-1])
     return ToxicityModel(vocabulary.value.hashes[used], weights[used], float(weights[-1]))
 
