@@ -2,27 +2,42 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass, field
+from functools import lru_cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airshed.functions.clock import utc_date
-
 # The session setting that bounds what is broadcast, in uncompressed bytes.
 MAX_BROADCAST_BYTES = "spark.airshed.maxBroadcastBytes"
 _DEFAULT_MAX_BYTES = 64 << 20
 
-SALTS = 32
-
 # What a field takes in memory besides its text.
 _FIELD_OVERHEAD = 16
 
 
+@dataclass(frozen=True)
+class _Lookup:
+    """Two are equal if the same plan reads the same files, whose names change with every write."""
+
+    plan: int
+    files: int
+    rows: DataFrame = field(compare=False)
+
+
+@lru_cache(maxsize=64)
+def _measured_bytes(lookup: _Lookup) -> int:
+    rows = lookup.rows
+    text = F.concat_ws("", *(F.col(name).cast("string") for name in rows.columns))
+    row_bytes = F.octet_length(text) + _FIELD_OVERHEAD * len(rows.columns)
+    return rows.agg(F.sum(row_bytes)).first()[0] or 0
+
+
 def fits_broadcast(lookup: DataFrame) -> bool:
-    """Measure ``lookup``. File sizes would not do, since Parquet shrinks such tables manyfold."""
+    """Measure ``lookup``, once. File sizes would not do, since Parquet shrinks it manyfold."""
     allowed = int(lookup.sparkSession.conf.get(MAX_BROADCAST_BYTES, str(_DEFAULT_MAX_BYTES)))
-    text = F.concat_ws("", *(F.col(name).cast("string") for name in lookup.columns))
-    row_bytes = F.octet_length(text) + _FIELD_OVERHEAD * len(lookup.columns)
-    return (lookup.agg(F.sum(row_bytes)).first()[0] or 0) <= allowed
+    identity = _Lookup(lookup.semanticHash(), hash(frozenset(lookup.inputFiles())), lookup)
+    return _measured_bytes(identity) <= allowed
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
@@ -30,6 +45,29 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     return F.broadcast(lookup) if fits_broadcast(lookup) else lookup
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of tasks over which a shuffle of ``rows`` is dealt."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _salts(rows: DataFrame, key: str) -> Column:
+    """Into how many parts a key's rows must be dealt for none to fill more than half a task.
+
+    Fewer keys than twice the shuffle partitions need more than one, and only those are collected.
+    """
+    counts = rows.groupBy(F.xxhash64(key).alias("hash")).count()
+    needed = F.col("count") * 2 * shuffle_partitions(rows) / counts.agg(F.sum("count")).scalar()
+    tiers = (
+        counts.withColumn("bits", F.ceil(F.log2(needed)))
+        .where(F.col("bits") > 0)
+        .groupBy("bits")
+        .agg(F.array_join(F.collect_list(F.col("hash").cast("string")), ", "))
+        .collect()
+    )
+    hot = (F.when(F.expr(f"xxhash64(`{key}`) IN ({hashes})"), 1 << bits) for bits, hashes in tiers)
+    return F.coalesce(*hot, F.lit(1))
+
+
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,
@@ -39,13 +77,14 @@ def join_lookup(
 ) -> DataFrame:
     """Join ``rows`` to ``lookup`` without ever sending one key's rows to one task.
 
-    A lookup that fits is broadcast. A larger one is copied ``SALTS`` times, which is little
-    beside the rows, and each key's rows are dealt over the copies by ``spread_by``. By default
-    readings are dealt out day by day, so that a day stays together for later aggregation.
+    A lookup that fits is broadcast. Otherwise the rows are counted by key, and those of a hot key
+    are dealt by ``spread_by``, by default the period's start, over as many copies of its lookup row
+    as its share of the tasks. All other lookup rows stay single.
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), key, how)
-    turn = F.unix_date(utc_date("period_from")) if spread_by is None else F.hash(spread_by)
-    salted = rows.withColumn("_salt", F.pmod(turn, SALTS))
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    salts = _salts(rows, key)
+    turn = F.xxhash64("period_from" if spread_by is None else spread_by)
+    salted = rows.withColumn("_salt", F.pmod(turn, salts))
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies, [key, "_salt"], how).drop("_salt")

@@ -14,17 +14,21 @@ from airshed.operators.joins import join_lookup
 SERIES = ["location_id", "parameter_name"]
 
 
+def sensor_labels(sensors: DataFrame) -> DataFrame:
+    """Each sensor's location and pollutant."""
+    return sensors.select("sensor_id", *SERIES)
+
+
 def label_readings(
     readings: DataFrame, sensors: DataFrame, spread_by: str | None = None
 ) -> DataFrame:
     """Add each reading's location and pollutant. Readings of unknown sensors drop out."""
-    labels = sensors.select("sensor_id", *SERIES)
-    return join_lookup(readings, labels, "sensor_id", spread_by=spread_by)
+    return join_lookup(readings, sensor_labels(sensors), "sensor_id", spread_by=spread_by)
 
 
 def with_series(reduced: DataFrame, sensors: DataFrame) -> DataFrame:
     """The same for rows that are already reduced per sensor, among which no sensor is hot."""
-    return reduced.join(sensors.select("sensor_id", *SERIES), "sensor_id")
+    return reduced.join(sensor_labels(sensors), "sensor_id")
 
 
 def reduce_readings(

@@ -39,14 +39,20 @@ def _own_scratch() -> Iterator[None]:
         yield
 
 
+def _samples(name: str) -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {name}.", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{name}"
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return _samples("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    return _samples("sf0.1")
 
 
 @pytest.fixture(scope="session")
