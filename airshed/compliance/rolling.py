@@ -18,9 +18,9 @@ LOOKBACK_HOURS = 7
 
 
 def rolling_totals(fact: DataFrame) -> DataFrame:
-    """For each series and ``period_from``, the ``total`` and number ``n`` of values in its window.
+    """For each reading with a value, the ``total`` and number ``n`` of values in its window.
 
-    The window goes by the clock from seven hours earlier to that instant, both included.
+    The window holds its series from seven hours earlier to its ``period_from``, both included.
 
     Each UTC ``day`` is worked on alone, with a copy of the previous evening. A window is the
     difference of two running sums, so its cost does not depend on how many readings it holds.
@@ -31,18 +31,16 @@ def rolling_totals(fact: DataFrame) -> DataFrame:
     until_now = by_time.rangeBetween(Window.unboundedPreceding, Window.currentRow)
     expired = by_time.rangeBetween(Window.unboundedPreceding, -LOOKBACK_HOURS * MICROS_PER_HOUR - 1)
 
-    def in_window(name: str) -> Column:
-        return F.sum(name).over(until_now) - F.coalesce(F.sum(name).over(expired), F.lit(0))
+    def in_window(measure: Column) -> Column:
+        return measure.over(until_now) - F.coalesce(measure.over(expired), F.lit(0))
 
     return (
         fact.where(has_value())
-        .groupBy(*SERIES, "period_from")
-        .agg(F.sum("value").alias("total"), F.count("value").alias("n"))
-        .withColumn("micros", F.unix_micros("period_from"))
+        .select(*SERIES, "period_from", "value", F.unix_micros("period_from").alias("micros"))
         .withColumn("day", F.explode(F.array_distinct(F.array(own_day, last_day_reached))))
-        .withColumns({"total": in_window("total"), "n": in_window("n")})
+        .withColumns({"total": in_window(F.sum("value")), "n": in_window(F.count("value"))})
         .where(F.col("day") == own_day)
-        .drop("micros")
+        .drop("value", "micros")
     )
 
 

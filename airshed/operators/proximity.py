@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from functools import reduce
-from itertools import product
+from itertools import count, product
 from operator import add
 
 from pyspark.sql import Column, DataFrame
@@ -51,9 +51,13 @@ def _enclosing(cell: Column, splits: int, moved_by: Sequence[int] = (0, 0, 0)) -
 
 
 def _boxes(points: DataFrame, keys: Sequence[str], depth: int) -> DataFrame:
-    """The occupied cells after ``depth`` splits, each with its points' bounds and one sample."""
+    """The occupied cells after ``depth`` splits, each with its points' bounds and one sample.
+
+    After the last split every position is a box of its own, which leaves no pair undecided.
+    """
+    cell = _enclosing(F.col("spot"), _SPLITS - depth).alias("cell")
     return (
-        points.groupBy(*keys, _enclosing(F.col("spot"), _SPLITS - depth).alias("cell"))
+        points.groupBy(*keys, cell, *(_AXES if depth == _SPLITS else ()))
         .agg(
             F.struct(*(F.min(axis).alias(axis) for axis in _AXES)).alias("low"),
             F.struct(*(F.max(axis).alias(axis) for axis in _AXES)).alias("high"),
@@ -130,12 +134,11 @@ def link_nearby(points: DataFrame, keys: Sequence[str], distance_km: float) -> D
     )
 
     pairs = _neighbouring(cubes, keys)
-    for depth in range(1, _SPLITS + 1):
+    for depth in count(1):
         pairs = materialize(pairs.where(_may_touch(chord)))
         linked = pairs.where(_samples_touch(chord))
         edges = edges.union(linked.select("a.sample.vertex", "b.sample.vertex"))
         undecided = pairs.join(linked.select(*keys, "cubes"), [*keys, "cubes"], "left_anti")
         if undecided.isEmpty():
-            break
+            return edges
         pairs = _split(undecided, _boxes(points, keys, depth), keys)
-    return edges

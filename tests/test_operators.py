@@ -82,8 +82,8 @@ def test_stretches_do_not_depend_on_the_slices(spark, slice_size, min_rows):
 @pytest.mark.parametrize("search", [reading_gaps, stuck_sensors])
 def test_sensor_faults_do_not_depend_on_the_slices(spark, awkward_dir, search):
     readings = TableFolder(spark, awkward_dir).readings
-    by_hour = values(search(readings, slice_hours=1))
-    assert by_hour and by_hour == values(search(readings))
+    finely_sliced = values(search(readings, rows_per_slice=2))
+    assert finely_sliced and finely_sliced == values(search(readings))
 
 
 def groups_of(vertices, edges) -> set[frozenset]:
@@ -129,8 +129,9 @@ def near_misses(random: Random) -> list[tuple[float, float]]:
     return [(lat, random.uniform(0, 0.2)) for lat in (0, 0.2249, 0.4497) for _ in range(120)]
 
 
-@pytest.mark.parametrize("layout", [scattered, near_misses])
-def test_nearby_points_are_connected_as_by_all_pairs(spark, layout):
+@pytest.mark.parametrize("layout, splits", [(scattered, 20), (near_misses, 20), (near_misses, 1)])
+def test_nearby_points_are_connected_as_by_all_pairs(spark, monkeypatch, layout, splits):
+    monkeypatch.setattr("airshed.operators.proximity._SPLITS", splits)
     points = [
         (1_000 * day + n, day, float(lat), float(lon))
         for day in (0, 1)
