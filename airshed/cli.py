@@ -1,4 +1,4 @@
-"""The command line: one subcommand per job. The exit status is 1 if a quality check has failed."""
+"""The command line: one subcommand per job. The exit status is 1 if a load or a check has failed."""
 
 from __future__ import annotations
 
@@ -18,16 +18,18 @@ from airshed import tables
 from airshed.dimensions.starter import starter_updates
 from airshed.ingestion.requests import RELOAD_DAYS
 from airshed.marts.daily import control_totals
+from airshed.marts.units import FACTORS, standard_factors
 from airshed.plans import dimensions, ingest, publish, quality, scheduled, setup
 from airshed.plans.report import operator_listings
-from airshed.plans.reset import reset
-from airshed.plans.transform import transform
+from airshed.plans.reset import recover_all, reset
+from airshed.plans.transform import harmonise, transform
+from airshed.quality.listings import deliver
 from airshed.session import build_session
 from airshed.sources import landing
 from airshed.sources.api import HttpSource
-from airshed.sources.folder import TableFolder
+from airshed.sources.folder import TableFolder, read_sheet
 from airshed.sources.scratch import scratch_scope
-from airshed.sources.warehouse import Warehouse
+from airshed.sources.warehouse import UnfinishedUpdateError, Warehouse
 from airshed.streaming import alerts, freshness, index, readings, runner
 
 log = logging.getLogger(__name__)
@@ -94,7 +96,12 @@ def _ingest_step(spark: SparkSession, options: Namespace) -> scheduled.Ingest:
     if options.deliveries:
         deliveries = landing.read_deliveries(spark, options.deliveries)
         return partial(ingest.merge_deliveries, deliveries=deliveries)
+    if options.resume:
+        stopped = ingest.LiveRun(*_live_source(options), run_id=options.resume)
+        return partial(ingest.resume_run, run=stopped)
     run = ingest.LiveRun(*_live_source(options))
+    if options.owed:
+        return partial(ingest.ingest_owed, run=run)
     if options.history:
         start, end = options.history
         return partial(ingest.ingest_history, run=run, start=start, end=end)
@@ -103,7 +110,7 @@ def _ingest_step(spark: SparkSession, options: Namespace) -> scheduled.Ingest:
 
 def _create(spark: SparkSession, options: Namespace) -> None:
     """Create the layers, tables and views, keeping any stored data."""
-    warehouse = _open(spark, options)
+    warehouse = setup.create_warehouse(spark, options.root, options.name, buckets=options.buckets)
     if options.take_over:
         setup.import_tables(warehouse, TableFolder(spark, options.take_over), tables.BASE_TABLES)
     setup.table_counts(warehouse).show(truncate=False)
@@ -115,6 +122,8 @@ def _catalogue(spark: SparkSession, options: Namespace) -> None:
     folder = f"{warehouse.root}/landing/catalogue-{uuid4()}"
     pages = dimensions.fetch_catalogue(spark, *_live_source(options), folder)
     dimensions.load_summary(warehouse, dimensions.load_catalogue(warehouse, pages)).show()
+    if unread := dimensions.unread_pages(pages):
+        raise ingest.LoadError(f"Catalogue pages that could not be read: {unread}.")
 
 
 def _dimensions(spark: SparkSession, options: Namespace) -> None:
@@ -128,7 +137,26 @@ def _ingest(spark: SparkSession, options: Namespace) -> None:
     """Load dimension updates, then readings: from the source, unless files are named."""
     warehouse, step = _open(spark, options), _ingest_step(spark, options)
     dimensions.load_dimensions(warehouse, _updates(spark, options))
-    log.info("Merged %d readings.", step(warehouse).arrived.count())
+    merge = step(warehouse)
+    log.info("Merged %d readings.", merge.arrived.count())
+    merge.require_success()
+
+
+def _plan_refetch(spark: SparkSession, options: Namespace) -> None:
+    """Store the windows that landed responses have left owed, for 'ingest --owed' to fetch."""
+    ingest.plan_refetch(_open(spark, options), landing.read_responses(spark, options.responses))
+
+
+def _compact(spark: SparkSession, options: Namespace) -> None:
+    """Work a delivery log into the stored versions of its readings."""
+    ingest.store_versions(_open(spark, options), landing.read_deliveries(spark, options.deliveries))
+
+
+def _harmonise(spark: SparkSession, options: Namespace) -> None:
+    """Store the readings in their pollutant's default unit."""
+    own = options.factors
+    factors = read_sheet(spark, own, FACTORS) if own else standard_factors(spark)
+    harmonise(_open(spark, options), factors)
 
 
 def _transform(spark: SparkSession, options: Namespace) -> None:
@@ -150,10 +178,13 @@ def _test(spark: SparkSession, options: Namespace) -> None:
 
 
 def _check(spark: SparkSession, options: Namespace) -> None:
-    """Show the latest runs, the dimensions, the newest results and the checks."""
-    for section, listing in operator_listings(_open(spark, options)).items():
-        print(section)
-        listing.ordered().show(options.rows, truncate=False)
+    """Write the latest runs, the dimensions, the newest results and the checks, and show them."""
+    warehouse = _open(spark, options)
+    stamp = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S.%f}"
+    output = options.output or f"{warehouse.root}/reports/{stamp}"
+    for section, rows in deliver(operator_listings(warehouse), output).items():
+        print(f"{section}, in full at {output}/{section}")
+        rows.orderBy("position").show(options.rows, truncate=False)
 
 
 def _summarise(spark: SparkSession, options: Namespace) -> None:
@@ -176,6 +207,11 @@ def _reset(spark: SparkSession, options: Namespace) -> None:
     reset(_open(spark, options))
 
 
+def _recover(spark: SparkSession, options: Namespace) -> None:
+    """Finish the updates that a stopped job has left half published."""
+    recover_all(_open(spark, options))
+
+
 def _run_all(spark: SparkSession, options: Namespace) -> None:
     """Ingest, transform and test."""
     job = scheduled.run_increment if options.incremental else scheduled.run_all
@@ -225,6 +261,8 @@ def _add_load_options(command: ArgumentParser) -> None:
     origin.add_argument("--responses", metavar="FOLDER", help="responses as JSON lines")
     origin.add_argument("--deliveries", metavar="FOLDER", help="parsed readings as Parquet")
     origin.add_argument("--days", type=int, default=RELOAD_DAYS, help="days to ask the source for")
+    origin.add_argument("--resume", metavar="RUN_ID", help="finish a live run that has stopped")
+    origin.add_argument("--owed", action="store_true", help="ask for what plan-refetch has stored")
     origin.add_argument(
         "--history",
         nargs=2,
@@ -250,7 +288,9 @@ def _parser() -> ArgumentParser:
             command.add_argument("--name", default="airshed", help="the prefix of its databases")
         return command
 
-    add("create", _create).add_argument(
+    create = add("create", _create)
+    create.add_argument("--buckets", type=int, help="parts per week of a new staging table")
+    create.add_argument(
         "--take-over", metavar="FOLDER", help="replace readings, runs and dimensions with these"
     )
     _add_source_options(add("catalogue", _catalogue))
@@ -258,9 +298,16 @@ def _parser() -> ArgumentParser:
     _add_load_options(add("ingest", _ingest))
     _add_incremental_option(add("transform", _transform))
     add("test", _test)
-    add("check", _check).add_argument("--rows", type=int, default=50, help="rows per listing")
+    add("plan-refetch", _plan_refetch).add_argument("responses", help="a folder of JSON lines")
+    add("compact", _compact).add_argument("deliveries", help="a folder of Parquet files")
+    add("harmonise", _harmonise).add_argument("--factors", metavar="CSV", help="your own factors")
     add("summarise", _summarise)
     add("reset", _reset)
+    add("recover", _recover)
+
+    check = add("check", _check)
+    check.add_argument("--output", metavar="FOLDER", help="by default, one under ROOT/reports")
+    check.add_argument("--rows", type=int, default=50, help="rows to show of each listing")
 
     outlook = add("outlook", _outlook)
     outlook.add_argument("day", type=date.fromisoformat, help="the day after the last one loaded")
@@ -293,7 +340,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     try:
         with scratch_scope():
             options.run(spark or build_session(), options)
-    except quality.QualityGateError as failure:
+    except (ingest.LoadError, quality.QualityGateError, UnfinishedUpdateError) as failure:
         log.error("%s", failure)
         return 1
     return 0

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airshed.functions.json_values import holds_one_object, parse_enveloped
+from airshed.functions.json_values import holds_one_object, with_envelope
 from airshed.ingestion.requests import PAGE_LIMIT
 from airshed.ingestion.responses import RESULTS_PATH
 from airshed.tables import LOCATION_UPDATES, SENSOR_UPDATES, STAGING, Table
@@ -50,7 +50,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
         .when(F.col("entries").isNull(), "bad_results")
     )
     return (
-        pages.withColumn("envelope", parse_enveloped(F.col("body")))
+        with_envelope(pages)
         .withColumn("entries", F.try_variant_get(envelope, RESULTS_PATH, ENTRIES_SCHEMA))
         .select(*PAGES.columns, "entries", reason.alias("reason"))
     )

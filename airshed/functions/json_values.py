@@ -2,33 +2,43 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from uuid import uuid4
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airshed.functions.clock import add_hours
 
-_END = "end of text"
+# No text can know this marker, so none can pass off its own end as the envelope's.
+_END = uuid4().hex
 
 _COMMON_INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)\z"
 _ANY_INSTANT = (
     r"\A(\d{4})-?(\d\d)-?(\d\d)T(\d\d):?(\d\d)(?::?(\d\d)(?:[.,](?<fraction>\d+))?)?"
     r"(?<zone>Z|[+-]\d\d(?::?\d\d)?)\z"
 )
+_INEXACT_NUMBER = r":\s*+-?(?:[\d.]{38}|[\d.]++[eE])"
+_ABSURD_NUMBER = r":\s*+-?[\d.]++[eE][+-]?0*+\d{5}"
 # The last period of a day may end at 24:00.
 _END_OF_DAY = r"T24(?=[0:.,]+[Z+-])"
 
 
-def parse_enveloped(text: Column) -> Column:
-    """Parse ``text`` as the first element, ``$[0]``, of an array that ends with a marker.
+def with_envelope(rows: DataFrame) -> DataFrame:
+    """Add ``envelope``: ``body`` parsed as the first element, ``$[0]``, of an array with a marker.
 
     Spark stops reading after the first JSON value. Inside the array, trailing text is noticed.
+
+    Of a repeated key the last value counts. Spark offers that only as a setting, which is
+    therefore switched on in the session of ``rows``.
     """
-    is_object = F.btrim(text, F.lit(" \t\r\n")).startswith("{")
-    return F.when(is_object, F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]'))))
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    is_object = F.btrim("body", F.lit(" \t\r\n")).startswith("{")
+    parsed = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(f',"{_END}"]')))
+    return rows.withColumn("envelope", F.when(is_object, parsed))
 
 
 def holds_one_object(envelope: Column) -> Column:
-    """Whether the text given to ``parse_enveloped`` was a JSON object and nothing more."""
+    """Whether the body in an envelope was a JSON object and nothing more."""
     return F.try_variant_get(envelope, "$[1]", "string").eqNullSafe(_END)
 
 
@@ -37,6 +47,15 @@ def is_given(value: Column) -> Column:
     return value.isNotNull() & ~F.is_variant_null(value)
 
 
+def has_inexact_numbers(text: Column) -> Column:
+    """Whether JSON text may have numbers that a variant holds only as the nearest double.
+
+    Those are the numbers with an exponent or very many digits. Text with an absurd exponent does
+    not count, since working out its digits would take minutes.
+    """
+    return text.rlike(_INEXACT_NUMBER) & ~text.rlike(_ABSURD_NUMBER)
+
+
 def as_number(value: Column, kind: str) -> Column:
     """A JSON number as the decimal type ``kind``, from its digits, with halves away from zero."""
     return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), value.try_cast(kind))

@@ -9,10 +9,13 @@ from airshed.functions.clock import floor_div, utc_date
 from airshed.functions.measures import Measure
 from airshed.functions.readings import has_period, is_flagged
 from airshed.ingestion.versions import CONTENT, KEY
+from airshed.operators.joins import shuffle_partitions
 from airshed.operators.ordering import stretches, with_running_count
 from airshed.sources.scratch import materialize
 from airshed.tables import READINGS, STAGING, Table
 
+_DELIVERY = "struct<fetched_at: timestamp, delivery_id: bigint, run_id: string>"
+
 VERSIONS = Table(
     STAGING,
     "reading_versions",
@@ -24,9 +27,12 @@ VERSIONS = Table(
         "last_fetched_at": "timestamp",
         "times_delivered": "bigint",
         "is_current": "boolean",
+        "first": _DELIVERY,
+        "last": _DELIVERY,
     },
     key=(*KEY, "version"),
     optional=READINGS.optional,
+    hidden=("first", "last"),
     weekly_by="period_from",
 )
 
@@ -36,6 +42,10 @@ _SKETCH_BITS = 14
 _LOG_ORDER = ["fetched_at", "delivery_id"]
 
 
+def _slice_of(fetched_at: str, delivery_id: str, slice_size: int) -> Column:
+    return F.struct(fetched_at, floor_div(F.col(delivery_id), slice_size))
+
+
 def _equal_stretches(log: DataFrame, slice_by: Column) -> DataFrame:
     return stretches(
         log.distinct(),
@@ -45,7 +55,8 @@ def _equal_stretches(log: DataFrame, slice_by: Column) -> DataFrame:
         slice_by=slice_by,
         measures={
             "first": Measure(F.min, F.struct(*_LOG_ORDER, "run_id")),
-            "last_fetched_at": Measure(F.max, "fetched_at"),
+            "last": Measure(F.max, F.struct(*_LOG_ORDER, "run_id")),
+            "weight": Measure(F.sum, "weight"),
         },
     )
 
@@ -63,25 +74,66 @@ def _versions_within_tasks(log: DataFrame) -> DataFrame:
 
 def _versions_across_tasks(log: DataFrame, slice_size: int) -> DataFrame:
     """The same with each reading spread over tasks, by run and by its place in the log."""
-
-    def slice_of(fetched_at: str, delivery_id: str) -> Column:
-        return F.struct(fetched_at, floor_div(F.col(delivery_id), slice_size))
-
     return with_running_count(
-        _equal_stretches(log, slice_of(*_LOG_ORDER)),
+        _equal_stretches(log, _slice_of(*_LOG_ORDER, slice_size)),
         keys=KEY,
         order=["first"],
-        slice_by=slice_of("first.fetched_at", "first.delivery_id"),
+        slice_by=_slice_of("first.fetched_at", "first.delivery_id", slice_size),
+    )
+
+
+def _with_stored(log: DataFrame, stored: DataFrame, slice_size: int) -> DataFrame:
+    """The log with the first and last delivery of each stored version, which weigh what it counts.
+
+    A delivery that lies between those two is taken as counted already, and weighs nothing.
+    """
+    is_single = F.col("first") == F.col("last")
+    ends = [
+        F.struct(F.col(end).alias("end"), weight.alias("weight"), F.lit(step).alias("step"))
+        for end, weight, step in (
+            ("first", F.col("times_delivered") - (~is_single).cast("int"), 1),
+            ("last", (~is_single).cast("bigint"), -1),
+        )
+    ]
+    known = stored.select(*KEY, *CONTENT, F.inline(F.array(*ends))).select("*", "end.*").drop("end")
+    merged = (
+        log.drop("weight")
+        .unionByName(known, allowMissingColumns=True)
+        .groupBy(*KEY, *_LOG_ORDER, "run_id", *CONTENT)
+        .agg(F.sum("weight").alias("weight"), F.sum("step").alias("step"))
+    )
+    is_new = (F.col("running") == 0).cast("bigint")
+    return materialize(
+        with_running_count(
+            merged,
+            keys=KEY,
+            order=_LOG_ORDER,
+            slice_by=_slice_of(*_LOG_ORDER, slice_size),
+            weight=F.coalesce("step", F.lit(0)),
+        )
+        .withColumn("weight", F.coalesce("weight", is_new))
+        .select(log.columns)
     )
 
 
-def compact(deliveries: DataFrame, rows_per_task: int = 50_000) -> DataFrame:
+def compact(
+    deliveries: DataFrame, stored: DataFrame | None = None, rows_per_task: int = 50_000
+) -> DataFrame:
     """The real versions of each reading: one row per stretch of deliveries with equal content.
 
     Content that returns after a change is a new version, so no revision is lost. Readings with
     more than ``rows_per_task`` deliveries are counted out first and take the costlier way.
+
+    With the ``stored`` versions of an earlier log, the result is that of both logs together, and
+    deliveries that were in both count once. Only a delivery that comes late and falls inside a
+    stored version cannot be told from a repeat: it is not counted if it agrees with that version,
+    and otherwise splits it, with all but one of its deliveries counted before the split.
     """
-    log = deliveries.where(has_period()).select(*KEY, *_LOG_ORDER, "run_id", *CONTENT)
+    log = deliveries.where(has_period()).select(
+        *KEY, *_LOG_ORDER, "run_id", *CONTENT, F.lit(1).alias("weight")
+    )
+    if stored is not None:
+        log = _with_stored(log, stored, rows_per_task)
     crowded = materialize(log.groupBy(*KEY).count().where(F.col("count") > rows_per_task))
     numbered = _versions_within_tasks(log.join(crowded, KEY, "left_anti"))
     if not crowded.isEmpty():
@@ -93,28 +145,30 @@ def compact(deliveries: DataFrame, rows_per_task: int = 50_000) -> DataFrame:
         *CONTENT,
         "first.run_id",
         F.col("first.fetched_at").alias("first_fetched_at"),
-        "last_fetched_at",
-        F.col("rows").alias("times_delivered"),
+        F.col("last.fetched_at").alias("last_fetched_at"),
+        F.coalesce(F.nullifzero("weight"), "rows").alias("times_delivered"),
         (F.col("running") == F.col("group_size")).alias("is_current"),
+        *VERSIONS.hidden,
     )
 
 
-def against_stored(deliveries: DataFrame, readings: DataFrame) -> DataFrame:
-    """The last delivery of each reading, beside ``stored_`` columns that are null for a new one.
+def on_dates_of(readings: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The stored readings of just the dates that were delivered, which spares joins the history."""
+    # One row per calendar day.
+    days = delivered.select(utc_date("period_from").alias("day")).distinct()
+    recent = readings.where(F.col("period_from") >= delivered.agg(F.min("period_from")).scalar())
+    return recent.join(F.broadcast(days), utc_date("period_from") == F.col("day"), "left_semi")
 
-    Only stored readings of dates that were delivered take part in the join, not the history.
-    """
+
+def against_stored(deliveries: DataFrame, readings: DataFrame) -> DataFrame:
+    """The last delivery of each reading, beside ``stored_`` columns that are null for a new one."""
     compared = ["fetched_at", "value", "has_flags"]
     last = F.max(F.struct("fetched_at", "delivery_id", "value", "has_flags"))
     latest = materialize(
         deliveries.where(has_period()).groupBy(*KEY).agg(last.alias("last")).select(*KEY, "last.*")
     )
-    # One row per calendar day.
-    days = latest.select(utc_date("period_from").alias("day")).distinct()
-    stored = (
-        readings.where(F.col("period_from") >= latest.agg(F.min("period_from")).scalar())
-        .join(F.broadcast(days), utc_date("period_from") == F.col("day"), "left_semi")
-        .select(*KEY, *(F.col(name).alias(f"stored_{name}") for name in compared))
+    stored = on_dates_of(readings, latest).select(
+        *KEY, *(F.col(name).alias(f"stored_{name}") for name in compared)
     )
     return latest.join(stored, KEY, "left")
 
@@ -167,11 +221,12 @@ def run_load_counts(deliveries: DataFrame, sensors: DataFrame) -> DataFrame:
     of_known = F.when(F.col("is_known"), F.col("delivered")).otherwise(0)
     runs = delivered.groupBy("run_id").agg(F.sum(of_known).alias("run_total"))
     # The result has a row for every run and sensor. The sensors are dealt into shares and each
-    # run is sent to every share, so that all tasks write equal parts and no broadcast is needed.
-    shares = int(deliveries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    grid = sensors.select("sensor_id", F.pmod(F.hash("sensor_id"), shares).alias("share")).join(
-        runs.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(shares - 1)))), "share"
-    )
+    # run is sent to every share. Both sides are placed by hand, so that all tasks write equal
+    # parts whichever of them Spark finds small enough to broadcast.
+    tasks = shuffle_partitions(deliveries)
+    dealt = sensors.select("sensor_id", F.pmod(F.hash("sensor_id"), tasks).alias("share"))
+    sent = runs.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(tasks - 1))))
+    grid = dealt.repartitionById(tasks, "share").join(sent.repartitionById(tasks, "share"), "share")
     return grid.join(delivered, ["run_id", "sensor_id"], "left").select(
         "run_id",
         "sensor_id",

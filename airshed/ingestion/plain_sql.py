@@ -268,3 +268,58 @@ SELECT sensor_id,
        max(abs(new_value - old_value)) FILTER (kind = 'revised') AS max_abs_change
 FROM compared GROUP BY sensor_id
 """
+
+LOADS_PER_SENSOR = f"""
+WITH {screened()},
+added AS (
+    FROM ({merged("raw_readings", FLAT_VERSIONS)})
+    ANTI JOIN raw_readings USING (sensor_id, period_from)
+)
+SELECT run_id, sensor_id, responses, refused, coalesce(rows_loaded, 0) AS rows_loaded,
+       coalesce(new_readings, 0) AS new_readings, latest_period_to
+FROM (
+    SELECT run_id, sensor_id, count(*) AS responses, count(reason) AS refused
+    FROM responses GROUP BY ALL
+)
+LEFT JOIN (
+    SELECT run_id, sensor_id, count(*) AS rows_loaded, max(period_to) AS latest_period_to
+    FROM flat GROUP BY ALL
+) USING (run_id, sensor_id)
+LEFT JOIN (
+    SELECT run_id, sensor_id, count(*) AS new_readings FROM added GROUP BY ALL
+) USING (run_id, sensor_id)
+"""
+
+# Time is cut at every bound of a window, and each piece is judged for each sensor.
+OWED_WINDOWS = f"""
+WITH {screened()},
+windows AS (
+    SELECT run_id, datetime_from AS opens, datetime_to AS closes
+    FROM ({LEDGER}) SEMI JOIN responses USING (run_id) WHERE opens < closes
+),
+pieces AS (
+    SELECT bound AS starts, lead(bound) OVER (ORDER BY bound) AS ends
+    FROM (SELECT opens AS bound FROM windows UNION SELECT closes FROM windows)
+),
+answers AS (
+    SELECT sensor_id, opens, closes, reason IS NULL AS is_accepted,
+           reason IS NULL AND coalesce(json_array_length(document, '$.results'), 0) < 1000
+               AS settles
+    FROM responses JOIN windows USING (run_id)
+),
+owed AS (
+    SELECT s.sensor_id, starts, ends, bool_or(is_accepted) AS is_accepted,
+           starts IS DISTINCT FROM lag(ends) OVER (PARTITION BY s.sensor_id ORDER BY starts)
+               AS is_first
+    FROM dim_sensor s
+    CROSS JOIN (FROM pieces SEMI JOIN windows ON opens <= starts AND ends <= closes)
+    LEFT JOIN answers a ON a.sensor_id = s.sensor_id AND opens <= starts AND ends <= closes
+    GROUP BY s.sensor_id, starts, ends HAVING bool_or(settles) IS NOT TRUE
+)
+SELECT sensor_id, min(starts) AS datetime_from, max(ends) AS datetime_to,
+       CASE bool_or(is_accepted)
+           WHEN true THEN 'full_page' WHEN false THEN 'refused' ELSE 'unanswered'
+       END AS reason
+FROM (SELECT *, sum(is_first::INT) OVER (PARTITION BY sensor_id ORDER BY starts) AS n FROM owed)
+GROUP BY sensor_id, n
+"""

@@ -6,7 +6,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airshed.ingestion import deliveries, ledger, requests, responses
+from airshed.ingestion import deliveries, ledger, log, refetch, requests, responses
 from airshed.plans import ingest
 from airshed.plans.setup import sandbox
 from airshed.sources.api import RecordedSource, fetch, fetch_outcomes
@@ -86,6 +86,23 @@ def ingest_run_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(RUNS)
 
 
+def ingest_delivery_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each run loaded per sensor, by the delivery log and the quarantine that ingest keeps."""
+    data = TableFolder(spark, data_dir)
+    warehouse = sandbox(data, link=[SENSORS], copy=[READINGS])
+    ingest.ingest_responses(warehouse, data.responses)
+    refused, logged = warehouse.read(quarantine_of(RESPONSES)), warehouse.read(log.DELIVERY_LOG)
+    return log.loads_per_sensor(data.read(RESPONSES), refused, logged, data.readings)
+
+
+def refetch_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored work list of the time that refused, missing or full answers have left owed."""
+    data = TableFolder(spark, data_dir)
+    warehouse = sandbox(data, link=[SENSORS, RUNS])
+    ingest.plan_refetch(warehouse, data.responses)
+    return warehouse.read(refetch.OWED)
+
+
 def upsert_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored staging table after the deliveries: newest content, first run's id."""
     data = TableFolder(spark, data_dir)

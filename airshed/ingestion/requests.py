@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airshed.functions.clock import (
-    MICROS_PER_SECOND,
     SECONDS_PER_HOUR,
     add_hours,
     epoch_hour,
@@ -16,7 +15,6 @@ from airshed.functions.clock import (
     hour_bit,
     hours_between,
     iso_text,
-    micros_between,
 )
 from airshed.tables import SENSORS
 
@@ -26,6 +24,8 @@ PAGE_LIMIT = 1_000
 RELOAD_DAYS = 7
 # Thirty days of hourly readings fit on a page.
 SLICE_DAYS = 30
+# A burst of readings must not turn one request into very many.
+_MAX_PIECES = 32
 
 
 def _instant(moment: datetime) -> Column:
@@ -82,23 +82,24 @@ def trailing_requests(
     return addressed(windows.drop("slice"), base_url)
 
 
-def remaining_windows(full_pages: DataFrame) -> DataFrame:
-    """What is left of windows whose page was full at ``resume_from``.
+def can_be_split() -> Column:
+    """Whether a window is longer than the one second to which the source reads its bounds."""
+    return F.unix_seconds("datetime_to") - F.unix_seconds("datetime_from") > 1
 
-    The rest is cut into pieces a little shorter than what the page covered, so that even a very
-    fast sensor is fetched in parallel and usually in one more pass.
+
+def split_windows(full_pages: DataFrame) -> DataFrame:
+    """Cut each window whose page was full into two or more that together cover all of it.
+
+    Nothing is assumed about which of its readings the source put on the page. The seconds that they
+    ``spanned`` only suggest the length of a piece, so that one more pass is usually enough.
     """
-    covered = micros_between("datetime_from", "resume_from")
-    step = F.greatest(floor_div(covered * 4, 5), F.lit(MICROS_PER_SECOND))
-    start, end = F.col("start"), F.unix_micros("datetime_to")
-    return (
-        full_pages.where((covered > 0) & (F.col("resume_from") < F.col("datetime_to")))
-        .withColumn("start", F.explode(F.sequence(F.unix_micros("resume_from"), end - 1, step)))
-        .select(
-            "sensor_id",
-            F.timestamp_micros(start).alias("datetime_from"),
-            F.timestamp_micros(F.least(start + step, end)).alias("datetime_to"),
-        )
+    start, end = F.unix_seconds("datetime_from"), F.unix_seconds("datetime_to")
+    suggested = F.greatest(F.floor(F.col("spanned") * 0.8), F.ceil((end - start) / _MAX_PIECES))
+    step = F.least(suggested, F.ceil((end - start) / 2))
+    return full_pages.withColumn("piece", F.explode(F.sequence(start, end - 1, step))).select(
+        "sensor_id",
+        F.timestamp_seconds("piece").alias("datetime_from"),
+        F.timestamp_seconds(F.least(F.col("piece") + step, end)).alias("datetime_to"),
     )
 
 

@@ -12,9 +12,10 @@ from airshed.functions.json_values import (
     as_boolean,
     as_instant,
     as_number,
+    has_inexact_numbers,
     holds_one_object,
     is_given,
-    parse_enveloped,
+    with_envelope,
 )
 from airshed.ingestion.requests import PAGE_LIMIT
 from airshed.operators.joins import join_lookup
@@ -35,6 +36,17 @@ RESULTS_SCHEMA = """array<struct<
     coverage: struct<percentComplete: variant>
 >>"""
 
+_NUMBER_FIELDS = {
+    "value": lambda element: element["value"],
+    "percent_complete": lambda element: element["coverage"]["percentComplete"],
+}
+_NUMBERS_SCHEMA = """results array<struct<
+    value: {value}, coverage: struct<percentComplete: {percent_complete}>
+>>""".format(**READINGS.types)
+
+# The reason of a page that is full although its window cannot be made any shorter.
+FULL_PAGE = "full_page"
+
 _CHECKED_FIELDS = ("value", "has_flags", "percent_complete")
 
 
@@ -56,6 +68,29 @@ def _typed(element: Column) -> Column:
     )
 
 
+def _rounded_from_digits(readings: Column) -> Column:
+    """Read the numbers again, as decimals, in the rare body whose variants have lost digits."""
+
+    def where_double(element: Column, exact: Column) -> Column:
+        return F.struct(
+            *(
+                F.when(F.schema_of_variant(field(element)) == "DOUBLE", field(exact)).alias(name)
+                for name, field in _NUMBER_FIELDS.items()
+            )
+        )
+
+    def corrected(reading: Column, exact: Column) -> Column:
+        result = reading
+        for name in _NUMBER_FIELDS:
+            result = result.withField(name, F.coalesce(exact[name], reading[name]))
+        return result
+
+    elements = F.try_variant_get("envelope", RESULTS_PATH, RESULTS_SCHEMA)
+    numbers = F.zip_with(elements, F.from_json("body", _NUMBERS_SCHEMA)["results"], where_double)
+    again = F.zip_with(readings, numbers, corrected)
+    return F.coalesce(F.when(has_inexact_numbers(F.col("body")), again), readings)
+
+
 def _lacks_period(reading: Column) -> Column:
     return reading["period_from"].isNull() | reading["period_to"].isNull()
 
@@ -86,9 +121,9 @@ def parse_responses(responses: DataFrame, sensors: DataFrame) -> DataFrame:
     known = sensors.select("sensor_id", F.lit(True).alias("is_known"))
     refused = F.col("reason").isNotNull()
     return (
-        join_lookup(responses, known, "sensor_id", "left", spread_by="response_id")
-        .withColumn("envelope", parse_enveloped(F.col("body")))
+        with_envelope(join_lookup(responses, known, "sensor_id", "left", spread_by="response_id"))
         .withColumn("readings", F.transform(elements, _typed))
+        .withColumn("readings", _rounded_from_digits(readings))
         .withColumn("reason", reason)
         .withColumn("body", F.when(refused, F.col("body")))
         .withColumn("readings", F.when(~refused, readings))
@@ -111,11 +146,9 @@ def flatten(parsed: DataFrame) -> DataFrame:
     )
 
 
-def full_pages(parsed: DataFrame) -> DataFrame:
-    """The accepted responses that fill a page, each with the end of its last period."""
-    return parsed.where(F.array_size("readings") >= PAGE_LIMIT).select(
-        "response_id", F.array_max("readings.period_to").alias("resume_from")
-    )
+def is_full_page() -> Column:
+    """On parsed responses: an accepted one that fills its page, so that readings may be missing."""
+    return F.coalesce(F.array_size("readings") >= PAGE_LIMIT, F.lit(False))
 
 
 def truncated_responses(responses: DataFrame) -> DataFrame:
@@ -131,7 +164,7 @@ def truncated_responses(responses: DataFrame) -> DataFrame:
     return (
         # An element and its comma take two bytes at least.
         responses.where(F.col("error").isNull() & (F.octet_length("body") >= 2 * PAGE_LIMIT))
-        .withColumn("envelope", parse_enveloped(F.col("body")))
+        .transform(with_envelope)
         # Filters are not pushed through a generator, so each body is parsed once.
         .withColumn("elements", F.explode_outer(F.array(elements)))
         .where(F.array_size("elements") >= PAGE_LIMIT)

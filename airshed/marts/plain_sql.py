@@ -125,3 +125,27 @@ SELECT d AS calendar_date, year(d)::INT AS year, quarter(d)::INT AS quarter,
        isodow(d) > 5 AS is_weekend, d IN (FROM observed) AS has_readings
 FROM days
 """
+
+HARMONISED_READINGS = """
+SELECT * EXCLUDE (factor), CASE
+    WHEN factor IS NULL OR (source_value IS NOT NULL AND value IS NULL) THEN 'unconvertible'
+    WHEN source_unit = unit THEN 'same_unit'
+    ELSE 'converted'
+END AS conversion
+FROM (
+    SELECT sensor_id, period_from, location_id, parameter_name, s.unit AS source_unit,
+           r.value AS source_value, default_unit AS unit,
+           CASE
+               WHEN s.unit = default_unit THEN 1
+               WHEN (s.unit, default_unit) = ('ug/m3', 'µg/m³') THEN 1
+               WHEN (s.unit, default_unit) = ('ppb', 'µg/m³') THEN CASE parameter_name
+                   WHEN 'no2' THEN 1.9125 WHEN 'o3' THEN 1.9957
+                   WHEN 'so2' THEN 2.6609 WHEN 'co' THEN 1.1642
+               END
+           END::DECIMAL(5,4) AS factor,
+           try_cast(round(r.value * factor, 6) AS DECIMAL(12,6)) AS value, has_flags
+    FROM raw_readings r
+    JOIN dim_sensor s USING (sensor_id)
+    JOIN dim_parameter USING (parameter_name)
+)
+"""

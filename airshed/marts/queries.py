@@ -11,12 +11,14 @@ from airshed.functions.readings import is_valid
 from airshed.marts import daily
 from airshed.marts.dates import DATES
 from airshed.marts.fact import measurement_fact, relabelling_effect
+from airshed.marts.units import HARMONISED, standard_factors
 from airshed.operators.local_time import localise_readings
 from airshed.plans.dimensions import prepare_load
 from airshed.plans.ingest import merge_deliveries
 from airshed.plans.publish import store_dates
 from airshed.plans.setup import DAILY_VIEW, sandbox
 from airshed.plans.transform import (
+    harmonise,
     rebuild_daily,
     rebuild_fact,
     refresh_marts,
@@ -106,3 +108,12 @@ def date_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = sandbox(TableFolder(spark, data_dir), link=[READINGS])
     store_dates(warehouse)
     return warehouse.read(DATES)
+
+
+def harmonise_units(
+    spark: SparkSession, data_dir: str, factors: DataFrame | None = None
+) -> DataFrame:
+    """The readings as stored in their pollutant's default unit, beside the source's own values."""
+    warehouse = sandbox(TableFolder(spark, data_dir), link=[READINGS, SENSORS, PARAMETERS])
+    harmonise(warehouse, standard_factors(spark) if factors is None else factors)
+    return warehouse.read(HARMONISED)

@@ -106,6 +106,12 @@ def load_catalogue(warehouse: Warehouse, pages: DataFrame) -> list[DimensionLoad
     return load_dimensions(warehouse, catalogue.catalogue_updates(accepted(parsed)))
 
 
+def unread_pages(pages: DataFrame) -> int:
+    """The number of catalogue pages of which no attempt could be read."""
+    outcomes = catalogue.parse_pages(pages).groupBy("page")
+    return outcomes.agg(F.every(F.col("reason").isNotNull()).alias("lost")).where("lost").count()
+
+
 def fetch_catalogue(
     spark: SparkSession, source: Source, base_url: str, folder: str, first_pages: int = 8
 ) -> DataFrame:

@@ -8,40 +8,65 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import date, datetime, timedelta, timezone
 from functools import reduce
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from airshed.ingestion import ledger, requests
 from airshed.ingestion.deliveries import VERSIONS, compact
-from airshed.ingestion.responses import flatten, full_pages, parse_responses, refused_responses
+from airshed.ingestion.log import DELIVERY_LOG, LOG_ORDER, TAKEN_IDS
+from airshed.ingestion.refetch import OWED, owed_windows
+from airshed.ingestion.responses import (
+    FULL_PAGE,
+    flatten,
+    is_full_page,
+    parse_responses,
+    refused_responses,
+)
 from airshed.ingestion.versions import (
     current_version,
     delivered_versions,
     response_versions,
     settled,
 )
+from airshed.operators.ordering import with_position
 from airshed.plans.backlog import note_readings
 from airshed.quality.constraints import accepted, refused, with_reason
 from airshed.session import concurrently
+from airshed.sources import files
 from airshed.sources.api import Source, fetch
 from airshed.sources.scratch import materialize
-from airshed.sources.warehouse import Warehouse, weeks_between
+from airshed.sources.warehouse import Warehouse, weeks_between, weeks_of
 from airshed.tables import DELIVERIES, READINGS, RESPONSES, RUNS, SENSORS, quarantine_of
 
 log = logging.getLogger(__name__)
 
+_WINDOWS = "sensor_id string, datetime_from timestamp, datetime_to timestamp"
+
+
+class LoadError(RuntimeError):
+    """The source has not given all that was asked for. What it did give is stored by then."""
+
 
 @dataclass(frozen=True)
 class Merge:
-    """What a merge touched: one row per ``arrived`` reading, and the partitions they lie in."""
+    """What a merge touched: one row per ``arrived`` reading, and the partitions they lie in.
+
+    ``failures`` tells of each run that was closed as an error.
+    """
 
     arrived: DataFrame
     weeks: list[date]
+    failures: tuple[str, ...] = ()
+
+    def require_success(self) -> None:
+        """Raise ``LoadError`` if a run has failed."""
+        if self.failures:
+            raise LoadError(" ".join(self.failures))
 
 
 def _merge(warehouse: Warehouse, versions: DataFrame, streaming: bool) -> Merge:
@@ -82,19 +107,50 @@ def screen_responses(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
     return parsed
 
 
+def log_deliveries(warehouse: Warehouse, parsed: DataFrame) -> None:
+    """Append the readings of screened responses to the delivery log, unless they are in it.
+
+    Their ids are noted as taken before they are used, so a stop can waste ids but not repeat one.
+    """
+    readings = flatten(parsed.dropDuplicates(list(RESPONSES.key)))
+    missing = warehouse.missing(DELIVERY_LOG, readings, weeks_of(DELIVERY_LOG, parsed))
+    numbered = with_position(missing, LOG_ORDER)
+    taken = warehouse.read(TAKEN_IDS).agg(F.zeroifnull(F.max("last_id"))).scalar()
+    count, last_id = numbered.agg(F.count("*")).select("*", taken).first()
+    if count:
+        warehouse.append(TAKEN_IDS, parsed.sparkSession.sql(f"SELECT {last_id + count} AS last_id"))
+        delivery_id = F.col("position") + last_id
+        warehouse.append(DELIVERY_LOG, numbered.withColumn("delivery_id", delivery_id))
+
+
 def merge_responses(warehouse: Warehouse, parsed: DataFrame, *, streaming: bool = False) -> Merge:
-    """Upsert the readings of screened responses; a refused response contributes none."""
-    return _merge(warehouse, response_versions(flatten(parsed)), streaming)
+    """Upsert and log the readings of screened responses; a refused response contributes none."""
+    merge, _ = concurrently(
+        warehouse.spark,
+        lambda: _merge(warehouse, response_versions(flatten(parsed)), streaming),
+        lambda: log_deliveries(warehouse, parsed),
+    )
+    return merge
 
 
 def store_versions(warehouse: Warehouse, deliveries: DataFrame) -> None:
-    """Store the compacted form of a log that holds every delivery of the readings in it.
+    """Work a log into the stored versions of its readings, after which it can be retired."""
+    key = list(READINGS.key)
+    delivered = materialize(deliveries.select(key).distinct())
+
+    def extended(stored: DataFrame) -> DataFrame:
+        known = stored.join(delivered, key, "left_semi")
+        versions = compact(deliveries, None if known.isEmpty() else known)
+        return stored.join(delivered, key, "left_anti").unionByName(versions)
+
+    warehouse.update(VERSIONS, extended, weeks_of(VERSIONS, delivered))
 
-    Readings that are not in the log keep their stored versions.
-    """
-    versions = materialize(compact(deliveries))
-    readings = versions.where("is_current").select(*READINGS.key)
-    warehouse.upsert(VERSIONS, versions, replacing=readings)
+
+def plan_refetch(warehouse: Warehouse, responses: DataFrame) -> None:
+    """Store, for ``ingest_owed``, the windows that the runs of ``responses`` have left open."""
+    sensors = warehouse.read(SENSORS)
+    owed = owed_windows(parse_responses(responses, sensors), warehouse.read(RUNS), sensors)
+    warehouse.overwrite(OWED, owed)
 
 
 @contextmanager
@@ -121,8 +177,13 @@ def _finish(warehouse: Warehouse, opened: DataFrame, parsed: DataFrame) -> Merge
         lambda: merge_responses(warehouse, parsed),
         lambda: materialize(ledger.closed_runs(runs, parsed)),
     )
-    warehouse.upsert(RUNS, closed)
-    return merge
+    failure = F.format_string("Run %s failed. %s", "run_id", "message")
+    failures, _ = concurrently(
+        warehouse.spark,
+        closed.where(F.col("status") == ledger.ERROR).select(failure).collect,
+        lambda: warehouse.upsert(RUNS, closed),
+    )
+    return replace(merge, failures=tuple(sorted(text for (text,) in failures)))
 
 
 def ingest_responses(warehouse: Warehouse, responses: DataFrame) -> Merge:
@@ -134,7 +195,7 @@ def ingest_responses(warehouse: Warehouse, responses: DataFrame) -> Merge:
 
 @dataclass(frozen=True)
 class LiveRun:
-    """One run against the source. To resume a stopped run, give its id and start again."""
+    """One run against the source."""
 
     source: Source
     base_url: str
@@ -142,12 +203,16 @@ class LiveRun:
     started_at: datetime = field(default_factory=lambda: datetime.now(timezone.utc))
 
 
-def _fetch_whole_windows(warehouse: Warehouse, run: LiveRun, work_list: DataFrame) -> DataFrame:
-    """Fetch and screen the requests, and wherever a page was full, the rest of its window."""
+def _fetch_whole_windows(warehouse: Warehouse, run: LiveRun, windows: DataFrame) -> DataFrame:
+    """Fetch and screen the windows, and in place of each whose page was full, its pieces.
+
+    A full page whose window cannot be split is loaded, and makes the run an error.
+    """
     screened: list[DataFrame] = []
-    while not screened or not work_list.isEmpty():
-        folder = f"{warehouse.root}/landing/{run.run_id}/pass-{len(screened) + 1}"
-        answers = fetch(requests.with_source_url(work_list), run.source, folder).withColumns(
+    while not screened or not windows.isEmpty():
+        folder = f"{_landing(warehouse, run.run_id)}/pass-{len(screened) + 1}"
+        work_list = requests.with_source_url(requests.addressed(windows, run.base_url))
+        answers = fetch(work_list, run.source, folder).withColumns(
             {
                 "run_id": F.lit(run.run_id),
                 "fetched_at": F.lit(run.started_at),
@@ -155,19 +220,61 @@ def _fetch_whole_windows(warehouse: Warehouse, run: LiveRun, work_list: DataFram
                 "response_id": F.col("response_id") + (len(screened) << 56),
             }
         )
-        screened.append(screen_responses(warehouse, RESPONSES.conform(answers)))
-        cut_short = answers.join(full_pages(screened[-1]), "response_id")
-        work_list = requests.addressed(requests.remaining_windows(cut_short), run.base_url)
+        parsed = screen_responses(warehouse, RESPONSES.conform(answers))
+        starts = F.transform("readings.period_from", lambda start: F.unix_seconds(start))
+        spanned = (F.array_max(starts) - F.array_min(starts)).alias("spanned")
+        split = materialize(
+            parsed.where(is_full_page())
+            .select("response_id", spanned)
+            .join(answers.select("response_id", *windows.columns), "response_id")
+            .where(requests.can_be_split())
+        )
+        reason = F.when(is_full_page(), FULL_PAGE).otherwise(F.col("reason"))
+        screened.append(parsed.join(split, "response_id", "left_anti").withColumn("reason", reason))
+        windows = requests.split_windows(split)
     return reduce(DataFrame.union, screened)
 
 
-def _ingest_live(
-    warehouse: Warehouse, run: LiveRun, work_list: DataFrame, start: datetime, end: datetime
+def _landing(warehouse: Warehouse, run_id: str) -> str:
+    return f"{warehouse.root}/landing/{run_id}"
+
+
+def _load_live(warehouse: Warehouse, run: LiveRun, opened: DataFrame) -> Merge:
+    reader = warehouse.spark.read.schema(_WINDOWS)
+    windows = reader.parquet(f"{_landing(warehouse, run.run_id)}/windows").distinct()
+    with _recorded(warehouse, opened):
+        return _finish(warehouse, opened, _fetch_whole_windows(warehouse, run, windows))
+
+
+def _start_live(
+    warehouse: Warehouse, run: LiveRun, windows: DataFrame, start: datetime, end: datetime
 ) -> Merge:
+    """Land what the run is to ask for before it enters the ledger, so that it can be resumed."""
     log.info("Run %s, started at %s, covers %s to %s.", run.run_id, run.started_at, start, end)
+    writer = windows.select("sensor_id", "datetime_from", "datetime_to").write.mode("append")
+    writer.parquet(f"{_landing(warehouse, run.run_id)}/windows")
     opened = ledger.new_run(warehouse.spark, run.run_id, run.started_at, start, end)
-    with _recorded(warehouse, opened):
-        return _finish(warehouse, opened, _fetch_whole_windows(warehouse, run, work_list))
+    return _load_live(warehouse, run, opened)
+
+
+def _instants(rows: DataFrame, *aggregates: Column) -> list[datetime | None]:
+    """Aggregates of timestamps as instants; collected as such, they would lose their zone."""
+    epoch = datetime.fromtimestamp(0, timezone.utc)
+    found = rows.agg(*map(F.unix_micros, aggregates)).first()
+    return [None if micros is None else epoch + timedelta(microseconds=micros) for micros in found]
+
+
+def resume_run(warehouse: Warehouse, run: LiveRun) -> Merge:
+    """Finish the stopped live run with the id of ``run``, asking only for what has not landed.
+
+    It keeps the start, the windows and the ledger row that it began with.
+    """
+    warehouse.recover(RUNS)
+    opened = materialize(warehouse.read(RUNS).where(F.col("run_id") == run.run_id))
+    (started_at,) = _instants(opened, F.min("fetched_at"))
+    if started_at is None or not files.exists(warehouse.spark, _landing(warehouse, run.run_id)):
+        raise ValueError(f"No live run {run.run_id} has been started here.")
+    return _load_live(warehouse, replace(run, started_at=started_at), opened)
 
 
 def ingest_recent(warehouse: Warehouse, run: LiveRun, days: int = requests.RELOAD_DAYS) -> Merge:
@@ -175,7 +282,7 @@ def ingest_recent(warehouse: Warehouse, run: LiveRun, days: int = requests.RELOA
     warehouse.recover(SENSORS)
     end = run.started_at.astimezone(timezone.utc)
     work_list = requests.trailing_requests(warehouse.read(SENSORS), end, run.base_url, days)
-    return _ingest_live(warehouse, run, work_list, end - timedelta(days=days), end)
+    return _start_live(warehouse, run, work_list, end - timedelta(days=days), end)
 
 
 def ingest_history(warehouse: Warehouse, run: LiveRun, start: datetime, end: datetime) -> Merge:
@@ -184,5 +291,11 @@ def ingest_history(warehouse: Warehouse, run: LiveRun, start: datetime, end: dat
     weeks = weeks_between(*(moment.astimezone(timezone.utc).date() for moment in (start, end)))
     sensors, stored = warehouse.read(SENSORS), warehouse.read(READINGS, weeks)
     windows = requests.history_windows(sensors, stored, start, end)
-    work_list = requests.addressed(materialize(windows.drop("missing_hours")), run.base_url)
-    return _ingest_live(warehouse, run, work_list, start, end)
+    return _start_live(warehouse, run, windows, start, end)
+
+
+def ingest_owed(warehouse: Warehouse, run: LiveRun) -> Merge:
+    """The same for the windows that ``plan_refetch`` has stored."""
+    windows = warehouse.read(OWED)
+    start, end = _instants(windows, F.min("datetime_from"), F.max("datetime_to"))
+    return _start_live(warehouse, run, windows, start or run.started_at, end or run.started_at)

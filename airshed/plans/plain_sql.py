@@ -9,7 +9,7 @@ from airshed.ingestion.plain_sql import (
     merged,
     screened,
 )
-from airshed.marts.plain_sql import DAILY_STATS, LABELLED_DAILY_STATS, labelled
+from airshed.marts.plain_sql import DAILY_STATS, LABELLED_DAILY_STATS, daily_stats, labelled
 from airshed.quality.plain_sql import (
     DAILY_ORDER,
     DUPLICATE_KEY_CHECK,
@@ -66,6 +66,10 @@ _CHECKS = " UNION ALL ".join(
 
 CHECK_RESULTS = f"SELECT *, max(failed_rows) OVER () = 0 AS gate_passed FROM ({_CHECKS})"
 
+CHECKS_LISTING = f"""
+SELECT row_number() OVER (ORDER BY test_name) AS position, * FROM ({_CHECKS}) ORDER BY position
+"""
+
 
 def _section(name: str, rows: str, order: str, item: str, detail: str, first: str = "ALL") -> str:
     return f"""(
@@ -122,3 +126,60 @@ SELECT *, list_sum([
 ])::INT AS failed_checks
 FROM ({report(verdicts(labelled("readings", "sensors"), "limits"), "locations", "parameters")})
 """
+
+_AFTER_RUN = "(FROM states WHERE states.position = turns.position)"
+_FLAT_SO_FAR = """
+SELECT flat.*, (runs.position, response_id) AS sequence
+FROM flat JOIN runs USING (run_id) WHERE runs.position <= turns.position
+"""
+
+# Everything is built from scratch for each position; position 0 is the state before the first run.
+INCREMENT_FIGURES = f"""
+WITH {screened()},
+ledger AS ({LEDGER}),
+runs AS (
+    SELECT run_id, row_number() OVER (ORDER BY min(fetched_at), run_id) AS position
+    FROM responses GROUP BY run_id
+),
+turns AS (SELECT position FROM runs UNION ALL SELECT 0),
+states AS MATERIALIZED (FROM turns, LATERAL ({merged("raw_readings", _FLAT_SO_FAR)})),
+days AS MATERIALIZED (FROM turns, LATERAL ({daily_stats(_AFTER_RUN)})),
+reports AS MATERIALIZED (FROM turns, LATERAL ({report(verdicts(labelled(_AFTER_RUN)))})),
+days_before AS (SELECT * REPLACE (position + 1 AS position) FROM days),
+changed AS (
+    SELECT DISTINCT position, location_id, parameter_name, measure_date
+    FROM ((FROM days EXCEPT FROM days_before) UNION ALL (FROM days_before EXCEPT FROM days))
+),
+latest AS (
+    SELECT turns.position, arg_max(run_id, (ledger.fetched_at, run_id)) AS run_id
+    FROM ledger LEFT JOIN runs USING (run_id) LEFT JOIN load_runs USING (run_id) CROSS JOIN turns
+    WHERE if(runs.position <= turns.position, ledger.status, load_runs.status) = 'success'
+    GROUP BY ALL
+),
+figures AS (
+    SELECT run_id, position, status, rows_loaded,
+           (SELECT count(*) FROM states SEMI JOIN dim_sensor USING (sensor_id)
+            WHERE position = runs.position) AS fact_count,
+           (SELECT count(*) FROM days WHERE position = runs.position) AS daily_rows,
+           (SELECT count(*) FROM changed WHERE position = runs.position) AS daily_changed,
+           (SELECT coalesce(sum(avg_value), 0) FROM days
+            WHERE position = runs.position)::DECIMAL(22,6) AS daily_avg_sum,
+           (SELECT coalesce(sum(no_of_exceedances), 0) FROM reports
+            WHERE position = runs.position)::BIGINT AS exceedances,
+           (SELECT count(*) FROM states SEMI JOIN latest USING (position, run_id)
+            WHERE position = runs.position AND value < 0) AS negative_values
+    FROM runs JOIN ledger USING (run_id)
+),
+checked AS (
+    SELECT *, list_sum([
+        {", ".join(f"(NOT EXISTS (FROM {dimension}))::INT" for dimension in _DIMENSIONS)},
+        (position NOT IN (SELECT position FROM states))::INT,
+        (negative_values > 0)::INT
+    ])::INT AS failed_checks
+    FROM figures
+)
+SELECT *, CASE
+    WHEN status = 'error' THEN 'load_failed' WHEN failed_checks > 0 THEN 'checks_failed' ELSE 'ok'
+END AS outcome
+FROM checked
+"""

@@ -27,11 +27,11 @@ class QualityGateError(RuntimeError):
 
 
 def screen_inputs(warehouse: Warehouse, inputs: Mapping[Table, DataFrame]) -> None:
-    """Sort each waiting row into its input's accepted set or, with a reason, its quarantine."""
+    """Add each waiting row to its input's accepted set or, with a reason, to its quarantine."""
     writes = []
     for table, rows in inputs.items():
         checked = with_reason(rows, table)
-        writes.append(partial(warehouse.overwrite, accepted_of(table), accepted(checked)))
+        writes.append(partial(warehouse.add_missing, accepted_of(table), accepted(checked)))
         writes.append(partial(warehouse.add_missing, quarantine_of(table), refused(checked)))
     concurrently(warehouse.spark, *writes)
 

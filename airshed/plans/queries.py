@@ -11,27 +11,28 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.plans import scheduled, setup
-from airshed.plans.ingest import ingest_responses
+from airshed.plans.increments import load_in_turn
+from airshed.plans.ingest import LoadError, ingest_responses
 from airshed.plans.quality import QualityGateError, enforce_gate, run_checks
 from airshed.plans.report import operator_listings
 from airshed.plans.reset import reset
 from airshed.plans.transform import transform
 from airshed.quality.checks import gate
-from airshed.quality.listings import overview
+from airshed.quality.listings import checks_listing, deliver, overview
 from airshed.sources.folder import TableFolder
-from airshed.sources.scratch import materialize
+from airshed.sources.scratch import materialize, new_folder
 from airshed.sources.warehouse import Warehouse
-from airshed.tables import BASE_TABLES, TEST_RESULTS
+from airshed.tables import BASE_TABLES, DIMENSIONS, READINGS, RUNS, TEST_RESULTS
 
 log = logging.getLogger(__name__)
 
 
 @contextmanager
-def _gate_as_warning() -> Iterator[None]:
-    """A query shows a failed gate in its rows rather than withholding them."""
+def _failure_as_warning() -> Iterator[None]:
+    """A query returns its rows even after a failed load or check."""
     try:
         yield
-    except QualityGateError as failure:
+    except (LoadError, QualityGateError) as failure:
         log.warning("%s", failure)
 
 
@@ -54,16 +55,29 @@ def create_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored results of the nine checks on freshly built marts, and whether all passed."""
     warehouse = _tested(setup.sandbox(TableFolder(spark, data_dir), link=BASE_TABLES))
-    with _gate_as_warning():
+    with _failure_as_warning():
         enforce_gate(warehouse)
     results = warehouse.read(TEST_RESULTS).drop("test_run_at")
     return results.select("*", _gate(warehouse, "gate_passed"))
 
 
-def check_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The operator's six listings of a transformed and tested warehouse, as one table."""
+def check_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The operator's six listings of a transformed and tested warehouse, as one table.
+
+    Each is also written with all its columns under ``output``, by default a new scratch folder.
+    """
     warehouse = _tested(setup.sandbox(TableFolder(spark, data_dir), link=BASE_TABLES))
-    return overview(operator_listings(warehouse))
+    listings, output = operator_listings(warehouse), output or new_folder(spark)
+    log.info("The full listings go to %s.", output)
+    return overview(listings, deliver(listings, output))
+
+
+def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored check results by name. A plain folder has none, and is tested in a sandbox."""
+    source = TableFolder(spark, data_dir)
+    if not source.is_warehouse:
+        source = _tested(setup.sandbox(source, link=BASE_TABLES))
+    return checks_listing(source.read(TEST_RESULTS).drop("test_run_at")).numbered()
 
 
 def reset_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +96,14 @@ def run_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """The compliance report after the scheduled job has taken in all updates and responses."""
     data = TableFolder(spark, data_dir)
     warehouse = setup.sandbox(data, copy=BASE_TABLES)
-    with _gate_as_warning():
+    with _failure_as_warning():
         ingest = partial(ingest_responses, responses=data.responses)
         scheduled.run_all(warehouse, data.updates, ingest)
     return warehouse.view(setup.EXCEEDANCE_VIEW).select("*", _gate(warehouse, "failed_checks"))
+
+
+def run_increment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The incremental job once per run of the responses, and the warehouse's totals after each."""
+    data = TableFolder(spark, data_dir)
+    warehouse = setup.sandbox(data, link=DIMENSIONS, copy=[READINGS, RUNS])
+    return load_in_turn(warehouse, data.responses)

@@ -1,4 +1,4 @@
-"""The reset job."""
+"""The jobs that concern every table: the reset, and the recovery after a stop."""
 
 from __future__ import annotations
 
@@ -7,7 +7,10 @@ from functools import partial
 from airshed import tables
 from airshed.dashboard.figures import SUMMARY
 from airshed.ingestion.deliveries import VERSIONS
+from airshed.ingestion.log import DELIVERY_LOG
+from airshed.ingestion.refetch import OWED
 from airshed.marts.dates import DATES
+from airshed.marts.units import HARMONISED
 from airshed.models.sites import CENTRES
 from airshed.plans.backlog import note_everything
 from airshed.plans.publish import OUTLOOK
@@ -23,7 +26,10 @@ _LOADED = (tables.READINGS, tables.RUNS, tables.FACT, tables.DAILY, tables.TEST_
 
 # Tables that exist only once their job has run, and that would describe readings no longer there.
 _DERIVED = (
+    DELIVERY_LOG,
+    OWED,
     VERSIONS,
+    HARMONISED,
     DATES,
     SUMMARY,
     RUN_RESULTS,
@@ -48,3 +54,8 @@ def reset(warehouse: Warehouse) -> None:
     note_everything(warehouse)
     emptied = [*_LOADED, *filter(warehouse.holds, _DERIVED)]
     concurrently(warehouse.spark, *(partial(warehouse.truncate, table) for table in emptied))
+
+
+def recover_all(warehouse: Warehouse) -> None:
+    """Finish every update that stopped while it was being published, so that readers can go on."""
+    warehouse.recover(*tables.CORE_TABLES, *_DERIVED)

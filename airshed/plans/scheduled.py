@@ -1,7 +1,8 @@
 """The scheduled jobs: ingest, transform and test in one go, from scratch or incrementally.
 
-In both, a step that fails stops the later ones and running again completes the work. Failed
-checks undo nothing: ``QualityGateError`` is raised once everything has been stored.
+In both, a step that fails stops the later ones and running again completes the work. Refused
+responses and failed checks undo nothing: ``LoadError`` or else ``QualityGateError`` is raised once
+everything has been stored.
 """
 
 from __future__ import annotations
@@ -26,9 +27,10 @@ Ingest = Callable[[Warehouse], Merge]
 def run_all(warehouse: Warehouse, updates: Mapping[Table, DataFrame], ingest: Ingest) -> None:
     """Load the dimension ``updates``, call ``ingest``, rebuild the marts and run the checks."""
     load_dimensions(warehouse, updates)
-    ingest(warehouse)
+    merge = ingest(warehouse)
     transform(warehouse)
     run_checks(warehouse)
+    merge.require_success()
     enforce_gate(warehouse)
 
 
@@ -55,7 +57,8 @@ def run_increment(warehouse: Warehouse, updates: Mapping[Table, DataFrame], inge
     Only the first run rebuilds everything, and one that adds a limit rule.
     """
     load_dimensions(warehouse, updates)
-    ingest(warehouse)
+    merge = ingest(warehouse)
     catch_up(warehouse)
     run_checks(warehouse, warehouse.read(REPORT))
+    merge.require_success()
     enforce_gate(warehouse)

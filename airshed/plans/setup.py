@@ -28,12 +28,14 @@ def create_warehouse(
     root: str,
     name: str = "airshed",
     links: Mapping[Table, str] | None = None,
+    buckets: int | None = None,
 ) -> Warehouse:
     """Open the warehouse under ``root``, creating whatever layer, table or view is missing.
 
     Stored data is kept. ``links`` names tables that are read in place from other Parquet files.
+    ``buckets`` divides the weeks of a new warehouse's staging table.
     """
-    warehouse = Warehouse(spark, root, name)
+    warehouse = Warehouse(spark, root, name, buckets)
     for table, location in (links or {}).items():
         warehouse.link(table, location)
     for table in tables.CORE_TABLES:

@@ -11,26 +11,34 @@ from pyspark.sql import functions as F
 from airshed.functions.clock import utc_date
 from airshed.marts.daily import DAY_KEY, daily_differences, daily_stats, days_touched
 from airshed.marts.fact import measurement_fact, moved_sensors
-from airshed.operators.joins import join_lookup
+from airshed.marts.units import HARMONISED, harmonised_readings
+from airshed.operators.joins import fits_broadcast, join_lookup
 from airshed.operators.local_time import localise_fact, localise_readings
+from airshed.operators.series import sensor_labels
 from airshed.plans.backlog import note_everything
 from airshed.plans.ingest import Merge
 from airshed.session import concurrently
 from airshed.sources.scratch import materialize
 from airshed.sources.warehouse import Warehouse, week_of, weeks_of
-from airshed.tables import DAILY, FACT, LOCATIONS, READINGS, SENSORS
+from airshed.tables import DAILY, FACT, LOCATIONS, PARAMETERS, READINGS, SENSORS
 
 
 def _stamped(daily: DataFrame) -> DataFrame:
     return daily.withColumn("computed_at", F.current_timestamp())
 
 
+def _stays_by_week(warehouse: Warehouse, sensors: DataFrame) -> bool:
+    """Whether the fact is made in the very tasks that read the weeks of the staging table."""
+    return not warehouse.is_linked(READINGS) and fits_broadcast(sensor_labels(sensors))
+
+
 def rebuild_fact(warehouse: Warehouse) -> None:
     """Replace the fact with all staged readings under the current sensors."""
     warehouse.recover(READINGS, SENSORS)
     note_everything(warehouse)
-    fact = measurement_fact(warehouse.read(READINGS), warehouse.read(SENSORS))
-    warehouse.overwrite(FACT, fact)
+    sensors = warehouse.read(SENSORS)
+    fact = measurement_fact(warehouse.read(READINGS), sensors)
+    warehouse.overwrite(FACT, fact, _stays_by_week(warehouse, sensors))
 
 
 def rebuild_daily(warehouse: Warehouse, local: DataFrame) -> None:
@@ -45,10 +53,16 @@ def transform(warehouse: Warehouse) -> None:
     rebuild_daily(warehouse, localise_fact(warehouse.read(FACT), warehouse.read(LOCATIONS)))
 
 
+def harmonise(warehouse: Warehouse, factors: DataFrame) -> None:
+    """Store all staged readings in their pollutant's default unit, as a second kind of fact."""
+    inputs = map(warehouse.read, (READINGS, SENSORS, PARAMETERS))
+    warehouse.overwrite(HARMONISED, harmonised_readings(*inputs, factors))
+
+
 def rewrite_fact(warehouse: Warehouse, weeks: Collection[date], sensors: DataFrame) -> None:
     """Replace some weeks of the fact."""
     fact = measurement_fact(warehouse.read(READINGS, weeks), sensors)
-    warehouse.overwrite_weeks(FACT, fact, weeks)
+    warehouse.overwrite_weeks(FACT, fact, weeks, _stays_by_week(warehouse, sensors))
 
 
 def _with_neighbours(days: Iterable[date]) -> set[date]:
@@ -65,14 +79,23 @@ def _stats_of(warehouse: Warehouse, days: Collection[date]) -> DataFrame:
     return stats.where(F.col("measure_date").isin(*days))
 
 
+def _local_days(weeks: Collection[date]) -> set[date]:
+    return _with_neighbours(week + timedelta(days=day) for week in weeks for day in range(7))
+
+
+def daily_weeks(weeks: Collection[date]) -> set[date]:
+    """The weeks of the daily table on which some weeks of the fact can bear."""
+    return set(map(week_of, _local_days(weeks)))
+
+
 def rewrite_daily(warehouse: Warehouse, weeks: Collection[date]) -> None:
     """Replace all daily rows on which some weeks of the fact can bear."""
-    days = _with_neighbours(week + timedelta(days=day) for week in weeks for day in range(7))
+    days = _local_days(weeks)
     fresh = _stamped(_stats_of(warehouse, days))
     warehouse.update(
         DAILY,
         lambda stored: stored.where(~F.col("measure_date").isin(*days)).unionByName(fresh),
-        set(map(week_of, days)),
+        daily_weeks(weeks),
     )
 
 

@@ -34,8 +34,13 @@ class Listing:
         return rows if self.first is None else rows.limit(self.first)
 
     def numbered(self) -> DataFrame:
-        """The listing with a ``position``, counted from 1."""
-        return with_position(self.ordered(), self.order)
+        """The listing in order, with a ``position`` counted from 1 ahead of its columns."""
+        if self.first is None:
+            rows = with_position(self.rows, self.order).orderBy("position")
+        else:
+            few = self.ordered().coalesce(1).sortWithinPartitions(*self.order)
+            rows = few.withColumn("position", F.monotonically_increasing_id() + 1)
+        return rows.select("position", *self.rows.columns)
 
 
 def runs_listing(runs: DataFrame, first: int | None = 5) -> Listing:
@@ -74,17 +79,27 @@ def checks_listing(results: DataFrame) -> Listing:
     return Listing(results, ["test_name"], F.col("test_name"), F.col("status"))
 
 
-def overview(listings: Mapping[str, Listing]) -> DataFrame:
-    """Several listings as one table of ``section``, ``position``, ``item`` and ``detail``."""
+def deliver(listings: Mapping[str, Listing], folder: str) -> dict[str, DataFrame]:
+    """Write each listing, whole and numbered, to a new table under ``folder``, and read it back."""
+    spark = next(iter(listings.values())).rows.sparkSession
+
+    def written(name: str) -> DataFrame:
+        rows = listings[name].numbered()
+        rows.write.parquet(f"{folder}/{name}")
+        return spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
+
+    return dict(zip(listings, concurrently(spark, *(partial(written, name) for name in listings))))
 
-    def section(name: str, listing: Listing) -> DataFrame:
-        return listing.numbered().select(
+
+def overview(listings: Mapping[str, Listing], delivered: Mapping[str, DataFrame]) -> DataFrame:
+    """Delivered listings as one table of ``section``, ``position``, ``item`` and ``detail``."""
+    sections = (
+        delivered[name].select(
             F.lit(name).alias("section"),
             "position",
             listing.item.alias("item"),
             listing.detail.alias("detail"),
         )
-
-    spark = next(iter(listings.values())).rows.sparkSession
-    sections = concurrently(spark, *(partial(section, *entry) for entry in listings.items()))
+        for name, listing in listings.items()
+    )
     return reduce(DataFrame.union, sections)

@@ -105,3 +105,8 @@ LOCATIONS_LISTING = "FROM dim_location ORDER BY location_name, location_id"
 DAILY_LISTING = f"FROM ({LABELLED_DAILY_STATS}) ORDER BY {DAILY_ORDER} LIMIT 10"
 
 EXCEEDANCES_LISTING = f"FROM ({LIMIT_EXCEEDANCES}) ORDER BY {REPORT_ORDER}"
+
+RUNS_LISTING = """
+SELECT row_number() OVER (ORDER BY fetched_at DESC, run_id DESC) AS position, *
+FROM load_runs ORDER BY position LIMIT 5
+"""

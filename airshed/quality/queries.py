@@ -14,7 +14,7 @@ from airshed.plans.quality import record_waiting_runs, screen_inputs
 from airshed.plans.setup import sandbox
 from airshed.quality import checks, constraints, listings
 from airshed.sources.folder import TableFolder
-from airshed.tables import DELIVERIES, RUNS, UPDATES, quarantine_of
+from airshed.tables import DAILY, DELIVERIES, RUNS, UPDATES, quarantine_of
 
 
 def invalid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,6 +55,12 @@ def concentrations_reasonable(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.no_negative_values(latest_run_readings(data.readings, data.runs))
 
 
+def recent_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five newest loads of any status, with their windows and whole messages."""
+    ledger = TableFolder(spark, data_dir).runs.drop("sensors", "rows_loaded")
+    return listings.runs_listing(ledger).numbered()
+
+
 def list_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     """All sensors, in the text order of their ids."""
     return listings.sensors_listing(TableFolder(spark, data_dir).sensors).ordered()
@@ -66,9 +72,12 @@ def list_locations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten newest rows of the labelled daily statistics."""
+    """The ten newest rows of the labelled daily statistics; in a warehouse, of the stored ones."""
     data = TableFolder(spark, data_dir)
-    daily = daily_stats(localise_readings(data.readings, data.sensors, data.locations))
+    if data.is_warehouse:
+        daily = data.read(DAILY)
+    else:
+        daily = daily_stats(localise_readings(data.readings, data.sensors, data.locations))
     labelled = labelled_daily_stats(daily, data.locations, data.parameters)
     return listings.daily_listing(labelled).ordered()
 

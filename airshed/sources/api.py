@@ -5,6 +5,7 @@ from __future__ import annotations
 import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
+from email.utils import parsedate_to_datetime
 from functools import reduce
 from http.client import HTTPException
 from typing import Any, Protocol
@@ -13,7 +14,7 @@ from urllib.parse import quote
 from urllib.request import Request, urlopen
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airshed.sources import files
@@ -21,6 +22,9 @@ from airshed.sources.scratch import materialize
 
 MAX_ATTEMPTS = 3
 
+# A refusal of the request itself, which trying again cannot change. Timeouts and limits pass.
+_LASTING_FAULT = r"^HTTP 4(?!08|25|29)"
+
 ANSWER = ["response_id", "source_url", "body", "error"]
 
 
@@ -34,15 +38,33 @@ class Source(Protocol):
         answer with ``error`` set.
         """
 
+    def may_pass(self, error: Column) -> Column:
+        """Whether a request that failed with ``error`` is worth another attempt."""
+
+
+def _seconds_to_wait(fault: HTTPError) -> float:
+    """What the ``Retry-After`` header asks for, as seconds or as a date; 0 without a usable one."""
+    wish = (fault.headers or {}).get("Retry-After", "").strip()
+    if wish.isdecimal():
+        return int(wish)
+    try:
+        return max(parsedate_to_datetime(wish).timestamp() - time.time(), 0)
+    except ValueError:
+        return 0
+
 
 @dataclass(frozen=True)
 class HttpSource:
-    """Sends the requests over at most ``connections`` connections, one per task."""
+    """Sends the requests over at most ``connections`` connections, one per task.
+
+    A connection that is told to retry later waits that long, up to ``max_wait_seconds``.
+    """
 
     api_key: str = field(repr=False)
     timeout_seconds: float = 30.0
     connections: int = 8
     retry_pause_seconds: float = 5.0
+    max_wait_seconds: float = 120.0
     open_url: Callable[..., Any] = urlopen
 
     def __post_init__(self) -> None:
@@ -71,6 +93,10 @@ class HttpSource:
             .withColumn("response_id", response_id)
         )
 
+    def may_pass(self, error: Column) -> Column:
+        """Any fault may pass but a refusal such as that of a wrong key or an unknown sensor."""
+        return ~error.rlike(_LASTING_FAULT)
+
     def _get(self, url: str) -> tuple[str | None, str | None]:
         request = Request(quote(url, safe=":/?&=%"))
         request.add_unredirected_header("X-API-Key", self.api_key)
@@ -78,6 +104,7 @@ class HttpSource:
             with self.open_url(request, timeout=self.timeout_seconds) as response:
                 return response.read().decode("utf-8", errors="replace"), None
         except HTTPError as fault:
+            time.sleep(min(_seconds_to_wait(fault), self.max_wait_seconds))
             return None, f"HTTP {fault.code}: {fault.reason}"
         except (OSError, HTTPException) as fault:
             return None, f"{type(fault).__name__}: {fault}"
@@ -102,11 +129,15 @@ class RecordedSource:
         recorded = self._answers.where(F.col("_attempt") == attempt).drop("_attempt")
         return requests.drop("source_url").join(recorded, "sensor_id")
 
+    def may_pass(self, error: Column) -> Column:
+        """The record may hold another attempt after any fault."""
+        return error.isNotNull()
+
 
 def fetch(
     requests: DataFrame, source: Source, folder: str, max_attempts: int = MAX_ATTEMPTS
 ) -> DataFrame:
-    """Ask ``source`` until each request succeeds or runs out of attempts; return every answer.
+    """Ask ``source`` until each request is settled or runs out of attempts; return every answer.
 
     Each attempt is one Spark job over the requests that are still open, and its answers are
     landed under ``folder`` before anything reads them. Reading the result therefore fetches
@@ -122,7 +153,7 @@ def fetch(
         unsent = still_open.join(reader.parquet(path), asked, "left_anti")
         source.answer(unsent, attempt).write.mode("append").parquet(path)
         landed.append(reader.parquet(path).withColumn("attempt", F.lit(attempt)))
-        failed = landed[-1].where(F.col("error").isNotNull())
+        failed = landed[-1].where(source.may_pass(F.col("error")))
         if attempt == max_attempts or failed.isEmpty():
             break
         still_open = requests.join(failed, asked, "left_semi")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airshed import tables
 from airshed.sources import files
-from airshed.sources.warehouse import ROOT_MARKER, table_location
+from airshed.sources.warehouse import ROOT_MARKER, require_whole, table_location
 from airshed.tables import Table
 
 # As spreadsheets write it. A header that does not match the schema is an error.
@@ -21,6 +21,11 @@ _CSV_OPTIONS = {
 }
 
 
+def read_sheet(spark: SparkSession, path: str, table: Table) -> DataFrame:
+    """A table that is kept by hand, as a CSV file with a header line."""
+    return spark.read.csv(path, table.ddl, **_CSV_OPTIONS)
+
+
 def spread(scan: DataFrame, partitions: int | None = None) -> DataFrame:
     """Give a file scan at least ``partitions`` tasks, by default one per core.
 
@@ -38,9 +43,15 @@ class TableFolder:
     spark: SparkSession
     path: str
 
+    @property
+    def is_warehouse(self) -> bool:
+        """Whether the folder is the root of a warehouse, and so has stored marts."""
+        return files.exists(self.spark, f"{self.path}/{ROOT_MARKER}")
+
     def location(self, table: Table) -> str:
-        """The file or folder that holds ``table``."""
-        if files.exists(self.spark, f"{self.path}/{ROOT_MARKER}"):
+        """The file or folder that holds ``table``, which must not be in the middle of an update."""
+        if self.is_warehouse:
+            require_whole(self.spark, self.path, table.name)
             return table_location(self.path, table)
         return f"{self.path}/{table.name}.parquet"
 
@@ -92,7 +103,7 @@ class TableFolder:
             if files.exists(self.spark, self.location(table)):
                 found[table] = self.read(table)
             elif files.exists(self.spark, by_hand):
-                found[table] = self.spark.read.csv(by_hand, table.ddl, **_CSV_OPTIONS)
+                found[table] = read_sheet(self.spark, by_hand, table)
         if not found:
             raise FileNotFoundError(f"{self.path} holds no dimension updates.")
         return found

@@ -29,8 +29,8 @@ def land_deliveries(deliveries: DataFrame, folder: str) -> None:
 
 
 def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
-    """The deliveries landed in ``folder``."""
-    return spark.read.schema(DELIVERIES.ddl).parquet(folder)
+    """The deliveries landed in ``folder`` or below it, as in the weeks of a warehouse's own log."""
+    return spark.read.schema(DELIVERIES.ddl).parquet(folder, recursiveFileLookup=True)
 
 
 def _stream_reader(spark: SparkSession, ddl: str, files_per_batch: int | None) -> DataStreamReader:
@@ -50,4 +50,5 @@ def stream_deliveries(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The deliveries in ``folder`` as a stream, which takes up new files as they land."""
-    return _stream_reader(spark, DELIVERIES.ddl, files_per_batch).parquet(folder)
+    reader = _stream_reader(spark, DELIVERIES.ddl, files_per_batch)
+    return reader.parquet(folder, recursiveFileLookup=True)

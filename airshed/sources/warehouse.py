@@ -5,26 +5,58 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Collection
 from datetime import date, timedelta
+from itertools import product
 
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
+from airshed.operators.joins import fits_broadcast
 from airshed.sources import files
-from airshed.sources.scratch import materialize
-from airshed.tables import LAYERS, MART, Table
+from airshed.tables import CORE_TABLES, LAYERS, MART, Table
 
-WEEK = "week"
+WEEK, BUCKET = "week", "bucket"
 ROOT_MARKER = "_WAREHOUSE"
+# The name of an empty file in the root, followed by the number of buckets if there are several.
+_BUCKETS_MARKER = "_BUCKETS-"
 
 # Rows of up to so many weeks are written from where they are, without a shuffle.
 _MAX_FILES_PER_TASK = 4
 
 
+class UnfinishedUpdateError(RuntimeError):
+    """A table is being published, or its job stopped while doing so, and may lack rows."""
+
+
 def table_location(root: str, table: Table) -> str:
     """The folder of a table in the warehouse under ``root``."""
     return f"{root}/{table.layer}/{table.name}"
 
 
+def _pending_folder(root: str, name: str = "") -> str:
+    return f"{root}/pending/{name}"
+
+
+def _unpublished(spark: SparkSession, root: str, name: str) -> list[str]:
+    """The folders in which an update of the table ``name`` waits whole to be published."""
+    pending = _pending_folder(root, name)
+    asides = (f"{pending}/{aside}" for aside in files.names_in(spark, pending))
+    return [
+        aside
+        for aside in asides
+        if files.exists(spark, f"{aside}/_COMPLETE")
+        and not files.exists(spark, f"{aside}/_PUBLISHED")
+    ]
+
+
+def require_whole(spark: SparkSession, root: str, name: str) -> None:
+    """Raise ``UnfinishedUpdateError`` if the table ``name`` is in the middle of an update."""
+    if _unpublished(spark, root, name):
+        raise UnfinishedUpdateError(
+            f"An update of {name} is not finished. If its job has stopped, run it again or run "
+            "the command 'recover'."
+        )
+
+
 def weeks_of(table: Table, rows: DataFrame) -> list[date]:
     """The partitions of ``table`` that ``rows`` fall into; the calendar bounds their number."""
     weeks = rows.select(table.week().alias(WEEK)).distinct().collect()
@@ -42,24 +74,6 @@ def weeks_between(first: date, last: date) -> list[date]:
     return [monday + timedelta(days=days) for days in range(0, (last - monday).days + 1, 7)]
 
 
-def _with_week(table: Table, rows: DataFrame) -> DataFrame:
-    return table.conform(rows).withColumn(WEEK, table.week())
-
-
-def _rebalanced(table: Table, rows: DataFrame) -> DataFrame:
-    """Rows gathered into tasks of even size, each with few weeks, so that files come out large."""
-    if not table.weekly_by:
-        return rows.hint("rebalance")
-    return _with_week(table, rows).hint("rebalance", WEEK)
-
-
-def _laid_out(table: Table, rows: DataFrame) -> DataFrame:
-    """Weekly files are sorted by key, which compresses well and lets scans aggregate early."""
-    if not table.weekly_by:
-        return table.conform(rows)
-    return _with_week(table, rows).sortWithinPartitions(WEEK, *table.key)
-
-
 def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
@@ -69,9 +83,16 @@ class Warehouse:
 
     The files are the whole state, so a new session can open the same root with or without a
     lasting metastore. Only one job may write to a table at a time.
+
+    ``buckets`` divides each week of the tables that loads are merged into, so that a late reading
+    rewrites only one part of its week. It is fixed when the root is first used.
     """
 
-    def __init__(self, spark: SparkSession, root: str, name: str = "airshed") -> None:
+    def __init__(
+        self, spark: SparkSession, root: str, name: str = "airshed", buckets: int | None = None
+    ) -> None:
+        if buckets is not None and buckets < 1:
+            raise ValueError("A week has one bucket at least.")
         if not re.fullmatch(r"[a-z][a-z0-9_]*", name):
             raise ValueError(f"A warehouse name is a lower-case SQL identifier, not {name!r}.")
         self.spark = spark
@@ -79,7 +100,7 @@ class Warehouse:
         self.name = name
         self._declared: set[Table] = set()
         self._linked: set[Table] = set()
-        self._claim_root()
+        self.buckets = self._claim_root(buckets)
         for layer in LAYERS:
             self._open_layer(layer)
 
@@ -105,8 +126,8 @@ class Warehouse:
         if not self.spark.catalog.tableExists(identifier):
             location = self._location(table)
             files.make_folder(self.spark, location)
-            layout = f"PARTITIONED BY ({WEEK} date)" if table.weekly_by else ""
-            self._create(table, location, layout)
+            kinds = ", ".join(map(" ".join, zip(self._partition(table), ("date", "int"))))
+            self._create(table, location, f"PARTITIONED BY ({kinds})" if kinds else "")
             if table.weekly_by and files.names_in(self.spark, location):
                 self.spark.catalog.recoverPartitions(identifier)
         self._declared.add(table)
@@ -117,6 +138,10 @@ class Warehouse:
         self._declared.add(table)
         self._linked.add(table)
 
+    def is_linked(self, table: Table) -> bool:
+        """Whether ``table`` is read from outside files, which may have any layout."""
+        return table in self._linked
+
     def define_view(self, view: str, statement: str) -> None:
         """Create or replace a view in the mart layer."""
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.database(MART)}.{view} AS {statement}")
@@ -125,10 +150,22 @@ class Warehouse:
 
     def read(self, table: Table, weeks: Collection[date] | None = None) -> DataFrame:
         """The stored rows, or only those in the partitions ``weeks``."""
+        require_whole(self.spark, self.root, table.name)
         return self._scan(table, weeks).select(table.columns)
 
+    def missing(
+        self, table: Table, rows: DataFrame, weeks: Collection[date] | None = None
+    ) -> DataFrame:
+        """The ``rows`` whose key is not stored, in ``weeks`` if given. Null equals null."""
+        key = F.struct(*table.key).alias("_key")
+        stored = self._scan(table, weeks).select(key)
+        return rows.select("*", key).join(stored, "_key", "left_anti").drop("_key")
+
     def view(self, view: str) -> DataFrame:
         """The rows of a view in the mart layer."""
+        for table in CORE_TABLES:
+            if table.layer == MART:
+                require_whole(self.spark, self.root, table.name)
         return self.spark.table(f"{self.database(MART)}.{view}")
 
     def refresh(self) -> None:
@@ -138,35 +175,43 @@ class Warehouse:
 
     # Writing
 
-    def overwrite(self, table: Table, rows: DataFrame) -> None:
-        """Replace the whole table with ``rows``, which must not be computed from it."""
+    def overwrite(self, table: Table, rows: DataFrame, is_by_week: bool = False) -> None:
+        """Replace the whole table with ``rows``, which must not be computed from it.
+
+        ``is_by_week`` spares the shuffle of rows that come straight from another weekly table.
+        """
         self._begin_write(table)
-        self._insert(table, _rebalanced(table, rows) if table.weekly_by else rows, "static")
+        is_scattered = table.weekly_by and not is_by_week
+        self._insert(table, self._rebalanced(table, rows) if is_scattered else rows, "static")
 
-    def overwrite_weeks(self, table: Table, rows: DataFrame, weeks: Collection[date]) -> None:
+    def overwrite_weeks(
+        self, table: Table, rows: DataFrame, weeks: Collection[date], is_by_week: bool = False
+    ) -> None:
         """Replace the partitions that ``rows`` fall into, which are among ``weeks``."""
         self._begin_write(table)
-        is_scattered = len(weeks) > _MAX_FILES_PER_TASK
-        self._insert(table, _rebalanced(table, rows) if is_scattered else rows, "dynamic")
+        is_scattered = len(weeks) > _MAX_FILES_PER_TASK and not is_by_week
+        self._insert(table, self._rebalanced(table, rows) if is_scattered else rows, "dynamic")
 
     def truncate(self, table: Table) -> None:
         """Empty the table and keep its schema."""
         self._begin_write(table)
         self._insert(table, self._no_rows(table), "static")
 
+    def append(self, table: Table, rows: DataFrame) -> None:
+        """Add ``rows`` as new files, leaving the stored ones as they are."""
+        self._begin_write(table)
+        self._laid_out(table, rows).write.insertInto(self.identifier(table))
+        self.spark.catalog.refreshTable(self.identifier(table))
+
     def add_missing(self, table: Table, rows: DataFrame) -> None:
         """Append the rows whose key is not stored yet, so that a repeated call adds nothing."""
         self._begin_write(table)
-        weeks = None
+        weeks = [None]
         if table.weekly_by:
-            rows = materialize(rows)
-            weeks = weeks_of(table, rows)
-        # Structs compare null as equal to null.
-        key = F.struct(*table.key).alias("_key")
-        stored = self.read(table, weeks).select(key)
-        missing = table.conform(rows).select("*", key).join(stored, "_key", "left_anti")
-        _laid_out(table, missing).write.insertInto(self.identifier(table))
-        self.spark.catalog.refreshTable(self.identifier(table))
+            weeks = [week for (week,) in rows.select(table.week()).distinct().collect()]
+        if weeks:
+            among = None if None in weeks else weeks
+            self.append(table, self.missing(table, table.conform(rows), among))
 
     def upsert(self, table: Table, rows: DataFrame, replacing: DataFrame | None = None) -> None:
         """Store ``rows`` in place of the stored rows with their keys.
@@ -192,42 +237,85 @@ class Warehouse:
         if (weeks is None) != (table.weekly_by is None):
             raise ValueError("Name the weeks to update for a weekly table, and only for one.")
         self._begin_write(table)
-        changed = change(self._scan(table, weeks).drop(WEEK))
-        self._replace_safely(table, _rebalanced(table, changed), may_empty=weeks or ())
+        changed = change(self._scan(table, weeks).drop(WEEK, BUCKET))
+        self._replace_safely(table, self._rebalanced(table, changed), may_empty=weeks or ())
 
     def merge(
         self, table: Table, incoming: DataFrame, combine: Callable[[GroupedData], DataFrame]
     ) -> list[date]:
         """Let ``combine`` reduce the stored and incoming rows of each key of a weekly table.
 
-        Only the weeks that ``incoming`` falls into are touched, and they are returned. One
-        shuffle by key range serves both the grouping and the layout of the new files.
+        Only the partitions that ``incoming`` falls into are touched, and their weeks are returned.
+        If the incoming keys are few enough to broadcast, the stored rows of other keys are copied
+        without a shuffle.
         """
         self._begin_write(table)
-        weeks = weeks_of(table, incoming)
-        both = self._scan(table, weeks).unionByName(_with_week(table, incoming))
-        by_key = both.repartitionByRange(WEEK, *table.key).groupBy(WEEK, *table.key)
-        self._replace_safely(table, combine(by_key))
+        partition, key = list(self._partition(table)), list(table.key)
+        incoming = self._with_partition(table, incoming)
+        touched = incoming.select(partition).distinct().collect()
+        weeks = sorted({row[WEEK] for row in touched})
+        stored = self._scan(table, weeks)
+        if BUCKET in partition:
+            names = [f"{week}/{bucket}" for week, bucket in touched]
+            stored = stored.where(F.concat_ws("/", *partition).isin(names))
+
+        unchanged, keys = stored.limit(0), incoming.select(key)
+        if fits_broadcast(keys):
+            unchanged = stored.join(F.broadcast(keys), key, "left_anti")
+            stored = stored.join(F.broadcast(keys), key, "left_semi")
+        merged = self._rebalanced(table, combine(stored.unionByName(incoming).groupBy(*key)))
+        self._replace_safely(table, unchanged.unionByName(merged))
         return weeks
 
     def recover(self, *tables: Table) -> None:
-        """Finish any update of ``tables`` that stopped while it was being published."""
+        """Finish any update of ``tables`` that stopped while it was being published.
+
+        The rows that the stopped job wrote aside are not this job's to remove. They stay, marked as
+        published.
+        """
         for table in tables:
-            pending = self._pending_folder(table)
-            for name in files.names_in(self.spark, pending):
-                aside = f"{pending}/{name}"
-                is_whole = files.exists(self.spark, f"{aside}/_COMPLETE")
-                if is_whole and not files.exists(self.spark, f"{aside}/_PUBLISHED"):
-                    self._publish(table, aside)
-                    files.touch(self.spark, f"{aside}/_PUBLISHED")
-
-    def _claim_root(self) -> None:
-        """Tables get overwritten, so a folder that holds anything else is never taken as a root."""
+            for aside in _unpublished(self.spark, self.root, table.name):
+                self._publish(table, aside)
+                files.touch(self.spark, f"{aside}/_PUBLISHED")
+
+    def _claim_root(self, buckets: int | None) -> int:
+        """Mark an empty folder as a root, and return the root's number of buckets.
+
+        Tables get overwritten, so a folder that holds anything else is never taken.
+        """
         content = files.names_in(self.spark, self.root)
         if not content:
             files.touch(self.spark, f"{self.root}/{ROOT_MARKER}")
-        elif ROOT_MARKER not in content:
+            if buckets:
+                files.touch(self.spark, f"{self.root}/{_BUCKETS_MARKER}{buckets}")
+            return buckets or 1
+        if ROOT_MARKER not in content:
             raise ValueError(f"{self.root} is neither empty nor a warehouse.")
+        marked = (name for name in content if name.startswith(_BUCKETS_MARKER))
+        stored = int(next(marked, "1").removeprefix(_BUCKETS_MARKER))
+        if buckets not in (None, stored):
+            raise ValueError(f"{self.root} was created with {stored} buckets per week.")
+        return stored
+
+    def _partition(self, table: Table) -> dict[str, Column]:
+        """The partition columns of ``table``, and how a row's are found."""
+        columns = {WEEK: table.week()} if table.weekly_by else {}
+        if table.bucket_by and self.buckets > 1:
+            columns[BUCKET] = F.pmod(F.xxhash64(table.bucket_by), self.buckets).cast("int")
+        return columns
+
+    def _with_partition(self, table: Table, rows: DataFrame) -> DataFrame:
+        return table.conform(rows).withColumns(self._partition(table))
+
+    def _rebalanced(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Rows in tasks of even size, each with few partitions, so that files come out large."""
+        return self._with_partition(table, rows).hint("rebalance", *self._partition(table))
+
+    def _laid_out(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Weekly files are sorted by key, which compresses well and lets scans aggregate early."""
+        rows = self._with_partition(table, rows)
+        partition = rows.columns[len(table.types) :]
+        return rows.sortWithinPartitions(*partition, *table.key) if partition else rows
 
     def _open_layer(self, layer: str) -> None:
         database, location = self.database(layer), f"{self.root}/{layer}"
@@ -259,9 +347,6 @@ class Warehouse:
     def _location(self, table: Table) -> str:
         return table_location(self.root, table)
 
-    def _pending_folder(self, table: Table) -> str:
-        return f"{self.root}/pending/{table.name}"
-
     def _begin_write(self, table: Table) -> None:
         if table in self._linked:
             raise PermissionError(f"{table.name} is linked to outside files and is read-only.")
@@ -276,14 +361,12 @@ class Warehouse:
         An overwrite that stops midway has already dropped the old files. The new rows are
         therefore written aside first, and ``recover`` publishes them again after a stop.
         """
-        aside = files.OwnFolder(self.spark, self._pending_folder(table))
+        aside = files.OwnFolder(self.spark, _pending_folder(self.root, table.name))
         table.conform(rows).write.parquet(aside.path)
         files.touch(self.spark, f"{aside.path}/_COMPLETE")
         published = self._publish(table, aside.path)
         if may_empty:
-            for week in set(may_empty) - set(weeks_of(table, published)):
-                if files.exists(self.spark, f"{self._location(table)}/{WEEK}={week}"):
-                    self._clear_week(table, week)
+            self._clear_others(table, may_empty, published)
         files.touch(self.spark, f"{aside.path}/_PUBLISHED")
         aside.remove()
 
@@ -298,14 +381,25 @@ class Warehouse:
         rows.sparkSession.sql(
             f"INSERT OVERWRITE TABLE {self.identifier(table)} "
             f"WITH (partitionOverwriteMode = '{mode}') SELECT * FROM {{rows}}",
-            rows=_laid_out(table, rows),
+            rows=self._laid_out(table, rows),
         )
         self.spark.catalog.refreshTable(self.identifier(table))
 
-    def _clear_week(self, table: Table, week: date) -> None:
+    def _clear_others(self, table: Table, weeks: Collection[date], rows: DataFrame) -> None:
+        """Empty the partitions of ``weeks`` that none of ``rows`` falls into."""
+        columns = self._partition(table)
+        filled = set(map(tuple, rows.select(*columns.values()).distinct().collect()))
+        for values in set(product(*[weeks, range(self.buckets)][: len(columns)])) - filled:
+            partition = dict(zip(columns, values))
+            folder = "/".join(f"{name}={value}" for name, value in partition.items())
+            if files.exists(self.spark, f"{self._location(table)}/{folder}"):
+                self._clear(table, **partition)
+
+    def _clear(self, table: Table, **partition: date | int) -> None:
+        named = ", ".join(f"{name} = '{value}'" for name, value in partition.items())
         self.spark.sql(
             f"INSERT OVERWRITE TABLE {self.identifier(table)} "
-            f"PARTITION ({WEEK} = '{week.isoformat()}') SELECT * FROM {{rows}}",
+            f"PARTITION ({named}) SELECT * FROM {{rows}}",
             rows=self._no_rows(table),
         )
         self.spark.catalog.refreshTable(self.identifier(table))

@@ -29,6 +29,7 @@ WATCHED_READINGS = Table(
     key=tuple(KEY),
     optional=("raised_at", "latest_value"),
     weekly_by="period_from",
+    bucket_by="sensor_id",
 )
 
 ALERTS = Table(

@@ -21,7 +21,8 @@ class Table:
 
     ``optional`` columns may be null. ``hidden`` columns are bookkeeping that only updates see.
     With ``weekly_by``, the table is partitioned by the UTC week of that column: a load reaches
-    seven days back, so it rewrites two partitions however long the history is.
+    seven days back, so it rewrites two partitions however long the history is. In a large
+    warehouse, ``bucket_by`` divides each week further by the hash of that column.
     """
 
     layer: str
@@ -31,6 +32,7 @@ class Table:
     optional: tuple[str, ...] = ()
     hidden: tuple[str, ...] = ()
     weekly_by: str | None = None
+    bucket_by: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -174,6 +176,7 @@ READINGS = Table(
     optional=("period_interval", "value", "has_flags", "percent_complete"),
     hidden=("first_arrival", "last_arrival"),
     weekly_by="period_from",
+    bucket_by="sensor_id",
 )
 
 FACT = Table(
@@ -265,25 +268,28 @@ LIMIT_UPDATES = _updates("limit_updates", LIMITS)
 UPDATES = (LOCATION_UPDATES, PARAMETER_UPDATES, SENSOR_UPDATES, LIMIT_UPDATES)
 
 
-@cache
-def quarantine_of(table: Table) -> Table:
-    """The table that keeps the refused rows of an input, whole and with a reason.
+def _collection(layer: str, name: str, types: Mapping[str, str], table: Table) -> Table:
+    """A table that gathers whole rows of an input, load after load.
 
-    Those of the feed are partitioned, so that a load does not read what earlier weeks refused.
+    Those of the feed are partitioned, so that a load does not read what earlier weeks brought.
     """
-    types = {**table.types, "reason": "string"}
-    key = tuple(name for name in types if name != "body")
     return Table(
-        QUALITY,
-        f"refused_{table.name}",
+        layer,
+        name,
         types,
-        key,
+        key=tuple(column for column in types if column != "body"),
         optional=tuple(table.types),
         weekly_by="fetched_at" if "fetched_at" in types else None,
     )
 
 
+@cache
+def quarantine_of(table: Table) -> Table:
+    """The table that keeps the refused rows of an input, whole and with a reason."""
+    return _collection(QUALITY, f"refused_{table.name}", {**table.types, "reason": "string"}, table)
+
+
 @cache
 def accepted_of(table: Table) -> Table:
     """The table that keeps the rows of an input that have passed validation."""
-    return Table(STAGING, f"accepted_{table.name}", table.types, table.key, table.optional)
+    return _collection(STAGING, f"accepted_{table.name}", table.types, table)

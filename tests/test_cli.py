@@ -6,12 +6,16 @@ import pytest
 
 from airshed.cli import API_KEY_VARIABLE, API_URL_VARIABLE, main, named_queries
 from airshed.dashboard.figures import SUMMARY
+from airshed.ingestion.deliveries import VERSIONS
+from airshed.ingestion.refetch import OWED
 from airshed.plans.publish import OUTLOOK
 from airshed.sources import files, landing
 from airshed.sources.folder import TableFolder
-from airshed.tables import DELIVERIES, RESPONSES
+from airshed.sources.warehouse import table_location
+from airshed.streaming.alerts import ALERTS
+from airshed.tables import DELIVERIES, FACT, RESPONSES, RUNS, SENSORS, TEST_RESULTS
 from tests.network import STORED, delivery
-from tests.rows import at, element, frame, response, values
+from tests.rows import at, element, frame, response, run, sensor, values
 
 TARTU_NO2 = "35307"
 
@@ -49,6 +53,47 @@ def test_the_life_of_a_warehouse(spark, tmp_path, capsys):
     assert table("mart.fact_measurement", "run_id") == ["run-2"]
 
 
+def test_a_refused_response_fails_the_job_and_the_rest_reaches_the_streams(
+    spark, warehouse_of, tmp_path
+):
+    warehouse, responses = warehouse_of(STORED), str(tmp_path / "in")
+    place = [warehouse.root, "--name", warehouse.name]
+    sound = response(1, "no2", [element(at("2026-05-12 10:00"), 250), element(at("2026-05-12"), 9)])
+    refused = response(2, "pm10", None, error="HTTP 401: Unauthorized")
+    landing.land_responses(frame(spark, RESPONSES, [sound, refused]), responses)
+
+    assert main(["run-all", *place, "--responses", responses], spark) == 1
+    assert values(warehouse.read(TEST_RESULTS), "status") == ["passed"] * 9
+    assert values(warehouse.read(FACT), "value") == [9, 30, 60, 250, 250]
+    assert main(["ingest", *place, "--responses", responses], spark) == 1
+
+    log, progress = table_location(warehouse.root, DELIVERIES), str(tmp_path / "progress")
+    assert main(["stream", warehouse.root, "alerts", log, progress, *place[1:]], spark) == 0
+    assert values(warehouse.read(ALERTS), "latest_value", "state") == [(250, "active")]
+    counts = named_queries()["run_load_counts"](spark, warehouse.root)
+    assert values(counts, "sensor_id", "delivered") == [("no2", 2), ("pm10", 0)]
+    assert main(["compact", warehouse.root, log, *place[1:]], spark) == 0
+    assert values(warehouse.read(VERSIONS), "value", "times_delivered") == [(9, 1), (250, 1)]
+
+    assert main(["plan-refetch", warehouse.root, responses, *place[1:]], spark) == 0
+    assert values(warehouse.read(OWED), "sensor_id", "reason") == [("pm10", "refused")]
+
+
+def test_the_check_job_delivers_every_listing_whole(spark, warehouse_of, tmp_path):
+    names = sorted(str(n) for n in range(120))
+    ties = [run(f"run-{n}") for n in range(7)]
+    warehouse = warehouse_of({SENSORS: [sensor(name) for name in names], RUNS: ties})
+    output = tmp_path / "listings"
+    options = ["--name", warehouse.name, "--output", str(output)]
+    assert main(["check", warehouse.root, *options], spark) == 0
+    delivered = {path.name: spark.read.parquet(str(path)) for path in output.iterdir()}
+    assert set(delivered) == {"runs", "sensors", "locations", "daily", "exceedances", "checks"}
+    assert values(delivered["sensors"], "position", "sensor_id") == list(enumerate(names, 1))
+    assert delivered["runs"].columns == ["position", *RUNS.columns]
+    newest = [(n, f"run-{7 - n}") for n in range(1, 6)]
+    assert values(delivered["runs"], "position", "run_id") == newest
+
+
 def test_reports_and_the_outlook_of_a_warehouse(spark, warehouse_of):
     warehouse = warehouse_of(STORED)
     place = [warehouse.root, "--name", warehouse.name]

@@ -9,6 +9,7 @@ import pytest
 
 from airshed import tables
 from airshed.ingestion.deliveries import VERSIONS, compact
+from airshed.ingestion.log import DELIVERY_LOG
 from airshed.plans import ingest, scheduled
 from airshed.plans.backlog import BACKLOG, weeks_behind
 from airshed.plans.dimensions import load_dimensions, load_summary
@@ -25,6 +26,7 @@ from airshed.plans.stored_report import REPORT, rebuild_report
 from airshed.plans.transform import rebuild_fact, refresh_marts, relabel_fact, transform
 from airshed.quality.checks import RUN_RESULTS
 from airshed.sources.folder import TableFolder
+from airshed.sources.warehouse import Warehouse
 from airshed.tables import (
     DAILY,
     DELIVERIES,
@@ -230,6 +232,18 @@ def test_every_waiting_row_is_either_accepted_or_quarantined(spark, warehouse_of
         assert values(warehouse.read(accepted_of(table)).union(quarantined)) == values(rows)
 
 
+def test_two_screened_inputs_both_survive(spark, warehouse_of):
+    warehouse = warehouse_of({})
+    for name in ("first", "second", "first"):
+        inputs = {
+            SENSOR_UPDATES: [sensor(name, update_id=1)],
+            DELIVERIES: [delivery(1, name, "2026-05-10 20:00", 5)],
+        }
+        screen_inputs(warehouse, {t: frame(spark, t, rows) for t, rows in inputs.items()})
+    for table in inputs:
+        assert values(warehouse.read(accepted_of(table)), "sensor_id") == ["first", "second"]
+
+
 def test_checking_a_run_again_replaces_its_result(spark, warehouse_of):
     warehouse = warehouse_of({})
     log = [delivery(n, "no2", "2026-05-10 20:00", 5, hours_later=min(n, 2)) for n in (1, 2, 3)]
@@ -254,6 +268,49 @@ def test_compacting_some_readings_keeps_the_versions_of_others(spark, warehouse_
     )
 
 
+def test_compacting_successive_logs_equals_compacting_their_union(spark, warehouse_of, awkward_dir):
+    warehouse, log = warehouse_of({}), TableFolder(spark, awkward_dir).deliveries
+    moments = sorted(values(log, "fetched_at"))
+    earlier = log.where(log.fetched_at <= moments[len(moments) // 2])
+    later = log.exceptAll(earlier)
+    assert not later.isEmpty()
+    whole = values(compact(log), *VERSIONS.columns)
+    ingest.store_versions(warehouse, earlier)
+    for part in (later, log):
+        ingest.store_versions(warehouse, part)
+        assert values(warehouse.read(VERSIONS)) == whole
+
+
+def test_a_late_revision_splits_the_stored_version_that_it_falls_into(spark, warehouse_of):
+    warehouse = warehouse_of({})
+    log = [delivery(n, "no2", "2026-04-01 10:00", v, n) for n, v in enumerate([5, 5, 6, 5, 7])]
+    for part in ([log[0], log[1], log[3]], [log[2], log[4]]):
+        ingest.store_versions(warehouse, frame(spark, DELIVERIES, part))
+    assert values(warehouse.read(VERSIONS), "version", "value", "run_id", "times_delivered") == [
+        (1, 5, "run-0", 2),
+        (2, 6, "run-2", 1),
+        (3, 5, "run-3", 1),
+        (4, 7, "run-4", 1),
+    ]
+
+
+def test_a_stop_while_logging_loses_and_doubles_no_delivery(spark, warehouse_of, monkeypatch):
+    warehouse, append = warehouse_of(STORED), Warehouse.append
+    parsed = ingest.screen_responses(warehouse, responses(spark))
+
+    def append_a_part(self, table, rows):
+        append(self, table, rows.where("pos = 0") if table is DELIVERY_LOG else rows)
+        if table is DELIVERY_LOG:
+            stop()
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(Warehouse, "append", append_a_part)
+        ingest.log_deliveries(warehouse, parsed)
+    for _ in range(2):
+        ingest.log_deliveries(warehouse, parsed)
+        assert values(warehouse.read(DELIVERY_LOG), "delivery_id", "value") == [(1, 20), (3, 300)]
+
+
 def test_a_reset_keeps_only_the_dimensions_and_loading_can_start_afresh(spark, warehouse_of):
     warehouse = warehouse_of(STORED)
     transform(warehouse)
@@ -273,7 +330,8 @@ def test_a_stop_at_any_step_holds_back_the_rest_and_a_restart_makes_up_for_it(
     updates = {SENSOR_UPDATES: moved_sensor(spark)}
     load = partial(ingest.ingest_responses, responses=responses(spark))
     undisturbed, disturbed = warehouse_of(STORED), warehouse_of(STORED)
-    scheduled.run_all(undisturbed, updates, load)
+    with pytest.raises(ingest.LoadError):
+        scheduled.run_all(undisturbed, updates, load)
 
     steps = [(ingest, "merge_responses"), (scheduled, "transform"), (scheduled, "run_checks")]
     for module, step in steps:
@@ -281,9 +339,10 @@ def test_a_stop_at_any_step_holds_back_the_rest_and_a_restart_makes_up_for_it(
             patch.setattr(module, step, stop)
             scheduled.run_all(disturbed, updates, load)
         assert disturbed.read(TEST_RESULTS).isEmpty()
-    scheduled.run_all(disturbed, updates, load)
+    with pytest.raises(ingest.LoadError, match="run-b .* not_json_object"):
+        scheduled.run_all(disturbed, updates, load)
 
-    compared = (*tables.CORE_TABLES, quarantine_of(RESPONSES))
+    compared = (*tables.CORE_TABLES, quarantine_of(RESPONSES), DELIVERY_LOG)
     assert snapshot(disturbed, *compared) == snapshot(undisturbed, *compared)
 
 

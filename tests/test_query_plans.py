@@ -10,10 +10,20 @@ from pyspark.sql import functions as F
 
 from airshed.cli import named_queries
 from airshed.compliance import evidence
+from airshed.compliance.rolling import rolling_totals
+from airshed.ingestion.deliveries import run_load_counts
 from airshed.marts.fact import measurement_fact
-from airshed.operators.joins import MAX_BROADCAST_BYTES, join_lookup
+from airshed.operators.joins import MAX_BROADCAST_BYTES, fits_broadcast, join_lookup
 from airshed.operators.local_time import localise_fact
+from airshed.operators.slices import with_time_slice
+from airshed.plans.ingest import merge_deliveries
+from airshed.plans.quality import run_checks
+from airshed.plans.transform import rebuild_fact, transform
 from airshed.sources.folder import TableFolder
+from airshed.sources.warehouse import Warehouse
+from airshed.tables import DELIVERIES, READINGS, SENSORS
+from tests.network import STORED, delivery
+from tests.rows import frame, sensor
 
 # Sizes at which the sample's rules can be broadcast and its sensors and locations cannot.
 ONLY_RULES_FIT = {"spark.sql.autoBroadcastJoinThreshold": "-1", MAX_BROADCAST_BYTES: "960"}
@@ -143,3 +153,80 @@ def test_a_hot_sensor_is_split_when_nothing_can_be_broadcast(spark, configure, s
     for joined in (fact, localise_fact(fact, data.locations)):
         tasks = joined.groupBy(F.spark_partition_id()).count()
         assert tasks.agg(F.max("count") / F.sum("count")).first()[0] < 0.1
+
+
+def largest_share(rows: DataFrame, *groups) -> float:
+    return rows.groupBy(*groups).count().agg(F.max("count") / F.sum("count")).first()[0]
+
+
+def test_a_sensor_day_with_a_third_of_the_rows_is_split(spark, configure, sample_dir):
+    configure({**ONLY_RULES_FIT, "spark.sql.shuffle.partitions": "64"})
+    configure({"spark.sql.adaptive.enabled": "false"})
+    data = TableFolder(spark, sample_dir)
+    burst = spark.range(data.readings.count() // 2).select(
+        F.lit(data.sensors.first().sensor_id).alias("sensor_id"),
+        F.timestamp_millis(F.col("id") * 10).alias("period_from"),
+    )
+    readings = data.readings.unionByName(burst, allowMissingColumns=True)
+    assert largest_share(measurement_fact(readings, data.sensors), F.spark_partition_id()) < 0.1
+    sliced = with_time_slice(readings, rows_per_slice=1_000)
+    assert largest_share(sliced, "sensor_id", "slice") <= 1_001 / readings.count()
+
+
+def test_the_counts_of_all_runs_and_sensors_come_from_many_tasks(spark, configure, large_dir):
+    configure({"spark.sql.shuffle.partitions": "16"})
+    data = TableFolder(spark, large_dir)
+    counts = run_load_counts(data.deliveries, data.sensors)
+    assert largest_share(counts, F.spark_partition_id()) < 0.1
+
+
+def test_a_rolling_mean_shuffles_the_readings_once(spark, sample_dir):
+    data = TableFolder(spark, sample_dir)
+    windows = rolling_totals(measurement_fact(data.readings, data.sensors))
+    assert path_of_readings(windows).count("Exchange") == 1
+
+
+def rows_written(monkeypatch, method: str, job) -> DataFrame:
+    """The rows that ``job`` hands to a method of the warehouse, which is not run."""
+    written = []
+    monkeypatch.setattr(Warehouse, method, lambda _self, _table, rows, *_: written.append(rows))
+    job()
+    return written[-1]
+
+
+def test_the_fact_is_built_from_weekly_staging_without_a_shuffle(warehouse_of, monkeypatch):
+    warehouse = warehouse_of(STORED)
+    path = path_of_readings(rows_written(monkeypatch, "_insert", lambda: rebuild_fact(warehouse)))
+    assert "BroadcastHashJoin" in path and "Exchange" not in path
+
+
+def test_a_merge_shuffles_only_the_stored_rows_that_it_meets(spark, warehouse_of, monkeypatch):
+    warehouse = warehouse_of(STORED)
+    late = frame(spark, DELIVERIES, [delivery(1, "no2", "2026-05-10 20:00", 1)])
+    rows = rows_written(monkeypatch, "_replace_safely", lambda: merge_deliveries(warehouse, late))
+    _, copied, merged = path_of_readings(rows).split("FileScan")
+    assert "LeftAnti" in copied and "Exchange" not in copied
+    assert "LeftSemi" in merged.split("Exchange")[0]
+    assert "rangepartitioning" not in plan_of(rows)
+
+
+def test_a_lookup_is_measured_again_only_after_a_change(spark, configure, warehouse_of):
+    warehouse, tracker = warehouse_of(STORED), spark.sparkContext.statusTracker()
+    configure(ONLY_RULES_FIT)
+    assert fits_broadcast(warehouse.read(SENSORS))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "measuring")
+    assert fits_broadcast(warehouse.read(SENSORS))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    warehouse.overwrite(SENSORS, frame(spark, SENSORS, [sensor("x" * 999)]))
+    assert not fits_broadcast(warehouse.read(SENSORS))
+    assert not tracker.getJobIdsForGroup("measuring")
+
+
+@pytest.mark.parametrize("name, rows", [("latest_daily_stats", 3), ("quality_report", 9)])
+def test_listings_of_a_warehouse_read_its_stored_tables(spark, warehouse_of, name, rows):
+    warehouse = warehouse_of(STORED)
+    transform(warehouse)
+    run_checks(warehouse)
+    warehouse.truncate(READINGS)
+    listing = values(named_queries()[name](spark, warehouse.root))
+    assert len(listing) == rows and not any("failed" in row for row in listing)

@@ -7,17 +7,20 @@ import json
 from datetime import datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
+from types import SimpleNamespace
 from urllib.error import HTTPError
 from urllib.parse import parse_qs, urlsplit
 from uuid import uuid4
 
 import pytest
 
+from airshed import cli
+from airshed.ingestion.refetch import OWED
 from airshed.ingestion.requests import history_windows, trailing_requests, with_source_url
 from airshed.ingestion.responses import flatten, parse_responses
 from airshed.plans.dimensions import fetch_catalogue, load_catalogue
-from airshed.plans.ingest import LiveRun, ingest_history, ingest_recent
-from airshed.sources import landing
+from airshed.plans.ingest import LiveRun, LoadError, ingest_history, ingest_owed, ingest_recent
+from airshed.sources import api, landing
 from airshed.sources.api import HttpSource, fetch, fetch_outcomes
 from airshed.tables import (
     LOCATION_UPDATES,
@@ -30,7 +33,19 @@ from airshed.tables import (
     SENSORS,
     quarantine_of,
 )
-from tests.rows import DAY, UNIT, at, element, frame, hourly, parameter, response, sensor, values
+from tests.rows import (
+    DAY,
+    MICROSECOND,
+    UNIT,
+    at,
+    element,
+    frame,
+    hourly,
+    parameter,
+    response,
+    sensor,
+    values,
+)
 
 BASE_URL = "https://air.example/v3"
 API_KEY = "made-up-key"
@@ -54,6 +69,7 @@ def test_each_fault_has_its_reason(spark):
         one_element("null"): None,
         one_element("1e5"): None,
         one_element("1") + " and more": "not_json_object",
+        one_element("1") + ',"end of text"] <html>': "not_json_object",
         one_element("NaN"): "not_json_object",
         '[{"results": []}]': "not_json_object",
         '{"results": {"0": 1}}': "bad_results",
@@ -61,6 +77,8 @@ def test_each_fault_has_its_reason(spark):
         one_element('"12.5"'): "bad_field",
         one_element("1000000"): "bad_field",
         one_element("1e999"): "bad_field",
+        one_element("1e99999999"): "bad_field",
+        one_element('"1e0", "other": 1e0'): "bad_field",
     }
     found = values(parsed(spark, reasons), "response_id", "reason")
     assert found == list(enumerate(reasons.values()))
@@ -72,6 +90,11 @@ def test_numbers_are_rounded_from_their_digits(spark):
         "-1.2345675": "-1.234568",
         "1.23456749999999999999999": "1.234567",
         "12345675e-7": "1.234568",
+        "1.00000049999999999999e0": "1.000000",
+        "-1.0000005E+0": "-1.000001",
+        "999999.99999949999999999e0": "999999.999999",
+        "1.0000004" + "9" * 40: "1.000000",
+        "1e-99999999": "0",
         "7": "7",
     }
     readings = flatten(parsed(spark, map(one_element, numbers)))
@@ -79,6 +102,13 @@ def test_numbers_are_rounded_from_their_digits(spark):
     assert values(readings, "response_id", "value") == expected
 
 
+def test_the_last_of_a_repeated_key_counts_in_any_session(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.variant.allowDuplicateKeys", "false")
+    bodies = ['{"meta": {"a": 1, "a": 2}, ' + one_element("3")[1:], one_element('4, "value": 5')]
+    assert values(flatten(parsed(session, bodies)), "response_id", "value") == [(0, 3), (1, 5)]
+
+
 def test_one_bad_element_refuses_the_whole_response(spark):
     assert flatten(parsed(spark, [[element(NOW), element(NOW + DAY, "n/a")]])).isEmpty()
 
@@ -134,9 +164,11 @@ def test_failures_are_retried_and_nothing_landed_is_fetched_again(spark, tmp_pat
     def answer(url, earlier):
         if "/dead/" in url:
             raise TimeoutError("timed out")
+        if "/gone/" in url:
+            return 404
         return 503 if "/flaky%20/" in url and not earlier else {"results": []}
 
-    sensors = frame(spark, SENSORS, map(sensor, ["sound", "flaky ", "dead"]))
+    sensors = frame(spark, SENSORS, map(sensor, ["sound", "flaky ", "dead", "gone"]))
     requests = with_source_url(trailing_requests(sensors, NOW, BASE_URL))
     source = fake_source(tmp_path / "calls", answer)
     for _ in range(2):
@@ -144,10 +176,25 @@ def test_failures_are_retried_and_nothing_landed_is_fetched_again(spark, tmp_pat
         assert values(fetch_outcomes(sensors, answers), "sensor_id", "attempts", "error") == [
             ("dead", 3, "TimeoutError: timed out"),
             ("flaky ", 2, None),
+            ("gone", 1, "HTTP 404: try later"),
             ("sound", 1, None),
         ]
-        assert len(set(values(answers, "response_id"))) == 6
-        assert len(list((tmp_path / "calls").iterdir())) == 6
+        assert len(set(values(answers, "response_id"))) == 7
+        assert len(list((tmp_path / "calls").iterdir())) == 7
+
+
+@pytest.mark.parametrize(
+    "header, seconds",
+    [("7", 7), ("86400", 120), ("Fri, 01 Jan 2100 00:00:00 GMT", 120), ("soon", 0), ("", 0)],
+)
+def test_a_connection_waits_as_long_as_it_is_told(monkeypatch, header, seconds):
+    def open_url(request, timeout):
+        raise HTTPError(request.full_url, 429, "slow down", {"Retry-After": header}, None)
+
+    pauses = []
+    monkeypatch.setattr(api, "time", SimpleNamespace(sleep=pauses.append, time=NOW.timestamp))
+    assert HttpSource(API_KEY, open_url=open_url)._get(BASE_URL) == (None, "HTTP 429: slow down")
+    assert pauses == [seconds]
 
 
 def test_a_live_ingest_loads_the_sensors_that_answer(warehouse_of, tmp_path):
@@ -186,6 +233,64 @@ def test_a_sensor_that_outgrows_the_page_is_fetched_whole(warehouse_of, tmp_path
     assert values(warehouse.read(RUNS), "status", "rows_loaded") == [("success", len(readings))]
 
 
+@pytest.mark.parametrize("step", [1, -1], ids=["oldest first", "newest first"])
+def test_overlapping_periods_are_fetched_whole_in_any_order(warehouse_of, tmp_path, step):
+    minute = timedelta(minutes=1)
+    readings = [element(NOW - DAY + n * minute, length=10 * minute) for n in range(1_440)]
+    warehouse = warehouse_of({SENSORS: [sensor()]})
+    source = fake_source(tmp_path / "calls", paged(readings[::step]))
+    ingest_recent(warehouse, LiveRun(source, BASE_URL, started_at=NOW), days=1)
+    assert warehouse.read(READINGS).count() == 1_440
+    assert values(warehouse.read(RUNS), "status", "rows_loaded") == [("success", 1_440)]
+
+
+def test_a_full_page_that_cannot_be_split_fails_the_run(warehouse_of, tmp_path):
+    burst = [element(NOW + n * MICROSECOND) for n in range(1_001)]
+    window = {"datetime_from": NOW, "datetime_to": NOW + timedelta(seconds=3)}
+    warehouse = warehouse_of({SENSORS: [sensor()], OWED: [{"sensor_id": "no2", **window}]})
+    merge = ingest_owed(warehouse, LiveRun(fake_source(tmp_path / "calls", paged(burst)), BASE_URL))
+    assert values(warehouse.read(RUNS), "datetime_from", "status") == [(NOW, "error")]
+    assert warehouse.read(READINGS).count() == 1_000
+    with pytest.raises(LoadError, match="full_page"):
+        merge.require_success()
+
+
+def command(warehouse, monkeypatch, source: HttpSource, name: str, *options: str) -> int:
+    monkeypatch.setattr(cli, "_live_source", lambda _: (source, BASE_URL))
+    return cli.main([name, warehouse.root, "--name", warehouse.name, *options], warehouse.spark)
+
+
+def test_a_killed_live_run_resumes_under_one_ledger_row(warehouse_of, tmp_path, monkeypatch):
+    warehouse = warehouse_of({SENSORS: [sensor()]})
+    source = fake_source(tmp_path / "calls", lambda *_: {"results": [element(NOW)]})
+
+    def kill(*_):
+        raise SystemExit
+
+    with monkeypatch.context() as patch, pytest.raises(SystemExit):
+        patch.setattr("airshed.plans.ingest._finish", kill)
+        command(warehouse, patch, source, "ingest", "--days", "2")
+    ((run_id, status, started_at),) = values(warehouse.read(RUNS), "run_id", "status", "fetched_at")
+    assert status == "running"
+
+    assert command(warehouse, monkeypatch, source, "ingest", "--resume", run_id) == 0
+    ledger = values(warehouse.read(RUNS), "run_id", "status", "datetime_from")
+    assert ledger == [(run_id, "success", started_at - 2 * DAY)]
+    assert values(warehouse.read(READINGS), "run_id", "fetched_at") == [(run_id, started_at)]
+    assert len(list((tmp_path / "calls").iterdir())) == 1
+    with pytest.raises(ValueError, match="No live run"):
+        command(warehouse, monkeypatch, source, "ingest", "--resume", "unheard-of")
+
+
+def test_a_lost_catalogue_page_fails_the_command(warehouse_of, tmp_path, monkeypatch):
+    place = {"country": {"code": "XA"}, "coordinates": {"latitude": 1, "longitude": 2}}
+    pages = {"1": {"results": [{"id": 1, "name": "A", "timezone": "UTC", **place}]}, "2": 403}
+    source = fake_source(tmp_path / "calls", lambda url, _: pages.get(url[-1], {"results": []}))
+    warehouse = warehouse_of({})
+    assert command(warehouse, monkeypatch, source, "catalogue") == 1
+    assert values(warehouse.read(LOCATIONS), "location_id") == ["1"]
+
+
 def test_a_backfill_asks_only_for_incomplete_slices(warehouse_of, tmp_path):
     start, end = at("2026-01-01"), at("2026-02-01")
     stored = hourly("no2", "2026-01-01", [1] * 725)

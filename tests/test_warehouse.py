@@ -9,12 +9,13 @@ from urllib.parse import urlsplit
 
 import pytest
 
+from airshed.cli import main
 from airshed.plans.ingest import merge_deliveries
 from airshed.plans.setup import create_warehouse, sandbox
 from airshed.session import concurrently
 from airshed.sources.folder import TableFolder
 from airshed.sources.scratch import CHECKPOINT_DIR, materialize, scratch_scope, shared_folder
-from airshed.sources.warehouse import Warehouse, weeks_between
+from airshed.sources.warehouse import UnfinishedUpdateError, Warehouse, weeks_between
 from airshed.tables import DELIVERIES, READINGS, SENSORS
 from tests.rows import DAY, FETCHED, at, frame, numbered, reading, sensor, values, write_folder
 
@@ -88,6 +89,25 @@ def test_a_merge_rewrites_only_its_weeks_and_leaves_nothing_aside(spark, warehou
     assert not list(Path(urlsplit(warehouse.root).path).glob("pending/*/*"))
 
 
+def test_a_late_reading_rewrites_one_bucket_of_its_week(spark, tmp_path):
+    root, names = str(tmp_path / "large"), ["no2", *(f"other-{n}" for n in range(39))]
+    created = create_warehouse(spark, root, "large", buckets=8)
+    stored = [reading(name, at(f"{monday} 12:00"), 1) for name in names for monday in MONDAYS]
+    created.overwrite(SENSORS, frame(spark, SENSORS, map(sensor, names)))
+    created.overwrite(READINGS, frame(spark, READINGS, stored))
+
+    warehouse = create_warehouse(spark, root, "large_again")
+    before = set(warehouse.read(READINGS).inputFiles())
+    merge_deliveries(warehouse, late_delivery(spark))
+    assert (len(before), len(before - set(warehouse.read(READINGS).inputFiles()))) == (24, 1)
+    assert values(TableFolder(spark, root).readings, "value") == [1] * 120 + [9]
+
+    warehouse.update(READINGS, lambda rows: rows.where("value = 9"), MONDAYS[2:])
+    assert values(warehouse.read(READINGS), "value") == [1] * 80 + [9]
+    with pytest.raises(ValueError, match="8 buckets"):
+        create_warehouse(spark, root, "large", buckets=2)
+
+
 def test_an_overwrite_leaves_no_old_week_and_an_update_can_empty_one(spark, warehouse_of):
     warehouse = warehouse_of(THREE_WEEKS)
     warehouse.update(READINGS, lambda stored: stored.where("value <> 1"), MONDAYS[:2])
@@ -102,16 +122,26 @@ def stopped_midway(spark, warehouse_of, monkeypatch) -> Warehouse:
     warehouse = warehouse_of(THREE_WEEKS)
 
     def drop_and_stop(self, table, *_):
-        self._clear_week(table, MONDAYS[2])
+        self._clear(table, week=MONDAYS[2])
         raise ConnectionError("the cluster went away")
 
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
         patch.setattr(Warehouse, "_insert", drop_and_stop)
         merge_deliveries(warehouse, late_delivery(spark))
-    assert values(warehouse.read(READINGS), "value") == [0, 1]
+    assert values(spark.table(warehouse.identifier(READINGS)), "value") == [0, 1]
     return create_warehouse(spark, warehouse.root, f"{warehouse.name}_again")
 
 
+def test_a_half_published_table_cannot_be_read_until_it_is_recovered(spark, stopped_midway):
+    place = [stopped_midway.root, "--name", stopped_midway.name]
+    for reader in (stopped_midway, TableFolder(spark, stopped_midway.root)):
+        with pytest.raises(UnfinishedUpdateError, match="raw_readings"):
+            reader.read(READINGS)
+    assert main(["query", "measurement_kpis", stopped_midway.root], spark) == 1
+    assert main(["recover", *place], spark) == 0
+    assert values(TableFolder(spark, stopped_midway.root).readings, "value") == [0, 1, 2, 9]
+
+
 def test_a_rerun_after_a_stop_loses_no_stored_row(spark, stopped_midway):
     merge_deliveries(stopped_midway, late_delivery(spark))
     assert values(stopped_midway.read(READINGS), "value") == [0, 1, 2, 9]
