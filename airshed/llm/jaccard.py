@@ -12,7 +12,9 @@ detection" (2008):
 4. Each pair of blocks is one small unit of work. It filters its pairs of documents by prefix,
    length, position and suffix, verifies each survivor once and hands on one row per document.
 
-No link is ever a row, so a large group of near copies adds evenly spread work but no output.
+No link is ever a row, so a large group of near copies adds evenly spread work but no output. That
+work grows with the square of the group only if the links are to be counted. Otherwise a few pairs
+of its blocks connect the group first, and what is connected is not compared again.
 """
 
 from __future__ import annotations
@@ -35,16 +37,19 @@ from airshed.llm.chunks import CHUNK_BYTES, Chunks
 from airshed.llm.lookups import look_up
 from airshed.llm.set_filters import RankedSets, least_overlap, prefix_lengths
 from airshed.operators.components import with_component
-from airshed.operators.joins import join_lookup
+from airshed.operators.joins import join_lookup, shuffle_partitions
 from airshed.sources.scratch import materialize
 
 BLOCK_DOCUMENTS = 512
 _BLOCK_SHINGLES = 1 << 18
+# Up to so many blocks, comparing all of a family's is cheaper than connecting them first.
+_FEW_BLOCKS = 8
 
 # A ranked shingle holds the magnitude of its frequency above this many bits of its hash.
 _HASH_BITS = 57
 
 _SETS = "doc_id bigint, n_shingles bigint, shared array<bigint>, twin binary, family bigint"
+_LINKS = "a bigint, b bigint, n_links bigint"
 
 
 @dataclass
@@ -112,32 +117,35 @@ def _ranked_sets(shingles: _Shingles, magnitudes: np.ndarray, threshold: Fractio
     )
 
 
-def _blocks(sets: DataFrame, block_documents: int) -> DataFrame:
-    """One document for each class of twins, packed by family. A large family fills many blocks."""
-    length = F.size("shared")
-    needed = F.greatest(F.count("*") / block_documents, F.sum("length") / _BLOCK_SHINGLES)
-    large_families = materialize(
-        sets.select("family", "twin", length.alias("length"))
-        .distinct()
-        .groupBy("family")
-        .agg(F.ceil(needed).alias("n_blocks"))
-        .where(F.col("n_blocks") > 1)
-    )
-    classes = sets.groupBy("twin", "family", "n_shingles").agg(
-        F.min("doc_id").alias("doc_id"),
-        F.count("*").alias("copies"),
-        F.first("shared").alias("shared"),
+def _twin_classes(sets: DataFrame) -> DataFrame:
+    """The first document of each class of twins, with their number."""
+    return (
+        sets.where(F.col("twin").isNotNull())
+        .groupBy("twin", "family", "n_shingles")
+        .agg(
+            F.min("doc_id").alias("doc_id"),
+            F.count("*").alias("copies"),
+            F.first("shared").alias("shared"),
+        )
     )
+
+
+def _blocks(classes: DataFrame, block_documents: int) -> DataFrame:
+    """The classes packed by ``family``. A large one fills many blocks, numbered by ``turn``."""
+    needed = F.greatest(F.count("*") / block_documents, F.sum("n_shingles") / _BLOCK_SHINGLES)
+    sizes = classes.groupBy("family").agg(F.ceil(needed).alias("n_blocks"))
+    large_families = materialize(sizes.where(F.col("n_blocks") > 1))
     turn = F.pmod(F.xxhash64("twin"), F.coalesce("n_blocks", F.lit(1)))
     member = F.struct("doc_id", "twin", "copies", "n_shingles", "shared")
-    return (
+    return materialize(
         join_lookup(classes, large_families, "family", "left", spread_by="twin")
-        .groupBy(F.xxhash64("family", turn).alias("block"))
+        .groupBy("family", turn.alias("turn"))
         .agg(F.collect_list(member).alias("members"))
+        .withColumn("block", F.xxhash64("family", "turn"))
     )
 
 
-def _block_pairs(blocks: DataFrame, threshold: Fraction) -> DataFrame:
+def _block_pairs(blocks: DataFrame, threshold: Fraction, skip_own_family: bool) -> DataFrame:
     """The distinct pairs ``block < other`` whose documents may be similar.
 
     If a shingle is the first that two sets share, their overlap is at most what is left of each
@@ -153,31 +161,22 @@ def _block_pairs(blocks: DataFrame, threshold: Fraction) -> DataFrame:
     prefix = F.slice("shared", 1, (length - whole(size * above - 1, below)).cast("int"))
     reach = whole((F.col("length") - F.col("pos")) * (above + below), above) - size
     postings = (
-        blocks.select("block", F.inline("members"))
-        .select("block", size, length.alias("length"), prefix.alias("prefix"))
-        .select("block", size, "length", F.posexplode("prefix").alias("pos", "shingle"))
-        .groupBy("shingle", "block")
+        blocks.select("family", "block", F.inline("members"))
+        .select("family", "block", size, length.alias("length"), prefix.alias("prefix"))
+        .select("*", F.posexplode("prefix").alias("pos", "shingle"))
+        .groupBy("shingle", "family", "block")
         .agg(F.min(size).alias("least"), F.max(reach).alias("reach"))
     )
-    others = postings.toDF("shingle", "other", "other_least", "other_reach")
-    return (
-        postings.join(others, "shingle")
-        .where("block < other AND least <= other_reach AND other_least <= reach")
-        .select("block", "other")
-        .distinct()
-    )
-
-
-def _tiles(blocks: DataFrame, pairs: DataFrame, partitions: int) -> DataFrame:
-    """The units of work: a block's ``members``, to meet ``others`` or, without any, each other."""
-    content = blocks.select("block", "members")
-    across = (
-        pairs.join(content, "block")
-        .join(content.toDF("other", "others"), "other")
-        .repartition(partitions, "block", "other")
-    )
-    within = blocks.where(F.size("members") > 1).withColumn("others", F.slice("members", 1, 0))
-    return within.select("members", "others").unionByName(across.select("members", "others"))
+    others = postings.toDF("shingle", "other_family", "other", "other_least", "other_reach")
+    if skip_own_family:
+        # Postings first meet whole families, so that a family's own pairs are never formed.
+        families = postings.select("shingle", "family").distinct()
+        foreign = others.join(families, "shingle").where("family <> other_family")
+        met = postings.join(foreign, ["shingle", "family"])
+    else:
+        met = postings.join(others, "shingle")
+    in_reach = met.where("block < other AND least <= other_reach AND other_least <= reach")
+    return in_reach.select("block", "other").distinct()
 
 
 def _link_tile(members: pa.Array, others: pa.Array, threshold: Fraction) -> np.ndarray:
@@ -203,18 +202,52 @@ def _link_tiles(batches: Iterator[pa.RecordBatch], threshold: Fraction) -> Itera
         yield pa.record_batch(list(np.hstack(found)), ["a", "b", "n_links"])
 
 
+def _links(
+    blocks: DataFrame, pairs: DataFrame, threshold: Fraction, also_within: bool
+) -> DataFrame:
+    """Compare the documents of each pair of blocks, and if so asked those within each block."""
+    content = blocks.select("block", "members")
+    tiles = (
+        pairs.join(content, "block")
+        .join(content.toDF("other", "others"), "other")
+        .repartition(shuffle_partitions(blocks), "block", "other")
+        .select("members", "others")
+    )
+    if also_within:
+        nobody = F.slice("members", 1, 0)
+        tiles = tiles.union(blocks.where(F.size("members") > 1).select("members", nobody))
+    return materialize(tiles.mapInArrow(partial(_link_tiles, threshold=threshold), _LINKS))
+
+
+def _with_components(blocks: DataFrame, links: DataFrame) -> DataFrame:
+    classes = blocks.select(F.inline("members"))
+    return with_component(classes.withColumn("vertex", F.col("doc_id")), links)
+
+
+def _connecting_links(blocks: DataFrame, threshold: Fraction, block_documents: int) -> DataFrame:
+    """Links that give the same components as all links, at a cost linear in a group of copies.
+
+    Each block of a family meets its parent in a binary tree. What that connects is packed anew as
+    one family, and then only different families have to meet.
+    """
+    parent = F.xxhash64("family", F.shiftright("turn", 1)).alias("other")
+    tree = blocks.where(F.col("turn") > 0).select("block", parent)
+    early = _links(blocks, tree, threshold, also_within=True)
+    connected = _with_components(blocks, early).withColumn("family", F.col("component"))
+    blocks = _blocks(connected, block_documents)
+    pairs = _block_pairs(blocks, threshold, skip_own_family=True)
+    return early.union(_links(blocks, pairs, threshold, also_within=False))
+
+
 def _class_results(blocks: DataFrame, links: DataFrame) -> DataFrame:
     """Per class of twins, the least id of its component and the links of each of its documents."""
-    classes = blocks.select(F.inline("members")).select(
-        F.col("doc_id").alias("vertex"), "twin", "copies"
-    )
-    labelled = materialize(with_component(classes, links))
-    least = labelled.groupBy("component").agg(F.min("vertex").alias("component_id"))
-    outside = links.groupBy(F.col("a").alias("vertex")).agg(F.sum("n_links").alias("outside"))
+    labelled = materialize(_with_components(blocks, links).drop("shared"))
+    least = labelled.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    outside = links.groupBy(F.col("a").alias("doc_id")).agg(F.sum("n_links").alias("outside"))
     n_links = F.coalesce("outside", F.lit(0)) + F.col("copies") - 1
     return (
-        look_up(labelled, least, ["component"], spread_by="vertex")
-        .join(outside, "vertex", "left")
+        look_up(labelled, least, ["component"], spread_by="doc_id")
+        .join(outside, "doc_id", "left")
         .select("twin", "component_id", n_links.alias("n_links"))
     )
 
@@ -224,13 +257,15 @@ def jaccard_join(
     width: int = 5,
     threshold: float = 0.8,
     *,
+    count_links: bool = True,
     chunk_bytes: int = CHUNK_BYTES,
     block_documents: int = BLOCK_DOCUMENTS,
 ) -> DataFrame:
     """Link the documents whose sets of ``width``-word shingles are at least ``threshold`` alike.
 
     Returns per document ``doc_id``, ``n_shingles``, ``component_id`` (the least id that links lead
-    to, its own included) and ``n_links``. The two sizes change the plan, never the result.
+    to, its own included) and, with ``count_links``, ``n_links``. The two sizes change the plan,
+    never the result.
 
     A to Z are lower-cased. A text of fewer words has them as its one shingle; a null or wordless
     text has none and links with nothing. Rows with one ``doc_id`` are one document, with the
@@ -240,25 +275,25 @@ def jaccard_join(
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("Shingles need a word at least, and the threshold must be in (0, 1].")
     exact = Fraction(threshold).limit_denominator(1_000_000)
-    chunks = Chunks(docs, chunk_bytes)
     sets = materialize(
-        chunks.with_frequencies(
+        Chunks(docs, chunk_bytes).with_frequencies(
             partial(_shingles, width=width), partial(_ranked_sets, threshold=exact), _SETS
         )
     )
-    blocks = materialize(_blocks(sets.where(F.col("twin").isNotNull()), block_documents))
-    links = materialize(
-        _tiles(blocks, _block_pairs(blocks, exact), chunks.count).mapInArrow(
-            partial(_link_tiles, threshold=exact), "a bigint, b bigint, n_links bigint"
-        )
-    )
+    blocks = _blocks(_twin_classes(sets), block_documents)
+    if count_links or blocks.where(F.col("turn") >= _FEW_BLOCKS).isEmpty():
+        pairs = _block_pairs(blocks, exact, skip_own_family=False)
+        links = _links(blocks, pairs, exact, also_within=True)
+    else:
+        links = _connecting_links(blocks, exact, block_documents)
     documents = sets.select("doc_id", "n_shingles", "twin")
-    return look_up(documents, _class_results(blocks, links), ["twin"], spread_by="doc_id").select(
+    result = look_up(documents, _class_results(blocks, links), ["twin"], spread_by="doc_id").select(
         "doc_id",
         "n_shingles",
         F.coalesce("component_id", "doc_id").alias("component_id"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
     )
+    return result if count_links else result.drop("n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -266,6 +301,6 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
 
     Rows without an id or without words always stay. Rows with one id stay or go together.
     """
-    linked = jaccard_join(docs, width, threshold)
+    linked = jaccard_join(docs, width, threshold, count_links=False)
     later = linked.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
     return docs.alias("doc").join(later.alias("later"), F.expr("doc.doc_id = later.doc_id"), "anti")

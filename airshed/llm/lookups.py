@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airshed.operators.joins import shuffle_partitions
+
 
 def look_up(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
     """Left-join ``rows`` to ``lookup``, which has one row per key.
@@ -14,7 +16,6 @@ def look_up(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by:
     A key's rows are dealt over all shuffle partitions by ``spread_by``. Its lookup row is copied
     only to the partitions that got any, so a rare key costs one copy. ``rows`` is read twice.
     """
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), shuffle_partitions(rows)))
     copies = salted.select(*keys, "_salt").distinct().join(lookup, list(keys))
     return salted.join(copies, [*keys, "_salt"], "left").drop("_salt")

@@ -67,6 +67,13 @@ def test_links_and_components_are_those_of_all_pairs(spark, width, threshold, si
     assert by_id(result, *RESULT) == all_pairs(dict(enumerate(texts)), width, Fraction(threshold))
 
 
+def test_components_are_the_same_when_large_groups_are_connected_first(spark):
+    texts = crowded_corpus()
+    result = jaccard_join(numbered(spark, texts), count_links=False, block_documents=4)
+    expected = all_pairs(dict(enumerate(texts)), 5, Fraction(4, 5))
+    assert by_id(result, *result.columns[1:]) == {n: row[:2] for n, row in expected.items()}
+
+
 def test_the_sample_corpus_matches_all_pairs(spark, sample_dir):
     table = pq.read_table(f"{sample_dir}/documents.parquet").to_pydict()
     expected = all_pairs(dict(zip(table["doc_id"], table["text"])), 3, Fraction(9, 10))
