@@ -1,8 +1,8 @@
 """Cutting texts where a tokenizer would cut them anyway, so that each piece is encoded only once.
 
-A *safe boundary* lies before a space that is followed by something other than white space. The
-tokenizers that are accepted here neither normalise nor merge across one, so the tokens of a text
-are those of its pieces, one after another.
+A *safe boundary* lies before a space that is followed by neither white space nor a special token.
+The tokenizers that are accepted here neither normalise nor merge across one, so the tokens of a
+text are those of its pieces, one after another.
 """
 
 from __future__ import annotations
@@ -19,8 +19,9 @@ import pyarrow as pa
 
 from airshed.llm.arrays import byte_view, cut_bytes
 
-# The bytes with which the UTF-8 form of a white-space character can begin.
-_MAY_BE_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+# The bytes with which a special token or the UTF-8 form of a white-space character can begin.
+_TOKEN_OPENERS = b"<["
+_MAY_NOT_BE_WORD = np.isin(np.arange(256), [*_TOKEN_OPENERS, *range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
 # Steps that look no further than a word.
 _LOCAL_NORMALIZERS = {"NFC", "NFD", "Lowercase"}
@@ -54,21 +55,22 @@ def _cuts_at_spaces(step: dict) -> bool:
     return step["type"] in _SPACE_DROPPERS
 
 
+def _stands_alone(token: dict) -> bool:
+    content = token["content"].encode()
+    takes_spaces = token["lstrip"] or token["rstrip"] or b" " in content
+    return content[0] in _TOKEN_OPENERS and not takes_spaces
+
+
 def has_safe_boundaries(definition: str) -> bool:
     """Whether the tokenizer with this JSON ``definition`` is known to respect safe boundaries."""
     parts = json.loads(definition)
     splitters = _steps(parts["pre_tokenizer"], "pretokenizers")
-    return (
-        bool(splitters and _cuts_at_spaces(splitters[0]))
-        and all(
-            step["type"] in _LOCAL_NORMALIZERS or step == _SQUEEZE_SPACES
-            for step in _steps(parts["normalizer"], "normalizers")
-        )
-        and not (splitters[0]["type"] == "ByteLevel" and "Replace" in str(parts["normalizer"]))
-        and not any(
-            token["lstrip"] or token["rstrip"] or " " in token["content"]
-            for token in parts["added_tokens"]
-        )
+    if not splitters or not _cuts_at_spaces(splitters[0]):
+        return False
+    drops_spaces = splitters[0]["type"] != "ByteLevel"
+    return all(map(_stands_alone, parts["added_tokens"])) and all(
+        step["type"] in _LOCAL_NORMALIZERS or (drops_spaces and step == _SQUEEZE_SPACES)
+        for step in _steps(parts["normalizer"], "normalizers")
     )
 
 
@@ -87,7 +89,7 @@ class Pieces:
         is_cut = np.zeros(len(data) + 1, bool)
         if split:
             spaces = np.flatnonzero(data[:-1] == ord(" "))
-            is_cut[spaces[~_MAY_BE_SPACE[data[spaces + 1]]]] = True
+            is_cut[spaces[~_MAY_NOT_BE_WORD[data[spaces + 1]]]] = True
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         coded = cut_bytes(data, cuts).view(pa.string()).dictionary_encode()

@@ -34,8 +34,9 @@ def ids_of(tokenizer: Tokenizer, texts: list[str | None]) -> list[list[int]]:
 
 def tricky_texts() -> list[str]:
     rng = random.Random(14)
-    atoms = [*"     \n\t\r\x0b\x1c\x85\u00a0\u2003\u3000\u200b\u0301aAeΣİß19!.'", "'s", "'LL", "the"]
-    atoms += ["<|endoftext|>", "<|startoftext|>", "</w>", "각", "\u1100", "\u1161", "😀", "“", "。"]
+    atoms = [*"     \n\t\r\x0b\x1c\x85\u00a0\u2003\u3000\u200b\u0301aAeΣİß19!.'", "'s", "'LL"]
+    atoms += ["<|endoftext|>", "<|startoftext|>", "</w>", "the"]
+    atoms += ["각", "\u1100", "\u1161", "😀", "“", "。"]
     texts = ["".join(rng.choices(atoms, k=rng.randrange(25))) for _ in range(4000)]
     anything = [chr(code) for code in range(0x20000) if not 0xD800 <= code < 0xE000]
     texts += ["".join(rng.choices(anything, k=3) + [" "]) * 2 for _ in range(2000)]
