@@ -10,10 +10,9 @@ from __future__ import annotations
 import heapq
 import json
 import re
-from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import cached_property
-from itertools import pairwise
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -24,60 +23,91 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from airshed.llm.arrays import BATCH_BYTES, offsets_of, slices_by_size, text_batches
+from airshed.llm.arrays import BATCH_BYTES, cut_bytes, offsets_of, slices_by_size, text_batches
 from airshed.llm.pieces import Pieces, Remembered, has_safe_boundaries
 from airshed.llm.workers import ship_library
 
 # Scanning for the least rank is quadratic, so longer words keep their ranks in a heap.
-SHORT_WORD = 128
+SHORT_WORD = 48
 
-# A merge is one number: its rank above the id that it makes. No merge has the greatest rank.
-_ID_BITS = 24
-_ID_MASK = (1 << _ID_BITS) - 1
-_NO_MERGE = 1 << (2 * _ID_BITS)
+# The rank of a boundary that no merge deletes, and that of the end of a word.
+_NO_MERGE, _WORD_END = 1 << 30, (1 << 30) + 1
+_UNKNOWN = -1
 
 _UNSUPPORTED = "dropout continuing_subword_prefix byte_fallback ignore_merges fuse_unk".split()
 _TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
 
-type Merges = dict[tuple[int, int], int]
 
+class Merges:
+    """A vocabulary's merges, given by rank as the two ids that they join and the id ``made``."""
 
-def merge_short(parts: list[int], merges: Merges) -> list[int]:
-    """Merge a word's ``parts`` in place.
+    def __init__(self, triples: list[tuple[int, int, int]]) -> None:
+        left, right, self.made = np.array(triples, np.int64).reshape(-1, 3).T
+        pairs = np.append(left << 32 | right, np.iinfo(np.int64).max)
+        self._ranks = np.argsort(pairs)
+        self._pairs = pairs[self._ranks]
 
-    ``ranks[n]`` belongs to the boundary after part n. The leftmost least one is deleted, and only
-    the two beside it need to be looked up again.
+    def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The rank of the boundary between each two ids."""
+        pairs = left << 32 | right
+        at = np.searchsorted(self._pairs, pairs)
+        return np.where(self._pairs[at] == pairs, self._ranks[at], _NO_MERGE)
+
+    @cached_property
+    def rank_of(self) -> dict[tuple[int, int], int]:
+        """The same, one pair at a time."""
+        pairs = (divmod(pair, 1 << 32) for pair in self._pairs[:-1].tolist())
+        return dict(zip(pairs, self._ranks.tolist()))
+
+
+def merge_short(parts: np.ndarray, lengths: np.ndarray, merges: Merges) -> tuple[np.ndarray, ...]:
+    """Merge many words, whose ``parts`` lie end to end, and return their new parts and lengths.
+
+    ``ranks[n]`` belongs to the boundary after part n. Each pass scans every word for its leftmost
+    least rank and deletes that boundary, after which only the two beside it are looked up again.
     """
-    ranks = [merges.get(pair, _NO_MERGE) for pair in pairwise(parts)]
-    while ranks and (least := min(ranks)) != _NO_MERGE:
-        at = ranks.index(least)
-        parts[at] = merged = least & _ID_MASK
-        del parts[at + 1], ranks[at]
-        if at:
-            ranks[at - 1] = merges.get((parts[at - 1], merged), _NO_MERGE)
-        if at < len(ranks):
-            ranks[at] = merges.get((merged, parts[at + 1]), _NO_MERGE)
-    return parts
+    parts, lengths, words = parts.copy(), lengths.copy(), np.flatnonzero(lengths)
+    ranks = merges.ranks(parts, np.roll(parts, -1))
+    ranks[np.cumsum(lengths[words]) - 1] = _WORD_END
+    while True:
+        starts = offsets_of(lengths[words])[:-1]
+        least = np.minimum.reduceat(ranks << 32 | np.arange(len(ranks)), starts)
+        merging = least >> 32 < _NO_MERGE
+        if not merging.any():
+            return parts, lengths
+        at = least[merging] & 0xFFFFFFFF
+        parts[at + 1] = merges.made[ranks[at]]
+        parts, ranks = np.delete(parts, at), np.delete(ranks, at)
+        lengths[words[merging]] -= 1
+        at -= np.arange(len(at))
+        beside = np.concatenate([at - 1, at])
+        beside = beside[ranks[beside] != _WORD_END]
+        ranks[beside] = merges.ranks(parts[beside], parts[beside + 1])
 
 
 def merge_long(parts: list[int], merges: Merges) -> list[int]:
-    """The result of ``merge_short`` in n log n steps: parts are unlinked instead of deleted."""
-    slots: list[int | None] = [None, *parts, None]
+    """Merge one word in n log n steps. Parts keep their places, and those used up are unknown."""
+    slots = [_UNKNOWN, *parts, _UNKNOWN]
     before, after = list(range(-1, len(slots) - 1)), list(range(1, len(slots) + 1))
 
     def rank_after(at: int) -> int:
-        return merges.get((slots[at], slots[after[at]]), _NO_MERGE)
+        return merges.rank_of.get((slots[at], slots[after[at]]), _NO_MERGE)
 
     heap = sorted((rank_after(at), at) for at in range(len(slots) - 1))
     while heap[0][0] != _NO_MERGE:
         least, at = heapq.heappop(heap)
         if least == rank_after(at):
-            slots[at], slots[after[at]] = least & _ID_MASK, None
+            slots[at], slots[after[at]] = int(merges.made[least]), _UNKNOWN
             after[at] = after[after[at]]
             before[after[at]] = at
             for changed in (before[at], at):
                 heapq.heappush(heap, (rank_after(changed), changed))
-    return [part for part in slots if part is not None]
+    return slots[1:-1]
+
+
+def _without_unknown(parts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    is_known = parts != _UNKNOWN
+    return parts[is_known], np.diff(offsets_of(is_known)[offsets_of(lengths)])
 
 
 def _byte_of_character() -> dict[str, int]:
@@ -98,6 +128,7 @@ class BytePairCodec:
             self._model["type"] != "BPE"
             or any(self._model.get(option) for option in _UNSUPPORTED)
             or any(token[option] for token in parts["added_tokens"] for option in _TOKEN_OPTIONS)
+            or not parts["pre_tokenizer"]
             or (decoder and decoder["type"] != "ByteLevel")
         ):
             raise ValueError(f"{path} is not a plain word-end or byte-level BPE tokenizer.")
@@ -110,21 +141,16 @@ class BytePairCodec:
     @cached_property
     def _merges(self) -> Merges:
         ids, listed = self._model["vocab"], self._model["merges"]
-        pairs = enumerate(pair.split(" ") if isinstance(pair, str) else pair for pair in listed)
-        return {(ids[a], ids[b]): rank << _ID_BITS | ids[a + b] for rank, (a, b) in pairs}
+        pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in listed)
+        return Merges([(ids[left], ids[right], ids[left + right]) for left, right in pairs])
 
     @cached_property
-    def _words(self) -> Callable[[str], list[str]]:
-        steps = Tokenizer.from_str(self._steps)
-        normalize = steps.normalizer.normalize_str if steps.normalizer is not None else str
-        if steps.pre_tokenizer is None:
-            return lambda text: [normalize(text)]
-        split = steps.pre_tokenizer.pre_tokenize_str
-        return lambda text: [word for word, _ in split(normalize(text))]
+    def _library(self) -> Tokenizer:
+        return Tokenizer.from_str(self._steps)
 
     @cached_property
     def _packed_ids(self) -> Remembered[bytes]:
-        return Remembered(lambda pieces: [self._encode_piece(piece) for piece in pieces])
+        return Remembered(self._encode_pieces)
 
     @cached_property
     def _spellings(self) -> pa.Array:
@@ -137,24 +163,54 @@ class BytePairCodec:
             spellings[number] = bytes(map(byte_of.get, token)) if is_bytes else token.encode()
         return pa.array(spellings, pa.binary())
 
-    def _encode_word(self, word: str) -> list[int]:
-        ids = self._model["vocab"]
-        symbols = [*word[:-1], word[-1] + (self._model["end_of_word_suffix"] or "")]
-        parts = list(map(ids.get, symbols))
-        if None in parts:
-            unknown = ids.get(self._model["unk_token"])
-            parts = [ids.get(one, unknown) for one in symbols if one in ids or unknown is not None]
-        return (merge_short if len(parts) <= SHORT_WORD else merge_long)(parts, self._merges)
-
-    def _encode_piece(self, piece: str) -> bytes:
-        ids = array("i")
-        for stretch in self._added_pattern.split(piece):
-            if stretch in self._added:
-                ids.append(self._added[stretch])
-            elif stretch:
-                for word in self._words(stretch):
-                    ids.fromlist(self._encode_word(word))
-        return ids.tobytes()
+    def _normalized(self, stretches: list[str]) -> list[str]:
+        if (normalizer := self._library.normalizer) is None:
+            return stretches
+        if self._splits:
+            # Such a normaliser does not look across a zero character, and one call is faster.
+            groups = ("\0".join(group) for group in batched(stretches, 256))
+            together = "\0".join(map(normalizer.normalize_str, groups)).split("\0")
+            if len(together) == len(stretches):
+                return together
+        return list(map(normalizer.normalize_str, stretches))
+
+    def _symbols(self, words: list[str], lengths: np.ndarray) -> np.ndarray:
+        """The id of each character of ``words``; that of a word's last may carry a suffix."""
+        ids, endings = self._model["vocab"], ("", self._model["end_of_word_suffix"] or "")
+        codes = 2 * np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)
+        codes[np.cumsum(lengths) - 1] += 1
+        table = np.full(codes.max(initial=0) + 1, ids.get(self._model["unk_token"], _UNKNOWN))
+        for code in np.flatnonzero(np.bincount(codes)):
+            table[code] = ids.get(chr(code // 2) + endings[code % 2], table[code])
+        return table[codes]
+
+    def _encode_plain(self, stretches: list[str]) -> list[bytes]:
+        """The packed ids of texts without special tokens."""
+        split = self._library.pre_tokenizer.pre_tokenize_str
+        words, firsts = [], [0]
+        for stretch in self._normalized(stretches):
+            words += [word for word, _ in split(stretch)]
+            firsts.append(len(words))
+        lengths = np.fromiter(map(len, words), np.int64, len(words))
+        parts, lengths = _without_unknown(self._symbols(words, lengths), lengths)
+        is_long = lengths > SHORT_WORD
+        for start, length in zip(offsets_of(lengths)[:-1][is_long], lengths[is_long]):
+            word = parts[start : start + length]
+            word[:] = merge_long(word.tolist(), self._merges)
+        parts, lengths = merge_short(*_without_unknown(parts, lengths), self._merges)
+        packed = cut_bytes(parts.astype(np.int32), offsets_of(lengths)[firsts])
+        return packed.to_numpy(zero_copy_only=False).tolist()
+
+    def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
+        # Plain stretches and special tokens take turns.
+        cut = list(map(self._added_pattern.split, pieces))
+        plain = iter(self._encode_plain([stretch for one in cut for stretch in one[::2]]))
+
+        def joined(stretches: list[str]) -> bytes:
+            specials = (np.int32(self._added[token]).tobytes() for token in stretches[1::2])
+            return next(plain) + b"".join(special + next(plain) for special in specials)
+
+        return [next(plain) if len(one) == 1 else joined(one) for one in cut]
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text. Special tokens' strings become their ids; none is added."""
