@@ -25,19 +25,26 @@ class _Lookup:
     rows: DataFrame = field(compare=False)
 
 
+def broadcast_bytes(*columns: str) -> Column:
+    """An aggregate: what these columns of the rows would take in memory."""
+    text = F.concat_ws("", *(F.col(name).cast("string") for name in columns))
+    return F.sum(F.octet_length(text) + _FIELD_OVERHEAD * len(columns))
+
+
+def broadcast_limit(rows: DataFrame) -> int:
+    """The most bytes that may be broadcast in the session of ``rows``."""
+    return int(rows.sparkSession.conf.get(MAX_BROADCAST_BYTES, str(_DEFAULT_MAX_BYTES)))
+
+
 @lru_cache(maxsize=64)
 def _measured_bytes(lookup: _Lookup) -> int:
-    rows = lookup.rows
-    text = F.concat_ws("", *(F.col(name).cast("string") for name in rows.columns))
-    row_bytes = F.octet_length(text) + _FIELD_OVERHEAD * len(rows.columns)
-    return rows.agg(F.sum(row_bytes)).first()[0] or 0
+    return lookup.rows.agg(broadcast_bytes(*lookup.rows.columns)).first()[0] or 0
 
 
 def fits_broadcast(lookup: DataFrame) -> bool:
     """Measure ``lookup``, once. File sizes would not do, since Parquet shrinks it manyfold."""
-    allowed = int(lookup.sparkSession.conf.get(MAX_BROADCAST_BYTES, str(_DEFAULT_MAX_BYTES)))
     identity = _Lookup(lookup.semanticHash(), hash(frozenset(lookup.inputFiles())), lookup)
-    return _measured_bytes(identity) <= allowed
+    return _measured_bytes(identity) <= broadcast_limit(lookup)
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Callable, Collection
 from datetime import date, timedelta
-from itertools import product
+from functools import reduce
+from itertools import accumulate, product
 
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from airshed.operators.joins import fits_broadcast
+from airshed.operators.joins import broadcast_bytes, broadcast_limit, shuffle_partitions
 from airshed.sources import files
 from airshed.tables import CORE_TABLES, LAYERS, MART, Table
 
@@ -21,6 +23,8 @@ _BUCKETS_MARKER = "_BUCKETS-"
 
 # Rows of up to so many weeks are written from where they are, without a shuffle.
 _MAX_FILES_PER_TASK = 4
+# The rows that a broadcast of keys can meet are few enough for so many tasks.
+_SPARSE_SHARES = 4
 
 
 class UnfinishedUpdateError(RuntimeError):
@@ -246,25 +250,35 @@ class Warehouse:
         """Let ``combine`` reduce the stored and incoming rows of each key of a weekly table.
 
         Only the partitions that ``incoming`` falls into are touched, and their weeks are returned.
-        If the incoming keys are few enough to broadcast, the stored rows of other keys are copied
-        without a shuffle.
+        Where the incoming keys are few enough to broadcast, as in the weeks of late readings, the
+        other stored rows are copied without a shuffle. For the rest, one shuffle serves both the
+        grouping and the layout of the new files.
         """
         self._begin_write(table)
         partition, key = list(self._partition(table)), list(table.key)
-        incoming = self._with_partition(table, incoming)
-        touched = incoming.select(partition).distinct().collect()
+        incoming, place = self._with_partition(table, incoming), F.concat_ws("/", *partition)
+        per_place = incoming.groupBy(WEEK, place.alias("place"))
+        sizes = per_place.agg(broadcast_bytes(*key).alias("size"))
+        touched = sorted(sizes.collect(), key=lambda row: row.size)
+        totals = accumulate(row.size for row in touched)
+        n_sparse = bisect_right(list(totals), broadcast_limit(incoming))
+        is_sparse = place.isin([row.place for row in touched[:n_sparse]])
+        dense = [row.place for row in touched[n_sparse:]]
+
         weeks = sorted({row[WEEK] for row in touched})
         stored = self._scan(table, weeks)
-        if BUCKET in partition:
-            names = [f"{week}/{bucket}" for week, bucket in touched]
-            stored = stored.where(F.concat_ws("/", *partition).isin(names))
-
-        unchanged, keys = stored.limit(0), incoming.select(key)
-        if fits_broadcast(keys):
-            unchanged = stored.join(F.broadcast(keys), key, "left_anti")
-            stored = stored.join(F.broadcast(keys), key, "left_semi")
-        merged = self._rebalanced(table, combine(stored.unionByName(incoming).groupBy(*key)))
-        self._replace_safely(table, unchanged.unionByName(merged))
+        few_keys = F.broadcast(incoming.where(is_sparse).select(key))
+        unmet = stored.where(is_sparse).join(few_keys, key, "left_anti")
+        met = stored.where(is_sparse).join(few_keys, key, "left_semi")
+        dense_shares = -(-shuffle_partitions(incoming) // max(len(dense), 1))
+        shares = F.when(is_sparse, _SPARSE_SHARES).otherwise(dense_shares)
+        by_key = (
+            reduce(DataFrame.unionByName, [met, stored.where(place.isin(dense)), incoming])
+            .withColumn("_share", F.pmod(F.xxhash64(*key), shares))
+            .repartition(*partition, "_share")
+            .groupBy(*partition, "_share", *key)
+        )
+        self._replace_safely(table, table.conform(unmet).union(table.conform(combine(by_key))))
         return weeks
 
     def recover(self, *tables: Table) -> None:

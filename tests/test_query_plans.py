@@ -23,7 +23,7 @@ from airshed.sources.folder import TableFolder
 from airshed.sources.warehouse import Warehouse
 from airshed.tables import DELIVERIES, READINGS, SENSORS
 from tests.network import STORED, delivery
-from tests.rows import frame, sensor
+from tests.rows import frame, sensor, values
 
 # Sizes at which the sample's rules can be broadcast and its sensors and locations cannot.
 ONLY_RULES_FIT = {"spark.sql.autoBroadcastJoinThreshold": "-1", MAX_BROADCAST_BYTES: "960"}

@@ -10,6 +10,7 @@ from urllib.parse import urlsplit
 import pytest
 
 from airshed.cli import main
+from airshed.operators.joins import MAX_BROADCAST_BYTES
 from airshed.plans.ingest import merge_deliveries
 from airshed.plans.setup import create_warehouse, sandbox
 from airshed.session import concurrently
@@ -17,7 +18,18 @@ from airshed.sources.folder import TableFolder
 from airshed.sources.scratch import CHECKPOINT_DIR, materialize, scratch_scope, shared_folder
 from airshed.sources.warehouse import UnfinishedUpdateError, Warehouse, weeks_between
 from airshed.tables import DELIVERIES, READINGS, SENSORS
-from tests.rows import DAY, FETCHED, at, frame, numbered, reading, sensor, values, write_folder
+from tests.rows import (
+    DAY,
+    FETCHED,
+    at,
+    frame,
+    hourly,
+    numbered,
+    reading,
+    sensor,
+    values,
+    write_folder,
+)
 
 MONDAYS = [date(2026, 5, 4), date(2026, 5, 11), date(2026, 5, 18)]
 THREE_WEEKS = {
@@ -108,6 +120,14 @@ def test_a_late_reading_rewrites_one_bucket_of_its_week(spark, tmp_path):
         create_warehouse(spark, root, "large", buckets=2)
 
 
+def test_a_merge_may_broadcast_some_weeks_and_shuffle_others(spark, configure, warehouse_of):
+    warehouse = warehouse_of(THREE_WEEKS)
+    log = hourly("no2", "2026-05-04 01:00", [7]) + hourly("no2", "2026-05-18", [8] * 30)
+    configure({MAX_BROADCAST_BYTES: "200"})
+    merge_deliveries(warehouse, frame(spark, DELIVERIES, numbered(log, "delivery_id")))
+    assert values(warehouse.read(READINGS), "value") == [0, 1, 7] + [8] * 30
+
+
 def test_an_overwrite_leaves_no_old_week_and_an_update_can_empty_one(spark, warehouse_of):
     warehouse = warehouse_of(THREE_WEEKS)
     warehouse.update(READINGS, lambda stored: stored.where("value <> 1"), MONDAYS[:2])
