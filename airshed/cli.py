@@ -1,10 +1,10 @@
-"""The command line: one subcommand per job. The exit status is 1 if a load or a check has failed."""
+"""The command line: one subcommand per job. The exit status is 1 if a load or a check fails."""
 
 from __future__ import annotations
 
 import logging
 import os
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, BooleanOptionalAction, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, time, timezone
 from functools import partial
@@ -110,7 +110,8 @@ def _ingest_step(spark: SparkSession, options: Namespace) -> scheduled.Ingest:
 
 def _create(spark: SparkSession, options: Namespace) -> None:
     """Create the layers, tables and views, keeping any stored data."""
-    warehouse = setup.create_warehouse(spark, options.root, options.name, buckets=options.buckets)
+    settings = {"buckets": options.buckets, "delivery_log": options.delivery_log}
+    warehouse = setup.create_warehouse(spark, options.root, options.name, **settings)
     if options.take_over:
         setup.import_tables(warehouse, TableFolder(spark, options.take_over), tables.BASE_TABLES)
     setup.table_counts(warehouse).show(truncate=False)
@@ -290,6 +291,7 @@ def _parser() -> ArgumentParser:
 
     create = add("create", _create)
     create.add_argument("--buckets", type=int, help="parts per week of a new staging table")
+    create.add_argument("--delivery-log", action=BooleanOptionalAction, help="streams follow it")
     create.add_argument(
         "--take-over", metavar="FOLDER", help="replace readings, runs and dimensions with these"
     )

@@ -90,6 +90,7 @@ def ingest_delivery_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each run loaded per sensor, by the delivery log and the quarantine that ingest keeps."""
     data = TableFolder(spark, data_dir)
     warehouse = sandbox(data, link=[SENSORS], copy=[READINGS])
+    warehouse.declare(log.DELIVERY_LOG)
     ingest.ingest_responses(warehouse, data.responses)
     refused, logged = warehouse.read(quarantine_of(RESPONSES)), warehouse.read(log.DELIVERY_LOG)
     return log.loads_per_sensor(data.read(RESPONSES), refused, logged, data.readings)

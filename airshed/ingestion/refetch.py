@@ -67,9 +67,8 @@ def owed_windows(parsed: DataFrame, runs: DataFrame, sensors: DataFrame) -> Data
     """
     windows = materialize(_run_windows(parsed, runs))
     fault = F.when(F.col("reason").isNotNull(), "refused").when(is_full_page(), "full_page")
-    answers = materialize(
-        parsed.select("run_id", "sensor_id", fault.alias("fault")).distinct().join(windows, "run_id")
-    )
+    outcomes = parsed.select("run_id", "sensor_id", fault.alias("fault")).distinct()
+    answers = materialize(outcomes.join(windows, "run_id"))
     owed = (
         _outside(answers.where(F.col("fault").isNull()), sensors.select("sensor_id"))
         .withColumn("asked", _asked_for(windows))

@@ -108,10 +108,12 @@ def screen_responses(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
 
 
 def log_deliveries(warehouse: Warehouse, parsed: DataFrame) -> None:
-    """Append the readings of screened responses to the delivery log, unless they are in it.
+    """Append the readings of screened responses that the delivery log lacks, if one is kept.
 
     Their ids are noted as taken before they are used, so a stop can waste ids but not repeat one.
     """
+    if not warehouse.holds(DELIVERY_LOG):
+        return
     readings = flatten(parsed.dropDuplicates(list(RESPONSES.key)))
     missing = warehouse.missing(DELIVERY_LOG, readings, weeks_of(DELIVERY_LOG, parsed))
     numbered = with_position(missing, LOG_ORDER)

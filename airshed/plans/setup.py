@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from airshed import tables
 from airshed.compliance.exceedances import report_statement
+from airshed.ingestion.log import DELIVERY_LOG
 from airshed.marts.daily import LABELLED_DAILY_STATS
 from airshed.plans.backlog import note_everything
 from airshed.session import concurrently
@@ -29,13 +30,17 @@ def create_warehouse(
     name: str = "airshed",
     links: Mapping[Table, str] | None = None,
     buckets: int | None = None,
+    delivery_log: bool | None = None,
 ) -> Warehouse:
     """Open the warehouse under ``root``, creating whatever layer, table or view is missing.
 
     Stored data is kept. ``links`` names tables that are read in place from other Parquet files.
-    ``buckets`` divides the weeks of a new warehouse's staging table.
+    ``buckets`` divides the weeks of a new warehouse's staging table. A new warehouse keeps a
+    ``delivery_log`` unless told not to, and an older one starts one only if told to.
     """
     warehouse = Warehouse(spark, root, name, buckets)
+    if delivery_log or (delivery_log is None and not warehouse.holds(tables.READINGS)):
+        warehouse.declare(DELIVERY_LOG)
     for table, location in (links or {}).items():
         warehouse.link(table, location)
     for table in tables.CORE_TABLES:
@@ -68,13 +73,15 @@ def sandbox(
 ) -> Warehouse:
     """A new warehouse in the shared scratch folder, for running jobs that leave ``folder`` alone.
 
-    Tables that a job only reads are linked; those that it changes have to be copied.
+    Tables that a job only reads are linked; those that it changes have to be copied. No stream
+    follows a sandbox, so it starts without a delivery log.
     """
     warehouse = create_warehouse(
         folder.spark,
         new_folder(folder.spark),
         name=f"sandbox_{uuid4().hex}",
         links={table: folder.location(table) for table in link},
+        delivery_log=False,
     )
 
     def drop_databases() -> None:
