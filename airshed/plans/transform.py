@@ -48,9 +48,14 @@ def rebuild_daily(warehouse: Warehouse, local: DataFrame) -> None:
 
 def transform(warehouse: Warehouse) -> None:
     """Rebuild both marts from the staging table; nothing of an earlier build survives."""
-    rebuild_fact(warehouse)
-    warehouse.recover(LOCATIONS)
-    rebuild_daily(warehouse, localise_fact(warehouse.read(FACT), warehouse.read(LOCATIONS)))
+    inputs = (READINGS, SENSORS, LOCATIONS)
+    warehouse.recover(*inputs)
+    note_everything(warehouse)
+    concurrently(
+        warehouse.spark,
+        lambda: rebuild_fact(warehouse),
+        lambda: rebuild_daily(warehouse, localise_readings(*map(warehouse.read, inputs))),
+    )
 
 
 def harmonise(warehouse: Warehouse, factors: DataFrame) -> None:
