@@ -6,10 +6,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airshed.compliance.rules import ALLOWANCE, EIGHT_HOURS, beyond_allowance, rules_for
-from airshed.functions.clock import MICROS_PER_HOUR, add_hours, utc_date
+from airshed.functions.clock import MICROS_PER_HOUR, SECONDS_PER_HOUR, add_hours, utc_date
 from airshed.functions.means import float_mean, precise_mean
 from airshed.functions.readings import has_value
+from airshed.operators.joins import broadcast_if_small
 from airshed.operators.series import SERIES
+from airshed.operators.slices import ROWS_PER_SLICE
+from airshed.sources.scratch import materialize
 
 OZONE = "o3"
 
@@ -17,31 +20,71 @@ OZONE = "o3"
 LOOKBACK_HOURS = 7
 
 
-def rolling_totals(fact: DataFrame) -> DataFrame:
-    """For each reading with a value, the ``total`` and number ``n`` of values in its window.
-
-    The window holds its series from seven hours earlier to its ``period_from``, both included.
+def _rolled(rows: DataFrame, *apart: str, with_ends: bool = True) -> DataFrame:
+    """Replace ``total`` and ``n`` by their sums over the window, among rows equal in ``apart``.
 
     Each UTC ``day`` is worked on alone, with a copy of the previous evening. A window is the
-    difference of two running sums, so its cost does not depend on how many readings it holds.
+    difference of two running sums, so its cost does not depend on how many rows it holds.
     """
     own_day = utc_date("period_from")
     last_day_reached = utc_date(add_hours("period_from", LOOKBACK_HOURS))
-    by_time = Window.partitionBy(*SERIES, "day").orderBy("micros")
-    until_now = by_time.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    expired = by_time.rangeBetween(Window.unboundedPreceding, -LOOKBACK_HOURS * MICROS_PER_HOUR - 1)
+    by_time = Window.partitionBy(*SERIES, "day", *apart).orderBy("micros")
+    inset, first = int(not with_ends), -LOOKBACK_HOURS * MICROS_PER_HOUR
+    until_now = by_time.rangeBetween(Window.unboundedPreceding, -inset)
+    expired = by_time.rangeBetween(Window.unboundedPreceding, first + inset - 1)
 
-    def in_window(measure: Column) -> Column:
-        return measure.over(until_now) - F.coalesce(measure.over(expired), F.lit(0))
+    def in_window(name: str) -> Column:
+        return F.zeroifnull(F.sum(name).over(until_now)) - F.zeroifnull(F.sum(name).over(expired))
 
     return (
-        fact.where(has_value())
-        .select(*SERIES, "period_from", "value", F.unix_micros("period_from").alias("micros"))
+        rows.withColumn("micros", F.unix_micros("period_from"))
         .withColumn("day", F.explode(F.array_distinct(F.array(own_day, last_day_reached))))
-        .withColumns({"total": in_window(F.sum("value")), "n": in_window(F.count("value"))})
+        .withColumns({"total": in_window("total"), "n": in_window("n")})
         .where(F.col("day") == own_day)
-        .drop("value", "micros")
+        .drop("micros", *apart)
+    )
+
+
+def _rolled_by_seconds(rows: DataFrame) -> DataFrame:
+    """The same for series with too many readings a day for one task.
+
+    A window's first and last second are exactly the look-back apart, so seconds that far apart are
+    rolled together and away from all others. The whole seconds between them come from their totals.
+    """
+    second = F.unix_seconds("period_from")
+    seconds = rows.groupBy(*SERIES, F.timestamp_seconds(second).alias("period_from")).agg(
+        F.sum("total").alias("total"), F.sum("n").alias("n")
+    )
+    between = _rolled(seconds, with_ends=False).select(
+        *SERIES, second.alias("second"), F.struct("total", "n").alias("between")
+    )
+    phase = F.pmod(second, LOOKBACK_HOURS * SECONDS_PER_HOUR)
+    ends = _rolled(rows.withColumn("phase", phase), "phase")
+    return (
+        ends.withColumn("second", second)
+        .join(between, [*SERIES, "second"])
+        .withColumns({name: F.col(name) + F.col("between")[name] for name in ("total", "n")})
+        .withColumn("total", F.col("total").cast(ends.schema["total"].dataType))
+        .select(ends.columns)
+    )
+
+
+def rolling_totals(fact: DataFrame, rows_per_task: int = ROWS_PER_SLICE) -> DataFrame:
+    """For each reading with a value, the ``total`` and number ``n`` of values in its window.
+
+    The window holds its series from seven hours earlier to its ``period_from``, both included.
+    Series with more than ``rows_per_task`` readings on some day are counted out first and split.
+    """
+    rows = fact.where(has_value()).select(
+        *SERIES, "period_from", F.col("value").alias("total"), F.lit(1).alias("n")
     )
+    days = rows.groupBy(*SERIES, utc_date("period_from")).count()
+    crowded = days.where(F.col("count") > rows_per_task).select(SERIES)
+    if crowded.isEmpty():
+        return _rolled(rows)
+    crowded = broadcast_if_small(materialize(crowded.distinct()))
+    split = _rolled_by_seconds(rows.join(crowded, SERIES, "left_semi"))
+    return _rolled(rows.join(crowded, SERIES, "left_anti")).union(split)
 
 
 def daily_peaks(fact: DataFrame, parameter: str = OZONE) -> DataFrame:

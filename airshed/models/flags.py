@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airshed.functions.clock import epoch_hour, floor_div
 from airshed.functions.readings import has_value
 from airshed.models.fitting import fit_logistic, probability
-from airshed.operators.series import label_readings
+from airshed.operators.joins import join_lookup
 from airshed.sources.scratch import materialize
 
 # Loggers report a failure with values such as -999 and 9999.
@@ -28,8 +28,15 @@ def flag_examples(readings: DataFrame, sensors: DataFrame) -> DataFrame:
     """The readings with a value and a known sensor, with yes-or-no features that use no flag."""
     value = F.col("value")
     level = F.when(value.between(0, HIGHEST_PLAUSIBLE), F.log1p(value))
-    block = Window.partitionBy("sensor_id", floor_div(epoch_hour("period_from"), BLOCK_HOURS))
-    others = F.try_divide(F.sum(level).over(block) - level, F.count(level).over(block) - 1)
+    block = F.struct("sensor_id", floor_div(epoch_hour("period_from"), BLOCK_HOURS).alias("number"))
+    valued = readings.where(has_value()).withColumn("block", block)
+    # Totals that are joined back, unlike a window, let a fast sensor's block span many tasks.
+    blocks = materialize(
+        valued.groupBy("block")
+        .agg(F.sum(level).alias("total"), F.count(level).alias("n"))
+        .join(sensors, F.col("block.sensor_id") == sensors["sensor_id"], "left_semi")
+    )
+    others = F.try_divide(F.col("total") - level, F.col("n") - 1)
     features = [
         value < 0,
         ~value.between(LOWEST_PLAUSIBLE, HIGHEST_PLAUSIBLE),
@@ -37,7 +44,7 @@ def flag_examples(readings: DataFrame, sensors: DataFrame) -> DataFrame:
         *(F.col("spike") > step for step in SPIKE_STEPS),
     ]
     return materialize(
-        label_readings(readings.where(has_value()), sensors)
+        join_lookup(valued, blocks, "block")
         .withColumn("spike", level - others)
         .select(
             *_READING,

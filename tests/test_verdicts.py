@@ -124,6 +124,20 @@ def test_a_rolling_window_reaches_back_exactly_seven_hours_across_new_year(spark
     )
 
 
+@pytest.mark.parametrize("rows_per_task", [5, 1_000])
+def test_rolling_windows_do_not_depend_on_how_a_series_is_split(spark, rows_per_task):
+    steps = [n * MICROSECOND for n in (-1_000_000, -1, 0, 1, 500_000, 999_999, 1_000_000)]
+    moments = [at("2025-12-31 10:00") + n * HOUR + step for n in (0, 3, 7, 14) for step in steps]
+    readings = [reading("o3", moment, n * n) for n, moment in enumerate(moments)]
+    expected = [("no2", moments[0], 1, 1)]
+    for end in moments:
+        inside = [n * n for n, moment in enumerate(moments) if end - 7 * HOUR <= moment <= end]
+        expected.append(("o3", end, sum(inside), len(inside)))
+    fact = fact_of(spark, [*readings, reading("no2", moments[0], 1)])
+    windows = rolling.rolling_totals(fact, rows_per_task)
+    assert values(windows, "parameter_name", "period_from", "total", "n") == expected
+
+
 def test_the_earliest_of_exactly_equal_peaks_wins(spark):
     readings = hourly("o3", "2026-05-01 00:00", ["0.1"] * 12)
     peaks = rolling.daily_peaks(fact_of(spark, readings))
