@@ -189,7 +189,7 @@ _SECRET_VALUE = r"""(?=[^\s"',;]{0,255}\d)[^\s"',;]{7,255}\w(?![^\s"',;]{0,255}\
 type _Form = Sequence[tuple[str, str, str]]
 
 _NUMBERS: list[_Form] = [
-    [("", "card", r"[2-6]\d{3}(?:\d{10,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{5})")],
+    [("", "card", r"(?<!\d\.)[2-6]\d{3}(?:\d{10,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{5})")],
     [("", "ipv4", rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)")],
     [("", "national_id", r"\d{3}-\d\d-\d{4}")],
     [(f"(?:{_COUNTRY_CODE})?", "phone", r"(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}")],
