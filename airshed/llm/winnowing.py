@@ -29,9 +29,9 @@ MODULUS = (1 << 55) - 55
 BASE = 251
 
 
-def _starts(values: Column, width: int) -> Column:
-    """The elements at which ``width`` consecutive ones begin; the first, if there are fewer."""
-    return F.slice(values, 1, F.greatest(F.size(values) - (width - 1), F.lit(1)))
+def _fitting(values: Column, width: int) -> Column:
+    """At how many elements ``width`` consecutive ones begin; at one, if there are fewer."""
+    return F.greatest(F.size(values) - (width - 1), F.lit(1))
 
 
 def rolling_hashes(codes: Column, k: int = K) -> Column:
@@ -48,30 +48,40 @@ def rolling_hashes(codes: Column, k: int = K) -> Column:
         rolled = known
         for step in range(1, k):
             rolled = F.zip_with(rolled, F.slice(known, step + 1, F.size(known)), roll)
-        return F.slice(rolled, 1, F.size(_starts(known, k)))
+        return F.slice(rolled, 1, _fitting(known, k))
 
     return let(codes, hashes)
 
 
 def select_marks(hashes: Column, window: int = WINDOW) -> Column:
-    """The rightmost least of each ``window`` hashes, once each, as ``position`` and ``hash``."""
+    """The rightmost least of each ``window`` hashes, once each, as ``position`` and ``hash``.
 
-    def marks(backwards: Column) -> Column:
-        def least_from(_: Column, start: Column) -> Column:
-            return start + let(
-                F.slice(backwards, start + 1, window),
-                lambda some: F.array_position(some, F.array_min(some)).cast("int"),
-            )
+    Hashes are ranked by their upper 31 bits. With the position subtracted below those, a window's
+    mark is a plain minimum, and the minima of windows give those of windows twice as wide.
+    """
+
+    def stamped(value: Column, position: Column) -> Column:
+        return F.shiftleft(F.shiftright(value, MODULUS.bit_length() - 31), 32) - position
+
+    def widened(least: Column, step: int) -> Column:
+        def with_later(known: Column) -> Column:
+            later = F.slice(known, step + 1, F.size(known))
+            return F.zip_with(known, later, lambda one, other: F.least(one, other))
+
+        return let(least, with_later)
 
-        def mark(from_end: Column) -> Column:
-            position = F.size(backwards) - from_end
-            return F.struct(position.alias("position"), backwards[from_end - 1].alias("hash"))
+    def marks(known: Column) -> Column:
+        def mark(stamp: Column) -> Column:
+            position = (-stamp).bitwiseAND(0xFFFFFFFF).cast("int")
+            return F.struct(position.alias("position"), known[position].alias("hash"))
 
-        chosen = F.array_distinct(F.transform(_starts(backwards, window), least_from))
-        return F.transform(F.reverse(chosen), mark)
+        least, width = F.transform(known, stamped), 1
+        while width < window:
+            step = min(width, window - width)
+            least, width = widened(least, step), width + step
+        return F.transform(F.array_distinct(F.slice(least, 1, _fitting(known, window))), mark)
 
-    # ``array_position`` finds the first of equal values, so the hashes are read backwards.
-    return let(F.reverse(hashes), marks)
+    return let(hashes, marks)
 
 
 def fingerprint(text: Column | str, k: int = K, window: int = WINDOW) -> Column:
