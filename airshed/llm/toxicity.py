@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from airshed.llm import arrays
 from airshed.llm.workers import ship_library
+from airshed.session import concurrently
 from airshed.sources.scratch import materialize
 
 # The words of a feature, counted from its first: a word, a pair, and pairs that skip one and two.
@@ -30,6 +31,9 @@ _SIEVE_BITS = 22
 # The likelihood-ratio statistic that chance alone reaches once in a thousand times.
 _SIGNIFICANT = 10.83
 
+# A label and the numbers of the features that the text has.
+type _Example = tuple[int, np.ndarray]
+
 
 @dataclass(frozen=True)
 class Training:
@@ -37,9 +41,9 @@ class Training:
 
     At most ``max_examples`` labelled documents are used, chosen by the hash of their id. A feature
     may get a weight if ``min_toxic`` toxic examples have it, and ``max_features`` bounds those, and
-    with them everything that is broadcast or collected. A feature counts 1 if it goes with one class
-    beyond chance and ``faint_value`` otherwise, so that the thousands of ordinary words of a long
-    text do not drown a rare insult. The last four settings are FTRL's own.
+    with them everything that is broadcast or collected. A feature counts 1 if it goes with one
+    class beyond chance and ``faint_value`` otherwise, so that the thousands of ordinary words of a
+    long text do not drown a rare insult. The last four settings are FTRL's own.
     """
 
     max_examples: int = 50_000
@@ -172,17 +176,26 @@ def learn(
     state[1][features] = grown
 
 
-def _examples(docs: DataFrame, labels: DataFrame, training: Training) -> DataFrame:
-    """The bounded sample. Its ids are broadcast, so that the corpus is scanned but not shuffled."""
-    chosen = (
+def _sample(labels: DataFrame, training: Training) -> DataFrame:
+    return (
         labels.where(F.col("toxic").cast("int").isin(0, 1))
         .groupBy("doc_id")
         .agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(training.max_examples)
     )
+
+
+def _examples(docs: DataFrame, sample: DataFrame, n_shards: int) -> DataFrame:
+    """The sample's texts by ``shard``. Its ids are broadcast, so the corpus is only scanned."""
     texts = docs.select("doc_id", F.make_valid_utf8("text").alias("text"))
-    return texts.join(F.broadcast(chosen), "doc_id").distinct()
+    return (
+        texts.join(F.broadcast(sample), "doc_id")
+        .select("toxic", "text", F.xxhash64("doc_id", "text").alias("place"))
+        .withColumn("shard", F.pmod("place", n_shards).cast("int"))
+        .repartitionById(n_shards, "shard")
+        .distinct()
+    )
 
 
 def _admitted_features(examples: DataFrame, training: Training) -> _Vocabulary:
@@ -202,35 +215,34 @@ def _admitted_features(examples: DataFrame, training: Training) -> _Vocabulary:
     return _Vocabulary(np.sort(admitted.toArrow()["feature"].to_numpy()))
 
 
-def _mean_of_shards(shards: DataFrame, work: Callable[[pa.Table], np.ndarray]) -> np.ndarray:
-    """The mean of the two rows of numbers that ``work`` makes of each shard."""
+def _on_each(shards: list[DataFrame], work: Callable[[list[_Example]], np.ndarray]) -> np.ndarray:
+    """The two rows of numbers that ``work`` makes of each shard that has examples, in order."""
 
-    def run(shard: pa.Table) -> pa.Table:
-        a, b = work(shard.sort_by("place"))
-        return pa.table({"number": np.arange(len(a)), "a": a, "b": b})
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        examples = {
+            place.as_py(): (toxic.as_py(), features.values.to_numpy())
+            for batch in batches
+            for place, toxic, features in zip(batch["place"], batch["toxic"], batch["features"])
+        }
+        if examples:
+            result = work([examples[place] for place in sorted(examples)])
+            yield pa.record_batch([[result.tobytes()]], ["result"])
 
-    # Decimal sums are the same in any order, so the model does not depend on the tasks' timing.
-    means = (F.avg(F.col(name).cast("decimal(24,10)")).cast("double").alias(name) for name in "ab")
-    results = shards.groupBy("shard").applyInArrow(run, "number bigint, a double, b double")
-    mean = results.groupBy("number").agg(*means).toArrow().sort_by("number")
-    return np.stack([mean["a"].to_numpy(), mean["b"].to_numpy()])
+    jobs = (shard.coalesce(1).mapInArrow(run, "result binary").collect for shard in shards)
+    results = [row.result for rows in concurrently(shards[0].sparkSession, *jobs) for row in rows]
+    return np.array([np.frombuffer(result).reshape(2, -1) for result in results])
 
 
-def _feature_values(shards: DataFrame, n_features: int, training: Training) -> np.ndarray:
-    """What each feature counts for, and last the bias."""
+def _feature_values(shards: list[DataFrame], n_features: int, training: Training) -> np.ndarray:
+    """What each feature counts for, and last the bias, which every example has."""
 
-    def count(shard: pa.Table) -> np.ndarray:
-        classes = (shard.filter(pc.field("toxic") == label)["features"] for label in (0, 1))
-        return np.array(
-            [
-                [*np.bincount(pc.list_flatten(own).to_numpy(), minlength=n_features), len(own)]
-                for own in classes
-            ],
-            float,
-        )
+    def count(examples: list[_Example]) -> np.ndarray:
+        counts = np.zeros((2, n_features + 1))
+        for label, features in examples:
+            counts[label][np.append(features, -1)] += 1
+        return counts
 
-    shares = _mean_of_shards(shards, count)
-    counts = shares * shards.count() / shares[:, -1].sum()
+    counts = _on_each(shards, count).sum(axis=0)
     expected = np.outer(counts[:, -1] / counts[:, -1].sum(), counts.sum(axis=0))
     ratios = np.divide(counts, expected, out=np.ones_like(counts), where=counts > 0)
     is_telling = 2 * (counts * np.log(ratios)).sum(axis=0)[:-1] >= _SIGNIFICANT
@@ -238,23 +250,22 @@ def _feature_values(shards: DataFrame, n_features: int, training: Training) -> n
 
 
 def _epoch(
-    shards: DataFrame, state: np.ndarray, values: np.ndarray, epoch: int, training: Training
+    shards: list[DataFrame], state: np.ndarray, values: np.ndarray, epoch: int, training: Training
 ) -> np.ndarray:
     """The mean of the states that the shards reach from ``state``."""
-    shared = shards.sparkSession.sparkContext.broadcast((state, values))
+    shared = shards[0].sparkSession.sparkContext.broadcast((state, values))
 
-    def run(shard: pa.Table) -> np.ndarray:
+    def run(examples: list[_Example]) -> np.ndarray:
         own, own_values = shared.value[0].copy(), shared.value[1]
-        labels, found = shard["toxic"].to_numpy(), shard["features"].combine_chunks()
-        offsets, numbers = found.offsets.to_numpy(), found.values.to_numpy()
         random = np.random.default_rng(epoch)
         for _ in range(training.passes_per_epoch):
-            for row in random.permutation(len(shard)):
-                features = np.append(numbers[offsets[row] : offsets[row + 1]], -1)
-                learn(own, features, own_values[features], labels[row], training)
+            random.shuffle(examples)
+            for label, features in examples:
+                with_bias = np.append(features, -1)
+                learn(own, with_bias, own_values[with_bias], label, training)
         return own
 
-    mean = _mean_of_shards(shards, run)
+    mean = _on_each(shards, run).mean(axis=0)
     shared.unpersist()
     return mean
 
@@ -269,9 +280,10 @@ def train_toxicity(
     """
     spark = docs.sparkSession
     ship_library(spark)
-    examples = materialize(_examples(docs, labels, training))
-    n_shards = -(-examples.count() // training.shard_examples)
-    if not n_shards:
+    sample = materialize(_sample(labels, training))
+    n_shards = max(-(-sample.count() // training.shard_examples), 1)
+    examples = materialize(_examples(docs, sample, n_shards))
+    if examples.isEmpty():
         return ToxicityModel(np.empty(0, np.int64), np.empty(0), 0.0)
     vocabulary = spark.sparkContext.broadcast(_admitted_features(examples, training))
 
@@ -279,9 +291,8 @@ def train_toxicity(
     def features(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield from map(vocabulary.value.found_in, arrays.text_batches(columns))
 
-    place = F.xxhash64("doc_id", "text")
-    encoded = examples.select("toxic", place.alias("place"), features("text").alias("features"))
-    shards = materialize(encoded).withColumn("shard", F.pmod("place", n_shards))
+    encoded = materialize(examples.withColumn("features", features("text")).drop("text"))
+    shards = [encoded.where(F.col("shard") == number) for number in range(n_shards)]
     values = _feature_values(shards, len(vocabulary.value.hashes), training)
     state = np.zeros((2, len(values)))
     for epoch in range(training.epochs):
