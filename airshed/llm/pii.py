@@ -94,17 +94,24 @@ def _number(value: Column, draw: _Draw) -> Column:
     )
 
 
-def _card(value: Column, draw: _Draw) -> Column:
-    def luhn_term(digit: Column, from_end: Column) -> Column:
+def _with_luhn_digit(number: Column) -> Column:
+    """``number`` with the check digit that a card must have in place of its last."""
+
+    def term(digit: Column, from_end: Column) -> Column:
         weighed = digit.cast("int") * (2 - from_end % 2)
         return F.when(weighed > 9, weighed - 9).otherwise(weighed)
 
-    def completed(body: Column) -> Column:
-        terms = F.transform(F.reverse(_characters(body)), luhn_term)
-        total = F.aggregate(terms, F.lit(0), lambda so_far, term: so_far + term)
+    def completed(whole: Column) -> Column:
+        body = F.left(whole, F.length(whole) - 1)
+        terms = F.transform(F.reverse(_characters(body)), term)
+        total = F.aggregate(terms, F.lit(0), lambda so_far, more: so_far + more)
         return F.concat(body, F.pmod(-total, 10).cast("string"))
 
-    return let(_number(F.left(value, F.length(value) - 1), draw), completed)
+    return let(number, completed)
+
+
+def _card(value: Column, draw: _Draw) -> Column:
+    return _with_luhn_digit(_number(value, draw))
 
 
 def _iban(value: Column, draw: _Draw) -> Column:
@@ -221,7 +228,14 @@ _MENTIONS = rf"{_either(_CODES)}|(?=[\d(+])(?:{_either(_NUMBERS)})|{_PERSON}"
 
 
 def _pieces(gap: Column, mention: Column) -> Column:
-    """A mention as pieces of ``kept`` text, ``kind`` and ``value``; the first keeps ``gap`` too."""
+    """A mention as pieces of ``kept`` text, ``kind`` and ``value``; the first keeps ``gap`` too.
+
+    A number that only looks like a card, but has the wrong check digit, gets no kind.
+    """
+
+    def confirmed(kind: str) -> Column:
+        number = _without_separators(mention)
+        return F.when(_with_luhn_digit(number) == number, kind) if kind == "card" else F.lit(kind)
 
     def parsed(form: _Form) -> Column:
         pattern = "^" + "".join(f"({kept})({value})" for kept, _, value in form) + "$"
@@ -229,7 +243,7 @@ def _pieces(gap: Column, mention: Column) -> Column:
         for n, (_, kind, _) in enumerate(form):
             kept, value = (F.regexp_extract(mention, pattern, 2 * n + group) for group in (1, 2))
             kept = kept if n else F.concat(gap, kept)
-            fields = kept.alias("kept"), F.lit(kind).alias("kind"), value.alias("value")
+            fields = kept.alias("kept"), confirmed(kind).alias("kind"), value.alias("value")
             pieces.append(F.struct(*fields))
         return F.when(mention.rlike(pattern), F.array(*pieces))
 
@@ -340,7 +354,7 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     can read the plans or event logs can recover it.
 
     Every row comes back with all its other columns, whatever its id. A text without personal data
-    is unchanged and is not shuffled; null stays null.
+    is unchanged, and one that matches no pattern is not shuffled. Null stays null.
     """
     if not key:
         raise ValueError("Surrogates need a key.")
@@ -359,11 +373,15 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
         .select("number", "pos", "col.*")
         .withColumn("entity", _entity(kind, value))
     )
-    shown = F.struct("pos", _in_layout(kind, value, F.col("surrogate")).alias("shown"))
+    surrogates = assign_surrogates(mentions.where(kind.isNotNull()), key)
+    shown = F.coalesce(_in_layout(kind, value, F.col("surrogate")), value).alias("shown")
     replacements = (
-        look_up(mentions, assign_surrogates(mentions, key), ["kind", "entity"], spread_by="number")
+        look_up(mentions, surrogates, ["kind", "entity"], spread_by="number")
         .groupBy("number")
-        .agg(F.sort_array(F.collect_list(shown))["shown"].alias("shown"))
+        .agg(
+            F.sort_array(F.collect_list(F.struct("pos", shown)))["shown"].alias("shown"),
+            F.count(kind).alias("n_replaced"),
+        )
     )
 
     def result(source: DataFrame, new_text: Column, n_replaced: Column) -> DataFrame:
@@ -372,5 +390,5 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
 
     parts = F.zip_with("pieces.kept", "shown", lambda kept, new: F.concat(kept, new))
     rewritten = F.concat_ws("", parts, "tail")
-    changed = result(found.join(replacements, "number"), rewritten, F.size("shown"))
+    changed = result(found.join(replacements, "number"), rewritten, F.col("n_replaced"))
     return result(rows.where(~has_any), text, F.lit(0)).union(changed)

@@ -10,7 +10,6 @@ import pytest
 
 from airshed.llm import quality, queries
 from airshed.llm.quality import RULES, Policy, Rule
-from airshed.llm.words import WORD
 from tests.llm import corpus
 from tests.llm.corpus import by_id, frame, numbered, prose, words_of
 
@@ -95,7 +94,7 @@ def test_filtering_keeps_rows_whole_and_measures_once(spark):
     kept = quality.keep_passing(docs)
     assert Counter(kept.collect()) == Counter(docs.where("text IS NOT NULL").collect())
     plan = corpus.plan_of(kept)
-    assert plan.count(WORD) == 1
+    assert plan.count("[#*$%&|<>]") == 1
     assert "Exchange" not in plan and "EvalPython" not in plan
 
 
