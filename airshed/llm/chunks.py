@@ -12,13 +12,14 @@ from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.group import GroupedData
 
 from airshed.llm.arrays import byte_view, cut_bytes, run_starts
 from airshed.llm.words import or_empty
 from airshed.llm.workers import ship_library
+from airshed.operators.joins import shuffle_partitions
 
 CHUNK_BYTES = 4 << 20
 
@@ -78,9 +79,15 @@ class Chunks:
         ).where(F.col("doc_id").isNotNull())
         size = self._docs.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 0
         self.count = size // chunk_bytes + 1
+        self._tasks = min(self.count, shuffle_partitions(docs))
+
+    def _grouped(self, rows: DataFrame, number: Column) -> GroupedData:
+        """Groups go to the tasks in turn. Hashing so few would load some tasks twice as much."""
+        numbered = rows.withColumn("group", number.cast("int"))
+        return numbered.repartitionById(self._tasks, "group").groupBy("group")
 
     def _by_chunk(self, rows: DataFrame) -> GroupedData:
-        return rows.withColumn("chunk", F.pmod(F.xxhash64("doc_id"), self.count)).groupBy("chunk")
+        return self._grouped(rows, F.pmod(F.xxhash64("doc_id"), self.count))
 
     def with_frequencies[K: Keyed](
         self,
@@ -97,7 +104,7 @@ class Chunks:
         buckets = self.count
 
         def ask(chunk: pa.Table) -> pa.Table:
-            return _questions(chunk["chunk"][0].as_py(), read(*_documents(chunk)).keys, buckets)
+            return _questions(chunk["group"][0].as_py(), read(*_documents(chunk)).keys, buckets)
 
         def finish(chunk: pa.Table, answers: pa.Table) -> pa.Table:
             content = read(*_documents(chunk))
@@ -105,13 +112,13 @@ class Chunks:
             _, key = np.unique(content.keys, return_inverse=True)
             return use(content, np.frombuffer(magnitudes, np.uint8)[key])
 
-        answers = (
-            self._by_chunk(self._docs)
-            .applyInArrow(ask, "bucket bigint, asker bigint, tags binary, counts binary")
-            .groupBy("bucket")
-            .applyInArrow(_answers, "bucket bigint, asker bigint, magnitudes binary")
+        questions = self._by_chunk(self._docs).applyInArrow(
+            ask, "bucket bigint, asker bigint, tags binary, counts binary"
+        )
+        answers = self._grouped(questions, F.col("bucket")).applyInArrow(
+            _answers, "bucket bigint, asker bigint, magnitudes binary"
         )
-        answered = self._by_chunk(self._docs).cogroup(answers.groupBy("asker"))
+        answered = self._by_chunk(self._docs).cogroup(self._grouped(answers, F.col("asker")))
         return answered.applyInArrow(finish, schema)
 
     def with_rows(
