@@ -48,6 +48,8 @@ _FEW_BLOCKS = 8
 # A ranked shingle holds the magnitude of its frequency above this many bits of its hash.
 _HASH_BITS = 57
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _SETS = "doc_id bigint, n_shingles bigint, shared array<bigint>, twin binary, family bigint"
 _LINKS = "a bigint, b bigint, n_links bigint"
 
@@ -117,6 +119,17 @@ def _ranked_sets(shingles: _Shingles, magnitudes: np.ndarray, threshold: Fractio
     )
 
 
+def _stored_without_shuffles(rows: DataFrame) -> DataFrame:
+    """Store ``rows`` and free their shuffle files now, not at some later garbage collection."""
+    settings = rows.sparkSession.conf
+    before = settings.get(_FREE_SHUFFLES)
+    settings.set(_FREE_SHUFFLES, "true")
+    try:
+        return materialize(rows)
+    finally:
+        settings.set(_FREE_SHUFFLES, before)
+
+
 def _twin_classes(sets: DataFrame) -> DataFrame:
     """The first document of each class of twins, with their number."""
     return (
@@ -275,7 +288,7 @@ def jaccard_join(
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("Shingles need a word at least, and the threshold must be in (0, 1].")
     exact = Fraction(threshold).limit_denominator(1_000_000)
-    sets = materialize(
+    sets = _stored_without_shuffles(
         Chunks(docs, chunk_bytes).with_frequencies(
             partial(_shingles, width=width), partial(_ranked_sets, threshold=exact), _SETS
         )
