@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -215,8 +215,15 @@ def _admitted_features(examples: DataFrame, training: Training) -> _Vocabulary:
     return _Vocabulary(np.sort(admitted.toArrow()["feature"].to_numpy()))
 
 
-def _on_each(shards: list[DataFrame], work: Callable[[list[_Example]], np.ndarray]) -> np.ndarray:
-    """The two rows of numbers that ``work`` makes of each shard that has examples, in order."""
+def _over_shards(
+    shards: list[DataFrame],
+    work: Callable[[list[_Example]], np.ndarray],
+    combine: Callable[..., np.ndarray],
+) -> np.ndarray:
+    """Have ``work`` make two rows of numbers of each shard, and one task ``combine`` those."""
+
+    def packed(numbers: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch([[numbers.astype(np.float32).tobytes()]], ["numbers"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         examples = {
@@ -225,12 +232,18 @@ def _on_each(shards: list[DataFrame], work: Callable[[list[_Example]], np.ndarra
             for place, toxic, features in zip(batch["place"], batch["toxic"], batch["features"])
         }
         if examples:
-            result = work([examples[place] for place in sorted(examples)])
-            yield pa.record_batch([[result.tobytes()]], ["result"])
+            yield packed(work([examples[place] for place in sorted(examples)]))
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # In a fixed order, the rounding does not depend on the tasks' timing.
+        results = sorted(result.as_py() for batch in batches for result in batch["numbers"])
+        yield packed(combine([np.frombuffer(result, np.float32) for result in results], axis=0))
 
-    jobs = (shard.coalesce(1).mapInArrow(run, "result binary").collect for shard in shards)
-    results = [row.result for rows in concurrently(shards[0].sparkSession, *jobs) for row in rows]
-    return np.array([np.frombuffer(result).reshape(2, -1) for result in results])
+    schema = "numbers binary"
+    jobs = (partial(materialize, shard.coalesce(1).mapInArrow(run, schema)) for shard in shards)
+    results = reduce(DataFrame.union, concurrently(shards[0].sparkSession, *jobs))
+    [(numbers,)] = results.coalesce(1).mapInArrow(gather, schema).collect()
+    return np.frombuffer(numbers, np.float32).reshape(2, -1).astype(float)
 
 
 def _feature_values(shards: list[DataFrame], n_features: int, training: Training) -> np.ndarray:
@@ -242,7 +255,7 @@ def _feature_values(shards: list[DataFrame], n_features: int, training: Training
             counts[label][np.append(features, -1)] += 1
         return counts
 
-    counts = _on_each(shards, count).sum(axis=0)
+    counts = _over_shards(shards, count, np.sum)
     expected = np.outer(counts[:, -1] / counts[:, -1].sum(), counts.sum(axis=0))
     ratios = np.divide(counts, expected, out=np.ones_like(counts), where=counts > 0)
     is_telling = 2 * (counts * np.log(ratios)).sum(axis=0)[:-1] >= _SIGNIFICANT
@@ -265,7 +278,7 @@ def _epoch(
                 learn(own, with_bias, own_values[with_bias], label, training)
         return own
 
-    mean = _on_each(shards, run).mean(axis=0)
+    mean = _over_shards(shards, run, np.mean)
     shared.unpersist()
     return mean
 
