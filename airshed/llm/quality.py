@@ -128,7 +128,7 @@ def measurements(text: Column | str) -> Column:
             "n_ellipsis_lines": F.size(trails_off),
             "n_letterless_words": count_matches(F.concat(F.lit(" "), text), r"\s[^\s\pL]++(?!\S)"),
             "n_capital_runs": count_matches(text, r"\p{Lu}\p{Lu}+"),
-            "n_broken_chars": count_matches(text, r"[\x00-\x08�]"),
+            "n_broken_chars": count_matches(text, r"[\x00-\x08\uFFFD]"),
         }
         return F.struct(*(count.cast("bigint").alias(name) for name, count in found.items()))
 

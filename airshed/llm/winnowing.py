@@ -21,7 +21,7 @@ K = 4
 WINDOW = 8
 
 # Thai and Lao, kana and the common ideographs.
-_UNSPACED = r"฀-໿぀-ヿ㐀-鿿"
+_UNSPACED = r"\u0E00-\u0EFF\u3040-\u30FF\u3400-\u9FFF"
 TOKEN = rf"[{_UNSPACED}]|[a-z[\pL\pN\pM&&[^{_UNSPACED}]]]+"
 
 # A prime and a base whose product fits a signed 64-bit number.
