@@ -34,8 +34,8 @@ def _mapped(file: BinaryIO, dtype: DTypeLike) -> np.ndarray:
 class Memory:
     """A task's limits: the items worked on at once, and the bytes beyond which an array spills."""
 
-    block: int = 1 << 16
-    spill_bytes: int = 8 << 20
+    block: int = 1 << 15
+    spill_bytes: int = 32 << 20
 
     def blocks(self, count: int) -> Iterator[slice]:
         """Slices that cover ``count`` items."""

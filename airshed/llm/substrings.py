@@ -33,7 +33,6 @@ from airshed.llm.words import or_empty
 
 # An anchor is split from 2 ** HOT_MAGNITUDE segments on, which are some megabytes.
 HOT_MAGNITUDE = 15
-_CHUNKS_PER_SHARD = 4
 # Windows hashed at a time, few enough for the processor's cache.
 _SCAN_WINDOWS = 1 << 15
 _SEGMENTS_AT_ONCE = 1 << 17
@@ -262,7 +261,7 @@ def remove_repeats(
         partial(_shared_segments, length=length, hot_magnitude=hot_magnitude),
         f"{_SPAN}, anchor bigint, segment binary",
     )
-    shards = _contested(segments.repartition(chunks.count // _CHUNKS_PER_SHARD + 1, "anchor"))
+    shards = _contested(segments.repartition(chunks.count, "anchor"))
     spans = shards.mapInArrow(partial(_shard_spans, length=length, memory=memory), _SPAN)
     schema = f"doc_id bigint, n_bytes bigint, n_removed bigint, spans {_SPANS}, kept binary"
     whole = or_empty("text").cast("binary")
