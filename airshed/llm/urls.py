@@ -4,6 +4,9 @@ Spark sorts the rules by the 64-bit xxhash of ``host + path`` and writes them in
 Each executor gets the parts as files and maps them into memory, where all its workers share them.
 A URL is looked up under each of its parent domains with each path length that some rule has: one
 vectorised binary search finds the digests, and the stored strings confirm them.
+
+A list that is measured to be too long for an executor stays in the shared folder, and the URLs are
+shuffled to meet it.
 """
 
 from __future__ import annotations
@@ -24,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airshed.llm.arrays import owners_of, ranges, run_starts
+from airshed.llm.lookups import look_up
 from airshed.llm.words import let, or_empty
 from airshed.llm.workers import ship_library
 from airshed.sources import files
@@ -50,12 +54,16 @@ def _digest(key: Column, bits: int) -> Column:
 
 @dataclass(frozen=True)
 class RuleIndex:
-    """The names of the sorted parts that the executors hold, and the shapes that rules have."""
+    """The names of the sorted parts that the executors hold, and the shapes that rules have.
+
+    A list too long for them has no parts, and its rules are ``unsent``.
+    """
 
     parts: tuple[str, ...]
     path_lengths: tuple[int, ...]
     max_labels: int
     digest_bits: int
+    unsent: DataFrame | None = None
 
 
 def build_index(
@@ -68,8 +76,8 @@ def build_index(
     """Sort ``rules``, with ``host``, ``path`` and ``verdict``, and send them to the executors.
 
     A null path is empty and fits every URL of the host. Of equal rules, ``block`` wins. A rule
-    without a host or with another verdict is an error, as is a list beyond ``max_bytes``. Fewer
-    ``digest_bits`` give more collisions and the same verdicts.
+    without a host or with another verdict is an error. A list beyond ``max_bytes`` is not sent, and
+    fewer ``digest_bits`` give more collisions; neither changes a verdict.
 
     The parts stay in the shared folder, because an executor that starts later fetches them too.
     """
@@ -92,8 +100,9 @@ def build_index(
     ).first()
     if all_sound is False:
         raise ValueError("A rule needs a host, a path that starts with / if any, and a verdict.")
+    shapes = tuple(path_lengths), max_labels or 1, digest_bits
     if (size or 0) > max_bytes:
-        raise ValueError(f"The rules take {size} bytes, and an executor is to hold {max_bytes}.")
+        return RuleIndex((), *shapes, unsent=entries.select("rule", "blocks"))
 
     folder = f"{shared_folder(spark)}/airshed-url-rules/{uuid4().hex}"
     digests = entries.select(_digest(F.col("rule"), digest_bits).alias("digest"), "rule", "blocks")
@@ -101,7 +110,7 @@ def build_index(
     parts = tuple(name for name in files.names_in(spark, folder) if name.startswith("part-"))
     for name in parts:
         spark.sparkContext.addFile(files.qualified(spark, f"{folder}/{name}"))
-    return RuleIndex(parts, tuple(path_lengths), max_labels or 1, digest_bits)
+    return RuleIndex(parts, *shapes)
 
 
 def _mapped(name: str) -> pa.RecordBatch:
@@ -166,6 +175,39 @@ def _candidates(host: Column, path: Column, index: RuleIndex) -> Column:
     return F.sort_array(let(F.split(host, r"\."), under_all), asc=False)
 
 
+def _searched(pages: DataFrame, index: RuleIndex) -> DataFrame:
+    """Set ``rule`` to the deciding rule and whether it blocks, from the executors' own parts."""
+    ship_library(pages.sparkSession)
+
+    @F.arrow_udf("rule string, blocks boolean")
+    def first_fitting(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        parts = [_mapped(name) for name in index.parts]
+        for candidates in columns:
+            yield _first_fitting(candidates, parts)
+
+    # Spark cannot pass nested lambdas to an Arrow function, and a generator keeps them apart.
+    listed = F.explode(F.array(_candidates(F.col("host"), F.col("path"), index)))
+    return pages.withColumn("rule", listed).withColumn("rule", first_fitting("rule"))
+
+
+def _joined(pages: DataFrame, index: RuleIndex) -> DataFrame:
+    """The same from the unsent rules. The pages of one host are dealt over all tasks."""
+    # Storing the rows fixes their numbers.
+    numbered = materialize(
+        pages.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("number"))
+    )
+    keys = _candidates(F.col("row.host"), F.col("row.path"), index)["key"]
+    asked = numbered.select("number", F.posexplode(keys).alias("precedence", "rule"))
+    deciding = (
+        look_up(asked, index.unsent, ["rule"], spread_by="number")
+        .where(F.col("blocks").isNotNull())
+        .groupBy("number")
+        .agg(F.min_by(F.struct("rule", "blocks"), "precedence").alias("best"))
+    )
+    row = F.col("row").withField("rule", F.col("best"))
+    return numbered.join(deciding, "number", "left").select(row.alias("row")).select("row.*")
+
+
 def judge_urls(pages: DataFrame, index: RuleIndex, default: str = "allow") -> DataFrame:
     """Set ``host``, ``path``, the deciding ``rule`` and the ``verdict`` from ``url``.
 
@@ -173,25 +215,14 @@ def judge_urls(pages: DataFrame, index: RuleIndex, default: str = "allow") -> Da
     the path from there to a ``?`` or ``#``. Both are empty for a null URL or one without ``://``. A
     rule fits its host and all subdomains if the path starts with its own. The longest rule wins,
     and of equally long ones that with the longer host. Without any, ``rule`` is null and the
-    verdict is ``default``. All rows and all other columns stay, and nothing is shuffled.
+    verdict is ``default``. All rows and all other columns stay. Nothing is shuffled unless the
+    rules were too many to send.
     """
     if default not in VERDICTS:
         raise ValueError(f"The default must be one of {VERDICTS}.")
-    ship_library(pages.sparkSession)
-
-    @F.arrow_udf("rule string, blocks boolean")
-    def first_fitting(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        parts = [_mapped(name) for name in index.parts]
-        for candidates in columns:
-            yield _first_fitting(candidates, parts)
-
     host, path = (F.regexp_extract(or_empty("url"), _HOST_AND_PATH, group) for group in (1, 2))
+    located = pages.withColumns({"host": _ascii_lower(host), "path": path})
+    found = _searched(located, index) if index.unsent is None else _joined(located, index)
     best = F.col("rule")
     verdict = F.when(best["blocks"], "block").when(~best["blocks"], "allow").otherwise(default)
-    # Spark cannot pass nested lambdas to an Arrow function, and a generator keeps them apart.
-    return (
-        pages.withColumns({"host": _ascii_lower(host), "path": path})
-        .withColumn("rule", F.explode(F.array(_candidates(F.col("host"), F.col("path"), index))))
-        .withColumn("rule", first_fitting("rule"))
-        .withColumns({"rule": best["rule"], "verdict": verdict})
-    )
+    return found.withColumns({"rule": best["rule"], "verdict": verdict})

@@ -50,12 +50,13 @@ def verdicts(spark, urls, rules, default="allow", **sizes) -> list[tuple]:
     return [row[1:] for row in sorted(result["n", "host", "path", "rule", "verdict"].collect())]
 
 
-def test_odd_urls_get_their_stated_verdicts(spark):
-    found = verdicts(spark, ODD_URLS * 2, queries.URL_RULES)
+@pytest.mark.parametrize("sizes", [{}, {"max_bytes": 0}])
+def test_odd_urls_get_their_stated_verdicts(spark, sizes):
+    found = verdicts(spark, ODD_URLS * 2, queries.URL_RULES, **sizes)
     assert found == [judged(url, queries.URL_RULES) for url in ODD_URLS * 2]
 
 
-@pytest.mark.parametrize("sizes", [{}, {"digest_bits": 3, "part_rules": 16}])
+@pytest.mark.parametrize("sizes", [{}, {"digest_bits": 3, "part_rules": 16}, {"max_bytes": 0}])
 def test_the_longest_rule_wins_however_digests_collide(spark, sizes):
     rng = random.Random(16)
 
@@ -78,6 +79,7 @@ def test_the_sample_pages_match_trying_every_rule(spark, sample_dir):
 def test_empty_tables_are_no_error(spark):
     assert verdicts(spark, ["http://a/"], []) == [("a", "/", None, "allow")]
     assert verdicts(spark, [], queries.URL_RULES) == []
+    assert verdicts(spark, [], queries.URL_RULES, max_bytes=0) == []
 
 
 @pytest.mark.parametrize("rule", [(None, "/", "block"), ("a", "x", "block"), ("a", "/", None)])
@@ -87,5 +89,9 @@ def test_an_unsound_rule_is_refused(spark, rule):
 
 
 def test_a_list_beyond_the_bound_is_not_sent(spark):
-    with pytest.raises(ValueError, match="bytes"):
-        build_index(spark.createDataFrame(queries.URL_RULES, RULES), max_bytes=50)
+    rules = spark.createDataFrame(queries.URL_RULES, RULES)
+    sent, unsent = build_index(rules), build_index(rules, max_bytes=50)
+    assert sent.parts and not unsent.parts
+    pages = corpus.with_clashes(spark.createDataFrame([("http://a.net/fr/",)], "url string"))
+    searched, joined = (judge_urls(pages, index).first().asDict() for index in (sent, unsent))
+    assert list(joined.items()) == list(searched.items())
