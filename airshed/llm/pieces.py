@@ -16,12 +16,17 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from sentencepiece import SentencePieceProcessor
 
 from airshed.llm.arrays import byte_view, cut_bytes
 
 # The bytes with which a special token or the UTF-8 form of a white-space character can begin.
 _TOKEN_OPENERS = b"<["
 _MAY_NOT_BE_WORD = np.isin(np.arange(256), [*_TOKEN_OPENERS, *range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+_IS_VISIBLE_ASCII = np.isin(np.arange(256), range(0x21, 0x7F))
+
+# How SentencePiece writes a space.
+_SPACE_MARK = "\u2581"
 
 # Steps that look no further than a word.
 _LOCAL_NORMALIZERS = {"NFC", "NFD", "Lowercase"}
@@ -74,6 +79,18 @@ def has_safe_boundaries(definition: str) -> bool:
     )
 
 
+def merges_within_words(model: SentencePieceProcessor) -> bool:
+    """Whether a SentencePiece model respects the safe boundaries that follow visible ASCII.
+
+    It must merge by rank, which shows in whole scores, and never join a word to the next space.
+    """
+    ids = list(range(model.get_piece_size()))
+    tokens = model.id_to_piece(ids)
+    spans_words = any(_SPACE_MARK in token.lstrip(_SPACE_MARK) for token in tokens)
+    has_ranks = all(score.is_integer() for score in model.get_score(ids))
+    return has_ranks and _SPACE_MARK in tokens and not spans_words
+
+
 @dataclass
 class Pieces:
     """Text number n consists of ``distinct[numbers[firsts[n] : firsts[n + 1]]]``."""
@@ -83,12 +100,17 @@ class Pieces:
     firsts: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array, split: bool = True) -> Pieces:
-        """Cut ``texts``, which have no nulls, at every safe boundary, or not at all."""
+    def of(cls, texts: pa.Array, split: bool = True, after_ascii: bool = False) -> Pieces:
+        """Cut ``texts``, which have no nulls, at every safe boundary, or not at all.
+
+        With ``after_ascii``, only the boundaries that follow a visible ASCII character count.
+        """
         offsets, data = byte_view(texts)
         is_cut = np.zeros(len(data) + 1, bool)
         if split:
             spaces = np.flatnonzero(data[:-1] == ord(" "))
+            if after_ascii:
+                spaces = spaces[_IS_VISIBLE_ASCII[data[spaces - 1]]]
             is_cut[spaces[~_MAY_NOT_BE_WORD[data[spaces + 1]]]] = True
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)

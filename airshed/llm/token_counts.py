@@ -20,12 +20,14 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from airshed.llm.arrays import BATCH_BYTES, offsets_of, slices_by_size, text_batches
-from airshed.llm.pieces import Pieces, Remembered, has_safe_boundaries
+from airshed.llm.pieces import Pieces, Remembered, has_safe_boundaries, merges_within_words
 from airshed.llm.words import or_empty
 from airshed.llm.workers import ship_library
 
 # The library's results take some hundred bytes per character, so it is given few at a time.
 _CALL_CHARACTERS = 1 << 16
+# Any word would do to stand for the text before a piece.
+_LEAD = "a"
 
 
 class TokenCounter:
@@ -38,7 +40,10 @@ class TokenCounter:
     def __init__(self, path: str | Path) -> None:
         self._content = Path(path).read_bytes()
         self._is_json = Path(path).suffix == ".json"
-        self._splits = self._is_json and has_safe_boundaries(self._content.decode())
+        if self._is_json:
+            self._splits = has_safe_boundaries(self._content.decode())
+        else:
+            self._splits = merges_within_words(SentencePieceProcessor(model_proto=self._content))
 
     @cached_property
     def _library(self) -> Tokenizer | SentencePieceProcessor:
@@ -63,11 +68,22 @@ class TokenCounter:
             lengths.extend(map(len, encoded))
         return lengths
 
+    def _lengths_in_place(self, pieces: Pieces) -> np.ndarray:
+        """The tokens that each piece adds to its text."""
+        if self._is_json:
+            return np.array(self._lengths(pieces.distinct), np.int64)[pieces.numbers]
+        # SentencePiece alters the start of a text, so later pieces are encoded behind a word.
+        is_later = np.ones(len(pieces.numbers) + 1, np.int64)
+        is_later[pieces.firsts] = 0
+        cases, numbers = np.unique(2 * pieces.numbers + is_later[:-1], return_inverse=True)
+        led = [_LEAD * (case % 2) + pieces.distinct[case // 2] for case in cases.tolist()]
+        *lengths, lead_length = self._lengths([*led, _LEAD])
+        return (np.array(lengths, np.int64) - cases % 2 * lead_length)[numbers]
+
     def count(self, texts: pa.Array) -> pa.Array:
         """The number of tokens of each text."""
-        pieces = Pieces.of(texts, self._splits)
-        lengths = np.array(self._lengths(pieces.distinct), np.int64)
-        return pa.array(np.diff(offsets_of(lengths[pieces.numbers])[pieces.firsts]))
+        pieces = Pieces.of(texts, self._splits, after_ascii=not self._is_json)
+        return pa.array(np.diff(offsets_of(self._lengths_in_place(pieces))[pieces.firsts]))
 
 
 def with_token_count(

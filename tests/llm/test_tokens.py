@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import random
 from hashlib import sha256
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -98,6 +99,28 @@ def test_sentencepiece_models_are_counted_too(spark):
     assert found == {n: len(model.encode(text or "")) for n, text in enumerate(texts)}
 
 
+def test_a_sentencepiece_model_is_given_pieces_only_if_it_merges_within_words():
+    def model(scores: dict[str, float]) -> SimpleNamespace:
+        return SimpleNamespace(
+            get_piece_size=lambda: len(scores),
+            id_to_piece=lambda _: [token.replace(" ", "\u2581") for token in scores],
+            get_score=lambda _: list(scores.values()),
+        )
+
+    path = tokenizer_file("piece_bpe_32k.model")
+    assert pieces.merges_within_words(SentencePieceProcessor(model_file=str(path)))
+    assert not pieces.merges_within_words(model({" ": 0.0, " of the": -1.0}))
+    assert not pieces.merges_within_words(model({" ": -2.5, " of": -3.25}))
+
+
+@pytest.mark.parametrize("texts", [[], ["", ""], ["x ", "x  x", " x x", "x\u2581 x \u2581", ""]])
+def test_a_piece_counts_by_its_place_in_a_sentencepiece_text(texts):
+    path = tokenizer_file("piece_bpe_32k.model")
+    model = SentencePieceProcessor(model_file=str(path))
+    counts = TokenCounter(path).count(pa.array(texts, pa.string()))
+    assert counts.to_pylist() == [len(model.encode(text)) for text in texts]
+
+
 @pytest.mark.parametrize("rows", [[], [(None, None, None), (1, ""), (1, "")]])
 def test_rows_without_text_stay(spark, rows):
     docs, path = corpus.with_clashes(frame(spark, rows)), tokenizer_file(FILES[0])
