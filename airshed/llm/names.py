@@ -7,10 +7,11 @@ from dataclasses import dataclass
 
 @dataclass(frozen=True)
 class Script:
-    """Common given names by gender, and syllables for made-up surnames, as words in a string.
+    """Common given names by gender, and syllables for made-up names, as words in a string.
 
     A surname is a stem, any number of links and an ending. Where surnames show gender, those that
-    match ``feminine`` get one of the ``feminine_endings``.
+    match ``feminine`` get one of the ``feminine_endings``. A made-up given name has one of the
+    ``womens_endings`` or ``mens_endings`` instead.
     """
 
     unicode_name: str
@@ -20,6 +21,8 @@ class Script:
     stems: str
     links: str
     endings: str
+    womens_endings: str
+    mens_endings: str
     feminine: str = ""
     feminine_endings: str = ""
 
@@ -36,6 +39,8 @@ LATIN = Script(
     stems="Ash Bram Cald Dorn Elm Fair Gild Hart Kirk Lang Mar Nor Oak Pen Rad Stan Thorn Wake",
     links="a e i o al el en er ing ol",
     endings="berg bourne by field ford ham ley mann mont son ton wick",
+    womens_endings="ella ette ia ina",
+    mens_endings="bert io ric us",
 )
 CYRILLIC = Script(
     unicode_name="Cyrillic",
@@ -45,6 +50,8 @@ CYRILLIC = Script(
     stems="Бел Волк Гром Дуб Зим Крыл Лебед Мороз Орл Сокол Тих Черн",
     links="ан ар ат ен ик ил ин ок ош ун",
     endings="ов ин ский",
+    womens_endings="ана ета ислава",
+    mens_endings="ей имир ислав",
     feminine="[ая]$",
     feminine_endings="ова ина ская",
 )
@@ -56,6 +63,8 @@ GREEK = Script(
     stems="Αλεξ Βλαχ Γαλαν Δημ Ζαφειρ Καρρ Λαμπρ Μακρ Νικολ Πετρ Σταυρ Φωτ",
     links="αλ αν αρ ατ ελ ιν ιτ ον ορ ουλ",
     endings="άκης ίδης όπουλος",
+    womens_endings="άνθη ία ίνη",
+    mens_endings="έας ίας ίων",
     feminine="(?:ο[υύ]|[ηήαά])$",
     feminine_endings="άκη ίδου οπούλου",
 )
@@ -64,7 +73,12 @@ GREEK = Script(
 SCRIPTS = (CYRILLIC, GREEK, LATIN)
 
 # Forms of address, which show that a name follows.
-TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Mme Mlle Monsieur Madame Sr Sra Señor Señora"
+WOMENS_TITLES = "Mrs Ms Miss Frau Mme Mlle Madame Sra Señora"
+MENS_TITLES = "Mr Herr Monsieur Sr Señor"
+TITLES = f"{WOMENS_TITLES} {MENS_TITLES} Dr Prof"
+
+# Where nothing else tells, a given name that ends like this is taken for a woman's.
+WOMENS_ENDING = "(?:a|elle|ette|ie|ine|[ая]|[αάηή])$"
 
 # Capitalised words that begin sentences and are no surnames.
 SENTENCE_OPENERS = "And But Das Der Die For Les Los That The This Und Une Was With"

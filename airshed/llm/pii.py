@@ -7,7 +7,8 @@ that equals a real value or another entity's surrogate is rejected and made agai
 entities stay different. Each mention then shows the surrogate in its own layout.
 
 Given names and surnames are entities of their own. "Anna Weber", "Ms Weber" and a bare "Weber" in
-the same document therefore remain one person.
+the same document therefore remain one person. The gender of an uncommon given name is the one that
+most of its forms of address in the corpus show.
 """
 
 from __future__ import annotations
@@ -21,7 +22,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airshed.llm.lookups import look_up
-from airshed.llm.names import SCRIPTS, SENTENCE_OPENERS, TITLES, Script
+from airshed.llm.names import (
+    MENS_TITLES,
+    SCRIPTS,
+    SENTENCE_OPENERS,
+    TITLES,
+    WOMENS_ENDING,
+    WOMENS_TITLES,
+    Script,
+)
 from airshed.llm.words import let, or_empty
 from airshed.sources.scratch import materialize
 
@@ -138,26 +147,42 @@ def _ipv4(value: Column, draw: _Draw) -> Column:
     return F.array_join(F.transform(F.split(value, r"\."), octet), ".")
 
 
+def _made_up_name(script: Script, ending: Column, draw: _Draw) -> Column:
+    """It grows by a syllable with each turn, so there are always enough."""
+    links = (draw.one_of(script.links, 2 + link) for link in range(draw.turn))
+    return F.concat(draw.one_of(script.stems, 1), *links, ending)
+
+
 def _given_name(value: Column, draw: _Draw) -> Column:
-    """A name of the same gender and script; a double name once the single ones are taken."""
+    """A name of the same gender and script.
+
+    A common one gets another, or a double name once those are taken. Any other gets a made-up name,
+    by its entity's ``gender`` or else by its ending.
+    """
+    gender = F.col("gender")
+    is_woman = F.when(gender == 0, value.rlike(WOMENS_ENDING)).otherwise(gender > 0)
 
     def drawn(pool: str) -> Column:
         return F.concat_ws("-", *(draw.one_of(pool, part) for part in range(1 + draw.turn // 2)))
 
+    def made_up(script: Script) -> Column:
+        womens, mens = draw.one_of(script.womens_endings, 0), draw.one_of(script.mens_endings, 0)
+        return _made_up_name(script, F.when(is_woman, womens).otherwise(mens), draw)
+
     pools = [pool for script in SCRIPTS for pool in (script.women, script.men)]
-    return F.coalesce(*(F.when(value.rlike(f"^{_any_of(pool)}$"), drawn(pool)) for pool in pools))
+    common = (F.when(value.rlike(f"^{_any_of(pool)}$"), drawn(pool)) for pool in pools)
+    return F.coalesce(*common, _by_script(value, made_up))
 
 
 def _surname(value: Column, draw: _Draw) -> Column:
-    """A made-up name of the same script and gender, which grows by a syllable with each turn."""
+    """A made-up name of the same script and gender."""
 
     def drawn(script: Script) -> Column:
         ending = draw.one_of(script.endings, 0)
         if script.feminine:
             feminine = draw.one_of(script.feminine_endings, 0)
             ending = F.when(value.rlike(script.feminine), feminine).otherwise(ending)
-        links = (draw.one_of(script.links, 2 + link) for link in range(draw.turn))
-        return F.concat(draw.one_of(script.stems, 1), *links, ending)
+        return _made_up_name(script, ending, draw)
 
     return _by_script(value, drawn)
 
@@ -185,14 +210,16 @@ def _any_of(choices: str) -> str:
 
 _GIVEN = _any_of(" ".join(f"{script.women} {script.men}" for script in SCRIPTS))
 _NAME_PART = r"(?:Mc|Mac|O')?\p{Lu}\p{Ll}{2,30}"
-_SURNAME = rf"(?!{_any_of(SENTENCE_OPENERS)}(?!\pL)){_NAME_PART}(?:-{_NAME_PART})?"
+_NO_NAME = _any_of(f"{SENTENCE_OPENERS} {TITLES}")
+_NAME = rf"(?!{_NO_NAME}(?!\pL)){_NAME_PART}(?:-{_NAME_PART})?"
+_TITLE = rf"{_any_of(TITLES)}\.? "
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 _HEXTET = r"\p{XDigit}{1,4}"
 _COUNTRY_CODE = r"\+(?:\d{1,3}[ .-]|[17]|\d\d)"
 _SECRET_NAME = r"(?i:password|passwd|secret|token|api[_-]?key)"
 _SECRET_VALUE = r"""(?=[^\s"',;]{0,255}\d)[^\s"',;]{7,255}\w(?![^\s"',;]{0,255}\w)"""
 
-# A mention is one or two pieces: the pattern of text that stays, a kind and its value's pattern.
+# A mention is one or more pieces: the pattern of text that stays, a kind and its value's pattern.
 type _Form = Sequence[tuple[str, str, str]]
 
 _NUMBERS: list[_Form] = [
@@ -202,9 +229,13 @@ _NUMBERS: list[_Form] = [
     [(f"(?:{_COUNTRY_CODE})?", "phone", r"(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}")],
     [(_COUNTRY_CODE, "phone", r"\(?\d(?:[ .()-]{0,2}\d){6,11}(?!\.\d)")],
 ]
+_FIRST_NAMES = [("", "given_name", _GIVEN), (_TITLE, "given_name", _NAME)]
+_MIDDLE_NAME = (" ", "given_name", _GIVEN)
+_LAST_NAME = (r" (?:\p{Lu}\. )?", "surname", _NAME)
 _PEOPLE: list[_Form] = [
-    [("", "given_name", _GIVEN), (r" (?:\p{Lu}\. )?", "surname", _SURNAME)],
-    [(rf"{_any_of(TITLES)}\.? (?!{_GIVEN} \p{{Lu}})", "surname", _SURNAME)],
+    *([first, _MIDDLE_NAME, _LAST_NAME] for first in _FIRST_NAMES),
+    *([first, _LAST_NAME] for first in _FIRST_NAMES),
+    [(_TITLE, "surname", _NAME)],
 ]
 _CODES: list[_Form] = [
     [("", "email", r"[\pL\d][\w.%+\pL-]{0,63}+@(?:[\pL\d-]{1,63}\.){1,8}\pL{2,24}")],
@@ -213,8 +244,6 @@ _CODES: list[_Form] = [
     [(rf"""{_SECRET_NAME}["']? ?[=:] ?["']?""", "secret", _SECRET_VALUE)],
     [("(?:AKIA|ASIA|ghp_|sk-)", "secret", r"(?=\p{Alnum}*[A-Z\d])\p{Alnum}{16,255}")],
 ]
-# Found only where the same document has them in one of the forms of ``_PEOPLE``.
-_BARE_NAMES: list[_Form] = [[("", "given_name", _GIVEN)], [("", "surname", ".+")]]
 
 
 def _either(forms: Sequence[_Form]) -> str:
@@ -227,46 +256,70 @@ _PERSON = rf"(?=\p{{Lu}})(?:{_either(_PEOPLE)})"
 _MENTIONS = rf"{_either(_CODES)}|(?=[\d(+])(?:{_either(_NUMBERS)})|{_PERSON}"
 
 
-def _pieces(gap: Column, mention: Column) -> Column:
-    """A mention as pieces of ``kept`` text, ``kind`` and ``value``; the first keeps ``gap`` too.
+def _piece(kept: Column, kind: Column, value: Column, gender: Column) -> Column:
+    fields = {"kept": kept, "kind": kind, "value": value, "gender": gender}
+    return F.struct(*(field.alias(name) for name, field in fields.items()))
+
+
+def _gender(mention: Column) -> Column:
+    """1 if a woman is addressed, -1 if a man is, and otherwise 0."""
+    womens, mens = (rf"^{_any_of(titles)}[. ]" for titles in (WOMENS_TITLES, MENS_TITLES))
+    return F.when(mention.rlike(womens), 1).when(mention.rlike(mens), -1).otherwise(0)
+
+
+def _pieces(gap: Column, mention: Column, given_names: Column) -> Column:
+    """A mention as pieces of ``kept`` text, ``kind``, ``value`` and ``gender``.
 
-    A number that only looks like a card, but has the wrong check digit, gets no kind.
+    The first keeps ``gap`` too. A number that only looks like a card, but has the wrong check
+    digit, gets no kind. A bare name is a surname unless it is among its document's ``given_names``.
     """
 
     def confirmed(kind: str) -> Column:
+        if kind != "card":
+            return F.lit(kind)
         number = _without_separators(mention)
-        return F.when(_with_luhn_digit(number) == number, kind) if kind == "card" else F.lit(kind)
+        return F.when(_with_luhn_digit(number) == number, kind)
 
     def parsed(form: _Form) -> Column:
         pattern = "^" + "".join(f"({kept})({value})" for kept, _, value in form) + "$"
         pieces = []
         for n, (_, kind, _) in enumerate(form):
             kept, value = (F.regexp_extract(mention, pattern, 2 * n + group) for group in (1, 2))
+            gender = _gender(mention) if kind == "given_name" else F.lit(0)
             kept = kept if n else F.concat(gap, kept)
-            fields = kept.alias("kept"), confirmed(kind).alias("kind"), value.alias("value")
-            pieces.append(F.struct(*fields))
+            pieces.append(_piece(kept, confirmed(kind), value, gender))
         return F.when(mention.rlike(pattern), F.array(*pieces))
 
-    return F.coalesce(*map(parsed, [*_CODES, *_NUMBERS, *_PEOPLE, *_BARE_NAMES]))
+    bare_kind = F.when(F.array_contains(given_names, mention), "given_name").otherwise("surname")
+    bare = F.array(_piece(gap, bare_kind, mention, F.lit(0)))
+    return F.coalesce(*map(parsed, [*_CODES, *_NUMBERS, *_PEOPLE]), bare)
 
 
 def _dissected(text: Column) -> Column:
-    """A text as its ``pieces`` and the ``tail`` after the last of them."""
-    people = F.regexp_extract_all(text, F.lit(f"{_BEGINS}{_PERSON}{_ENDS}"), 0)
-    untitled = F.regexp_replace(F.array_join(people, " "), rf"(?<!\S){_any_of(TITLES)}\.? ", "")
-    names = F.array_distinct(F.regexp_extract_all(untitled, F.lit(_SURNAME), 0))
-    # In descending order, a double name is tried before its first half.
-    choices = F.concat_ws("|", F.lit(_MENTIONS), F.sort_array(names, asc=False))
+    """A text as its ``pieces`` and the ``tail`` after the last of them.
 
-    def joined(gaps: Column, pattern: Column) -> Column:
-        mentions = F.regexp_extract_all(text, pattern, 0)
-        pieces = F.transform(mentions, lambda mention, n: _pieces(gaps[n], mention))
-        return F.struct(F.flatten(pieces).alias("pieces"), F.element_at(gaps, -1).alias("tail"))
+    The names of the people that it mentions in full are found where they stand alone too.
+    """
 
-    return let(
-        F.concat(F.lit(_BEGINS), choices, F.lit(_ENDS)),
-        lambda pattern: let(F.split(text, pattern), lambda gaps: joined(gaps, pattern)),
-    )
+    def cut(pattern: Column, given_names: Column) -> Column:
+        def joined(gaps: Column) -> Column:
+            mentions = F.regexp_extract_all(text, pattern, 0)
+            pieces = F.transform(mentions, lambda one, n: _pieces(gaps[n], one, given_names))
+            return F.struct(F.flatten(pieces).alias("pieces"), F.element_at(gaps, -1).alias("tail"))
+
+        return let(F.split(text, pattern), joined)
+
+    def knowing(people: Column) -> Column:
+        names = F.array_distinct(F.regexp_extract_all(people, F.lit(_NAME), 0))
+        given_names = F.array_distinct(F.regexp_extract_all(people, F.lit(f"{_NAME}(?= )"), 0))
+        # In descending order, a double name is tried before its first half. "(?!)" never matches.
+        bare = F.concat_ws("|", F.sort_array(names, asc=False), F.lit("(?!)"))
+        opening, closing = rf"{_BEGINS}{_MENTIONS}|(?=\p{{Lu}})(?:", f"){_ENDS}"
+        pattern = F.concat(F.lit(opening), bare, F.lit(closing))
+        return let(pattern, lambda known: let(given_names, lambda given: cut(known, given)))
+
+    people = F.regexp_extract_all(text, F.lit(f"{_BEGINS}{_PERSON}{_ENDS}"), 0)
+    return let(F.array_join(people, "\n"), knowing)
 
 
 def _without_separators(value: Column) -> Column:
@@ -325,13 +378,16 @@ def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
 
     In each turn every waiting entity claims one of its draws that is still free, and of several
     claims to one value that of the least entity wins. The result undoes the replacement, so guard
-    it like the key.
+    it like the key. The rows of a given name may vote on its ``gender``: 1 for a woman's, -1 for a
+    man's.
     """
-    entities = materialize(entities.select("kind", "entity").distinct())
-    assigned = entities.limit(0).withColumn("surrogate", F.col("entity"))
+    votes = F.zeroifnull(F.sum("gender")) if "gender" in entities.columns else F.lit(0)
+    entities = materialize(entities.groupBy("kind", "entity").agg(votes.alias("gender")))
+    real = entities.select("kind", "entity")
+    assigned = real.limit(0).withColumn("surrogate", F.col("entity"))
     n_waiting, turn = entities.count(), 0
     while n_waiting:
-        taken = assigned.select("kind", "surrogate").union(entities)
+        taken = assigned.select("kind", "surrogate").union(real)
         won = materialize(
             _proposals(entities.join(assigned, ["kind", "entity"], "anti"), key, turn)
             .join(taken, ["kind", "surrogate"], "anti")
@@ -368,8 +424,9 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
         .withColumn("row", F.col("row").withField("text", F.lit("")))
         .withColumn("number", F.monotonically_increasing_id())
     )
+    values = F.arrays_zip("pieces.kind", "pieces.value", "pieces.gender")
     mentions = (
-        found.select("number", F.posexplode(F.arrays_zip("pieces.kind", "pieces.value")))
+        found.select("number", F.posexplode(values))
         .select("number", "pos", "col.*")
         .withColumn("entity", _entity(kind, value))
     )
