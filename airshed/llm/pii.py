@@ -56,7 +56,7 @@ class _Draw:
 
 
 def _characters(value: Column) -> Column:
-    return F.regexp_extract_all(value, F.lit("."), 0)
+    return F.regexp_extract_all(value, F.lit("(?s)."), 0)
 
 
 def _each_character(value: Column, change: Callable[[Column, Column], Column]) -> Column:
@@ -86,7 +86,7 @@ def _scrambled(value: Column, draw: _Draw) -> Column:
         return let(drawn, lambda letter: _cased_like(char, letter))
 
     return let(
-        value.rlike(r"^[\p{XDigit}:]+$"),
+        value.rlike(r"^[\p{XDigit}:-]+$"),
         lambda is_hex: _each_character(value, lambda char, at: replaced(char, at, is_hex)),
     )
 
@@ -195,13 +195,14 @@ _SURROGATES = {
     "iban": _iban,
     "ipv4": _ipv4,
     "ipv6": _scrambled,
+    "mac_address": _scrambled,
     "secret": _scrambled,
     "given_name": _given_name,
     "surname": _surname,
 }
 # The kinds whose mentions may differ in separators, and those whose mentions may differ in case.
 _GROUPED = ["phone", "national_id", "card", "iban"]
-_CASELESS = ["email", "ipv6"]
+_CASELESS = ["email", "ipv6", "mac_address"]
 
 
 def _any_of(choices: str) -> str:
@@ -216,7 +217,13 @@ _TITLE = rf"{_any_of(TITLES)}\.? "
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 _HEXTET = r"\p{XDigit}{1,4}"
 _COUNTRY_CODE = r"\+(?:\d{1,3}[ .-]|[17]|\d\d)"
-_SECRET_NAME = r"(?i:password|passwd|secret|token|api[_-]?key)"
+_SECRET_NAME = r"(?i:password|passwd|secret|token|(?:api|access|private|secret)[_-]?key)"
+_SECRET_LABEL = rf"""(?:{_SECRET_NAME}["']? ?[=:] ?["']?|Bearer )"""
+# How the keys of well-known services begin: those of only letters and digits, and the others.
+_PLAIN_KEY = "(?:AKIA|ASIA|gh[oprsu]_|hf_|sk-|[rs]k_live_)"
+_DASHED_KEY = "(?:AIza|github_pat_|glpat-|sk-proj-|xox[abp]-)"
+_WEB_TOKEN = "eyJ"
+_BASE64 = r"[\p{Alnum}+/]"
 _SECRET_VALUE = r"""(?=[^\s"',;]{0,255}\d)[^\s"',;]{7,255}\w(?![^\s"',;]{0,255}\w)"""
 
 # A mention is one or more pieces: the pattern of text that stays, a kind and its value's pattern.
@@ -226,7 +233,7 @@ _NUMBERS: list[_Form] = [
     [("", "card", r"(?<!\d\.)[2-6]\d{3}(?:\d{10,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{5})")],
     [("", "ipv4", rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)")],
     [("", "national_id", r"\d{3}-\d\d-\d{4}")],
-    [(f"(?:{_COUNTRY_CODE})?", "phone", r"(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}")],
+    [(f"(?:{_COUNTRY_CODE})?", "phone", r"(?:\(\d{3}\) ?\d{3}[ .-]|\d{3}[.-]\d{3}[.-])\d{4}")],
     [(_COUNTRY_CODE, "phone", r"\(?\d(?:[ .()-]{0,2}\d){6,11}(?!\.\d)")],
 ]
 _FIRST_NAMES = [("", "given_name", _GIVEN), (_TITLE, "given_name", _NAME)]
@@ -241,8 +248,12 @@ _CODES: list[_Form] = [
     [("", "email", r"[\pL\d][\w.%+\pL-]{0,63}+@(?:[\pL\d-]{1,63}\.){1,8}\pL{2,24}")],
     [("", "iban", r"[A-Z]{2}\d\d(?: ?[A-Z\d]{4}){3,7}(?: ?\d{1,3})?")],
     [("", "ipv6", rf"\p{{XDigit}}{{4}}(?::{_HEXTET}){{0,5}}:(?:{_HEXTET})?(?::{_HEXTET}){{1,6}}")],
-    [(rf"""{_SECRET_NAME}["']? ?[=:] ?["']?""", "secret", _SECRET_VALUE)],
-    [("(?:AKIA|ASIA|ghp_|sk-)", "secret", r"(?=\p{Alnum}*[A-Z\d])\p{Alnum}{16,255}")],
+    [("", "mac_address", r"(?=[\d:-]{0,16}[a-fA-F])\p{XDigit}{2}(?:[:-]\p{XDigit}{2}){5}")],
+    [(f"{_SECRET_LABEL}(?:{_DASHED_KEY}|{_PLAIN_KEY}|{_WEB_TOKEN})?", "secret", _SECRET_VALUE)],
+    [(_DASHED_KEY, "secret", r"[\w-]{16,255}")],
+    [(_PLAIN_KEY, "secret", r"(?=\p{Alnum}*[A-Z\d])\p{Alnum}{16,255}")],
+    [(_WEB_TOKEN, "secret", r"[\w-]{8,2048}+\.[\w-]{8,8192}+\.[\w-]{8,2048}")],
+    [(r"PRIVATE KEY-----\r?\n", "secret", rf"(?:{_BASE64}{{40,80}}\r?\n){{1,200}}{_BASE64}+")],
 ]
 
 
@@ -404,8 +415,10 @@ def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
 def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     """Replace the personal data in ``text``, and set ``n_replaced`` to the number of values.
 
-    Finds e-mail addresses, phone, card, bank account and social security numbers, IP addresses,
-    passwords and access keys, and names that begin with a common given name or a form of address.
+    Finds e-mail addresses, phone, card, bank account and social security numbers, IP and MAC
+    addresses, passwords, tokens and keys, and names that begin with a common given name or a form
+    of address.
+
     The same key and corpus give the same surrogates. The key is part of the query plan, so whoever
     can read the plans or event logs can recover it.
 
