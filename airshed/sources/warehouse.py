@@ -28,7 +28,7 @@ _SPARSE_SHARES = 4
 
 
 class UnfinishedUpdateError(RuntimeError):
-    """A table is being published, or its job stopped while doing so, and may lack rows."""
+    """A table is being published or rebuilt, or its job stopped midway, and may lack rows."""
 
 
 def table_location(root: str, table: Table) -> str:
@@ -40,14 +40,14 @@ def _pending_folder(root: str, name: str = "") -> str:
     return f"{root}/pending/{name}"
 
 
-def _unpublished(spark: SparkSession, root: str, name: str) -> list[str]:
-    """The folders in which an update of the table ``name`` waits whole to be published."""
+def _unpublished(spark: SparkSession, root: str, name: str, state: str = "_COMPLETE") -> list[str]:
+    """The folders of unfinished writes to ``name``; by default those whose rows wait whole."""
     pending = _pending_folder(root, name)
     asides = (f"{pending}/{aside}" for aside in files.names_in(spark, pending))
     return [
         aside
         for aside in asides
-        if files.exists(spark, f"{aside}/_COMPLETE")
+        if files.exists(spark, f"{aside}/{state}")
         and not files.exists(spark, f"{aside}/_PUBLISHED")
     ]
 
@@ -59,6 +59,10 @@ def require_whole(spark: SparkSession, root: str, name: str) -> None:
             f"An update of {name} is not finished. If its job has stopped, run it again or run "
             "the command 'recover'."
         )
+    if _unpublished(spark, root, name, "_REBUILDING"):
+        raise UnfinishedUpdateError(
+            f"A rebuild of {name} is not finished. If its job has stopped, run it again."
+        )
 
 
 def weeks_of(table: Table, rows: DataFrame) -> list[date]:
@@ -183,10 +187,15 @@ class Warehouse:
         """Replace the whole table with ``rows``, which must not be computed from it.
 
         ``is_by_week`` spares the shuffle of rows that come straight from another weekly table.
+        The old rows go first, so reading is an error until this or a later overwrite has ended.
         """
         self._begin_write(table)
         is_scattered = table.weekly_by and not is_by_week
-        self._insert(table, self._rebalanced(table, rows) if is_scattered else rows, "static")
+        rows = self._rebalanced(table, rows) if is_scattered else table.conform(rows)
+        notice = files.OwnFolder(self.spark, _pending_folder(self.root, table.name))
+        files.touch(self.spark, f"{notice.path}/_REBUILDING")
+        self._replace_all(table, rows)
+        notice.remove()
 
     def overwrite_weeks(
         self, table: Table, rows: DataFrame, weeks: Collection[date], is_by_week: bool = False
@@ -199,7 +208,7 @@ class Warehouse:
     def truncate(self, table: Table) -> None:
         """Empty the table and keep its schema."""
         self._begin_write(table)
-        self._insert(table, self._no_rows(table), "static")
+        self._replace_all(table, self._no_rows(table))
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add ``rows`` as new files, leaving the stored ones as they are."""
@@ -367,6 +376,12 @@ class Warehouse:
         self.declare(table)
         self.recover(table)
 
+    def _replace_all(self, table: Table, rows: DataFrame) -> None:
+        """Overwrite a table, which also makes good any rebuild of it that had stopped."""
+        self._insert(table, rows, "static")
+        for notice in _unpublished(self.spark, self.root, table.name, "_REBUILDING"):
+            files.touch(self.spark, f"{notice}/_PUBLISHED")
+
     def _replace_safely(
         self, table: Table, rows: DataFrame, may_empty: Collection[date] = ()
     ) -> None:

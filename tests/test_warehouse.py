@@ -12,12 +12,13 @@ import pytest
 from airshed.cli import main
 from airshed.operators.joins import MAX_BROADCAST_BYTES
 from airshed.plans.ingest import merge_deliveries
-from airshed.plans.setup import create_warehouse, sandbox
+from airshed.plans.setup import EXCEEDANCE_VIEW, create_warehouse, sandbox
+from airshed.plans.transform import rebuild_fact
 from airshed.session import concurrently
 from airshed.sources.folder import TableFolder
 from airshed.sources.scratch import CHECKPOINT_DIR, materialize, scratch_scope, shared_folder
 from airshed.sources.warehouse import UnfinishedUpdateError, Warehouse, weeks_between
-from airshed.tables import DELIVERIES, READINGS, SENSORS
+from airshed.tables import DELIVERIES, FACT, READINGS, SENSORS
 from tests.rows import (
     DAY,
     FETCHED,
@@ -173,6 +174,27 @@ def test_a_stopped_update_does_not_come_back_after_a_truncation(stopped_midway):
     assert stopped_midway.read(READINGS).isEmpty()
 
 
+@pytest.mark.parametrize(
+    ("remedy", "left"), [(rebuild_fact, [0, 1, 2]), (lambda stopped: stopped.truncate(FACT), [])]
+)
+def test_a_half_rebuilt_mart_cannot_be_read(spark, warehouse_of, monkeypatch, remedy, left):
+    warehouse = warehouse_of(THREE_WEEKS)
+
+    def stop(*_):
+        raise ConnectionError("the cluster went away")
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(Warehouse, "_insert", stop)
+        rebuild_fact(warehouse)
+    for reader in (warehouse, TableFolder(spark, warehouse.root)):
+        with pytest.raises(UnfinishedUpdateError, match="rebuild of fact_measurement"):
+            reader.read(FACT)
+    with pytest.raises(UnfinishedUpdateError):
+        warehouse.view(EXCEEDANCE_VIEW)
+    remedy(warehouse)
+    assert values(warehouse.read(FACT), "value") == left
+
+
 def test_a_scope_removes_only_what_was_made_in_it(spark, configure, tmp_path):
     configure({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"})
     configure({CHECKPOINT_DIR: str(tmp_path)})
