@@ -261,8 +261,10 @@ def _either(forms: Sequence[_Form]) -> str:
     return "|".join("".join(f"{kept}(?:{value})" for kept, _, value in form) for form in forms)
 
 
-_BEGINS, _ENDS = r"(?<![A-Za-z0-9])(?:", r")(?![\p{Ll}\p{Lu}\d])"
-# The look-aheads spare most words the trial of every form.
+# The look-aheads spare most words the trial of every form. None begins with an ordinary word.
+_ORDINARY_WORD = r"[a-z\p{Ll}]{1,24}+[,.]?\s[^=:]"
+_BEGINS = rf"(?<![A-Za-z0-9])(?=\S)(?!{_ORDINARY_WORD})(?:"
+_ENDS = r")(?![\p{Ll}\p{Lu}\d])"
 _PERSON = rf"(?=\p{{Lu}})(?:{_either(_PEOPLE)})"
 _MENTIONS = rf"{_either(_CODES)}|(?=[\d(+])(?:{_either(_NUMBERS)})|{_PERSON}"
 
