@@ -32,7 +32,7 @@ def with_envelope(rows: DataFrame) -> DataFrame:
     therefore switched on in the session of ``rows``.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    is_object = F.btrim("body", F.lit(" \t\r\n")).startswith("{")
+    is_object = F.ltrim("body", F.lit(" \t\r\n")).startswith("{")
     parsed = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(f',"{_END}"]')))
     return rows.withColumn("envelope", F.when(is_object, parsed))
 

@@ -6,7 +6,7 @@ Every step can be repeated without effect, so the remedy for any stop is to run
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 from datetime import date, datetime, timedelta, timezone
@@ -99,11 +99,19 @@ def merge_deliveries(
     return merge
 
 
-def screen_responses(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
-    """Parse responses once, put the refused ones into the quarantine and return all of them."""
+def _parsed(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
     warehouse.recover(SENSORS)
-    parsed = materialize(parse_responses(responses, warehouse.read(SENSORS)))
+    return materialize(parse_responses(responses, warehouse.read(SENSORS)))
+
+
+def _quarantine(warehouse: Warehouse, parsed: DataFrame) -> None:
     warehouse.add_missing(quarantine_of(RESPONSES), refused_responses(parsed))
+
+
+def screen_responses(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
+    """Parse responses once, put the refused ones into the quarantine and return all of them."""
+    parsed = _parsed(warehouse, responses)
+    _quarantine(warehouse, parsed)
     return parsed
 
 
@@ -171,13 +179,16 @@ def _recorded(warehouse: Warehouse, opened: DataFrame) -> Iterator[None]:
         raise
 
 
-def _finish(warehouse: Warehouse, opened: DataFrame, parsed: DataFrame) -> Merge:
-    """Merge the screened responses, and only then close their runs."""
+def _finish(
+    warehouse: Warehouse, opened: DataFrame, parsed: DataFrame, *alongside: Callable[[], None]
+) -> Merge:
+    """Merge the parsed responses and do the steps ``alongside``; only then close their runs."""
     runs = warehouse.read(RUNS).join(opened, "run_id", "left_semi")
-    merge, closed = concurrently(
+    merge, closed, *_ = concurrently(
         warehouse.spark,
         lambda: merge_responses(warehouse, parsed),
         lambda: materialize(ledger.closed_runs(runs, parsed)),
+        *alongside,
     )
     failure = F.format_string("Run %s failed. %s", "run_id", "message")
     failures, _ = concurrently(
@@ -192,7 +203,8 @@ def ingest_responses(warehouse: Warehouse, responses: DataFrame) -> Merge:
     """Load landed responses and keep the ledger of their runs, finishing any left open."""
     opened = materialize(ledger.runs_of(responses))
     with _recorded(warehouse, opened):
-        return _finish(warehouse, opened, screen_responses(warehouse, responses))
+        parsed = _parsed(warehouse, responses)
+        return _finish(warehouse, opened, parsed, lambda: _quarantine(warehouse, parsed))
 
 
 @dataclass(frozen=True)
