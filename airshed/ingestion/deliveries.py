@@ -11,6 +11,7 @@ from airshed.functions.readings import has_period, is_flagged
 from airshed.ingestion.versions import CONTENT, KEY
 from airshed.operators.joins import shuffle_partitions
 from airshed.operators.ordering import stretches, with_running_count
+from airshed.operators.tasks import tasks_for
 from airshed.sources.scratch import materialize
 from airshed.tables import READINGS, STAGING, Table
 
@@ -64,7 +65,8 @@ def _equal_stretches(log: DataFrame, slice_by: Column) -> DataFrame:
 def _versions_within_tasks(log: DataFrame) -> DataFrame:
     """Numbered versions from a single shuffle, which puts each reading into one task."""
     reading = Window.partitionBy(*KEY)
-    return _equal_stretches(log.repartition(*KEY), slice_by=F.lit(0)).withColumns(
+    dealt = log.repartition(tasks_for(log, log.count()), *KEY)
+    return _equal_stretches(dealt, slice_by=F.lit(0)).withColumns(
         {
             "running": F.row_number().over(reading.orderBy("first")),
             "group_size": F.count("*").over(reading),

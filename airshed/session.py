@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections import Counter
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
+from threading import Lock
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -25,6 +28,10 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# How many open blocks of ``default_setting`` rely on each setting of each session.
+_holders: Counter[tuple[int, str]] = Counter()
+_holders_lock = Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -34,6 +41,26 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def default_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Give a setting that the caller has left unset a value, until the last such block ends."""
+    hold = (spark._jsparkSession.hashCode(), key)
+    with _holders_lock:
+        is_held = hold in _holders or spark.conf.get(key, None) is None
+        if is_held:
+            spark.conf.set(key, value)
+            _holders[hold] += 1
+    try:
+        yield
+    finally:
+        if is_held:
+            with _holders_lock:
+                _holders[hold] -= 1
+                if not _holders[hold]:
+                    del _holders[hold]
+                    spark.conf.unset(key)
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps at once, so that small Spark jobs do not queue behind each other.
 

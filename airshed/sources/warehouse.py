@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_right
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterator
+from contextlib import contextmanager
 from datetime import date, timedelta
 from functools import reduce
 from itertools import accumulate, product
@@ -13,6 +14,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.operators.joins import broadcast_bytes, broadcast_limit, shuffle_partitions
+from airshed.session import default_setting
 from airshed.sources import files
 from airshed.tables import CORE_TABLES, LAYERS, MART, Table
 
@@ -23,6 +25,8 @@ _BUCKETS_MARKER = "_BUCKETS-"
 
 # Rows of up to so many weeks are written from where they are, without a shuffle.
 _MAX_FILES_PER_TASK = 4
+# A task writes to so many partitions at once, and sorts only the rows that come after that.
+_MAX_OPEN_FILES = 100
 # The rows that a broadcast of keys can meet are few enough for so many tasks.
 _SPARSE_SHARES = 4
 
@@ -86,6 +90,14 @@ def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+@contextmanager
+def _writing(rows: DataFrame) -> Iterator[None]:
+    """Let tasks pass ``rows`` on to their partitions' files without sorting them first."""
+    spark = rows.sparkSession
+    with default_setting(spark, "spark.sql.maxConcurrentOutputFileWriters", str(_MAX_OPEN_FILES)):
+        yield
+
+
 class Warehouse:
     """Reads and writes the tables under ``root``, as ``<name>_<layer>.<table>`` in the catalog.
 
@@ -191,7 +203,7 @@ class Warehouse:
         """
         self._begin_write(table)
         is_scattered = table.weekly_by and not is_by_week
-        rows = self._rebalanced(table, rows) if is_scattered else table.conform(rows)
+        rows = self._rebalanced(table, rows) if is_scattered else self._laid_out(table, rows)
         notice = files.OwnFolder(self.spark, _pending_folder(self.root, table.name))
         files.touch(self.spark, f"{notice.path}/_REBUILDING")
         self._replace_all(table, rows)
@@ -203,7 +215,8 @@ class Warehouse:
         """Replace the partitions that ``rows`` fall into, which are among ``weeks``."""
         self._begin_write(table)
         is_scattered = len(weeks) > _MAX_FILES_PER_TASK and not is_by_week
-        self._insert(table, self._rebalanced(table, rows) if is_scattered else rows, "dynamic")
+        rows = self._rebalanced(table, rows) if is_scattered else self._laid_out(table, rows)
+        self._insert(table, rows, "dynamic")
 
     def truncate(self, table: Table) -> None:
         """Empty the table and keep its schema."""
@@ -332,10 +345,11 @@ class Warehouse:
 
     def _rebalanced(self, table: Table, rows: DataFrame) -> DataFrame:
         """Rows in tasks of even size, each with few partitions, so that files come out large."""
-        return self._with_partition(table, rows).hint("rebalance", *self._partition(table))
+        dealt = self._with_partition(table, rows).hint("rebalance", *self._partition(table))
+        return self._laid_out(table, dealt)
 
     def _laid_out(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Weekly files are sorted by key, which compresses well and lets scans aggregate early."""
+        """Weekly rows sorted by key, which compresses well and lets scans aggregate early."""
         rows = self._with_partition(table, rows)
         partition = rows.columns[len(table.types) :]
         return rows.sortWithinPartitions(*partition, *table.key) if partition else rows
@@ -407,11 +421,12 @@ class Warehouse:
 
     def _insert(self, table: Table, rows: DataFrame, mode: str) -> None:
         # Inside a stream, ``rows`` belongs to the stream's own session, not to ``self.spark``.
-        rows.sparkSession.sql(
-            f"INSERT OVERWRITE TABLE {self.identifier(table)} "
-            f"WITH (partitionOverwriteMode = '{mode}') SELECT * FROM {{rows}}",
-            rows=self._laid_out(table, rows),
-        )
+        with _writing(rows):
+            rows.sparkSession.sql(
+                f"INSERT OVERWRITE TABLE {self.identifier(table)} "
+                f"WITH (partitionOverwriteMode = '{mode}') SELECT * FROM {{rows}}",
+                rows=self._with_partition(table, rows),
+            )
         self.spark.catalog.refreshTable(self.identifier(table))
 
     def _clear_others(self, table: Table, weeks: Collection[date], rows: DataFrame) -> None:
