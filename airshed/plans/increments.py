@@ -48,12 +48,18 @@ def _figures(warehouse: Warehouse, run_id: str, changed_days: DataFrame) -> tupl
     ).first()
 
 
+def responses_of(responses: DataFrame, run_id: str) -> DataFrame:
+    """One run's responses, dealt out anew since they may all lie in a few of the scan's splits."""
+    tasks = responses.sparkSession.sparkContext.defaultParallelism
+    return responses.where(F.col("run_id") == run_id).repartition(tasks, "response_id")
+
+
 def _one_increment(warehouse: Warehouse, run_id: str, responses: DataFrame) -> tuple:
     weeks, before = [], None
 
     def ingest(target: Warehouse) -> Merge:
         nonlocal weeks, before
-        merge = ingest_responses(target, responses.where(F.col("run_id") == run_id))
+        merge = ingest_responses(target, responses_of(responses, run_id))
         weeks = daily_weeks(merge.weeks)
         before = materialize(target.read(DAILY, weeks))
         return merge

@@ -92,9 +92,15 @@ def _literal(text: str) -> str:
 
 @contextmanager
 def _writing(rows: DataFrame) -> Iterator[None]:
-    """Let tasks pass ``rows`` on to their partitions' files without sorting them first."""
+    """Let tasks pass ``rows`` on to their partitions' files without sorting them first.
+
+    Timestamps are stored as integers, which unlike Spark's default have statistics to skip by.
+    """
     spark = rows.sparkSession
-    with default_setting(spark, "spark.sql.maxConcurrentOutputFileWriters", str(_MAX_OPEN_FILES)):
+    with (
+        default_setting(spark, "spark.sql.maxConcurrentOutputFileWriters", str(_MAX_OPEN_FILES)),
+        default_setting(spark, "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS"),
+    ):
         yield
 
 
@@ -405,7 +411,8 @@ class Warehouse:
         therefore written aside first, and ``recover`` publishes them again after a stop.
         """
         aside = files.OwnFolder(self.spark, _pending_folder(self.root, table.name))
-        table.conform(rows).write.parquet(aside.path)
+        with _writing(rows):
+            table.conform(rows).write.parquet(aside.path)
         files.touch(self.spark, f"{aside.path}/_COMPLETE")
         published = self._publish(table, aside.path)
         if may_empty:

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from airshed import tables
 from airshed.ingestion.deliveries import compact
 from airshed.operators.tasks import ROWS_PER_TASK
+from airshed.plans.increments import responses_of
 from airshed.session import default_setting
-from tests.rows import frame, hourly, numbered, values
+from tests.rows import frame, hourly, numbered, response, values
 
 NAMES = [f"sensor-{n:03}" for n in range(200)]
 TASK_ROWS = 200
@@ -52,3 +53,10 @@ def test_a_default_setting_lasts_for_its_blocks_and_yields_to_the_caller(spark,
     with default_setting(spark, key, "7"):
         assert spark.conf.get(key) == "3"
     assert spark.conf.get(key) == "3"
+
+
+def test_a_run_that_lies_in_one_split_is_parsed_on_all_cores(spark):
+    rows = [response(n, "no2", [], run_id=f"run-{n // 2000}") for n in range(4000)]
+    run = responses_of(frame(spark, tables.RESPONSES, rows).coalesce(1), "run-1")
+    assert values(run, "response_id") == list(range(2000, 4000))
+    assert largest(run, F.spark_partition_id()) < 4000 / spark.sparkContext.defaultParallelism
