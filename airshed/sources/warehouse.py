@@ -204,12 +204,12 @@ class Warehouse:
     def overwrite(self, table: Table, rows: DataFrame, is_by_week: bool = False) -> None:
         """Replace the whole table with ``rows``, which must not be computed from it.
 
-        ``is_by_week`` spares the shuffle of rows that come straight from another weekly table.
+        ``is_by_week`` spares the shuffle and the sort of rows that come straight from a scan.
         The old rows go first, so reading is an error until this or a later overwrite has ended.
         """
         self._begin_write(table)
         is_scattered = table.weekly_by and not is_by_week
-        rows = self._rebalanced(table, rows) if is_scattered else self._laid_out(table, rows)
+        rows = self._rebalanced(table, rows) if is_scattered else table.conform(rows)
         notice = files.OwnFolder(self.spark, _pending_folder(self.root, table.name))
         files.touch(self.spark, f"{notice.path}/_REBUILDING")
         self._replace_all(table, rows)

@@ -10,11 +10,15 @@ from airshed import tables
 from airshed.ingestion.deliveries import compact
 from airshed.operators.tasks import ROWS_PER_TASK
 from airshed.plans.increments import responses_of
+from airshed.plans.transform import rebuild_fact
 from airshed.session import default_setting
-from tests.rows import frame, hourly, numbered, response, values
+from tests.rows import frame, hourly, numbered, response, sensor, values
 
 NAMES = [f"sensor-{n:03}" for n in range(200)]
+KNOWN = {tables.SENSORS: [sensor(name) for name in NAMES]}
 TASK_ROWS = 200
+# Against the order of their key, so that any sort shows.
+BACKWARDS = hourly(NAMES[0], "2026-05-05", [1, 2, 3])[::-1]
 
 
 @pytest.fixture(autouse=True)
@@ -60,3 +64,19 @@ def test_a_run_that_lies_in_one_split_is_parsed_on_all_cores(spark):
     run = responses_of(frame(spark, tables.RESPONSES, rows).coalesce(1), "run-1")
     assert values(run, "response_id") == list(range(2000, 4000))
     assert largest(run, F.spark_partition_id()) < 4000 / spark.sparkContext.defaultParallelism
+
+
+def as_stored(rows: DataFrame) -> list:
+    return [row.value for row in rows.select("value").collect()]
+
+
+@pytest.fixture
+def staged_backwards(spark, warehouse_of):
+    warehouse, rows = warehouse_of(KNOWN), frame(spark, tables.READINGS, BACKWARDS)
+    warehouse.overwrite(tables.READINGS, rows.coalesce(1), is_by_week=True)
+    return warehouse
+
+
+def test_the_fact_is_rebuilt_without_a_sort(staged_backwards):
+    rebuild_fact(staged_backwards)
+    assert as_stored(staged_backwards.read(tables.FACT)) == [3, 2, 1]
