@@ -6,9 +6,13 @@ Readings shrink up to fiftyfold, so a task of ordinary size can have gigabytes t
 
 from __future__ import annotations
 
+import json
 import math
+from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 # The session setting for the number of rows that one task should sort.
 ROWS_PER_TASK = "spark.airshed.rowsPerTask"
@@ -17,6 +21,8 @@ _DEFAULT_ROWS = 250_000
 # Fewer rows are not worth a task and a file of their own, even if cores are idle.
 _FEWEST_ROWS = 10_000
 
+_RANGES = "array<struct<_place: string, _start: bigint, _rows: bigint, _largest: bigint>>"
+
 
 def task_rows(rows: DataFrame) -> int:
     """The most rows that a task should get in the session of ``rows``."""
@@ -27,3 +33,35 @@ def tasks_for(rows: DataFrame, count: int) -> int:
     """The number of tasks over which ``count`` rows are dealt in the session of ``rows``."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return max(math.ceil(count / task_rows(rows)), min(cores, count // _FEWEST_ROWS), 1)
+
+
+def dealt_by_place(rows: DataFrame, place: Column, key: Sequence[str]) -> DataFrame:
+    """Shuffle rows into tasks of even size, numbered by ``_task``, and each key into one of them.
+
+    ``place`` is a text with few values and no null, such as the name of a table's partition. Each
+    gets as many tasks as its rows fill. Rows that agree in the key's first column stay together,
+    which lets the shuffle compress what they repeat, except in a place where they are too many.
+    """
+    placed = rows.withColumn("_place", place)
+    sizes = (
+        placed.groupBy("_place", key[0])
+        .count()
+        .groupBy("_place")
+        .agg(F.sum("count").alias("_rows"), F.max("count").alias("_largest"))
+        .collect()
+    )
+    *starts, total = accumulate((size["_rows"] for size in sizes), initial=0)
+    listed = json.dumps([{**size.asDict(), "_start": start} for size, start in zip(sizes, starts)])
+    ranges = rows.sparkSession.range(0, 1, 1, 1).select(
+        F.inline(F.from_json(F.lit(listed), _RANGES))
+    )
+
+    tasks = tasks_for(rows, total)
+    per_task = total // tasks + 1
+    turn = F.when(F.col("_largest") > per_task, F.xxhash64(*key)).otherwise(F.xxhash64(key[0]))
+    task = (F.col("_start") + F.pmod(turn, F.col("_rows"))) / per_task
+    return (
+        placed.join(F.broadcast(ranges), "_place")
+        .select(*rows.columns, task.cast("int").alias("_task"))
+        .repartitionById(tasks, "_task")
+    )

@@ -13,7 +13,8 @@ from itertools import accumulate, product
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from airshed.operators.joins import broadcast_bytes, broadcast_limit, shuffle_partitions
+from airshed.operators.joins import broadcast_bytes, broadcast_limit
+from airshed.operators.tasks import dealt_by_place
 from airshed.session import default_setting
 from airshed.sources import files
 from airshed.tables import CORE_TABLES, LAYERS, MART, Table
@@ -27,8 +28,6 @@ _BUCKETS_MARKER = "_BUCKETS-"
 _MAX_FILES_PER_TASK = 4
 # A task writes to so many partitions at once, and sorts only the rows that come after that.
 _MAX_OPEN_FILES = 100
-# The rows that a broadcast of keys can meet are few enough for so many tasks.
-_SPARSE_SHARES = 4
 
 
 class UnfinishedUpdateError(RuntimeError):
@@ -298,14 +297,8 @@ class Warehouse:
         few_keys = F.broadcast(incoming.where(is_sparse).select(key))
         unmet = stored.where(is_sparse).join(few_keys, key, "left_anti")
         met = stored.where(is_sparse).join(few_keys, key, "left_semi")
-        dense_shares = -(-shuffle_partitions(incoming) // max(len(dense), 1))
-        shares = F.when(is_sparse, _SPARSE_SHARES).otherwise(dense_shares)
-        by_key = (
-            reduce(DataFrame.unionByName, [met, stored.where(place.isin(dense)), incoming])
-            .withColumn("_share", F.pmod(F.xxhash64(*key), shares))
-            .repartition(*partition, "_share")
-            .groupBy(*partition, "_share", *key)
-        )
+        meeting = reduce(DataFrame.unionByName, [met, stored.where(place.isin(dense)), incoming])
+        by_key = dealt_by_place(meeting, place, key).groupBy(*partition, "_task", *key)
         self._replace_safely(table, table.conform(unmet).union(table.conform(combine(by_key))))
         return weeks
 

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from airshed import tables
 from airshed.ingestion.deliveries import compact
 from airshed.operators.tasks import ROWS_PER_TASK
+from airshed.plans import ingest
 from airshed.plans.increments import responses_of
 from airshed.plans.transform import rebuild_fact
 from airshed.session import default_setting
+from airshed.sources.warehouse import Warehouse
 from tests.rows import frame, hourly, numbered, response, sensor, values
 
 NAMES = [f"sensor-{n:03}" for n in range(200)]
@@ -80,3 +82,19 @@ def staged_backwards(spark, warehouse_of):
 def test_the_fact_is_rebuilt_without_a_sort(staged_backwards):
     rebuild_fact(staged_backwards)
     assert as_stored(staged_backwards.read(tables.FACT)) == [3, 2, 1]
+
+
+def merged_by_task(monkeypatch, warehouse: Warehouse, log: DataFrame) -> DataFrame:
+    """The rows that a streamed merge would store, each with the task that makes it."""
+    written = []
+    monkeypatch.setattr(Warehouse, "_replace_safely", lambda *given: written.append(given[2]))
+    ingest.merge_deliveries(warehouse, log, streaming=True)
+    return written[0].withColumn("task", F.spark_partition_id()).localCheckpoint()
+
+
+def test_a_merge_fills_even_tasks_and_keeps_a_sensor_together(spark, warehouse_of, monkeypatch):
+    warehouse = warehouse_of({**KNOWN, tables.READINGS: readings(1)})
+    merged = merged_by_task(monkeypatch, warehouse, deliveries(spark, readings(2)))
+    assert values(merged, "value") == [2] * 1000
+    assert largest(merged, "task") <= TASK_ROWS
+    assert largest(merged.select("sensor_id", "task").distinct(), "sensor_id") == 1
