@@ -219,8 +219,9 @@ class Warehouse:
     ) -> None:
         """Replace the partitions that ``rows`` fall into, which are among ``weeks``."""
         self._begin_write(table)
-        is_scattered = len(weeks) > _MAX_FILES_PER_TASK and not is_by_week
-        rows = self._rebalanced(table, rows) if is_scattered else self._laid_out(table, rows)
+        if not is_by_week:
+            is_scattered = len(weeks) > _MAX_FILES_PER_TASK
+            rows = self._rebalanced(table, rows) if is_scattered else self._laid_out(table, rows)
         self._insert(table, rows, "dynamic")
 
     def truncate(self, table: Table) -> None:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +13,7 @@ from airshed.ingestion.deliveries import compact
 from airshed.operators.tasks import ROWS_PER_TASK
 from airshed.plans import ingest
 from airshed.plans.increments import responses_of
-from airshed.plans.transform import rebuild_fact
+from airshed.plans.transform import rebuild_fact, rewrite_fact
 from airshed.session import default_setting
 from airshed.sources.warehouse import Warehouse
 from tests.rows import frame, hourly, numbered, response, sensor, values
@@ -98,3 +100,8 @@ def test_a_merge_fills_even_tasks_and_keeps_a_sensor_together(spark, warehouse_o
     assert values(merged, "value") == [2] * 1000
     assert largest(merged, "task") <= TASK_ROWS
     assert largest(merged.select("sensor_id", "task").distinct(), "sensor_id") == 1
+
+
+def test_revised_weeks_of_the_fact_are_written_without_a_sort(staged_backwards):
+    rewrite_fact(staged_backwards, [date(2026, 5, 4)], staged_backwards.read(tables.SENSORS))
+    assert as_stored(staged_backwards.read(tables.FACT)) == [3, 2, 1]
