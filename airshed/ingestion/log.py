@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airshed.ingestion.deliveries import on_dates_of
+from airshed.ingestion.versions import by_reading
 from airshed.tables import DELIVERIES, READINGS, STAGING, Table
 
 # A delivery is known by its place in its response, so that loading again logs nothing twice.
@@ -44,7 +45,7 @@ def loads_per_sensor(
     )
     first_run = F.min(F.struct("fetched_at", "delivery_id", "run_id"))["run_id"]
     new = (
-        log.groupBy(*READINGS.key)
+        by_reading(log, "delivery_id")
         .agg(first_run.alias("run_id"))
         .join(on_dates_of(stored_before, log), list(READINGS.key), "left_anti")
         .groupBy(*_LOAD)

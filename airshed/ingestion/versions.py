@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from airshed.operators.tasks import task_rows, tasks_for
 from airshed.tables import ARRIVAL, READINGS
 
 KEY = list(READINGS.key)
@@ -39,6 +40,19 @@ def settled(readings: DataFrame) -> DataFrame:
     return READINGS.conform(readings.select(READINGS.columns))
 
 
+def by_reading(rows: DataFrame, arrival: str) -> GroupedData:
+    """Group rows by ``KEY`` in tasks of bounded size, where a plain grouping sorts whole splits.
+
+    A sensor's week stays together, so that one well compressed shuffle does. If any would overfill
+    a task, rows are dealt by their ``arrival`` as well, and shrink there before their keys meet.
+    """
+    dated, together = rows.withColumn("_week", READINGS.week()), ["sensor_id", "_week"]
+    sizes = dated.groupBy(*together).count()
+    total, largest = sizes.agg(F.zeroifnull(F.sum("count")), F.zeroifnull(F.max("count"))).first()
+    dealt_by = together if largest <= task_rows(rows) else [*KEY, arrival]
+    return dated.repartition(tasks_for(rows, total), *dealt_by).groupBy(*KEY, "_week")
+
+
 def current_version(per_reading: GroupedData) -> DataFrame:
     """Reduce versions that are grouped by ``KEY`` to one row per reading, itself a version.
 

@@ -67,10 +67,19 @@ def value_at(place: Column, value: str) -> Column:
     return F.min_by(value, F.when(F.col("running") >= place, F.col("running")))
 
 
-def with_position(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Add ``position``, which numbers all rows from 1 in ``order``, by a distributed sort."""
+def with_position(
+    rows: DataFrame, order: Sequence[Column | str], tasks: int | None = None
+) -> DataFrame:
+    """Add ``position``, which numbers all rows from 1 in ``order``, by a distributed sort.
+
+    Without a number of ``tasks`` for the sort, Spark chooses it.
+    """
+    if tasks:
+        ordered = rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+    else:
+        ordered = rows.orderBy(*order)
     # Storing the sorted rows fixes the partition bounds, which Spark draws from a sample.
-    numbered = materialize(rows.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()))
+    numbered = materialize(ordered.withColumn("_id", F.monotonically_increasing_id()))
     part = F.shiftright("_id", _ROW_BITS)
     # One number per partition of the sort.
     sizes = dict(numbered.groupBy(part).count().collect())

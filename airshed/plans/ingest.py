@@ -34,6 +34,7 @@ from airshed.ingestion.versions import (
     settled,
 )
 from airshed.operators.ordering import with_position
+from airshed.operators.tasks import tasks_for
 from airshed.plans.backlog import note_readings
 from airshed.quality.constraints import accepted, refused, with_reason
 from airshed.session import concurrently
@@ -122,9 +123,11 @@ def log_deliveries(warehouse: Warehouse, parsed: DataFrame) -> None:
     """
     if not warehouse.holds(DELIVERY_LOG):
         return
-    readings = flatten(parsed.dropDuplicates(list(RESPONSES.key)))
+    (delivered,) = parsed.agg(F.zeroifnull(F.sum(F.array_size("readings.period_from")))).first()
+    tasks, key = tasks_for(parsed, delivered), list(RESPONSES.key)
+    readings = flatten(parsed.repartition(tasks, *key).dropDuplicates(key))
     missing = warehouse.missing(DELIVERY_LOG, readings, weeks_of(DELIVERY_LOG, parsed))
-    numbered = with_position(missing, LOG_ORDER)
+    numbered = with_position(missing, LOG_ORDER, tasks)
     taken = warehouse.read(TAKEN_IDS).agg(F.zeroifnull(F.max("last_id"))).scalar()
     count, last_id = numbered.agg(F.count("*")).select("*", taken).first()
     if count:

@@ -230,9 +230,10 @@ class Warehouse:
         self._replace_all(table, self._no_rows(table))
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        """Add ``rows`` as new files, leaving the stored ones as they are."""
+        """Add ``rows``, in their own order, as new files, leaving the stored ones as they are."""
         self._begin_write(table)
-        self._laid_out(table, rows).write.insertInto(self.identifier(table))
+        with _writing(rows):
+            self._with_partition(table, rows).write.insertInto(self.identifier(table))
         self.spark.catalog.refreshTable(self.identifier(table))
 
     def add_missing(self, table: Table, rows: DataFrame) -> None:

@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 
 from airshed import tables
 from airshed.ingestion.deliveries import compact
+from airshed.ingestion.log import DELIVERY_LOG
 from airshed.operators.tasks import ROWS_PER_TASK
 from airshed.plans import ingest
 from airshed.plans.increments import responses_of
 from airshed.plans.transform import rebuild_fact, rewrite_fact
 from airshed.session import default_setting
 from airshed.sources.warehouse import Warehouse
-from tests.rows import frame, hourly, numbered, response, sensor, values
+from tests.rows import HOUR, at, element, frame, hourly, numbered, response, sensor, values
 
 NAMES = [f"sensor-{n:03}" for n in range(200)]
 KNOWN = {tables.SENSORS: [sensor(name) for name in NAMES]}
@@ -105,3 +106,21 @@ def test_a_merge_fills_even_tasks_and_keeps_a_sensor_together(spark, warehouse_o
 def test_revised_weeks_of_the_fact_are_written_without_a_sort(staged_backwards):
     rewrite_fact(staged_backwards, [date(2026, 5, 4)], staged_backwards.read(tables.SENSORS))
     assert as_stored(staged_backwards.read(tables.FACT)) == [3, 2, 1]
+
+
+def test_rows_are_appended_without_a_sort(spark, warehouse_of):
+    warehouse = warehouse_of({})
+    warehouse.append(tables.READINGS, frame(spark, tables.READINGS, BACKWARDS).coalesce(1))
+    assert as_stored(warehouse.read(tables.READINGS)) == [3, 2, 1]
+
+
+def test_deliveries_are_numbered_in_order_across_tasks(spark, warehouse_of):
+    warehouse, start = warehouse_of(KNOWN), at("2026-05-05")
+    rows = [
+        response(n, name, [element(start + pos * HOUR, 5 * n + pos + 1) for pos in range(5)])
+        for n, name in enumerate(NAMES)
+    ]
+    parsed = ingest.screen_responses(warehouse, frame(spark, tables.RESPONSES, rows * 2))
+    ingest.log_deliveries(warehouse, parsed)
+    logged = values(warehouse.read(DELIVERY_LOG), "delivery_id", "value")
+    assert logged == [(n, n) for n in range(1, 1001)]
