@@ -64,7 +64,7 @@ def create_warehouse(
 def import_tables(warehouse: Warehouse, folder: TableFolder, wanted: Iterable[Table]) -> None:
     """Replace the ``wanted`` tables of the warehouse with copies of those in ``folder``."""
     note_everything(warehouse)
-    copies = (partial(warehouse.overwrite, table, folder.read(table)) for table in wanted)
+    copies = (partial(warehouse.take_over, table, folder.read(table)) for table in wanted)
     concurrently(warehouse.spark, *copies)
 
 

@@ -214,6 +214,14 @@ class Warehouse:
         self._replace_all(table, rows)
         notice.remove()
 
+    def take_over(self, table: Table, scan: DataFrame) -> None:
+        """Replace the whole table with the rows of other files, in whatever order those are.
+
+        Each task writes a file per week that it meets, so the history is not shuffled. Only weeks
+        that are divided into buckets take a shuffle, since their files would be too many.
+        """
+        self.overwrite(table, scan, is_by_week=BUCKET not in self._partition(table))
+
     def overwrite_weeks(
         self, table: Table, rows: DataFrame, weeks: Collection[date], is_by_week: bool = False
     ) -> None:

@@ -14,10 +14,23 @@ from airshed.ingestion.log import DELIVERY_LOG
 from airshed.operators.tasks import ROWS_PER_TASK
 from airshed.plans import ingest
 from airshed.plans.increments import responses_of
+from airshed.plans.setup import sandbox
 from airshed.plans.transform import rebuild_fact, rewrite_fact
 from airshed.session import default_setting
+from airshed.sources.folder import TableFolder
 from airshed.sources.warehouse import Warehouse
-from tests.rows import HOUR, at, element, frame, hourly, numbered, response, sensor, values
+from tests.rows import (
+    HOUR,
+    at,
+    element,
+    frame,
+    hourly,
+    numbered,
+    response,
+    sensor,
+    values,
+    write_folder,
+)
 
 NAMES = [f"sensor-{n:03}" for n in range(200)]
 KNOWN = {tables.SENSORS: [sensor(name) for name in NAMES]}
@@ -124,3 +137,18 @@ def test_deliveries_are_numbered_in_order_across_tasks(spark, warehouse_of):
     ingest.log_deliveries(warehouse, parsed)
     logged = values(warehouse.read(DELIVERY_LOG), "delivery_id", "value")
     assert logged == [(n, n) for n in range(1, 1001)]
+
+
+def test_history_is_taken_over_without_a_sort(spark, tmp_path):
+    data = TableFolder(spark, write_folder(tmp_path, {tables.READINGS: BACKWARDS}))
+    assert as_stored(sandbox(data, copy=[tables.READINGS]).read(tables.READINGS)) == [3, 2, 1]
+
+
+def test_history_may_mix_more_weeks_than_a_task_keeps_open(spark, configure, tmp_path):
+    configure({"spark.sql.maxConcurrentOutputFileWriters": "2"})
+    mondays = [date(2026, 5, day) for day in (4, 11, 18, 25)]
+    rows = [hourly(name, str(day), [day.day])[0] for name in NAMES for day in mondays]
+    data = TableFolder(spark, write_folder(tmp_path, {tables.READINGS: rows}))
+    warehouse = sandbox(data, copy=[tables.READINGS])
+    for monday in mondays:
+        assert values(warehouse.read(tables.READINGS, [monday]), "value") == [monday.day] * 200
