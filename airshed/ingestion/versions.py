@@ -57,7 +57,7 @@ def current_version(per_reading: GroupedData) -> DataFrame:
     """Reduce versions that are grouped by ``KEY`` to one row per reading, itself a version.
 
     This is a minimum and a maximum. Copies, row order and batching cannot change it, and a key
-    delivered any number of times shrinks to one row in each task before the shuffle.
+    delivered any number of times shrinks to one row in each task that holds some of it.
     """
     first = F.min(F.struct("first_arrival", "run_id"))
     last = F.max(F.struct("fetched_at", "last_arrival", *CONTENT, "source_url"))

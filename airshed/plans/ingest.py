@@ -28,6 +28,7 @@ from airshed.ingestion.responses import (
     refused_responses,
 )
 from airshed.ingestion.versions import (
+    by_reading,
     current_version,
     delivered_versions,
     response_versions,
@@ -81,7 +82,7 @@ def _merge(warehouse: Warehouse, versions: DataFrame, streaming: bool) -> Merge:
         current = current_version(per_reading)
         return current if streaming else settled(current)
 
-    arrived = materialize(current_version(versions.groupBy(*READINGS.key)))
+    arrived = materialize(current_version(by_reading(versions, "last_arrival")))
     note_readings(warehouse, arrived)
     return Merge(arrived, warehouse.merge(READINGS, arrived, combine))
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from airshed import tables
 from airshed.ingestion.deliveries import compact
 from airshed.ingestion.log import DELIVERY_LOG
+from airshed.ingestion.versions import by_reading
 from airshed.operators.tasks import ROWS_PER_TASK
 from airshed.plans import ingest
 from airshed.plans.increments import responses_of
@@ -152,3 +153,18 @@ def test_history_may_mix_more_weeks_than_a_task_keeps_open(spark, configure, tmp
     warehouse = sandbox(data, copy=[tables.READINGS])
     for monday in mondays:
         assert values(warehouse.read(tables.READINGS, [monday]), "value") == [monday.day] * 200
+
+
+def test_arriving_versions_are_reduced_in_as_many_tasks_as_they_need(spark, warehouse_of):
+    log = deliveries(spark, readings(1) + readings(2))
+    arrived = ingest.merge_deliveries(warehouse_of(KNOWN), log).arrived
+    assert values(arrived, "value") == [2] * 1000
+    assert largest(arrived, F.input_file_name()) <= TASK_ROWS
+
+
+def test_a_reading_that_is_delivered_very_often_is_spread_over_tasks(spark):
+    log = deliveries(spark, hourly(NAMES[0], "2026-05-05", [1]) * 1000)
+    counts = by_reading(log, "delivery_id").count()
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    assert "partial_count" in plan.split("Exchange")[1]
+    assert values(counts, "count") == [1000]
