@@ -168,3 +168,13 @@ def test_a_reading_that_is_delivered_very_often_is_spread_over_tasks(spark):
     plan = counts._jdf.queryExecution().executedPlan().toString()
     assert "partial_count" in plan.split("Exchange")[1]
     assert values(counts, "count") == [1000]
+
+
+def test_a_merge_splits_a_sensor_that_fills_its_week(spark, warehouse_of, monkeypatch):
+    start = at("2026-05-05")
+    fast = [hourly(NAMES[0], str(start + n * HOUR / 60), [1])[0] for n in range(1000)]
+    warehouse = warehouse_of({**KNOWN, tables.READINGS: fast})
+    revised = deliveries(spark, [{**row, "value": 2} for row in fast])
+    merged = merged_by_task(monkeypatch, warehouse, revised)
+    assert values(merged, "value") == [2] * 1000
+    assert largest(merged, "task") <= TASK_ROWS
