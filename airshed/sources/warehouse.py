@@ -94,11 +94,13 @@ def _writing(rows: DataFrame) -> Iterator[None]:
     """Let tasks pass ``rows`` on to their partitions' files without sorting them first.
 
     Timestamps are stored as integers, which unlike Spark's default have statistics to skip by.
+    Files are packed with Zstandard, since Snappy leaves the readings about twice as large.
     """
     spark = rows.sparkSession
     with (
         default_setting(spark, "spark.sql.maxConcurrentOutputFileWriters", str(_MAX_OPEN_FILES)),
         default_setting(spark, "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS"),
+        default_setting(spark, "spark.sql.parquet.compression.codec", "zstd"),
     ):
         yield
 
@@ -287,27 +289,28 @@ class Warehouse:
         """Let ``combine`` reduce the stored and incoming rows of each key of a weekly table.
 
         Only the partitions that ``incoming`` falls into are touched, and their weeks are returned.
-        Where the incoming keys are few enough to broadcast, as in the weeks of late readings, the
+        On days whose incoming keys are few enough to broadcast, as with late readings or none, the
         other stored rows are copied without a shuffle. For the rest, one shuffle serves both the
-        grouping and the layout of the new files.
+        grouping and the layout of the new files. The key must include the column ``weekly_by``.
         """
         self._begin_write(table)
         partition, key = list(self._partition(table)), list(table.key)
         incoming, place = self._with_partition(table, incoming), F.concat_ws("/", *partition)
-        per_place = incoming.groupBy(WEEK, place.alias("place"))
-        sizes = per_place.agg(broadcast_bytes(*key).alias("size"))
+        sizes = incoming.groupBy(WEEK, table.day().alias("day")).agg(
+            broadcast_bytes(*key).alias("size"), F.collect_set(place).alias("places")
+        )
         touched = sorted(sizes.collect(), key=lambda row: row.size)
         totals = accumulate(row.size for row in touched)
         n_sparse = bisect_right(list(totals), broadcast_limit(incoming))
-        is_sparse = place.isin([row.place for row in touched[:n_sparse]])
-        dense = [row.place for row in touched[n_sparse:]]
+        is_dense = table.day().isin([row.day for row in touched[n_sparse:]])
 
         weeks = sorted({row[WEEK] for row in touched})
-        stored = self._scan(table, weeks)
-        few_keys = F.broadcast(incoming.where(is_sparse).select(key))
-        unmet = stored.where(is_sparse).join(few_keys, key, "left_anti")
-        met = stored.where(is_sparse).join(few_keys, key, "left_semi")
-        meeting = reduce(DataFrame.unionByName, [met, stored.where(place.isin(dense)), incoming])
+        places = sorted({name for row in touched for name in row.places})
+        stored = self._scan(table, weeks).where(place.isin(places))
+        few_keys = F.broadcast(incoming.where(~is_dense).select(key))
+        unmet = stored.where(~is_dense).join(few_keys, key, "left_anti")
+        met = stored.where(~is_dense).join(few_keys, key, "left_semi")
+        meeting = reduce(DataFrame.unionByName, [met, stored.where(is_dense), incoming])
         by_key = dealt_by_place(meeting, place, key).groupBy(*partition, "_task", *key)
         self._replace_safely(table, table.conform(unmet).union(table.conform(combine(by_key))))
         return weeks

@@ -53,10 +53,14 @@ class Table:
         """The types of the named columns, for declaring a table that shares them."""
         return {name: self.types[name] for name in names}
 
+    def day(self) -> Column:
+        """The UTC date of a row of a weekly table."""
+        is_date = self.types[self.weekly_by] == "date"
+        return F.col(self.weekly_by) if is_date else utc_date(self.weekly_by)
+
     def week(self) -> Column:
         """The partition of a row: the Monday of its UTC week."""
-        is_date = self.types[self.weekly_by] == "date"
-        return F.trunc(self.weekly_by if is_date else utc_date(self.weekly_by), "week")
+        return F.trunc(self.day(), "week")
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Give ``rows`` the declared columns. Only those that may be null may be absent."""

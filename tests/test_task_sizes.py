@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from airshed import tables
 from airshed.ingestion.deliveries import compact
 from airshed.ingestion.log import DELIVERY_LOG
-from airshed.ingestion.versions import by_reading
+from airshed.ingestion.versions import by_reading, current_version, delivered_versions
+from airshed.operators.joins import MAX_BROADCAST_BYTES
 from airshed.operators.tasks import ROWS_PER_TASK
 from airshed.plans import ingest
 from airshed.plans.increments import responses_of
@@ -178,3 +179,21 @@ def test_a_merge_splits_a_sensor_that_fills_its_week(spark, warehouse_of, monkey
     merged = merged_by_task(monkeypatch, warehouse, revised)
     assert values(merged, "value") == [2] * 1000
     assert largest(merged, "task") <= TASK_ROWS
+
+
+@pytest.mark.parametrize(("broadcast_bytes", "shuffled"), [(200, 25), (0, 48)])
+def test_a_large_merge_does_not_shuffle_the_quiet_days_of_its_week(
+    spark, configure, warehouse_of, broadcast_bytes, shuffled
+):
+    warehouse = warehouse_of({tables.READINGS: hourly(NAMES[0], "2026-05-04", [1] * 168)})
+    late, recent = hourly(NAMES[0], "2026-05-04", [2]), hourly(NAMES[0], "2026-05-10", [3] * 24)
+    grouped = []
+
+    def combine(per_reading):
+        grouped.append(per_reading.count().count())
+        return current_version(per_reading)
+
+    configure({MAX_BROADCAST_BYTES: str(broadcast_bytes)})
+    warehouse.merge(tables.READINGS, delivered_versions(deliveries(spark, late + recent)), combine)
+    assert values(warehouse.read(tables.READINGS), "value") == [1] * 143 + [2] + [3] * 24
+    assert grouped == [shuffled]

@@ -55,6 +55,16 @@ def test_a_new_catalog_finds_the_stored_files(spark, warehouse_of):
     assert values(reopened.read(READINGS, MONDAYS[1:2]), "value") == [1]
 
 
+def test_tables_are_packed_with_zstandard_unless_the_session_names_a_codec(configure, warehouse_of):
+    def codecs() -> set[str]:
+        stored = warehouse_of(THREE_WEEKS).read(READINGS)
+        return {path.split(".")[-2] for path in stored.inputFiles()}
+
+    assert codecs() == {"zstd"}
+    configure({"spark.sql.parquet.compression.codec": "snappy"})
+    assert codecs() == {"snappy"}
+
+
 def test_a_name_stands_for_one_root(spark, warehouse_of, tmp_path):
     with pytest.raises(ValueError, match="another root"):
         Warehouse(spark, str(tmp_path / "elsewhere"), warehouse_of({}).name)
